@@ -1,0 +1,135 @@
+"""Euro totals that are kept current as versions of lines arrive, without adding up all lines again.
+
+A journal holds signed entries: a line's version is booked once, and reversed by an opposite entry
+when a better version comes. The balances then take in just the new entries. Each of the two
+tables changes in one commit, and the balances note how far they have read the journal, so a job
+may stop anywhere and be run again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.money import euro_cents, to_money
+from tillbook.operators.frames import last_per_key
+from tillbook.operators.skew import join_lookup
+from tillbook.schemas import LINE_KEY, VERSION_ORDER
+from tillbook.sources.scratch import cached
+from tillbook.sources.tables import COMPACT_AT
+from tillbook.sources.warehouse import Warehouse
+
+# Decimals make a reversal cancel its entry exactly, so no error builds up over the loads. Amounts
+# too absurd for them are summed apart, where they cannot swallow the cents of the others.
+_EXACT = "decimal(38, 10)"
+_EXACT_BELOW = "1e18"
+_FIGURES = {
+    "versions": "bigint",
+    "line_count": "bigint",
+    "priced_lines": "bigint",
+    "exact_cents": _EXACT,
+    "outsize_cents": "double",
+}
+
+Pick = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
+
+class Ledger:
+    """Totals by `groups` over the one version of each line that `pick` selects.
+
+    Lines are typed and have a `rate_to_eur`, which may be null, and a boolean `counted`. A version
+    that is not counted still displaces the one before, which is how a refund takes money back.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        groups: Sequence[str],
+        amount: str,
+        pick: Pick = last_per_key,
+    ) -> None:
+        self.journal = warehouse.table(f"{name}_journal")
+        self.balances = warehouse.keyed(name, groups)
+        self._groups = list(groups)
+        self._identity = [*LINE_KEY, *VERSION_ORDER, *groups]
+        self._amount = amount
+        self._pick = pick
+
+    def open(self, snapshot: DataFrame) -> None:
+        """Book the lines from before the feed, unless the ledger has been opened already."""
+        if not self.journal.exists():
+            unversioned = snapshot.selectExpr(
+                "*", "cast(NULL AS timestamp_ntz) AS arrived_at", "bigint(NULL) AS feed_id"
+            )
+            self.journal.replace(self._entries(unversioned).where("line_count = 1"))
+        self._settle()
+
+    def post(self, versions: DataFrame) -> None:
+        """Book feed rows, in any order. Those that are booked already or beaten change nothing."""
+        with cached(self._best(self._entries(versions))) as offered:
+            self.journal.append(self._corrections(offered) if self.journal.exists() else offered)
+        self._settle()
+        if len(self.journal.head().folders) >= COMPACT_AT:
+            self._drop_reversed_entries()
+
+    def totals(self) -> DataFrame:
+        """Each group with counted lines: its rounded amount, `line_count` and unrounded `cents`."""
+        return self.balances.read().select(
+            *self._groups, self._amount, "line_count", _cents().alias("cents")
+        )
+
+    def _entries(self, lines: DataFrame) -> DataFrame:
+        counts = "counted AND rate_to_eur IS NOT NULL"
+        return lines.withColumn("cents", F.when(F.expr(counts), euro_cents())).selectExpr(
+            *self._identity,
+            "1L AS versions",
+            f"if({counts}, 1L, 0L) AS line_count",
+            "if(cents IS NULL, 0L, 1L) AS priced_lines",
+            f"cast(if(abs(cents) < {_EXACT_BELOW}, cents, 0) AS {_EXACT}) AS exact_cents",
+            f"if(abs(cents) >= {_EXACT_BELOW}, cents, 0) AS outsize_cents",
+        )
+
+    def _best(self, entries: DataFrame) -> DataFrame:
+        return self._pick(entries, LINE_KEY, VERSION_ORDER)
+
+    def _corrections(self, offered: DataFrame) -> DataFrame:
+        """For the offered keys: what should be booked, less what has been."""
+        booked = join_lookup(self.journal.read(), offered.select(*LINE_KEY), LINE_KEY, "left_semi")
+        rivals = booked.where("versions > 0 AND feed_id IS NOT NULL")
+        reversals = booked.selectExpr(*self._identity, *(f"-{n} AS {n}" for n in _FIGURES))
+        due = self._best(offered.unionByName(rivals))
+        return _net(due.unionByName(reversals), self._identity).where("versions != 0")
+
+    def _settle(self) -> None:
+        """Take the journal's new entries into the balances of the groups that they touch."""
+        journal, balances = self.journal.head(), self.balances.head()
+        settled = max(balances.notes.get("journal_version", 0), journal.notes.get("netted_at", 0))
+        if settled == journal.version:
+            return
+        moves = self.journal.read(after_version=settled).select(*self._groups, *_FIGURES)
+        if balances.version:
+            held = self.balances.read()
+            touched = moves.select(*self._groups).distinct()
+            same_group = [held[name].eqNullSafe(touched[name]) for name in self._groups]
+            moves = moves.unionByName(held.join(touched, same_group, "left_semi").drop(self._amount))
+        updated = _net(moves, self._groups).withColumns(
+            {self._amount: to_money(_cents()), "is_empty": F.expr("line_count = 0")}
+        )
+        self.balances.upsert(updated, remove="is_empty", journal_version=journal.version)
+
+    def _drop_reversed_entries(self) -> None:
+        """Shorten the settled journal. The note keeps its rewritten rows from counting as new."""
+        standing = _net(self.journal.read(), self._identity).where("versions != 0")
+        self.journal.replace(standing, netted_at=self.journal.head().version + 1)
+
+
+def _net(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    sums = (f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in _FIGURES.items())
+    return entries.groupBy(*by).agg(*map(F.expr, sums))
+
+
+def _cents() -> Column:
+    return F.expr("if(priced_lines > 0, double(exact_cents) + outsize_cents, NULL)")
