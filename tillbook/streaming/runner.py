@@ -1,0 +1,82 @@
+"""Starting a stream whose batches change stored tables exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.sources.tables import Table
+from tillbook.sources.warehouse import Warehouse
+
+# State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start(
+    warehouse: Warehouse,
+    name: str,
+    updates: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand each batch of `updates` and its number to `store`, resuming from the checkpoint.
+
+    After a stop Spark offers the last batch again, so `store` must bear seeing it twice. With an
+    `interval` such as '1 minute' the stream keeps running; without, it ends once it has caught up.
+    """
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    )
+    with _state_settings(warehouse.spark):
+        return writer.start()
+
+
+def already_stored(table: Table, updates: DataFrame, batch: int) -> bool:
+    """Whether the table has taken in a batch, going by the number committed with its rows.
+
+    Such a batch is still computed, because Spark commits a stream's state only as it is read.
+    """
+    stored = table.head().notes.get("batch", -1) >= batch
+    if stored:
+        updates.count()
+    return stored
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of the keys once, in the batch that first brings it.
+
+    `dropDuplicates` would send every copy of a value to one task. An aggregation combines them
+    before the shuffle, and a value is new while all its rows bear the same batch's timestamp.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open, just while a stream copies them."""
+    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
