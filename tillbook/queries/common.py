@@ -1,0 +1,39 @@
+"""The starting points that many reports share."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators import cleaning, rates
+from tillbook.sources.inputs import read_input
+from tillbook.sources.scratch import materialize
+
+# Defaults of the dated reports: the first half of 2025, and the refresh on the morning after it.
+PERIOD_START, PERIOD_END = date(2025, 1, 1), date(2025, 6, 30)
+CLOSING_RUN = datetime(2025, 7, 1, 6)
+
+
+def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines of a data folder."""
+    return cleaning.clean_lines(read_input(spark, data_dir, "orders_raw"))
+
+
+def read_priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines of a data folder that have a rate, in euros."""
+    return rates.price_at_quotes(read_clean(spark, data_dir), read_quotes(spark, data_dir))
+
+
+def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published quotes of a data folder."""
+    return read_input(spark, data_dir, "fx_quotes")
+
+
+def clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the money columns of the clean lines, computed once for jobs that read them often."""
+    return materialize(
+        read_clean(spark, data_dir).select(
+            "customer_id", "status", "category", "line_total", "currency", "country", "fx_reference_date"
+        )
+    )
