@@ -37,15 +37,17 @@ def country_sums(priced: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def above_threshold(sums: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The revenue table from country sums."""
-    return sums.where(F.col("cents") > policy.threshold_cents).select(
-        "country", to_money(F.col("cents")).alias("revenue_eur")
+    """The rows whose unrounded `cents` are above the threshold, with `revenue_eur` instead."""
+    return (
+        sums.where(F.col("cents") > policy.threshold_cents)
+        .withColumn("revenue_eur", to_money(F.col("cents")))
+        .drop("cents")
     )
 
 
 def country_revenue(priced: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The `revenue_eur` of each country that is strictly above the threshold."""
-    return above_threshold(country_sums(priced, policy), policy)
+    return above_threshold(country_sums(priced, policy).drop("line_count"), policy)
 
 
 def highest_first(revenue: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import instant, start_of_week
+from tillbook.functions.times import start_of_week
 from tillbook.operators import changes, cleaning, rates, revenue, spend
-from tillbook.plans.ledger import Ledger
+from tillbook.plans.ledger import Ledger, WeeklyLedger
 from tillbook.policy import STANDARD, Policy
 from tillbook.schemas import RATE_KEY
 from tillbook.sources.scratch import materialize
@@ -55,27 +55,22 @@ class RunningSpend(_RunningTotals):
 
 
 class RunningRevenue(_RunningTotals):
-    """Country revenue. Countries under the threshold keep accumulating until they cross it."""
+    """Country revenue, with the table as it stood after each week of arrivals in `history`.
+
+    Countries under the threshold keep accumulating, and enter or leave as they cross it.
+    """
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        ledger = Ledger(warehouse, "running_country_revenue", ["country"], "revenue_eur")
-        super().__init__(ledger, F.col("category").isin(*policy.categories), quotes, policy)
+        self._weekly = WeeklyLedger(warehouse, "running_country_revenue", ["country"], "revenue_eur")
+        super().__init__(self._weekly, F.col("category").isin(*policy.categories), quotes, policy)
         self.history = warehouse.table("country_revenue_by_load")
 
-    def read(self) -> DataFrame:
-        """The revenue table as it stands."""
-        return revenue.above_threshold(self.ledger.totals(), self.policy)
-
-    def load_by_week(self, feed: DataFrame) -> None:
-        """Load each week of arrivals that is not in `history`, and record the table after it."""
-        self.history.create("load_week date, country string, revenue_eur double")
-        recorded = date.fromisoformat(self.history.head().notes.get("last_week", str(date.min)))
-        weeks = feed.select(start_of_week("arrived_at").alias("monday")).distinct().collect()
-        for monday in sorted(week.monday for week in weeks if week.monday > recorded):
-            start = datetime.combine(monday, time())
-            arrived = F.col("arrived_at")
-            self.load(feed.where((arrived >= instant(start)) & (arrived < instant(start + timedelta(7)))))
-            self.history.append(self.read().withColumn("load_week", F.lit(monday)), last_week=str(monday))
+    def load(self, feed: DataFrame) -> None:
+        super().load(feed)
+        arrived = feed.agg(F.collect_set(start_of_week("arrived_at"))).first()[0]
+        weeks = sorted({*map(str, arrived), *self.history.head().notes.get("weeks", [])})
+        sums = self._weekly.totals_after([date.fromisoformat(week) for week in weeks])
+        self.history.replace(revenue.above_threshold(sums, self.policy), weeks=weeks)
 
 
 def merge_rates(

@@ -9,11 +9,13 @@ may stop anywhere and be run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import euro_cents, to_money
+from tillbook.functions.times import start_of_week
 from tillbook.operators.frames import last_per_key
 from tillbook.operators.skew import join_lookup
 from tillbook.schemas import LINE_KEY, VERSION_ORDER
@@ -70,7 +72,10 @@ class Ledger:
     def post(self, versions: DataFrame) -> None:
         """Book feed rows, in any order. Those that are booked already or beaten change nothing."""
         with cached(self._best(self._entries(versions))) as offered:
-            self.journal.append(self._corrections(offered) if self.journal.exists() else offered)
+            if self.journal.exists():
+                self._book_corrections(offered)
+            else:
+                self.journal.replace(self._due(offered, booked=offered.limit(0)))
         self._settle()
         if len(self.journal.head().folders) >= COMPACT_AT:
             self._drop_reversed_entries()
@@ -95,13 +100,19 @@ class Ledger:
     def _best(self, entries: DataFrame) -> DataFrame:
         return self._pick(entries, LINE_KEY, VERSION_ORDER)
 
-    def _corrections(self, offered: DataFrame) -> DataFrame:
-        """For the offered keys: what should be booked, less what has been."""
-        booked = join_lookup(self.journal.read(), offered.select(*LINE_KEY), LINE_KEY, "left_semi")
-        rivals = booked.where("versions > 0 AND feed_id IS NOT NULL")
-        reversals = booked.selectExpr(*self._identity, *(f"-{n} AS {n}" for n in _FIGURES))
-        due = self._best(offered.unionByName(rivals))
-        return _net(due.unionByName(reversals), self._identity).where("versions != 0")
+    def _due(self, best: DataFrame, booked: DataFrame) -> DataFrame:
+        """The entries that should stand for some keys, given their best versions."""
+        return best
+
+    def _book_corrections(self, offered: DataFrame) -> None:
+        """For the offered keys, append what should stand less what has been booked."""
+        keys = offered.select(*LINE_KEY).distinct()
+        with cached(join_lookup(self.journal.read(), keys, LINE_KEY, "left_semi")) as booked:
+            rivals = booked.where("versions > 0 AND feed_id IS NOT NULL")
+            due = self._due(self._best(offered.unionByName(rivals)), booked)
+            reversals = booked.selectExpr(*self._identity, *(f"-{n} AS {n}" for n in _FIGURES))
+            corrections = _net(due.unionByName(reversals), self._identity)
+            self.journal.append(corrections.where("versions != 0"))
 
     def _settle(self) -> None:
         """Take the journal's new entries into the balances of the groups that they touch."""
@@ -126,6 +137,44 @@ class Ledger:
         self.journal.replace(standing, netted_at=self.journal.head().version + 1)
 
 
+class WeeklyLedger(Ledger):
+    """A ledger that also knows its totals as they stood after each week of arrivals.
+
+    A line's last version of each week stays booked, under the weeks from and until which it was
+    current. So a backlog of many weeks takes one pass, and a week that is loaded late or in parts
+    puts the later ones right.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, groups: Sequence[str], amount: str) -> None:
+        super().__init__(warehouse, name, [*groups, "from_week", "until_week"], amount)
+        self._reported = list(groups)
+
+    def totals_after(self, mondays: Sequence[date]) -> DataFrame:
+        """The unrounded `cents` of each group after each `load_week`, given by its Monday."""
+        return (
+            self.totals()
+            .withColumn("load_week", F.explode(F.lit(list(mondays)).cast("array<date>")))
+            .where("(from_week > load_week) IS NOT TRUE AND (until_week <= load_week) IS NOT TRUE")
+            .groupBy("load_week", *self._reported)
+            .agg(F.sum("cents").alias("cents"))
+        )
+
+    def _entries(self, lines: DataFrame) -> DataFrame:
+        weeks = {"from_week": start_of_week("arrived_at"), "until_week": F.expr("date(NULL)")}
+        return super()._entries(lines.withColumns(weeks))
+
+    def _best(self, entries: DataFrame) -> DataFrame:
+        return last_per_key(entries, [*LINE_KEY, "from_week"], VERSION_ORDER)
+
+    def _due(self, best: DataFrame, booked: DataFrame) -> DataFrame:
+        # The window sees one version per week, and the join one opening entry per key and group.
+        next_week = F.lead("from_week").over(Window.partitionBy(*LINE_KEY).orderBy("from_week"))
+        first_weeks = best.groupBy(*LINE_KEY).agg(F.min("from_week").alias("until_week"))
+        opening = _net(booked.where("feed_id IS NULL"), self._identity[:-1])
+        displaced = opening.join(first_weeks, list(LINE_KEY))
+        return best.withColumn("until_week", next_week).unionByName(displaced)
+
+
 def _net(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     sums = (f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in _FIGURES.items())
     return entries.groupBy(*by).agg(*map(F.expr, sums))

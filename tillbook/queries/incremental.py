@@ -54,10 +54,10 @@ def incremental_customer_spend(
 def incremental_country_revenue(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed week by week, and show the revenue table as it stood after each load."""
+    """Apply the feed, and show the revenue table as it stood after each week's load."""
     revenue = RunningRevenue(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
     revenue.open(read_clean(spark, data_dir))
-    revenue.load_by_week(read_input(spark, data_dir, "order_feed"))
+    revenue.load(read_input(spark, data_dir, "order_feed"))
     return revenue.history.read()
 
 
