@@ -8,6 +8,7 @@ neither on ANSI mode nor on the session's time zone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -52,10 +53,17 @@ def read_integer(name: str, sql_type: str = "int") -> Column:
 
 def read_number(name: str) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    finite = f"nullif(nullif(try_cast(`{name}` AS double), double('inf')), double('-inf'))"
+    # The remainder keeps a finite number and turns an overflow into NaN, with just one cast.
+    finite = f"nanvl(try_cast(`{name}` AS double) % double('inf'), NULL)"
     return F.when(matches(name, _NUMBER), F.expr(finite))
 
 
+def reads_as(name: str, number: float) -> Column:
+    """True where `read_number` gives this number. Texts too short for its digits aren't parsed."""
+    digits = len(Decimal(str(number)).normalize().as_tuple().digits)
+    return F.expr(f"octet_length(`{name}`) >= {digits}") & (read_number(name) == number)
+
+
 def read_date(name: str) -> Column:
     """yyyy-M-d with anything after a T or a space. A bare year or month means its first day."""
     return F.when(matches(name, _DATE), F.expr(f"try_cast(`{name}` AS date)"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
+
 
 def is_missing(name: str) -> Column:
     """True for null, empty or only spaces. A tab or a no-break space is a value."""
@@ -28,11 +30,15 @@ def folded(name: str) -> Column:
     return F.expr(f"nullif(lower(trim(`{name}`)), '')")
 
 
-def row_hash(names: Sequence[str]) -> Column:
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A fast 64-bit hash for sampling and sketching. It tells which of the columns are null."""
-    return F.expr("xxhash64({})".format(", ".join(f"`{n}`, `{n}` IS NULL" for n in names)))
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return F.expr(f"xxhash64({seed}, {values})")
+
 
+def fingerprint(names: Sequence[str]) -> dict[str, Column]:
+    """The `FINGERPRINT` columns: 128 bits that stand in for a row in a shuffle or in state.
 
-def row_digest(names: Sequence[str]) -> Column:
-    """The 32-byte SHA-256 of the columns, for remembering a row without keeping it."""
-    return F.unhex(F.sha2(F.to_json(F.array(*names)), 256))
+    The chance that any two of a trillion different rows share them is about one in 10^15.
+    """
+    return {half: row_hash(names, seed) for seed, half in enumerate(FINGERPRINT, 1)}

@@ -13,6 +13,7 @@ from tillbook.functions.parsing import read_time
 from tillbook.functions.text import is_present, row_hash
 from tillbook.functions.times import start_of_minute
 from tillbook.operators import cleaning
+from tillbook.operators.frames import count_copies
 from tillbook.operators.medians import exact_medians
 from tillbook.operators.rates import calendar_of
 from tillbook.operators.skew import join_salted, top_per_group
@@ -24,7 +25,7 @@ from tillbook.sources.scratch import materialize
 def step_counts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The cleaning rule by rule: the rows that each step quarantines and that remain after it."""
     return (
-        cleaning.judge_lines(raw, rules)
+        cleaning.judge_columns(raw, [], rules)
         .agg(F.expr("coalesce(sum(copies), 0) AS raw_rows"), _rows_per_reason(rules).alias("taken"))
         .select(
             "*",
@@ -45,9 +46,10 @@ def rule_overlap(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows per combination of broken rules, with each rule tested on its own."""
     flags = {re.sub(r"\W+", "_", rule.reason): rule for rule in rules}
     first_reason = F.coalesce(*(F.when(F.col(flag), rule.reason) for flag, rule in flags.items()))
+    broken = (rule.broken().eqNullSafe(True).alias(flag) for flag, rule in flags.items())
     return (
-        cleaning.judge_lines(raw, rules)
-        .groupBy(*(rule.broken().eqNullSafe(True).alias(flag) for flag, rule in flags.items()))
+        count_copies(raw.selectExpr(*ORDER_COLUMNS), *broken)
+        .groupBy(*flags)
         .agg(F.count("*").alias("distinct_rows"), F.sum("copies").alias("raw_rows"))
         .withColumn("first_reason", first_reason)
     )
@@ -81,9 +83,10 @@ def cast_failures(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def daily_reject_rates(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per order day and channel: the share of rows rejected and the leading reason."""
+    order_date = read_time("order_ts").cast("date").alias("order_date")
     return (
-        cleaning.judge_lines(raw, rules)
-        .groupBy(read_time("order_ts").cast("date").alias("order_date"), "channel")
+        cleaning.judge_columns(raw, [order_date, "channel"], rules)
+        .groupBy("order_date", "channel")
         .agg(F.sum("copies").alias("raw_rows"), _rows_per_reason(rules).alias("taken"))
         .withColumn("rejected_rows", F.expr("aggregate(taken, 0L, (a, b) -> a + b)"))
         .withColumn("reasons", F.lit(cleaning.reasons(rules)))
@@ -105,22 +108,12 @@ def duplicates_after_typing(clean: DataFrame) -> DataFrame:
 
     Times are compared to the minute, because one of the source's formats has no seconds.
     """
+    lines = clean.withColumn("order_minute", start_of_minute("order_ts")).drop("order_ts")
+    shown = ("order_id", "sku", "customer_id", "status", "currency", "line_total", "order_minute")
     return (
-        clean.withColumn("order_ts", start_of_minute("order_ts"))
-        .groupBy(*clean.columns)
-        .agg(F.count("*").alias("copies"))
+        count_copies(lines, *shown)
         .where("copies > 1")
-        .select(
-            "order_id",
-            "sku",
-            "customer_id",
-            "status",
-            "currency",
-            "line_total",
-            F.col("order_ts").alias("order_minute"),
-            "copies",
-            to_money(cents("line_total") * F.expr("copies - 1")).alias("surplus_total"),
-        )
+        .withColumn("surplus_total", to_money(cents("line_total") * F.expr("copies - 1")))
     )
 
 
@@ -146,7 +139,7 @@ def price_outliers(clean: DataFrame, factor: float = 8, min_lines: int = 5) -> D
 
 def reconcile_money(raw: DataFrame, quotes: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per currency, the lines and money of every fate that a raw row can meet."""
-    lines = cleaning.typed(cleaning.judge_lines(raw, policy.rules))
+    lines = cleaning.typed(cleaning.judge_columns(raw, cleaning.PRICING_COLUMNS, policy.rules))
     priced = calendar_of(quotes, policy.currencies).with_rate(lines)
     disposition = f"""CASE
         WHEN reject_reason IS NOT NULL THEN reject_reason
@@ -181,9 +174,7 @@ def review_sample(
         .agg(F.sum("rows").alias("reason_rows"))
     )
     identity = [*ORDER_COLUMNS, "copy_number"]
-    lots = cleaning.rejected_copies(rejected).withColumn(
-        "lot", F.xxhash64(row_hash(identity), F.lit(seed))
-    )
+    lots = cleaning.rejected_copies(rejected).withColumn("lot", row_hash(identity, seed))
     drawn = top_per_group(lots, ["reject_reason"], ["lot", *identity], per_reason, "draw")
     # `sizes` has one row per rule.
     return drawn.join(F.broadcast(sizes), "reject_reason").select(

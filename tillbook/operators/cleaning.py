@@ -3,6 +3,9 @@
 A row gets the first reason that applies: being a further copy of an identical row, then the rules
 in their order. Copies are found by counting, which every task does before the shuffle, so a row
 that is repeated a billion times costs one shuffled row per task.
+
+Whole lines are compared text by text. Reports that need only a few columns take `clean_columns` or
+`judge_columns`, which shuffle a fingerprint in place of the others.
 """
 
 from __future__ import annotations
@@ -14,10 +17,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import to_money
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time
+from tillbook.functions.text import FINGERPRINT, fingerprint
+from tillbook.operators.frames import count_copies
 from tillbook.policy import DUPLICATE_ROW, RULES, Rule
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.session import shuffle_partitions
 
+# The raw columns that it takes to tell whether a line counts, and with how many euros.
+PRICING_COLUMNS = ("status", "qty", "unit_price", "currency", "fx_reference_date")
+
 # The copies of one row are written out in runs of this many, spread over all tasks.
 COPIES_PER_RUN = 20_000
 
@@ -38,7 +46,7 @@ def typed(lines: DataFrame) -> DataFrame:
     names = [f"`{name}`" for name in lines.columns]
     names.insert(lines.columns.index("unit_price") + 1, "line_total")
     return (
-        lines.withColumns(typed_values())
+        lines.withColumns({n: value for n, value in typed_values().items() if n in lines.columns})
         .withColumn("line_total", to_money(F.expr("qty * unit_price * 100")))
         .selectExpr(*names)
     )
@@ -70,6 +78,14 @@ def clean_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return typed(distinct_lines(raw.where(passes(rules))))
 
 
+def clean_columns(
+    raw: DataFrame, columns: Sequence[str], rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Just these columns of `clean_lines`, at a fraction of the shuffle."""
+    lines = passing_lines(raw.withColumns(fingerprint(ORDER_COLUMNS)), rules)
+    return lines.select(*FINGERPRINT, *columns).distinct().drop(*FINGERPRINT)
+
+
 def passing_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The clean lines with their copies left in.
 
@@ -93,6 +109,14 @@ def judge_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def judge_columns(
+    raw: DataFrame, columns: Sequence[Column | str], rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """`judge_lines` with just these raw columns, or expressions over them, for each line."""
+    verdict = first_broken_rule(rules).alias("reject_reason")
+    return count_copies(raw.selectExpr(*ORDER_COLUMNS), *columns, verdict)
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The clean table from judged lines."""
     return typed(judged.where("reject_reason IS NULL").selectExpr(*ORDER_COLUMNS))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import FINGERPRINT, fingerprint
+
 
 def stacked(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -30,6 +32,19 @@ def row_counts(**frames: DataFrame) -> DataFrame:
     return side_by_side(*(df.selectExpr(f"count(*) AS {name}") for name, df in frames.items()))
 
 
+def count_copies(df: DataFrame, *keep: Column | str) -> DataFrame:
+    """Per distinct row, null being equal to null: what is to be kept of it, and its `copies`.
+
+    Only that and the row's fingerprint are shuffled, and every task counts its own copies first.
+    """
+    return (
+        df.withColumns(fingerprint(df.columns))
+        .groupBy(*FINGERPRINT, *keep)
+        .agg(F.count("*").alias("copies"))
+        .drop(*FINGERPRINT)
+    )
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`. Tasks pick their own best before the shuffle."""
     return _one_per_key(df, keys, order, "max")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time, time_format
 from tillbook.functions.text import is_missing, is_present, matches
 from tillbook.operators.cleaning import judge_lines
-from tillbook.operators.frames import cells, side_by_side, stacked
+from tillbook.operators.frames import cells, count_copies, side_by_side, stacked
 from tillbook.operators.skew import join_lookup
 from tillbook.policy import PLACEHOLDER_PRICE, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
@@ -39,9 +39,8 @@ REQUIRED = {
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """One row: all rows, distinct rows and surplus copies. Null is equal to null."""
     return (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("coalesce(sum(_copies), 0) AS total_rows", "count(*) AS unique_rows")
+        count_copies(df)
+        .selectExpr("coalesce(sum(copies), 0) AS total_rows", "count(*) AS unique_rows")
         .selectExpr("*", "total_rows - unique_rows AS duplicate_rows")
     )
 
@@ -138,8 +137,7 @@ def key_candidates(df: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataF
     label = ", ".join(f"if({test}, '{name}', NULL)" for name, test in in_key.items())
     has_null = " OR ".join(f"{test} AND `{name}` IS NULL" for name, test in in_key.items())
     keys = (
-        df.distinct()
-        .select(*columns)
+        count_copies(df, *columns)
         .groupingSets(subsets, *columns)
         .agg(
             F.expr(f"concat_ws('+', {label}) AS key_columns"),

@@ -17,7 +17,7 @@ from tillbook.sources.scratch import materialize
 def propose_categories(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each line without a category, the one most frequent on its product's clean lines."""
     evidence = (
-        cleaning.clean_lines(raw.where(is_present("sku")), rules)
+        cleaning.clean_columns(raw.where(is_present("sku")), ["sku", "category"], rules)
         .groupBy("sku", "category")
         .agg(F.count("*").alias("lines"))
         .groupBy("sku")

@@ -180,7 +180,9 @@ def restated_spend(
 
 def order_totals(raw: DataFrame, quotes: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Whole orders in euros, and whether a line is missing from the total."""
-    lines = cleaning.typed(cleaning.judge_lines(raw.where(is_present("order_id")), policy.rules))
+    with_order = raw.where(is_present("order_id"))
+    columns = ["order_id", "order_ts", *cleaning.PRICING_COLUMNS]
+    lines = cleaning.typed(cleaning.judge_columns(with_order, columns, policy.rules))
     clean = "reject_reason IS NULL"
     unpriced = "(rate_to_eur IS NULL OR line_total IS NULL)"
     return (

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import read_integer, read_number
+from tillbook.functions.parsing import read_integer, reads_as
 from tillbook.functions.text import is_missing
 
 # Order statuses with a meaning of their own. Text always compares exactly.
@@ -60,7 +60,7 @@ def standard_rules(
         Rule(MISSING_CATEGORY, lambda: is_missing("category")),
         Rule(MISSING_CUSTOMER, lambda: is_missing("customer_id")),
         Rule("invalid quantity", lambda: read_integer("qty") <= 0),
-        Rule(PLACEHOLDER, lambda: read_number("unit_price") == placeholder_price),
+        Rule(PLACEHOLDER, lambda: reads_as("unit_price", placeholder_price)),
     )
 
 

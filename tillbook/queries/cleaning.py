@@ -63,7 +63,8 @@ def duplicates_after_typing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 8) -> DataFrame:
     """Find clean lines whose price is far from their product's median."""
-    return audit.price_outliers(read_clean(spark, data_dir), factor)
+    clean = read_clean(spark, data_dir, "order_id", "sku", "currency", "unit_price")
+    return audit.price_outliers(clean, factor)
 
 
 def reconcile_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,20 @@ from tillbook.sources.scratch import materialize
 PERIOD_START, PERIOD_END = date(2025, 1, 1), date(2025, 6, 30)
 CLOSING_RUN = datetime(2025, 7, 1, 6)
 
+# What every money report needs of a clean line.
+MONEY_COLUMNS = ("status", "line_total", "currency", "fx_reference_date")
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of a data folder."""
-    return cleaning.clean_lines(read_input(spark, data_dir, "orders_raw"))
 
+def read_clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean lines of a data folder: whole, or more cheaply just the columns named."""
+    raw = read_input(spark, data_dir, "orders_raw")
+    return cleaning.clean_columns(raw, columns) if columns else cleaning.clean_lines(raw)
 
-def read_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of a data folder that have a rate, in euros."""
-    return rates.price_at_quotes(read_clean(spark, data_dir), read_quotes(spark, data_dir))
+
+def read_priced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean lines that have a rate, in euros, with the money columns and those named."""
+    lines = read_clean(spark, data_dir, *columns, *MONEY_COLUMNS)
+    return rates.price_at_quotes(lines, read_quotes(spark, data_dir))
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +36,7 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Just the money columns of the clean lines, computed once for jobs that read them often."""
+    """What the spend and revenue tables need of the clean lines, computed once for both."""
     return materialize(
-        read_clean(spark, data_dir).select(
-            "customer_id", "status", "category", "line_total", "currency", "country", "fx_reference_date"
-        )
+        read_clean(spark, data_dir, "customer_id", "country", "category", *MONEY_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import accounts, cleaning, sketches, spend
 from tillbook.plans import money
-from tillbook.queries.common import read_clean, read_priced, read_quotes
+from tillbook.queries.common import MONEY_COLUMNS, read_clean, read_priced, read_quotes
 from tillbook.sources.inputs import read_input
 from tillbook.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ def customer_spend_eur(
 ) -> DataFrame:
     """Store each customer's euro spend on completed orders, and list it highest first."""
     warehouse = Warehouse(spark, warehouse_dir)
-    money.store_spend(warehouse, read_priced(spark, data_dir))
+    money.store_spend(warehouse, read_priced(spark, data_dir, "customer_id"))
     return spend.highest_first(warehouse.spend.read())
 
 
@@ -32,25 +32,25 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_with_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what counting refunded lines too would add to each customer."""
-    return spend.spend_with_refunds(read_priced(spark, data_dir))
+    return spend.spend_with_refunds(read_priced(spark, data_dir, "customer_id"))
 
 
 def trace_nonpositive_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each customer total that is zero, negative or unknown."""
-    return spend.nonpositive_spend(read_priced(spark, data_dir))
+    return spend.nonpositive_spend(read_priced(spark, data_dir, "customer_id"))
 
 
 def customer_spend_other_base(
     spark: SparkSession, data_dir: str, *, currency: str = "RON"
 ) -> DataFrame:
     """Report spend in another currency, counting orders in every quoted currency."""
-    clean, quotes = read_clean(spark, data_dir), read_quotes(spark, data_dir)
-    return spend.spend_in_currency(clean, quotes, currency)
+    clean = read_clean(spark, data_dir, "customer_id", *MONEY_COLUMNS)
+    return spend.spend_in_currency(clean, read_quotes(spark, data_dir), currency)
 
 
 def customer_cohort_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the customers of each first-purchase month through the later months."""
-    return spend.cohort_spend(read_priced(spark, data_dir))
+    return spend.cohort_spend(read_priced(spark, data_dir, "customer_id", "order_ts"))
 
 
 def order_totals_eur(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_buyer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each country's buyers per day, over 30 days and to date."""
-    return sketches.buyer_counts(read_clean(spark, data_dir))
+    clean = read_clean(spark, data_dir, "status", "country", "customer_id", "order_ts")
+    return sketches.buyer_counts(clean)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.customer_spend(read_priced(spark, data_dir))
+    return spend.customer_spend(read_priced(spark, data_dir, "customer_id"))

@@ -23,7 +23,8 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_placeholder_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the real price of the placeholder lines, and report the held-out error."""
-    histogram = materialize(prices.price_histogram(read_clean(spark, data_dir)))
+    clean = read_clean(spark, data_dir, "order_id", "sku", "currency", "unit_price")
+    histogram = materialize(prices.price_histogram(clean))
     announce("Price model on held-out lines", prices.held_out_error(histogram))
     wanted = materialize(prices.placeholder_lines(read_input(spark, data_dir, "orders_raw")))
     return prices.PriceModel(histogram).estimate(wanted)
@@ -31,8 +32,8 @@ def estimate_placeholder_prices(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_segments(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Cluster the customers by spend, orders and recency."""
-    customers = segments.customer_features(read_priced(spark, data_dir))
-    return segments.segment_customers(customers, count)
+    priced = read_priced(spark, data_dir, "customer_id", "order_id", "order_ts")
+    return segments.segment_customers(segments.customer_features(priced), count)
 
 
 def daily_volume_anomalies(
@@ -43,7 +44,7 @@ def daily_volume_anomalies(
     last_day: date = PERIOD_END,
 ) -> DataFrame:
     """Flag the days with far more or fewer lines than their trend and weekday suggest."""
-    return volume.volume_anomalies(read_clean(spark, data_dir), first_day, last_day)
+    return volume.volume_anomalies(read_clean(spark, data_dir, "order_ts"), first_day, last_day)
 
 
 def suggest_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning, landing, quality, rates
 from tillbook.plans import money
-from tillbook.queries.common import read_clean, read_priced, read_quotes
+from tillbook.queries.common import MONEY_COLUMNS, read_clean, read_quotes
 from tillbook.schemas import RATE_KEY
 from tillbook.sources.inputs import read_input
 from tillbook.sources.warehouse import Warehouse
@@ -34,19 +34,21 @@ def pull_fx_rates(
 
 def fx_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the currencies and the span of dates for which the clean orders need rates."""
-    return rates.rate_needs(read_clean(spark, data_dir))
+    return rates.rate_needs(read_clean(spark, data_dir, "currency", "fx_reference_date"))
 
 
 def fx_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every date and currency in use, and flag the carried and provisional rates."""
-    return rates.rates_in_use(read_clean(spark, data_dir), read_quotes(spark, data_dir))
+    clean = read_clean(spark, data_dir, "currency", "fx_reference_date")
+    return rates.rates_in_use(clean, read_quotes(spark, data_dir))
 
 
 def fx_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates and currencies without a rate, and the money that is lost to them."""
-    return quality.coverage_gaps(read_clean(spark, data_dir), read_quotes(spark, data_dir))
+    clean = read_clean(spark, data_dir, *MONEY_COLUMNS)
+    return quality.coverage_gaps(clean, read_quotes(spark, data_dir))
 
 
 def order_lines_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each clean line to euros at its own reference date."""
-    return read_priced(spark, data_dir)
+    return rates.price_at_quotes(read_clean(spark, data_dir), read_quotes(spark, data_dir))

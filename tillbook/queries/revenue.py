@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import revenue, sketches
 from tillbook.plans import money
 from tillbook.policy import REVENUE_THRESHOLD, Policy
-from tillbook.queries.common import PERIOD_END, PERIOD_START, read_clean, read_priced, read_quotes
+from tillbook.queries.common import (
+    MONEY_COLUMNS,
+    PERIOD_END,
+    PERIOD_START,
+    read_clean,
+    read_priced,
+    read_quotes,
+)
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -22,7 +29,7 @@ def country_category_revenue(
 ) -> DataFrame:
     """Store and list the Books and Electronics revenue of the countries above the threshold."""
     warehouse = Warehouse(spark, warehouse_dir)
-    money.store_revenue(warehouse, read_priced(spark, data_dir), Policy(threshold=threshold))
+    money.store_revenue(warehouse, _sales(spark, data_dir), Policy(threshold=threshold))
     return revenue.highest_first(warehouse.revenue.read())
 
 
@@ -30,12 +37,12 @@ def countries_below_threshold(
     spark: SparkSession, data_dir: str, *, threshold: float = REVENUE_THRESHOLD
 ) -> DataFrame:
     """Show the countries that the revenue table leaves out, and their shortfall."""
-    return revenue.below_threshold(read_priced(spark, data_dir), Policy(threshold=threshold))
+    return revenue.below_threshold(_sales(spark, data_dir), Policy(threshold=threshold))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break revenue, refunds and buyers down by country, category and channel."""
-    return revenue.subtotals(read_priced(spark, data_dir))
+    return revenue.subtotals(_sales(spark, data_dir, "channel", "customer_id"))
 
 
 def daily_revenue_trend(
@@ -46,12 +53,12 @@ def daily_revenue_trend(
     last_day: date = PERIOD_END,
 ) -> DataFrame:
     """Follow each country's revenue through a period, up to and past the threshold."""
-    return revenue.daily_trend(read_priced(spark, data_dir), first_day, last_day)
+    return revenue.daily_trend(_sales(spark, data_dir, "order_ts"), first_day, last_day)
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the products behind the revenue of each country in the revenue table."""
-    return revenue.top_products(read_priced(spark, data_dir), limit)
+    return revenue.top_products(_sales(spark, data_dir, "sku", "qty"), limit)
 
 
 def country_revenue_by_run_day(
@@ -62,16 +69,20 @@ def country_revenue_by_run_day(
     last_run: date = date(2025, 7, 11),
 ) -> DataFrame:
     """Replay daily refreshes to show how newly published rates move the revenue table."""
-    clean, quotes = read_clean(spark, data_dir), read_quotes(spark, data_dir)
-    return revenue.revenue_by_run_day(clean, quotes, first_run, last_run)
+    clean = read_clean(spark, data_dir, "country", "category", *MONEY_COLUMNS)
+    return revenue.revenue_by_run_day(clean, read_quotes(spark, data_dir), first_run, last_run)
 
 
 def fx_date_effect(spark: SparkSession, data_dir: str, *, currency: str = "RON") -> DataFrame:
     """Compare converting at the reference date with converting at the order date."""
-    clean, quotes = read_clean(spark, data_dir), read_quotes(spark, data_dir)
-    return revenue.rate_date_effect(clean, quotes, currency)
+    clean = read_clean(spark, data_dir, "country", "order_ts", *MONEY_COLUMNS)
+    return revenue.rate_date_effect(clean, read_quotes(spark, data_dir), currency)
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of line values per country and category."""
-    return sketches.line_value_quantiles(read_priced(spark, data_dir))
+    return sketches.line_value_quantiles(_sales(spark, data_dir))
+
+
+def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_priced(spark, data_dir, "country", "category", *columns)
