@@ -28,7 +28,7 @@ _SHARPNESS = 4
 def product_names(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each distinct name with its `known_category` and its lines quarantined for lacking one."""
     return (
-        cleaning.judge_columns(raw, ["product_name"], rules)
+        cleaning.judge_columns(raw, ["product_name", "category"], rules)
         .groupBy(
             folded("product_name").alias("name_key"),
             F.expr("if(reject_reason IS NULL, category, NULL) AS label"),

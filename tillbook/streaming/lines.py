@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.text import row_digest
+from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import stacked
 from tillbook.policy import DUPLICATE_ROW, RULES, Rule
@@ -32,23 +32,23 @@ class LineCleaning:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `order_feed`."""
-        lines = feed.withColumn("digest", row_digest(ORDER_COLUMNS))
+        lines = feed.withColumns(fingerprint(ORDER_COLUMNS))
         # A row is sighted as a message, under its id, and as a text, without one.
-        sighted = lines.selectExpr("digest", "explode(array(feed_id, NULL)) AS feed_id")
-        news = runner.first_sightings(sighted, ["digest", "feed_id"])
-        texts = lines.selectExpr("digest", *ORDER_COLUMNS, "true AS is_text")
+        sighted = lines.selectExpr(*FINGERPRINT, "explode(array(feed_id, NULL)) AS feed_id")
+        news = runner.first_sightings(sighted, [*FINGERPRINT, "feed_id"])
+        texts = lines.selectExpr(*FINGERPRINT, *ORDER_COLUMNS, "true AS is_text")
         updates = stacked(news, texts)
         return runner.start(self._warehouse, "line_cleaning", updates, self._store, interval)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         news = (
             updates.where("is_text IS NULL")
-            .groupBy("digest")
+            .groupBy(*FINGERPRINT)
             .agg(F.count("feed_id").alias("copies"), F.expr("bool_or(feed_id IS NULL) AS new_text"))
         )
-        texts = updates.where("is_text").selectExpr("digest", *ORDER_COLUMNS).distinct()
+        texts = updates.where("is_text").selectExpr(*FINGERPRINT, *ORDER_COLUMNS).distinct()
         verdict = F.when(F.col("new_text"), cleaning.first_broken_rule(self._rules))
-        judged = texts.join(news, "digest").withColumn(
+        judged = texts.join(news, list(FINGERPRINT)).withColumn(
             "reject_reason", verdict.otherwise(DUPLICATE_ROW)
         )
         with cached(updates), cached(judged):
