@@ -1,6 +1,7 @@
 """The command line: `python -m tillbook <query> <data_dir> [options]`.
 
 Every function in `tillbook.queries` is a subcommand, and its keyword arguments are the options.
+`sql` and `superseded` work on a warehouse alone.
 """
 
 from __future__ import annotations
@@ -9,60 +10,119 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.policy import STANDARD, Policy
 from tillbook.queries.catalog import all_queries
+from tillbook.queries.shop import Settings
 from tillbook.session import get_session
+from tillbook.sources.scratch import materialize
+from tillbook.sources.warehouse import Warehouse
 
-_OPTION_TYPES = {
-    "int": int,
-    "float": float,
-    "date": date.fromisoformat,
-    "datetime": datetime.fromisoformat,
-}
+Query = Callable[..., DataFrame]
+
+# The exit status when a row meets `--fail-on`. A crash gives 1 and a usage error 2.
+CONDITION_MET = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one query. The exit status is 1 if a row meets the `--fail-on` condition, else 0."""
+    """Run one command and return its exit status."""
     parsed = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.WARNING if parsed.quiet else logging.INFO)
+    return parsed.command(get_session(parsed.master), parsed)
+
+
+def _run_query(spark: SparkSession, parsed: argparse.Namespace) -> int:
     options = {option.name: getattr(parsed, option.name) for option in _options(parsed.query)}
-    result = parsed.query(get_session(parsed.master), parsed.data_dir, **options)
+    settings = Settings(parsed.warehouse_dir, parsed.policy)
+    return _deliver(parsed.query(spark, parsed.data_dir, settings, **options), parsed)
+
+
+def _run_sql(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    Warehouse(spark, parsed.warehouse_dir).register_views()
+    return _deliver(spark.sql(parsed.statement), parsed)
+
+
+def _list_superseded(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    for folder in Warehouse(spark, parsed.warehouse_dir).superseded():
+        print(folder)
+    return 0
+
+
+def _deliver(result: DataFrame, parsed: argparse.Namespace) -> int:
+    if parsed.fail_on:
+        result = materialize(result)
     if parsed.output:
         result.write.parquet(parsed.output)
     else:
         result.show(parsed.show, truncate=False)
-    return int(bool(parsed.fail_on) and not result.where(parsed.fail_on).isEmpty())
+    return CONDITION_MET if parsed.fail_on and not result.where(parsed.fail_on).isEmpty() else 0
 
 
 def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    session.add_argument("--quiet", action="store_true", help="log only warnings and errors")
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
+    result.add_argument("--output", help="write the result to this new Parquet folder")
+    result.add_argument("--show", type=int, default=20, help="else print this many rows")
+    result.add_argument(
+        "--fail-on", help=f"exit with {CONDITION_MET} if a row meets this SQL condition"
+    )
+
     parser = argparse.ArgumentParser(
         "tillbook", description="Clean order lines, convert them to euros and report on them."
     )
-    commands = parser.add_subparsers(metavar="query", required=True)
+    commands = parser.add_subparsers(metavar="command", required=True)
     for name, query in all_queries().items():
         purpose = inspect.getdoc(query)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the inputs")
-        for option in _options(query):
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(option.annotation, str),
-                default=option.default,
-                help="default: %(default)s",
-            )
-        command.add_argument("--output", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=20, help="else print this many rows")
-        command.add_argument("--fail-on", help="exit with 1 if a row meets this SQL condition")
-        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--quiet", action="store_true", help="log only warnings and errors")
+        command = commands.add_parser(
+            name, parents=[result], help=purpose.splitlines()[0], description=purpose
+        )
+        _add_query_arguments(command, query)
+
+    sql = commands.add_parser("sql", parents=[result], help="Run Spark SQL on a warehouse.")
+    sql.add_argument("warehouse_dir")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_run_sql)
+
+    superseded = commands.add_parser(
+        "superseded", parents=[session], help="List the folders that no table uses any more."
+    )
+    superseded.add_argument("warehouse_dir")
+    superseded.set_defaults(command=_list_superseded)
     return parser
 
 
-def _options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _add_query_arguments(command: argparse.ArgumentParser, query: Query) -> None:
+    readers = {"int": int, "float": float, "date": date.fromisoformat, "datetime": _moment}
+    command.set_defaults(command=_run_query, query=query)
+    command.add_argument("data_dir", help="the folder that holds the inputs")
+    command.add_argument("--warehouse-dir", help="the folder in which tables are kept")
+    command.add_argument("--policy", type=_policy, default=STANDARD, help="a TOML policy file")
+    for option in _options(query):
+        command.add_argument(
+            f"--{option.name.replace('_', '-')}",
+            type=readers.get(option.annotation, str),
+            default=option.default,
+            help="default: %(default)s",
+        )
+
+
+def _options(query: Query) -> list[inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def _moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
+def _policy(path: str) -> Policy:
+    try:
+        return Policy.from_file(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -18,6 +18,7 @@ from tillbook.functions.text import is_missing, matches
 
 _INTEGER = r"\s*[+-]?\d+\s*"
 _NUMBER = r"\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"
+_NOT_YEAR_ZERO = r"(?!0000-|../../0000)"
 _DATE = r"\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*)?)?)?\s*"
 
 
@@ -71,12 +72,12 @@ def read_date(name: str) -> Column:
 
 def read_time(name: str, formats: Sequence[TimeFormat] = ORDER_TIME_FORMATS) -> Column:
     """A UTC time without a zone. The untrimmed text must have exactly one of the formats."""
-    return F.coalesce(
-        *(
-            F.when(matches(name, form.shape), F.expr(form.reader.format(text=f"`{name}`")))
-            for form in formats
-        )
-    )
+
+    def read_as(form: TimeFormat) -> Column:
+        has_shape = matches(name, f"{_NOT_YEAR_ZERO}(?:{form.shape})")
+        return F.when(has_shape, F.expr(form.reader.format(text=f"`{name}`")))
+
+    return F.coalesce(*map(read_as, formats))
 
 
 def time_format(name: str, formats: Sequence[TimeFormat] = ORDER_TIME_FORMATS) -> Column:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack for bodies of any length.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?=\s*+[,}}\]])'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 
+# A quote right after a letter or digit can only close a string, so this never matches inside one.
+_NUMBER_FIELD = rf'"(?<=\w")\s*+:\s*+({_NUMBER})(?=\s*+[,}}])'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,9 +29,9 @@ _STRICT = {
 def text_records(payload: str, fields: Sequence[str]) -> Column:
     """The objects of a JSON array as all-text structs, with numbers exactly as written.
 
-    Null unless the payload is one complete array of objects.
+    Null unless the payload is one complete array of objects. Field names are plain identifiers.
     """
-    numbers_quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    numbers_quoted = F.regexp_replace(payload, _NUMBER_FIELD, '":"$1"')
     record = ", ".join(f"`{name}` string" for name in fields)
     return _objects(numbers_quoted, f"struct<{record}>")
 

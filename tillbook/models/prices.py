@@ -43,8 +43,7 @@ def price_histogram(clean: DataFrame) -> DataFrame:
 
 def placeholder_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The lines that are quarantined for their placeholder price."""
-    rejected = cleaning.lines_rejected_for(raw, PLACEHOLDER, rules)
-    return cleaning.distinct_lines(rejected).select("order_id", *_PRODUCT)
+    return cleaning.lines_rejected_for(raw, PLACEHOLDER, rules).select("order_id", *_PRODUCT)
 
 
 class PriceModel:
@@ -98,9 +97,8 @@ def _median_steps(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     return (
         histogram.groupBy(*groups, "step")
         .agg(F.sum("lines").alias("lines"))
-        .withColumns(
-            {"up_to": F.sum("lines").over(group.orderBy("step")), "size": F.sum("lines").over(group)}
-        )
+        .withColumn("up_to", F.sum("lines").over(group.orderBy("step")))
+        .withColumn("size", F.sum("lines").over(group))
         .where("2 * up_to >= size AND 2 * (up_to - lines) <= size")
         .groupBy(*groups)
         .agg(F.rint(F.avg("step")).alias("step"), F.max("size").alias("lines"))

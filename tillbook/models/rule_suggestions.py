@@ -1,14 +1,14 @@
 """Learning candidate quarantine rules from the raw lines, for a person to approve.
 
 Each detector learns what is usual in a column and proposes a rule for what departs from it. A
-suggestion's `predicate` is Spark SQL over the raw columns, ready for `Rule.from_sql`.
+suggestion's `predicate` is Spark SQL over the raw columns, ready for a policy file's `[rules]`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import read_number
@@ -17,16 +17,19 @@ from tillbook.operators.frames import cells, stacked
 from tillbook.operators.skew import join_salted
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import ORDER_COLUMNS
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 LABEL_COLUMNS = ("status", "channel", "category", "currency", "country")
-FORMAT_COLUMNS = ("order_id", "customer_id", "order_ts", "sku", "qty", "unit_price", "fx_reference_date")
+CODE_COLUMNS = ("order_id", "customer_id", "order_ts", "sku")
+FORMAT_COLUMNS = (*CODE_COLUMNS, "qty", "unit_price", "fx_reference_date")
+FREE_TEXT_COLUMNS = ("customer_email", "product_name")
 
 # A format is odd, and a label rare, below these shares of the rows.
 ODD_FORMAT_SHARE = 0.02
 RARE_LABEL_SHARE = 0.0002
 
-# A price is suspect on a product if it is this many times above or below the product's median.
+# A price is suspect on a product if it is this many times above or below its most frequent one.
 PRICE_FACTOR = 8
 
 # A placeholder price must stand on this many products, a shared address on this many accounts.
@@ -51,12 +54,16 @@ _SHAPE = (
 def suggest_rules(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Candidate rules, each with its `matching_rows` and the `unflagged_rows` that pass today.
 
-    Candidates that the present rules already cover in full are left out.
+    Candidates that the present rules already cover in full are left out. In the `example` of an
+    id, a time or a product code, every digit is shown as 9.
     """
     lines = raw.withColumn("passes", cleaning.passes(rules))
-    row_count = raw.count()
-    values = materialize(
-        _tally(cells(lines, ORDER_COLUMNS, "column_name", ["passes"]), "column_name", "value")
+    all_cells = cells(lines.withColumns(_masks()), ORDER_COLUMNS, "column_name", ["passes"])
+    row_count, values, offers = concurrently(
+        raw.sparkSession,
+        raw.count,
+        lambda: materialize(_tally(all_cells, "column_name", "value")),
+        lambda: materialize(_tally(lines, "sku", "currency", "unit_price")),
     )
     filled = values.where(f"NOT {_BLANK.format('value')}")
     return stacked(
@@ -64,14 +71,22 @@ def suggest_rules(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         _stray_labels(filled, row_count),
         _odd_formats(filled, row_count),
         _far_off_dates(filled),
-        _placeholder_prices(lines),
+        _placeholder_prices(offers),
         _shared_addresses(lines),
     ).where("unflagged_rows > 0")
 
 
+def _masks() -> dict[str, Column]:
+    """Columns with very many values, cut down to what detectors look at so that few remain."""
+    return {
+        **{name: F.translate(name, "012345678", "999999999") for name in CODE_COLUMNS},
+        **{name: F.expr(f"if({_BLANK.format(name)}, {name}, 'a')") for name in FREE_TEXT_COLUMNS},
+    }
+
+
 def _blank_values(values: DataFrame) -> DataFrame:
-    blanks = _regroup(values.where(_BLANK.format("value")), "'true'")
-    return _suggest(blanks, "'blank value'", _BLANK, "'null, empty or only white space'", compare=False)
+    blanks = _regroup(values.where(_BLANK.format("value")), "string(NULL)")
+    return _suggest(blanks, "'blank value'", _BLANK, "'null, empty or only white space'")
 
 
 def _stray_labels(values: DataFrame, row_count: int) -> DataFrame:
@@ -117,26 +132,20 @@ def _far_off_dates(values: DataFrame) -> DataFrame:
     return _suggest(far, "'far-off date'", _MONTH, "'far from the months of most lines'")
 
 
-def _placeholder_prices(lines: DataFrame) -> DataFrame:
+def _placeholder_prices(offers: DataFrame) -> DataFrame:
     """Prices that recur over products without regard to what these usually cost."""
-    offers = (
-        _tally(lines, "sku", "currency", "unit_price")
-        .withColumn("price", read_number("unit_price"))
-        .where("price IS NOT NULL")
-    )
-    # The typical price of a product is its most frequent one.
+    offers = offers.withColumn("price", read_number("unit_price")).where("price IS NOT NULL")
     typical = offers.groupBy("sku", "currency").agg(
-        F.expr("max_by(price, struct(rows, price)) AS typical"), F.sum("rows").alias("sold")
+        F.expr("max_by(price, struct(rows, price)) AS typical")
     )
-    suspect = f"sold > rows AND price NOT BETWEEN typical / {PRICE_FACTOR} AND typical * {PRICE_FACTOR}"
+    suspect = f"price NOT BETWEEN typical / {PRICE_FACTOR} AND typical * {PRICE_FACTOR}"
     prices = (
-        join_salted(offers, typical, ["sku", "currency"], "left", probe=lines)
+        join_salted(offers, typical.where("typical > 0"), ["sku", "currency"], "left")
         .groupBy(F.col("unit_price").alias("value"))
         .agg(
             F.expr(f"count(DISTINCT if({suspect}, sku, NULL)) AS products"),
             F.expr(f"sum(if({suspect}, rows, 0)) AS suspect_rows"),
-            F.sum("rows").alias("rows"),
-            F.sum("unflagged").alias("unflagged"),
+            *_sums(),
         )
         .where(f"products >= {MIN_PRODUCTS} AND 2 * suspect_rows > rows")
         .selectExpr("*", "'unit_price' AS column_name", "value AS example")
@@ -150,42 +159,47 @@ def _shared_addresses(lines: DataFrame) -> DataFrame:
         _tally(lines, "customer_email", "customer_id")
         .where(f"NOT {_BLANK.format('customer_email')}")
         .groupBy(F.col("customer_email").alias("value"))
-        .agg(
-            F.expr("count(DISTINCT try_cast(customer_id AS bigint)) AS accounts"),
-            F.sum("rows").alias("rows"),
-            F.sum("unflagged").alias("unflagged"),
-        )
+        .agg(F.expr("count(DISTINCT try_cast(customer_id AS bigint)) AS accounts"), *_sums())
         .where(f"accounts >= {MIN_ACCOUNTS}")
         .selectExpr("*", "'customer_email' AS column_name", "value AS example")
     )
-    return _suggest(addresses, "'shared address'", _EXACT, "concat('used by ', accounts, ' accounts')")
+    evidence = "concat('used by ', accounts, ' accounts')"
+    return _suggest(addresses, "'shared address'", _EXACT, evidence)
 
 
 def _tally(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy(*by).agg(F.count("*").alias("rows"), F.count_if("passes").alias("unflagged"))
+    """Per group, its `rows` and those among them that no present rule flags."""
+    return lines.groupBy(*by).agg(
+        F.count("*").alias("rows"), F.count_if("passes").alias("unflagged")
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum("rows").alias("rows"), F.sum("unflagged").alias("unflagged")]
 
 
 def _regroup(values: DataFrame, feature: str) -> DataFrame:
     """Add up value counts by a feature of the value, which becomes the new `value`."""
-    return values.groupBy("column_name", F.expr(feature.format("value")).alias("feature")).agg(
-        F.expr("max_by(value, struct(rows, value)) AS example"),
-        F.sum("rows").alias("rows"),
-        F.sum("unflagged").alias("unflagged"),
-    ).withColumnRenamed("feature", "value")
+    return (
+        values.groupBy("column_name", F.expr(feature.format("value")).alias("feature"))
+        .agg(F.expr("max_by(value, struct(rows, value)) AS example"), *_sums())
+        .withColumnRenamed("feature", "value")
+    )
 
 
-def _suggest(
-    found: DataFrame, kind: str, feature: str, evidence: str, compare: bool = True
-) -> DataFrame:
-    """Findings as suggestions. The predicate tests the column's `feature` against `value`."""
+def _suggest(found: DataFrame, kind: str, feature: str, evidence: str) -> DataFrame:
+    """Findings as suggestions.
+
+    The predicate compares the column's `feature` with `value`. Where that is null, the feature is
+    the predicate itself.
+    """
     before, after = feature.format("\0").split("\0")
-    parts = [F.lit(before), F.col("column_name"), F.lit(after)]
-    if compare:
-        parts += [F.lit(" = '"), F.regexp_replace("value", r"['\\{]", r"\\$0"), F.lit("'")]
+    escaped = F.regexp_replace("value", r"['\\{]", r"\\$0")
+    comparison = F.concat(F.lit(" = '"), escaped, F.lit("'"))
     return found.select(
         "column_name",
         F.expr(kind).alias("rule_kind"),
-        F.concat(*parts).alias("predicate"),
+        F.concat_ws("", F.lit(before), "column_name", F.lit(after), comparison).alias("predicate"),
         "example",
         F.col("rows").alias("matching_rows"),
         F.col("unflagged").alias("unflagged_rows"),

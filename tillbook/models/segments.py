@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import euro_cents, total
-from tillbook.operators.spend import with_status
 from tillbook.sources.scratch import materialize
 
 FEATURES = ("total_spend_eur", "order_count", "recency_days")
@@ -19,15 +18,13 @@ _CUSTOMERS_PER_TASK = 500_000
 _MIN_TASKS = 8
 
 
-def customer_features(priced: DataFrame) -> DataFrame:
-    """Spend, orders and recency of each known customer who has spent something.
+def customer_features(sales: DataFrame) -> DataFrame:
+    """From priced sales: spend, orders and recency of each known customer who spent something.
 
     Recency counts back from anyone's latest purchase, so it doesn't depend on when this runs.
     """
     customers = materialize(
-        with_status(priced)
-        .groupBy("customer_id")
-        .agg(
+        sales.groupBy("customer_id").agg(
             total(euro_cents()).alias("total_spend_eur"),
             F.count_distinct("order_id").alias("order_count"),
             F.expr("max(date(order_ts)) AS last_day"),

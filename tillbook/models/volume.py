@@ -25,9 +25,8 @@ def volume_anomalies(
 
     However noisy the period, a day above twice or below a third of its trend is always flagged.
     """
-    every_day = clean.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).selectExpr(
-        f"date '{first_day}' + int(id) AS order_date", "0L AS lines"
-    )
+    offsets = clean.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    every_day = offsets.selectExpr(f"date '{first_day}' + int(id) AS order_date", "0L AS lines")
     daily = (
         clean.selectExpr("date(order_ts) AS order_date", "1L AS lines")
         .where(F.col("order_date").between(first_day, last_day))
@@ -46,7 +45,8 @@ def volume_anomalies(
         daily.withColumn("around", F.sort_array(F.collect_list("line_count").over(nearby)))
         .withColumn("trend", F.expr(middle))
         .withColumn("factor", F.median(F.try_divide("line_count", "trend")).over(same_weekday))
-        .withColumn("expected_lines", F.expr("trend * least(2, greatest(0.5, coalesce(factor, 1)))"))
+        .withColumn("factor", F.expr("least(2, greatest(0.5, coalesce(factor, 1)))"))
+        .withColumn("expected_lines", F.expr("trend * factor"))
         .withColumn("deviation", deviation.over(Window.partitionBy()))
         .selectExpr(
             "order_date",

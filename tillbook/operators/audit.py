@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, to_money, total
 from tillbook.functions.parsing import read_time
-from tillbook.functions.text import is_present, row_hash
+from tillbook.functions.text import FINGERPRINT, fingerprint, is_present, row_hash
 from tillbook.functions.times import start_of_minute
 from tillbook.operators import cleaning
 from tillbook.operators.frames import count_copies
@@ -103,16 +103,23 @@ def daily_reject_rates(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     )
 
 
-def duplicates_after_typing(clean: DataFrame) -> DataFrame:
+def duplicates_after_typing(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Groups of clean lines that differed only in spelling, and the money they count twice.
 
-    Times are compared to the minute, because one of the source's formats has no seconds.
+    Times are compared to the minute, because one of the source's formats has no seconds. A line is
+    shuffled as two fingerprints, one of its text and one of its typed values, plus what is shown.
     """
-    lines = clean.withColumn("order_minute", start_of_minute("order_ts")).drop("order_ts")
-    shown = ("order_id", "sku", "customer_id", "status", "currency", "line_total", "order_minute")
+    spelling = F.struct(*(half.alias(name) for name, half in fingerprint(ORDER_COLUMNS).items()))
+    lines = cleaning.passing_lines(raw.withColumn("spelling", spelling), rules)
+    shown = ("order_id", "sku", "customer_id", "status", "currency", "line_total", "order_ts")
     return (
-        count_copies(lines, *shown)
+        lines.withColumn("order_ts", start_of_minute("order_ts"))
+        .withColumns(fingerprint(ORDER_COLUMNS))
+        .groupBy(*FINGERPRINT, *shown)
+        .agg(F.count_distinct("spelling").alias("copies"))
         .where("copies > 1")
+        .drop(*FINGERPRINT)
+        .withColumnRenamed("order_ts", "order_minute")
         .withColumn("surplus_total", to_money(cents("line_total") * F.expr("copies - 1")))
     )
 
@@ -141,16 +148,18 @@ def reconcile_money(raw: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
     """Per currency, the lines and money of every fate that a raw row can meet."""
     lines = cleaning.typed(cleaning.judge_columns(raw, cleaning.PRICING_COLUMNS, policy.rules))
     priced = calendar_of(quotes, policy.currencies).with_rate(lines)
-    disposition = f"""CASE
-        WHEN reject_reason IS NOT NULL THEN reject_reason
-        WHEN status = '{REFUNDED}' THEN 'refunded'
-        WHEN NOT status <=> '{COMPLETED}' THEN 'other status'
-        WHEN rate_to_eur IS NULL THEN 'no rate'
-        WHEN line_total IS NULL THEN 'no amount'
-        ELSE 'counted' END AS disposition"""
+    counts = F.col("status").isin(*policy.statuses)
+    disposition = (
+        F.when(F.isnotnull("reject_reason"), F.col("reject_reason"))
+        .when(counts & F.isnull("rate_to_eur"), "no rate")
+        .when(counts & F.isnull("line_total"), "no amount")
+        .when(counts, "counted")
+        .when(F.col("status") == REFUNDED, "refunded")
+        .otherwise("other status")
+    )
     return (
         cleaning.verdict_counts(priced)
-        .groupBy("currency", F.expr(disposition))
+        .groupBy("currency", disposition.alias("disposition"))
         .agg(
             F.sum("rows").alias("line_count"),
             total(cents("line_total") * F.col("rows")).alias("amount"),
@@ -168,11 +177,7 @@ def review_sample(
     rejected = materialize(
         cleaning.judge_lines(raw, rules).where("copies > 1 OR reject_reason IS NOT NULL")
     )
-    sizes = (
-        cleaning.verdict_counts(rejected)
-        .groupBy("reject_reason")
-        .agg(F.sum("rows").alias("reason_rows"))
-    )
+    sizes = cleaning.judged_breakdown(rejected).withColumnRenamed("how_many", "reason_rows")
     identity = [*ORDER_COLUMNS, "copy_number"]
     lots = cleaning.rejected_copies(rejected).withColumn("lot", row_hash(identity, seed))
     drawn = top_per_group(lots, ["reject_reason"], ["lot", *identity], per_reason, "draw")

@@ -7,7 +7,7 @@ last (then the one with the greatest feed id) is its winner, whatever its order
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from tillbook.sources.scratch import materialize
 
 MISSING_KEY = "missing line key"
 
+# The look-backs that are compared by default, from an hour to half a year.
+LOOK_BACK_HOURS = (1, 6, 24, 3 * 24, 7 * 24, 30 * 24, 183 * 24)
+
 _CONTENT = "struct({})".format(", ".join(c for c in ORDER_COLUMNS if c not in LINE_KEY))
 
 
@@ -143,6 +146,32 @@ def missed_by_mark(feed: DataFrame, raw: DataFrame, rules: Sequence[Rule] = RULE
     )
 
 
+def delay_profile(feed: DataFrame, look_back_hours: Sequence[int] = LOOK_BACK_HOURS) -> DataFrame:
+    """For each look-back, the messages that arrive within it after their order time.
+
+    A load by order time that starts this far before its mark would catch at least these.
+    """
+    delay = F.col("arrived_at") - read_time("order_ts")
+    messages = keyed(feed).select("feed_id", delay.alias("delay")).distinct()
+    look_backs = (
+        F.struct(
+            F.lit(hours).alias("look_back_hours"),
+            F.count_if(F.col("delay") <= F.lit(timedelta(hours=hours))).alias("caught"),
+        )
+        for hours in look_back_hours
+    )
+    return (
+        messages.agg(F.count("*").alias("messages"), F.array(*look_backs).alias("look_backs"))
+        .select("messages", F.inline("look_backs"))
+        .selectExpr(
+            "look_back_hours",
+            "caught AS caught_messages",
+            "messages - caught AS missed_messages",
+            "try_divide(caught, messages) AS caught_share",
+        )
+    )
+
+
 def resolve_quarantine(
     quarantine: DataFrame, current: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillbook.functions.money import to_money
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time
 from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators.frames import count_copies
-from tillbook.policy import DUPLICATE_ROW, RULES, Rule
+from tillbook.policy import COMPLETED, DUPLICATE_ROW, RULES, Rule
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.session import shuffle_partitions
 
@@ -95,9 +95,14 @@ def passing_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return typed(raw.where(passes(rules)))
 
 
+def with_status(lines: DataFrame, statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:
+    """The raw or typed lines with exactly one of the statuses."""
+    return lines.where(F.col("status").isin(*statuses))
+
+
 def lines_rejected_for(raw: DataFrame, reason: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The raw rows, copies included, whose first broken rule has this reason."""
-    return raw.where(first_broken_rule(rules) == reason)
+    """The quarantine's lines for one of the rules. Only these few rows are shuffled."""
+    return distinct_lines(raw.where(first_broken_rule(rules) == reason))
 
 
 def judge_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -159,9 +164,15 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
 
 
 def reason_breakdown(quarantine: DataFrame) -> DataFrame:
-    """The quarantined rows per reason, largest first."""
-    return (
-        quarantine.groupBy("reject_reason")
-        .agg(F.count("*").alias("how_many"))
-        .orderBy(F.desc("how_many"), "reject_reason")
-    )
+    """`how_many` rows of a quarantine have each reason, largest first."""
+    return _largest_first(quarantine.groupBy("reject_reason").agg(F.count("*").alias("how_many")))
+
+
+def judged_breakdown(judged: DataFrame) -> DataFrame:
+    """The `reason_breakdown` of judged lines, without writing their quarantine out."""
+    rejected = verdict_counts(judged).where("reject_reason IS NOT NULL")
+    return _largest_first(rejected.groupBy("reject_reason").agg(F.sum("rows").alias("how_many")))
+
+
+def _largest_first(breakdown: DataFrame) -> DataFrame:
+    return breakdown.orderBy(F.desc("how_many"), "reject_reason")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.payloads import record_shapes, text_records
 from tillbook.operators.frames import last_per_key
+from tillbook.operators.ordered import next_value, scan_in_order
 from tillbook.operators.skew import join_salted
 from tillbook.schemas import ORDER_COLUMNS
+from tillbook.session import on_all_cores
 
 PAGE_KEY = ("pull_id", "range_start")
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -26,19 +28,15 @@ PAGE_SIZE = 1000
 
 def as_text(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Records of any types as raw lines. Nulls stay null, and so do absent columns."""
-    return records.selectExpr(
-        *(
-            f"string({f'`{name}`' if name in records.columns else 'NULL'}) AS `{name}`"
-            for name in columns
-        )
-    )
+    values = {name: F.col(name) if name in records.columns else F.lit(None) for name in columns}
+    return records.select(*(value.cast("string").alias(name) for name, value in values.items()))
 
 
 def read_responses(pages: DataFrame) -> DataFrame:
     """The responses with their `records`, which are null where a response is unusable."""
     records = F.when(F.col("http_status") == 200, text_records("payload", ORDER_COLUMNS))
     # A filter is not pushed through a generator, so using `records` never parses a body again.
-    return pages.withColumn("records", F.explode(F.array(records)))
+    return on_all_cores(pages, "page_id").withColumn("records", F.explode(F.array(records)))
 
 
 def counting_responses(responses: DataFrame, content: str = "records") -> DataFrame:
@@ -94,6 +92,38 @@ def reconcile_pulls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def page_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each unbroken run of pages that a pull should have and that never got a usable answer.
+
+    A pull should have every page up to its claimed total or its furthest request. Gaps are found
+    between the pages that did land, so a wildly wrong total costs one row and not one per page.
+    """
+    landed = (
+        read_responses(pages)
+        .where(f"records IS NOT NULL AND range_start >= 0 AND range_start % {page_size} = 0")
+        .selectExpr("pull_id", f"range_start DIV {page_size} AS page_no")
+        .distinct()
+    )
+    beyond_both_ends = (
+        pages.groupBy("pull_id")
+        .agg(F.expr(f"max(greatest(source_total, range_start, 0)) DIV {page_size} AS last_no"))
+        .selectExpr("pull_id", "explode(array(-1L, last_no + 1)) AS page_no")
+    )
+    neighbours = scan_in_order(
+        landed.unionByName(beyond_both_ends),
+        ["pull_id"],
+        ["page_no"],
+        probe=pages,
+        next_no=next_value(F.col("page_no")),
+    )
+    return neighbours.where("next_no > page_no + 1").selectExpr(
+        "pull_id",
+        f"(page_no + 1) * {page_size} AS first_range_start",
+        f"(next_no - 1) * {page_size} AS last_range_start",
+        "next_no - page_no - 1 AS pages",
+    )
+
+
 def source_fields(pages: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """How many landed records hold each field as each JSON kind, or lack an expected field.
 

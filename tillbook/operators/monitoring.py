@@ -82,21 +82,30 @@ def run_outcomes(steps: DataFrame, step_names: Sequence[str] = REFRESH_STEPS) ->
     )
 
 
+def step_statistics(steps: DataFrame) -> DataFrame:
+    """Per day and step, over all workspaces: how the attempts ended and how long successes took."""
+    entries = steps.select("log_id", "step_name", "outcome", "started_at", "ended_at").distinct()
+    outcome = F.col("outcome")
+    seconds = F.when(outcome == SUCCEEDED, F.expr("bigint(ended_at - started_at)"))
+    return entries.groupBy(F.expr("date(started_at) AS run_date"), "step_name").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(outcome == SUCCEEDED).alias("succeeded"),
+        F.count_if(outcome == FAILED).alias("failed"),
+        F.count_if(outcome == TIMED_OUT).alias("timed_out"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
+
+
 def report_drift(steps: DataFrame, tolerance_percent: int = 10) -> DataFrame:
     """Each daily report's figures, judged against the workspace's readable report before it."""
     pattern = F.lit(rf"\A{re.escape(REPORT_FORMAT)}\z".replace("%s", r"(\d{1,18})"))
-    reports = (
-        steps.where(f"step_name = 'data_quality_check' AND outcome = '{SUCCEEDED}'")
-        .select(
-            "log_id",
-            "workspace_id",
-            "started_at",
-            *(
-                F.get(F.regexp_extract_all("exit_value", pattern, n), 0).cast("bigint").alias(name)
-                for n, name in enumerate(REPORT_FIGURES, 1)
-            ),
-        )
+    figures = (
+        F.get(F.regexp_extract_all("exit_value", pattern, group), 0).cast("bigint").alias(name)
+        for group, name in enumerate(REPORT_FIGURES, 1)
     )
+    checks = steps.where(f"step_name = 'data_quality_check' AND outcome = '{SUCCEEDED}'")
+    reports = checks.select("log_id", "workspace_id", "started_at", *figures)
     readable = F.expr("if(customers IS NULL, NULL, struct(customers, countries))")
     return scan_in_order(
         reports.distinct(),

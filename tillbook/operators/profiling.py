@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time, time_format
@@ -45,33 +45,47 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def value_profile(raw: DataFrame, placeholder: int = PLACEHOLDER_PRICE) -> DataFrame:
-    """One row: missing values, and the ranges and faults of quantities, prices and dates."""
-    read = raw.withColumns(
-        {
-            "units": read_integer("qty"),
-            "price": read_number("unit_price"),
-            "day": read_date("fx_reference_date"),
-            "plain_qty": matches("qty", r"-?\d+"),
-            "plain_price": matches("unit_price", r"\d+(?:\.\d+)?"),
-            **{figure: is_missing(name) for name, figure in REQUIRED.items()},
-        }
-    )
-    return read.selectExpr(
-        *(f"count_if({figure}) AS {figure}" for figure in REQUIRED.values()),
-        "min(units) AS min_qty",
-        "max(units) AS max_qty",
-        "count_if(units <= 0) AS zero_or_negative",
-        "count_if(plain_qty IS NOT TRUE) AS not_a_whole_number",
-        "min(price) AS min_price",
-        "max(price) AS max_price",
-        "count_if(price = 0) AS zero_price",
-        f"count_if(price = {placeholder}) AS `placeholder_{placeholder}`",
-        "count_if(plain_price IS NOT TRUE) AS not_a_number",
-        "min(day) AS earliest_fx_date",
-        "max(day) AS latest_fx_date",
-        "count_if(day IS NULL) AS invalid_dates",
-    )
+def missing_figures(columns: Mapping[str, str] = REQUIRED) -> list[Column]:
+    """Aggregates that count each column's missing values, under the name that it maps to."""
+    return [F.count_if(is_missing(name)).alias(figure) for name, figure in columns.items()]
+
+
+def quantity_figures(name: str = "qty") -> list[Column]:
+    """Aggregates for the range and the faults of a column of quantities."""
+    units = read_integer(name)
+    return [
+        F.min(units).alias("min_qty"),
+        F.max(units).alias("max_qty"),
+        F.count_if(units <= 0).alias("zero_or_negative"),
+        _count_unless(matches(name, r"-?\d+")).alias("not_a_whole_number"),
+    ]
+
+
+def price_figures(name: str = "unit_price", placeholder: int = PLACEHOLDER_PRICE) -> list[Column]:
+    """Aggregates for the range and the faults of a column of prices."""
+    price = read_number(name)
+    return [
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.count_if(price == 0).alias("zero_price"),
+        F.count_if(price == placeholder).alias(f"placeholder_{placeholder}"),
+        _count_unless(matches(name, r"\d+(?:\.\d+)?")).alias("not_a_number"),
+    ]
+
+
+def date_figures(name: str = "fx_reference_date") -> list[Column]:
+    """Aggregates for the range and the faults of a column of reference dates."""
+    day = read_date(name)
+    return [
+        F.min(day).alias("earliest_fx_date"),
+        F.max(day).alias("latest_fx_date"),
+        F.count_if(F.isnull(day)).alias("invalid_dates"),
+    ]
+
+
+def value_profile(raw: DataFrame) -> DataFrame:
+    """One row from one scan: missing values, and the figures of quantities, prices and dates."""
+    return raw.agg(*missing_figures(), *quantity_figures(), *price_figures(), *date_figures())
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataFrame:
@@ -89,6 +103,43 @@ def value_counts(df: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     return cells(df, columns, "field").groupBy("field", "value").agg(F.count("*").alias("how_many"))
 
 
+def label_drift(
+    snapshot: DataFrame, feed: DataFrame, columns: Sequence[str] = LABELS, factor: float = 2
+) -> DataFrame:
+    """Each label's share of the feed's messages beside its share of the snapshot's rows.
+
+    `change` is 'new' or 'gone' for a label on one side only, 'up' or 'down' if its share has moved
+    by more than `factor`, else 'steady'.
+    """
+    messages = feed.select("feed_id", *columns).distinct()
+    counts = materialize(
+        stacked(
+            value_counts(snapshot, columns).withColumnRenamed("how_many", "snapshot_rows"),
+            value_counts(messages, columns).withColumnRenamed("how_many", "feed_rows"),
+        )
+        .groupBy("field", "value")
+        .agg(F.sum("snapshot_rows").alias("snapshot_rows"), F.sum("feed_rows").alias("feed_rows"))
+        .fillna(0)
+    )
+    sizes = counts.groupBy("field").agg(
+        F.sum("snapshot_rows").alias("snapshot_size"), F.sum("feed_rows").alias("feed_size")
+    )
+    # `sizes` has one row per column.
+    shares = counts.join(F.broadcast(sizes), "field").selectExpr(
+        *counts.columns,
+        "try_divide(snapshot_rows, snapshot_size) AS snapshot_share",
+        "try_divide(feed_rows, feed_size) AS feed_share",
+    )
+    return shares.selectExpr(
+        "*",
+        f"""CASE WHEN snapshot_rows = 0 THEN 'new'
+                 WHEN feed_rows = 0 THEN 'gone'
+                 WHEN feed_share > snapshot_share * {factor} THEN 'up'
+                 WHEN snapshot_share > feed_share * {factor} THEN 'down'
+                 ELSE 'steady' END AS change""",
+    )
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: nulls, blanks, padding, distinct values, lengths and the most frequent value."""
     counts = stacked(value_counts(df, df.columns), _names(df, "field", df.columns))
@@ -214,6 +265,10 @@ def key_conflicts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def _count_unless(condition: Column) -> Column:
+    return F.count("*") - F.count_if(condition)
+
+
 def _names(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """A row per name, so that a profile lists each of them even for an empty table."""
     return df.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias(column))

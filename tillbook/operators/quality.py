@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, total
 from tillbook.operators.frames import side_by_side
-from tillbook.operators.rates import calendar_of, lines_per_date_and_currency
-from tillbook.policy import COMPLETED, FOREIGN_CURRENCIES
+from tillbook.operators.rate_audit import lines_per_date_and_currency
+from tillbook.policy import FOREIGN_CURRENCIES
 
 # The one-line report and the figures that it carries, in order.
 REPORT_FIGURES = ("missing_rates", "negatives", "customers", "countries")
@@ -73,14 +73,17 @@ def quality_figures(
 def accounting_figures(
     raw: DataFrame,
     clean: DataFrame,
-    quarantine: DataFrame,
+    breakdown: DataFrame,
     currencies: Sequence[str] = FOREIGN_CURRENCIES,
 ) -> DataFrame:
-    """One row: the raw rows, the rows accounted for, and the rates that the clean lines need."""
+    """One row: the raw rows, the rows accounted for, and the rates that the clean lines need.
+
+    `breakdown` tells `how_many` rows are in quarantine for each reason.
+    """
     return side_by_side(
         raw.selectExpr("count(*) AS raw_rows"),
         clean.selectExpr("count(*) AS clean_rows", "count(DISTINCT fx_reference_date) AS dates"),
-        quarantine.selectExpr("count(*) AS quarantine_rows"),
+        breakdown.selectExpr("coalesce(sum(how_many), 0) AS quarantine_rows"),
     ).selectExpr(
         "raw_rows",
         "clean_rows + quarantine_rows AS rows_accounted",
@@ -104,26 +107,3 @@ def verdicts(figures: DataFrame, expectations: Sequence[Expectation] = EXPECTATI
         """coalesce(observed >= coalesce(min_allowed, observed)
                     AND observed <= coalesce(max_allowed, observed), false) AS passed""",
     )
-
-
-def coverage_gaps(
-    clean: DataFrame, quotes: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES
-) -> DataFrame:
-    """Each date and currency without a rate, why, and the completed money that drops out."""
-    completed = F.col("status") == COMPLETED
-    pairs = clean.groupBy("fx_reference_date", "currency").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(completed).alias("completed_lines"),
-        total(cents("line_total"), where=completed).alias("dropped_amount"),
-    )
-    cause = (
-        F.when(F.isnull("fx_reference_date"), "no date")
-        .when(F.col("currency").isin(*currencies), "no quote")
-        .otherwise("unsupported currency")
-    )
-    return (
-        calendar_of(quotes, currencies)
-        .with_rate(pairs)
-        .where("rate_to_eur IS NULL")
-        .select(*pairs.columns, cause.alias("cause"))
-    )

@@ -8,22 +8,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.payloads import answered_rate
 from tillbook.functions.times import instant
-from tillbook.operators.frames import last_per_key
 from tillbook.operators.skew import join_lookup, row_bytes
 from tillbook.policy import BASE_CURRENCY, FOREIGN_CURRENCIES
 from tillbook.schemas import RATE_KEY
 
+# What puts the publications of one day's quote in order, and the API's answers for one date.
+PUBLICATION_ORDER = ("published_at", "quote_id")
+ANSWER_ORDER = ("fetched_at", "response_id")
+
 
 def known_at(quotes: DataFrame, moment: datetime) -> DataFrame:
     """The quotes that had been published at a moment."""
     return quotes.where(F.col("published_at") <= instant(moment))
 
 
+def usable_quotes(quotes: DataFrame) -> DataFrame:
+    """The quotes whose rate is finite and above zero."""
+    return quotes.where("rate > 0 AND rate < double('inf')")
+
+
 class QuoteCalendar:
     """A backward as-of join to the quote in force on each day.
 
@@ -33,26 +41,35 @@ class QuoteCalendar:
     into a join on equal keys that neither sorts nor shuffles the rows being priced.
     """
 
-    def __init__(self, quotes: DataFrame, series: Sequence[str] = ("currency",)) -> None:
-        """`series` names the columns that tell one sequence of quotes from another."""
+    def __init__(
+        self,
+        quotes: DataFrame,
+        series: Sequence[str] = ("currency",),
+        max_series: int | None = None,
+    ) -> None:
+        """`series` names the columns that tell one sequence of quotes from another.
+
+        The calendar's size decides whether it is broadcast. Measuring it takes one shuffle less
+        if the caller knows that there are at most `max_series` sequences.
+        """
         self._series = list(series)
-        usable = quotes.where("rate > 0 AND rate < double('inf')")
+        usable = usable_quotes(quotes)
+        series_count = F.count_distinct(*series) if max_series is None else F.lit(max_series)
         extent = usable.agg(
             F.max("quote_date").alias("last_day"),
             F.expr("coalesce(datediff(max(quote_date), min(quote_date)) + 1, 0) AS days"),
-            F.count_distinct(*series).alias("series"),
             F.max(F.octet_length(F.concat_ws("", *series))).alias("name_bytes"),
+            series_count.alias("series"),
         ).first()
-        self._last_day = extent.last_day or date.max
-        self._bytes = (
-            extent.series * extent.days * (row_bytes(len(series) + 4) + (extent.name_bytes or 0))
-        )
+        day_bytes = row_bytes(len(series) + 4) + (extent.name_bytes or 0)
+        self._bytes = extent.series * extent.days * day_bytes
+        self._last_day = f"date '{extent.last_day or date.max}'"
         # After this grouping a series has one row per day at most, however often it is quoted.
         daily = usable.groupBy(*series, "quote_date").agg(
-            F.expr("max_by(rate, struct(published_at, quote_id)) AS rate")
+            F.max_by("rate", F.struct(*PUBLICATION_ORDER)).alias("rate")
         )
         following = F.lead("quote_date").over(Window.partitionBy(*series).orderBy("quote_date"))
-        until = f"coalesce(following - 1, date '{self._last_day}')"
+        until = f"coalesce(following - 1, {self._last_day})"
         self._days = daily.withColumn("following", following).selectExpr(
             *series,
             f"explode(sequence(unix_date(quote_date), unix_date({until}))) AS _day",
@@ -66,16 +83,15 @@ class QuoteCalendar:
 
         `provisional` is true where the day lies after the last quote of its series.
         """
-        capped = f"unix_date(if(`{day}` > date '{self._last_day}', date '{self._last_day}', `{day}`))"
-        return (
-            join_lookup(
-                df.withColumn("_day", F.expr(capped)),
-                self._days,
-                [*self._series, "_day"],
-                "left",
-                lookup_bytes=self._bytes,
-            )
-        ).selectExpr(
+        capped = F.expr(f"unix_date(if(`{day}` > {self._last_day}, {self._last_day}, `{day}`))")
+        joined = join_lookup(
+            df.withColumn("_day", capped),
+            self._days,
+            [*self._series, "_day"],
+            "left",
+            lookup_bytes=self._bytes,
+        )
+        return joined.selectExpr(
             *(f"`{name}`" for name in df.columns),
             "rate",
             "quote_date",
@@ -92,7 +108,8 @@ class QuoteCalendar:
 
 def calendar_of(quotes: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES) -> QuoteCalendar:
     """The calendar of just the currencies that are converted."""
-    return QuoteCalendar(quotes.where(F.col("currency").isin(*currencies)))
+    converted = quotes.where(F.col("currency").isin(*currencies))
+    return QuoteCalendar(converted, max_series=len(currencies))
 
 
 def needed_dates(lines: DataFrame) -> DataFrame:
@@ -109,6 +126,22 @@ def rate_table(
     return priced.where("rate_to_eur IS NOT NULL")
 
 
+def read_answers(responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES) -> DataFrame:
+    """One row per response of the rate API and currency, with a `rate` if it gave a usable one."""
+    succeeded = F.col("http_status") == 200
+    answers = responses.select(
+        F.col("requested_date").alias("fx_date"),
+        *ANSWER_ORDER,
+        *(F.when(succeeded, answered_rate("payload", name)).alias(name) for name in currencies),
+    )
+    return answers.unpivot(["fx_date", *ANSWER_ORDER], list(currencies), "currency", "rate")
+
+
+def newest_answer() -> Column:
+    """An aggregate over `read_answers`: the usable rate that was fetched last."""
+    return F.max_by("rate", F.when(F.isnotnull("rate"), F.struct(*ANSWER_ORDER)))
+
+
 def answered_rate_table(
     dates: DataFrame, responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES
 ) -> DataFrame:
@@ -116,19 +149,8 @@ def answered_rate_table(
 
     The service has already fallen back to a business day, so no date borrows from another.
     """
-    answers = responses.where("http_status = 200").select(
-        F.col("requested_date").alias("fx_date"),
-        "fetched_at",
-        "response_id",
-        *(answered_rate("payload", currency).alias(currency) for currency in currencies),
-    )
-    newest = last_per_key(
-        answers.unpivot(
-            ["fx_date", "fetched_at", "response_id"], list(currencies), "currency", "rate"
-        ).where("rate IS NOT NULL"),
-        RATE_KEY,
-        ["fetched_at", "response_id"],
-    )
+    answers = read_answers(responses, currencies)
+    newest = answers.groupBy(*RATE_KEY).agg(newest_answer().alias("rate"))
     return (
         dates.withColumn("currency", F.explode(F.lit([BASE_CURRENCY, *currencies])))
         .join(newest, list(RATE_KEY), "left")
@@ -162,7 +184,7 @@ def join_rates(lines: DataFrame, rates: DataFrame, how: str = "inner") -> DataFr
     """Typed lines joined to a rate table on their reference date and exact currency."""
     lookup = rates.withColumnRenamed("fx_date", "fx_reference_date")
     joined = join_lookup(lines, lookup, ["fx_reference_date", "currency"], how)
-    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(lines.columns + joined.columns)))
+    return joined.select(*dict.fromkeys(lines.columns + joined.columns))
 
 
 def price_at_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -178,54 +200,5 @@ def price_at_quotes(
     return _with_amount(priced.where("rate_to_eur IS NOT NULL"))
 
 
-def lines_per_date_and_currency(lines: DataFrame) -> DataFrame:
-    """The `line_count` of each pair of reference date and currency, nulls included."""
-    return lines.groupBy("fx_reference_date", "currency").agg(F.count("*").alias("line_count"))
-
-
-def rate_needs(lines: DataFrame) -> DataFrame:
-    """Per currency and over all of them: the lines and the span of dates that need a rate."""
-    pairs = lines_per_date_and_currency(lines).selectExpr(
-        "stack(2, false, currency, true, NULL) AS (all_currencies, currency)",
-        "fx_reference_date",
-        "line_count",
-    )
-    overall = lines.sparkSession.range(1).selectExpr("true AS all_currencies", "0L AS line_count")
-    return (
-        pairs.unionByName(overall, allowMissingColumns=True)
-        .groupBy("all_currencies", "currency")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.expr("sum(if(fx_reference_date IS NULL, line_count, 0)) AS undated_lines"),
-            F.min("fx_reference_date").alias("first_date"),
-            F.max("fx_reference_date").alias("last_date"),
-            F.count_distinct("fx_reference_date").alias("distinct_dates"),
-        )
-    )
-
-
-def rates_in_use(lines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Every date and currency that lines use, with its rate, how stale it is and of what kind."""
-    pairs = lines_per_date_and_currency(lines).withColumnRenamed("fx_reference_date", "fx_date")
-    is_base = f"currency = '{BASE_CURRENCY}'"
-    return (
-        QuoteCalendar(quotes)
-        .attach(pairs.dropna(subset=list(RATE_KEY)), "fx_date")
-        .withColumn("quote_date", F.expr(f"if({is_base}, fx_date, quote_date)"))
-        .selectExpr(
-            *RATE_KEY,
-            "line_count",
-            f"if({is_base}, 1D, rate) AS rate_to_eur",
-            "quote_date",
-            "datediff(fx_date, quote_date) AS stale_days",
-            f"""CASE WHEN {is_base} THEN 'base'
-                     WHEN quote_date IS NULL THEN 'none'
-                     WHEN quote_date = fx_date THEN 'same day'
-                     WHEN provisional THEN 'provisional'
-                     ELSE 'carried' END AS rate_kind""",
-        )
-    )
-
-
 def _with_amount(priced: DataFrame) -> DataFrame:
     return priced.withColumn("amount_eur", F.try_divide("line_total", "rate_to_eur"))

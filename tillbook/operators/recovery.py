@@ -29,7 +29,7 @@ def propose_categories(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     )
     other_rules = [rule for rule in rules if rule.reason != MISSING_CATEGORY]
     waiting = materialize(
-        _quarantined_for(raw, MISSING_CATEGORY, rules).select(
+        cleaning.lines_rejected_for(raw, MISSING_CATEGORY, rules).select(
             "order_id", "sku", cleaning.passes(other_rules).alias("otherwise_fine")
         )
     )
@@ -58,13 +58,13 @@ def propose_customers(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
         )
 
     waiting = materialize(
-        _quarantined_for(raw, MISSING_CUSTOMER, rules).select(
+        cleaning.lines_rejected_for(raw, MISSING_CUSTOMER, rules).select(
             "order_id", "sku", "customer_email", folded("customer_email").alias("address")
         )
     )
-    by_order = join_salted(waiting, candidates("order_id", "order"), ["order_id"], "left")
-    by_both = join_salted(by_order, candidates("address", "email"), ["address"], "left", probe=waiting)
-    return by_both.selectExpr(
+    by_order, by_address = candidates("order_id", "order"), candidates("address", "email")
+    matched = join_salted(waiting, by_order, ["order_id"], "left")
+    return join_salted(matched, by_address, ["address"], "left", probe=waiting).selectExpr(
         "order_id",
         "sku",
         "customer_email",
@@ -75,7 +75,3 @@ def propose_customers(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
         """CASE WHEN order_candidates = 1 THEN 'order'
                 WHEN email_candidates = 1 THEN 'email' END AS evidence""",
     )
-
-
-def _quarantined_for(raw: DataFrame, reason: str, rules: Sequence[Rule]) -> DataFrame:
-    return cleaning.distinct_lines(cleaning.lines_rejected_for(raw, reason, rules))

@@ -6,6 +6,7 @@ The threshold is applied to unrounded sums, and countries are exact text, null i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, time
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, euro_cents, to_money, total
 from tillbook.functions.text import is_present
-from tillbook.functions.times import start_of_month
-from tillbook.operators.rates import QuoteCalendar, calendar_of
+from tillbook.operators.cleaning import with_status
+from tillbook.operators.rates import QuoteCalendar, price_at_quotes
 from tillbook.operators.skew import top_per_group
-from tillbook.operators.spend import with_status
 from tillbook.policy import BASE_CURRENCY, COMPLETED, REFUNDED, STANDARD, Policy
 
 DIMENSIONS = ("country", "category", "channel")
@@ -191,8 +191,9 @@ def revenue_by_run_day(
     The lines are read once and summed per country, currency and date; only these sums are priced
     again for each run.
     """
+    runs = (last_run - first_run).days + 1
     run_dates = f"""explode(transform(
-        sequence(0, {(last_run - first_run).days}, 1), n -> date '{first_run}' + n)) AS run_date"""
+        sequence(0, {runs - 1}, 1), n -> date '{first_run}' + n)) AS run_date"""
     known = (
         quotes.where(F.col("currency").isin(*policy.currencies))
         .selectExpr("*", run_dates)
@@ -206,7 +207,7 @@ def revenue_by_run_day(
         .selectExpr("*", run_dates)
     )
     return (
-        QuoteCalendar(known, series=("run_date", "currency"))
+        QuoteCalendar(known, ("run_date", "currency"), runs * len(policy.currencies))
         .attach(sums, "fx_reference_date")
         .groupBy("run_date", "country")
         .agg(
@@ -224,23 +225,35 @@ def revenue_by_run_day(
     )
 
 
-def rate_date_effect(clean: DataFrame, quotes: DataFrame, currency: str = "RON") -> DataFrame:
-    """Monthly revenue in one currency, converted at the reference date and at the order date."""
-    calendar = calendar_of(quotes, [currency])
-    lines = (
-        with_status(clean)
-        .where(F.col("currency") == currency)
-        .withColumn("order_date", F.expr("date(order_ts)"))
+def lost_to_spelling(clean: DataFrame, quotes: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The revenue that each country misses only because labels must match exactly.
+
+    A line is lost if it would count once status, category, currency and country were compared in
+    upper case without surrounding spaces. `would_qualify` tells whether the country would then be
+    above the threshold.
+    """
+    tidy = {name: F.upper(F.trim(name)) for name in ("status", "category", "currency", "country")}
+    counts_today = (
+        F.col("status").isin(*policy.statuses)
+        & F.col("category").isin(*policy.categories)
+        & F.col("currency").eqNullSafe(tidy["currency"])
+        & F.col("country").eqNullSafe(tidy["country"])
     )
+    tidy_lines = clean.withColumn("is_lost", ~counts_today).withColumns(tidy)
+    tidy_policy = replace(
+        policy,
+        statuses=tuple(map(str.upper, policy.statuses)),
+        categories=tuple(map(str.upper, policy.categories)),
+    )
+    is_lost = F.col("is_lost")
     return (
-        calendar.with_rate(calendar.with_rate(lines), "order_date", "order_rate")
-        .dropna(subset=["line_total", "rate_to_eur", "order_rate"])
-        .groupBy(start_of_month("order_date").alias("order_month"), "country")
+        price_at_quotes(revenue_lines(tidy_lines, tidy_policy), quotes, policy.currencies)
+        .where("amount_eur IS NOT NULL")
+        .groupBy("country")
         .agg(
-            F.count("*").alias("line_count"),
-            F.expr("count_if(rate_to_eur != order_rate) AS differing_lines"),
-            total(cents("line_total")).alias(f"amount_{currency.lower()}"),
-            total(euro_cents()).alias("eur_at_reference"),
-            total(euro_cents("order_rate")).alias("eur_at_order"),
+            total(euro_cents(), where=~is_lost, default=0.0).alias("revenue_eur"),
+            total(euro_cents(), where=is_lost, default=0.0).alias("lost_eur"),
+            F.count_if(is_lost).alias("lost_lines"),
+            (F.sum(euro_cents()) > policy.threshold_cents).alias("would_qualify"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import row_hash
+from tillbook.operators.cleaning import with_status
 from tillbook.policy import COMPLETED
 from tillbook.schemas import LINE_KEY
 
@@ -65,11 +66,16 @@ def frequent_values(
     )
 
 
-def line_value_quantiles(priced: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def line_value_quantiles(
+    priced: DataFrame,
+    percents: Sequence[int] = (50, 90, 99),
+    statuses: Sequence[str] = (COMPLETED,),
+) -> DataFrame:
     """Estimated percentiles of the completed lines' euro amounts, per country and category."""
     fractions = [percent / 100 for percent in percents]
     return (
-        priced.where(f"status = '{COMPLETED}' AND amount_eur IS NOT NULL")
+        with_status(priced, statuses)
+        .where("amount_eur IS NOT NULL")
         .groupBy("country", "category")
         .agg(
             F.count("*").alias("line_count"),
@@ -84,13 +90,15 @@ def line_value_quantiles(priced: DataFrame, percents: Sequence[int] = (50, 90, 9
     )
 
 
-def buyer_counts(clean: DataFrame, trailing_days: int = 30) -> DataFrame:
+def buyer_counts(
+    clean: DataFrame, trailing_days: int = 30, statuses: Sequence[str] = (COMPLETED,)
+) -> DataFrame:
     """Estimated distinct buyers per country: on each day, over trailing days, and to date.
 
     The windows run over one sketch per country and day, never over the buyers themselves.
     """
     daily = (
-        clean.where(f"status = '{COMPLETED}'")
+        with_status(clean, statuses)
         .dropna(subset=["customer_id", "order_ts"])
         .groupBy("country", F.expr("date(order_ts) AS order_date"))
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, euro_cents, to_money, total
 from tillbook.functions.text import is_present
 from tillbook.functions.times import start_of_month
-from tillbook.operators import cleaning
+from tillbook.operators.cleaning import PRICING_COLUMNS, judge_columns, typed, with_status
 from tillbook.operators.ordered import running_sum, scan_in_order
 from tillbook.operators.rates import QuoteCalendar, calendar_of, join_rates
 from tillbook.operators.skew import join_salted
@@ -22,11 +22,6 @@ from tillbook.policy import COMPLETED, REFUNDED, STANDARD, Policy
 from tillbook.sources.scratch import materialize
 
 
-def with_status(lines: DataFrame, statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:
-    """The lines with exactly one of the statuses."""
-    return lines.where(F.col("status").isin(*statuses))
-
-
 def customer_spend(priced: DataFrame, statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:
     """Each customer's `total_spend_eur`; null if none of their lines has an amount."""
     return (
@@ -98,10 +93,10 @@ def spend_with_refunds(priced: DataFrame) -> DataFrame:
     )
 
 
-def nonpositive_spend(priced: DataFrame) -> DataFrame:
+def nonpositive_spend(priced: DataFrame, statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:
     """The customers with a zero, negative or unknown total, and the lines that explain it."""
     return (
-        with_status(priced)
+        with_status(priced, statuses)
         .groupBy("customer_id")
         .agg(
             total(euro_cents()).alias("total_spend_eur"),
@@ -121,10 +116,15 @@ def nonpositive_spend(priced: DataFrame) -> DataFrame:
     )
 
 
-def spend_in_currency(clean: DataFrame, quotes: DataFrame, reporting_currency: str) -> DataFrame:
+def spend_in_currency(
+    clean: DataFrame,
+    quotes: DataFrame,
+    reporting_currency: str,
+    statuses: Sequence[str] = (COMPLETED,),
+) -> DataFrame:
     """Each customer's unrounded spend in any quoted currency, converted through the euro."""
     calendar = QuoteCalendar(quotes)
-    lines = calendar.with_rate(with_status(clean), name="own_rate").withColumns(
+    lines = calendar.with_rate(with_status(clean, statuses), name="own_rate").withColumns(
         {"own_currency": F.col("currency"), "currency": F.lit(reporting_currency)}
     )
     worth = "if(own_currency = currency, line_total, line_total / own_rate * reporting_rate)"
@@ -140,11 +140,11 @@ def spend_in_currency(clean: DataFrame, quotes: DataFrame, reporting_currency: s
     )
 
 
-def cohort_spend(priced: DataFrame) -> DataFrame:
+def cohort_spend(priced: DataFrame, statuses: Sequence[str] = (COMPLETED,)) -> DataFrame:
     """Buyers and spend per month, for customers grouped by the month of their first purchase."""
     # Both windows see one row per month, however many lines a customer has.
     customer_months = (
-        with_status(priced)
+        with_status(priced, statuses)
         .groupBy("customer_id", start_of_month("order_ts").alias("order_month"))
         .agg(F.sum(euro_cents()).alias("cents"))
         .dropna(subset=["customer_id", "order_month"])
@@ -181,8 +181,8 @@ def restated_spend(
 def order_totals(raw: DataFrame, quotes: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Whole orders in euros, and whether a line is missing from the total."""
     with_order = raw.where(is_present("order_id"))
-    columns = ["order_id", "order_ts", *cleaning.PRICING_COLUMNS]
-    lines = cleaning.typed(cleaning.judge_columns(with_order, columns, policy.rules))
+    columns = ["order_id", "order_ts", *PRICING_COLUMNS]
+    lines = typed(judge_columns(with_order, columns, policy.rules))
     clean = "reject_reason IS NULL"
     unpriced = "(rate_to_eur IS NULL OR line_total IS NULL)"
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillbook.operators import revenue, spend
 from tillbook.operators.frames import stacked
 from tillbook.plans.reporting import log
 from tillbook.schemas import RATE_KEY
+from tillbook.session import concurrently
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -22,10 +25,14 @@ def export_results(warehouse: Warehouse, quality_row: DataFrame) -> DataFrame:
         "customer_spend_eur": spend.highest_first(warehouse.spend.read()),
         "country_category_revenue": revenue.highest_first(warehouse.revenue.read()),
     }
-    for name, rows in (exports | {"data_quality_check": quality_row}).items():
+
+    def write(name: str, rows: DataFrame) -> None:
         export = warehouse.csv(name)
         export.replace(rows)
         log.info("Exported %s to %s", name, *export.locations())
+
+    everything = exports | {"data_quality_check": quality_row}
+    concurrently(warehouse.spark, *(partial(write, *export) for export in everything.items()))
     return stacked(*(control_totals(name, warehouse.csv(name).read()) for name in exports))
 
 

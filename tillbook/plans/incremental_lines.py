@@ -13,7 +13,8 @@ from tillbook.operators import changes, cleaning
 from tillbook.operators.skew import join_lookup, size_in_bytes
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
-from tillbook.sources.scratch import cached, materialize
+from tillbook.session import concurrently
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DatedTable, Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -37,20 +38,25 @@ class MarkLoader:
 
     def mark(self) -> datetime | None:
         """The latest order time loaded. It is committed together with the rows that set it."""
-        noted = self.lines.head().notes.get("mark")
-        return datetime.fromisoformat(noted) if noted else changes.latest_order_time(self.lines.read())
+        if noted := self.lines.head().notes.get("mark"):
+            return datetime.fromisoformat(noted)
+        last_date = max(filter(None, self.lines.dates()), default=None)
+        return changes.latest_order_time(self.lines.read_dates([last_date]))
 
     def load(self, feed: DataFrame) -> None:
         """Upsert the feed's acceptable lines after the mark, and quarantine the others there."""
-        taken = changes.keyed(feed).where(changes.is_after_mark(self.mark()))
-        with cached(taken.withColumn("reject_reason", cleaning.first_broken_rule(self._rules))) as judged:
-            _quarantine_once(self.quarantine, judged.where("reject_reason IS NOT NULL"))
-            good = judged.where("reject_reason IS NULL")
+        taken = _judged(changes.keyed(feed).where(changes.is_after_mark(self.mark())), self._rules)
+        good = taken.where("reject_reason IS NULL")
+        # The rejects are stored before the mark moves past them.
+        _, incoming, mark = concurrently(
+            feed.sparkSession,
+            lambda: _quarantine_once(self.quarantine, taken.where("reject_reason IS NOT NULL")),
+            lambda: materialize(_typed_and_dated(changes.winners(good))),
             # Beaten versions move the mark too, or a rerun would take them for new lines.
-            mark = changes.latest_order_time(cleaning.typed(good))
-            if mark is None:
-                return
-            incoming = materialize(_typed_and_dated(changes.winners(good)))
+            lambda: changes.latest_order_time(cleaning.typed(good)),
+        )
+        if mark is None:
+            return
         merge = _Merge(self.lines, incoming.select(*LINE_KEY))
         known = merge.displaced.select(*LINE_KEY, F.lit("updated").alias("merge_action")).distinct()
         labelled = incoming.join(known, list(LINE_KEY), "left").fillna({"merge_action": "inserted"})
@@ -80,11 +86,15 @@ class ChangeMerger:
         news = changes.winners(feed)
         if self.versions.exists():
             news = changes.newer_than(news, self.versions.read(), LINE_KEY, VERSION_ORDER)
-        news = materialize(news.withColumn("reject_reason", cleaning.first_broken_rule(self._rules)))
-        rejected = news.where("reject_reason IS NOT NULL")
-        _quarantine_once(self.quarantine, rejected.unionByName(changes.unkeyed(feed)))
-        incoming = _typed_and_dated(news.where("reject_reason IS NULL"))
-        _Merge(self.lines, news.select(*LINE_KEY)).commit(incoming.withColumn("origin", F.lit("feed")))
+        news = materialize(_judged(news, self._rules))
+        rejected = news.where("reject_reason IS NOT NULL").unionByName(changes.unkeyed(feed))
+        good = news.where("reject_reason IS NULL")
+        incoming = _typed_and_dated(good).withColumn("origin", F.lit("feed"))
+        concurrently(
+            feed.sparkSession,
+            lambda: _quarantine_once(self.quarantine, rejected),
+            lambda: _Merge(self.lines, news.select(*LINE_KEY)).commit(incoming),
+        )
         # This comes last: until it is stored, running the load again simply redoes the merge.
         self.versions.upsert(news.select(*LINE_KEY, *VERSION_ORDER))
 
@@ -96,8 +106,11 @@ def release_quarantine(
 
     Returns the quarantine as it was, without surplus copies, with each row's resolution.
     """
-    current = materialize(changes.winners(feed))
-    resolved = materialize(changes.resolve_quarantine(warehouse.quarantine.read(), current, rules))
+    quarantine = warehouse.quarantine.read()
+    # Few of the feed's lines are in quarantine, so the others are dropped before any wide shuffle.
+    waiting_keys = materialize(quarantine.select(*LINE_KEY).distinct())
+    current = materialize(changes.winners(join_lookup(feed, waiting_keys, LINE_KEY, "left_semi")))
+    resolved = materialize(changes.resolve_quarantine(quarantine, current, rules))
     corrections = resolved.where("resolution = 'released'").select("feed_id").distinct()
     released = current.join(corrections, "feed_id", "left_semi").select(*ORDER_COLUMNS)
     warehouse.keyed("orders_released", LINE_KEY).upsert(cleaning.typed(released))
@@ -110,17 +123,19 @@ class _Merge:
     """Replacing all stored rows with some keys, wherever in a dated table they lie."""
 
     def __init__(self, table: DatedTable, keys: DataFrame) -> None:
-        self._table, self._keys, self._key_bytes = table, keys, size_in_bytes(keys)
-        located = table.read().select(*LINE_KEY, table.date_column)
+        self._table, self._stored = table, table.read()
+        self._keys, self._key_bytes = keys, size_in_bytes(keys)
+        located = self._stored.select(*LINE_KEY, table.date_column)
         self.displaced = materialize(self._join(located, "left_semi").distinct())
 
     def commit(self, incoming: DataFrame, **notes: Any) -> None:
-        day = self._table.date_column
+        """Rewrite the dates that lose a displaced row or gain an incoming one."""
+        day = F.col(self._table.date_column)
         # One value per partition of the table, which is what a commit lists anyway.
         touched = self.displaced.select(day).union(incoming.select(day)).distinct().collect()
-        dates = [row[day] for row in touched]
-        if dates:
-            staying = self._join(self._table.read_dates(dates), "left_anti")
+        if dates := [row[0] for row in touched]:
+            concerned = self._stored.where(day.isin(dates) | (day.isNull() & F.lit(None in dates)))
+            staying = self._join(concerned, "left_anti")
             self._table.replace_dates(dates, staying.unionByName(incoming), **notes)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
@@ -135,6 +150,10 @@ def _quarantine_once(table: Table, rejected: DataFrame) -> None:
     table.append(rejected)
 
 
+def _judged(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return messages.withColumn("reject_reason", cleaning.first_broken_rule(rules))
+
+
 def _typed_and_dated(messages: DataFrame) -> DataFrame:
     return _dated(cleaning.typed(messages.selectExpr(*ORDER_COLUMNS)))
 

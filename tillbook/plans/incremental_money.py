@@ -17,7 +17,7 @@ from tillbook.sources.warehouse import Warehouse
 
 
 class _RunningTotals:
-    """A ledger of the current version of each line, priced at the quotes known when it is booked."""
+    """A ledger of each line's current version, priced at the quotes known when it is booked."""
 
     def __init__(self, ledger: Ledger, counted: Column, quotes: DataFrame, policy: Policy) -> None:
         self.ledger = ledger
@@ -27,7 +27,8 @@ class _RunningTotals:
 
     def open(self, clean: DataFrame) -> None:
         """Store the totals of the lines from before the feed, unless that has been done."""
-        self.ledger.open(self._calendar.with_rate(clean.withColumn("counted", self._counted)))
+        counted = clean.where(self._counted).withColumn("counted", F.lit(True))
+        self.ledger.open(self._calendar.with_rate(counted))
 
     def load(self, feed: DataFrame) -> None:
         """Add new lines, and take back those that were refunded, rejected or reassigned."""
@@ -61,7 +62,7 @@ class RunningRevenue(_RunningTotals):
     """
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        self._weekly = WeeklyLedger(warehouse, "running_country_revenue", ["country"], "revenue_eur")
+        self._weekly = WeeklyLedger(warehouse, "running_revenue", ["country"], "revenue_eur")
         super().__init__(self._weekly, F.col("category").isin(*policy.categories), quotes, policy)
         self.history = warehouse.table("country_revenue_by_load")
 

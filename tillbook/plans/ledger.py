@@ -120,12 +120,13 @@ class Ledger:
         settled = max(balances.notes.get("journal_version", 0), journal.notes.get("netted_at", 0))
         if settled == journal.version:
             return
-        moves = self.journal.read(after_version=settled).select(*self._groups, *_FIGURES)
+        moves = self.journal.read_appended(settled).select(*self._groups, *_FIGURES)
         if balances.version:
             held = self.balances.read()
             touched = moves.select(*self._groups).distinct()
             same_group = [held[name].eqNullSafe(touched[name]) for name in self._groups]
-            moves = moves.unionByName(held.join(touched, same_group, "left_semi").drop(self._amount))
+            brought_forward = held.join(touched, same_group, "left_semi").drop(self._amount)
+            moves = moves.unionByName(brought_forward)
         updated = _net(moves, self._groups).withColumns(
             {self._amount: to_money(_cents()), "is_empty": F.expr("line_count = 0")}
         )

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from tillbook.operators import quality, rates, revenue, spend
 from tillbook.plans.reporting import announce
 from tillbook.policy import STANDARD, Policy
+from tillbook.session import concurrently
 from tillbook.sources.warehouse import Warehouse
 
+# The log shows this many rows of a listing. The tables themselves are always complete.
+LISTED_ROWS = 1000
+
 
 def store_quoted_rates(
     warehouse: Warehouse, lines: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
@@ -24,7 +28,7 @@ def store_answered_rates(
     dates = rates.needed_dates(lines)
     warehouse.rates.replace(rates.answered_rate_table(dates, responses, policy.currencies))
     unanswered = rates.unpriced_dates(warehouse.rates.read(), policy.currencies)
-    announce("Needed dates without a usable answer", unanswered.orderBy("fx_date"), 1000)
+    announce("Needed dates without a usable answer", unanswered.orderBy("fx_date"), LISTED_ROWS)
 
 
 def store_spend(warehouse: Warehouse, priced: DataFrame, policy: Policy = STANDARD) -> None:
@@ -49,12 +53,20 @@ def store_money_tables(
     """Replace all three tables from clean lines, which are read once for each."""
     store_quoted_rates(warehouse, clean, quotes, policy)
     priced = priced_as_stored(warehouse, clean)
-    store_spend(warehouse, priced, policy)
-    store_revenue(warehouse, priced, policy)
+    concurrently(
+        warehouse.spark,
+        lambda: store_spend(warehouse, priced, policy),
+        lambda: store_revenue(warehouse, priced, policy),
+    )
+
+
+def stored_figures(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
+    """The quality figures of the stored tables, given the clean lines behind them."""
+    tables = (warehouse.rates, warehouse.spend, warehouse.revenue)
+    return quality.quality_figures(clean, *(table.read() for table in tables))
 
 
 def check_tables(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
-    """The quality figures of the stored tables, after listing the revenue. Changes nothing."""
-    countries = warehouse.revenue.read()
-    announce("Country revenue", revenue.highest_first(countries), 250)
-    return quality.quality_figures(clean, warehouse.rates.read(), warehouse.spend.read(), countries)
+    """List the revenue table and return the `stored_figures`. This changes nothing."""
+    announce("Country revenue", revenue.highest_first(warehouse.revenue.read()), LISTED_ROWS)
+    return stored_figures(warehouse, clean)

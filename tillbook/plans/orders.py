@@ -12,6 +12,7 @@ from tillbook.operators import cleaning, landing, profiling
 from tillbook.operators.frames import row_counts, side_by_side
 from tillbook.plans.reporting import announce, log
 from tillbook.policy import RULES, Rule
+from tillbook.session import concurrently
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 
@@ -39,9 +40,12 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> Row:
 
 def store_profile(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store the overview of a raw table and its label frequencies; return the overview."""
-    overview = warehouse.table("profile_overview")
-    overview.replace(profiling.raw_profile(raw))
-    warehouse.table("profile_value_counts").replace(profiling.value_counts(raw))
+    overview, labels = warehouse.table("profile_overview"), warehouse.table("profile_value_counts")
+    concurrently(
+        warehouse.spark,
+        lambda: overview.replace(profiling.raw_profile(raw)),
+        lambda: labels.replace(profiling.value_counts(raw)),
+    )
     return overview.read()
 
 

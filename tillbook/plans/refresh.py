@@ -24,9 +24,14 @@ from tillbook.sources.warehouse import Warehouse
 MESSAGE_FORMAT = "This is today's report ({run_date}): {report}"
 
 
-def run_log(warehouse: Warehouse, workspace_id: int = 0) -> RunLog:
-    """The log of the runs that wrote a warehouse."""
-    return RunLog(warehouse.spark, warehouse.path("run_log"), workspace_id)
+def refresh_log(warehouse: Warehouse, workspace_id: int = 0) -> RunLog:
+    """The log of a warehouse's daily refreshes."""
+    return RunLog(warehouse.spark, warehouse.path("runs/daily_refresh"), workspace_id)
+
+
+def first_load_log(warehouse: Warehouse) -> RunLog:
+    """The log of a warehouse's full loads."""
+    return RunLog(warehouse.spark, warehouse.path("runs/first_load"))
 
 
 def quality_report(warehouse: Warehouse) -> Table:
@@ -109,7 +114,7 @@ class DailyRefresh:
             "clean_table": f"{clean.path}@{clean.head().version}",
             "policy": repr(replace(self.policy, rules=())),
         }
-        return run_log(self.warehouse, self.workspace_id).open_run(inputs)
+        return refresh_log(self.warehouse, self.workspace_id).open_run(inputs)
 
 
 def first_load(
@@ -137,7 +142,7 @@ def first_load(
         *_money_steps(warehouse, warehouse.clean.read, policy),
     ]
     # More answers may have come in since an earlier attempt, so a full load always starts over.
-    run_steps(run_log(warehouse).open_run({"job": "first_load"}, resume=False), steps, alert)
+    run_steps(first_load_log(warehouse).open_run({}, resume=False), steps, alert)
     counts = row_counts(
         raw_rows=warehouse.raw.read(),
         clean_rows=warehouse.clean.read(),

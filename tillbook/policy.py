@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,10 +28,12 @@ FOREIGN_CURRENCIES = ("RON",)
 REVENUE_CATEGORIES = ("Books", "Electronics")
 REVENUE_THRESHOLD = 40000
 
-# The reason given to every copy of a row but the first. It comes before all other rules.
+# The standard reject reasons in order of precedence. The first goes to every surplus copy of a row.
 DUPLICATE_ROW = "duplicate row"
+TEST_ORDER = "test order"
 MISSING_CATEGORY = "missing category"
 MISSING_CUSTOMER = "missing customer id"
+INVALID_QUANTITY = "invalid quantity"
 PLACEHOLDER = "placeholder price"
 
 
@@ -56,10 +59,10 @@ def standard_rules(
     they become null when typed, which the cast failure report exposes.
     """
     return (
-        Rule("test order", lambda: F.col("status") == test_status),
+        Rule(TEST_ORDER, lambda: F.col("status") == test_status),
         Rule(MISSING_CATEGORY, lambda: is_missing("category")),
         Rule(MISSING_CUSTOMER, lambda: is_missing("customer_id")),
-        Rule("invalid quantity", lambda: read_integer("qty") <= 0),
+        Rule(INVALID_QUANTITY, lambda: read_integer("qty") <= 0),
         Rule(PLACEHOLDER, lambda: reads_as("unit_price", placeholder_price)),
     )
 
@@ -69,7 +72,11 @@ RULES = standard_rules()
 
 @dataclass(frozen=True)
 class Policy:
-    """The decisions that a job applies, bundled so that all of its steps agree."""
+    """The decisions that a job applies, bundled so that all of its steps agree.
+
+    Lines with one of the `statuses` count as money, if they are in euros or one of the
+    `currencies`. Those of the `categories` make up the revenue that is held against `threshold`.
+    """
 
     rules: tuple[Rule, ...] = RULES
     currencies: tuple[str, ...] = FOREIGN_CURRENCIES
@@ -77,9 +84,48 @@ class Policy:
     categories: tuple[str, ...] = REVENUE_CATEGORIES
     threshold: float = REVENUE_THRESHOLD
 
+    def __post_init__(self) -> None:
+        _require_distinct("reject reason", [DUPLICATE_ROW, *(rule.reason for rule in self.rules)])
+        _require_distinct("currency", [BASE_CURRENCY, *self.currencies])
+
+    @classmethod
+    def from_file(cls, path: str) -> Policy:
+        """A policy from a TOML file. Whatever the file leaves out stays standard.
+
+        Its `[rules]` table maps further reject reasons to SQL predicates over the raw columns.
+        They apply after the standard rules, in the order written.
+        """
+        with open(path, "rb") as file:
+            given = tomllib.load(file)
+
+        def texts(name: str, default: tuple[str, ...]) -> tuple[str, ...]:
+            value = given.pop(name, default)
+            return (value,) if isinstance(value, str) else tuple(value)
+
+        rules = standard_rules(
+            given.pop("test_status", TEST), given.pop("placeholder_price", PLACEHOLDER_PRICE)
+        )
+        further_rules = tuple(Rule.from_sql(*rule) for rule in given.pop("rules", {}).items())
+        policy = cls(
+            rules=rules + further_rules,
+            currencies=texts("currencies", FOREIGN_CURRENCIES),
+            statuses=texts("statuses", (COMPLETED,)),
+            categories=texts("categories", REVENUE_CATEGORIES),
+            threshold=given.pop("threshold", REVENUE_THRESHOLD),
+        )
+        if given:
+            raise ValueError(f"Unknown settings in {path}: {', '.join(given)}")
+        return policy
+
     @property
     def threshold_cents(self) -> int:
+        """The threshold in the unit in which sums are taken."""
         return round(self.threshold * 100)
 
 
+def _require_distinct(what: str, names: list[str]) -> None:
+    if len(set(names)) < len(names):
+        raise ValueError(f"Each {what} may be given once only: {names}")
+
+
 STANDARD = Policy()

@@ -1,6 +1,6 @@
 """Ready-made reports and jobs over a folder of inputs.
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. `data_dir` holds the inputs as
-`<name>.parquet`. Those that store tables take a `warehouse_dir`; without one they work in scratch
-space that lasts as long as the application.
+`<name>.parquet`. An optional third argument, `shop.Settings`, names the warehouse in which tables
+are kept from one job to the next, and the policy to apply.
 """

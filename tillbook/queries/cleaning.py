@@ -7,84 +7,117 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import audit, cleaning, recovery
 from tillbook.plans import orders
-from tillbook.queries.common import read_clean, read_quotes
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
 
-def clean_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Store and check the typed clean table and the quarantine; return the clean table."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders.clean_orders(warehouse, read_input(spark, data_dir, "orders_raw"))
-    return warehouse.clean.read()
+def clean_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the raw lines into the typed clean table and the quarantine; return the former.
+
+    Replaces both stored tables, and fails unless they account for every raw row.
+    """
+    shop = Shop(spark, data_dir, settings)
+    orders.clean_orders(shop.warehouse, shop.raw(), shop.rules)
+    return shop.warehouse.clean.read()
 
 
 def quarantine_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and return the rejected raw lines, each with the first rule that it breaks."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders.store_quarantine(warehouse, read_input(spark, data_dir, "orders_raw"))
-    return warehouse.quarantine.read()
+    shop = Shop(spark, data_dir, settings)
+    orders.store_quarantine(shop.warehouse, shop.raw(), shop.rules)
+    return shop.warehouse.quarantine.read()
+
+
+def quarantine_breakdown(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the rows that each rule would quarantine, without storing anything."""
+    shop = Shop(spark, data_dir, settings)
+    return cleaning.judged_breakdown(cleaning.judge_columns(shop.raw(), [], shop.rules))
 
 
-def tag_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every raw line with its copy number and its verdict."""
-    tagged = cleaning.tagged(cleaning.judge_lines(read_input(spark, data_dir, "orders_raw")))
+    shop = Shop(spark, data_dir, settings)
+    tagged = cleaning.tagged(cleaning.judge_lines(shop.raw(), shop.rules))
     return tagged.withColumn("copy_number", F.col("copy_number").cast("int"))
 
 
-def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_step_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count what each rule takes and what is left after it."""
-    return audit.step_counts(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return audit.step_counts(shop.raw(), shop.rules)
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows for each combination of broken rules."""
-    return audit.rule_overlap(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return audit.rule_overlap(shop.raw(), shop.rules)
 
 
-def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the texts that pass the rules and then cannot be typed."""
-    return audit.cast_failures(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return audit.cast_failures(shop.raw(), shop.rules)
 
 
-def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_reject_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show on which days and channels the rejected rows come in."""
-    return audit.daily_reject_rates(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return audit.daily_reject_rates(shop.raw(), shop.rules)
 
 
-def duplicates_after_typing(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicates_after_typing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find lines that were sent again in another spelling and so count twice."""
-    return audit.duplicates_after_typing(read_clean(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return audit.duplicates_after_typing(shop.raw(), shop.rules)
 
 
-def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 8) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, factor: float = 8
+) -> DataFrame:
     """Find clean lines whose price is far from their product's median."""
-    clean = read_clean(spark, data_dir, "order_id", "sku", "currency", "unit_price")
-    return audit.price_outliers(clean, factor)
+    shop = Shop(spark, data_dir, settings)
+    return audit.price_outliers(shop.clean("order_id", "sku", "currency", "unit_price"), factor)
 
 
-def reconcile_money(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_money(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the value of every raw line to quarantine, refund, a missing rate or spend."""
-    raw = read_input(spark, data_dir, "orders_raw")
-    return audit.reconcile_money(raw, read_quotes(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return audit.reconcile_money(shop.raw(), shop.quotes(), shop.policy)
 
 
 def quarantine_review_sample(
-    spark: SparkSession, data_dir: str, *, per_reason: int = 100, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    per_reason: int = 100,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw a repeatable sample of each reason's quarantined rows for people to look at."""
-    return audit.review_sample(read_input(spark, data_dir, "orders_raw"), per_reason, seed)
+    shop = Shop(spark, data_dir, settings)
+    return audit.review_sample(shop.raw(), per_reason, seed, shop.rules)
 
 
-def recover_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_missing_category(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Propose categories for quarantined lines from the same product's clean lines."""
-    return recovery.propose_categories(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return recovery.propose_categories(shop.raw(), shop.rules)
 
 
-def recover_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_missing_customer(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Propose customers for quarantined lines where the order or address leaves no doubt."""
-    return recovery.propose_customers(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return recovery.propose_customers(shop.raw(), shop.rules)

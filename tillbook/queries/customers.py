@@ -4,72 +4,97 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import accounts, cleaning, sketches, spend
+from tillbook.operators import accounts, sketches, spend
 from tillbook.plans import money
-from tillbook.queries.common import MONEY_COLUMNS, read_clean, read_priced, read_quotes
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, MONEY_COLUMNS, Settings, Shop
 
 
 def customer_spend_eur(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each customer's euro spend on completed orders, and list it highest first."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    money.store_spend(warehouse, read_priced(spark, data_dir, "customer_id"))
-    return spend.highest_first(warehouse.spend.read())
+    shop = Shop(spark, data_dir, settings)
+    money.store_spend(shop.warehouse, shop.priced("customer_id"), shop.policy)
+    return spend.highest_first(shop.warehouse.spend.read())
 
 
-def top_customers(spark: SparkSession, data_dir: str, *, limit: int = 1000) -> DataFrame:
+def customer_spend_total(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the customers and add up their totals, as a control figure for finance."""
+    shop = Shop(spark, data_dir, settings)
+    return spend.spend_summary(shop.spend())
+
+
+def top_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, limit: int = 1000
+) -> DataFrame:
     """List the customers who spent most."""
-    return spend.top_customers(_spend(spark, data_dir), limit)
+    shop = Shop(spark, data_dir, settings)
+    return spend.top_customers(shop.spend(), limit)
 
 
-def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank all customers, with the share of spend down to each rank."""
-    return spend.spend_ranking(_spend(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return spend.spend_ranking(shop.spend())
 
 
-def customer_spend_with_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_with_refunds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show what counting refunded lines too would add to each customer."""
-    return spend.spend_with_refunds(read_priced(spark, data_dir, "customer_id"))
+    shop = Shop(spark, data_dir, settings)
+    return spend.spend_with_refunds(shop.priced("customer_id"))
 
 
-def trace_nonpositive_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_nonpositive_spend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Explain each customer total that is zero, negative or unknown."""
-    return spend.nonpositive_spend(read_priced(spark, data_dir, "customer_id"))
+    shop = Shop(spark, data_dir, settings)
+    return spend.nonpositive_spend(shop.priced("customer_id"), shop.policy.statuses)
 
 
 def customer_spend_other_base(
-    spark: SparkSession, data_dir: str, *, currency: str = "RON"
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, currency: str = "RON"
 ) -> DataFrame:
     """Report spend in another currency, counting orders in every quoted currency."""
-    clean = read_clean(spark, data_dir, "customer_id", *MONEY_COLUMNS)
-    return spend.spend_in_currency(clean, read_quotes(spark, data_dir), currency)
+    shop = Shop(spark, data_dir, settings)
+    clean = shop.clean("customer_id", *MONEY_COLUMNS)
+    return spend.spend_in_currency(clean, shop.quotes(), currency, shop.policy.statuses)
 
 
-def customer_cohort_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_spend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Follow the customers of each first-purchase month through the later months."""
-    return spend.cohort_spend(read_priced(spark, data_dir, "customer_id", "order_ts"))
+    shop = Shop(spark, data_dir, settings)
+    return spend.cohort_spend(shop.priced("customer_id", "order_ts"), shop.policy.statuses)
 
 
-def order_totals_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_eur(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Total each order in euros, and flag those with a rejected or unpriced line."""
-    raw = read_input(spark, data_dir, "orders_raw")
-    return spend.order_totals(raw, read_quotes(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return spend.order_totals(shop.raw(), shop.quotes(), shop.policy)
 
 
-def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customer_accounts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Group the accounts that shared addresses connect, with each group's spend."""
-    lines = cleaning.passing_lines(read_input(spark, data_dir, "orders_raw"))
-    return accounts.linked_accounts(lines, _spend(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return accounts.linked_accounts(shop.clean_with_copies(), shop.spend())
 
 
-def approx_buyer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_buyer_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate each country's buyers per day, over 30 days and to date."""
-    clean = read_clean(spark, data_dir, "status", "country", "customer_id", "order_ts")
-    return sketches.buyer_counts(clean)
-
-
-def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.customer_spend(read_priced(spark, data_dir, "customer_id"))
+    shop = Shop(spark, data_dir, settings)
+    clean = shop.clean("status", "country", "customer_id", "order_ts")
+    return sketches.buyer_counts(clean, statuses=shop.policy.statuses)

@@ -1,6 +1,6 @@
 """Applying the feed and newer quotes to stored tables.
 
-Each job first builds its starting table from the raw lines if the warehouse doesn't have it.
+Each job first builds its starting table from the clean lines if the warehouse doesn't have it.
 """
 
 from __future__ import annotations
@@ -14,105 +14,120 @@ from tillbook.operators.rates import known_at
 from tillbook.plans import incremental_money, money, orders
 from tillbook.plans.incremental_lines import ChangeMerger, MarkLoader, release_quarantine
 from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
-from tillbook.queries.common import CLOSING_RUN, clean_once, read_clean, read_quotes
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import CLOSING_RUN, DEFAULTS, MONEY_COLUMNS, Settings, Shop
+from tillbook.schemas import LINE_KEY
 
 
 def incremental_load(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert the feed's lines that were ordered after the latest stored order."""
-    loader = MarkLoader(Warehouse(spark, warehouse_dir))
-    loader.open(read_clean(spark, data_dir))
-    loader.load(read_input(spark, data_dir, "order_feed"))
+    shop = Shop(spark, data_dir, settings)
+    loader = MarkLoader(shop.warehouse, shop.rules)
+    loader.open(shop.clean())
+    loader.load(shop.feed())
     return loader.lines.read()
 
 
 def merge_changed_lines(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge every new and changed line, so that the clean table equals a full refresh."""
-    merger = ChangeMerger(Warehouse(spark, warehouse_dir))
-    merger.open(read_clean(spark, data_dir))
-    merger.load(read_input(spark, data_dir, "order_feed"))
+    shop = Shop(spark, data_dir, settings)
+    merger = ChangeMerger(shop.warehouse, shop.rules)
+    merger.open(shop.clean())
+    merger.load(shop.feed())
     return merger.lines.read().drop("order_date")
 
 
 def incremental_customer_spend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Update the stored spend from the feed, and show each total beside the one before."""
-    spend = RunningSpend(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
-    spend.open(read_clean(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    spend = RunningSpend(shop.warehouse, shop.quotes(), shop.policy)
+    spend.open(shop.clean(*LINE_KEY, "customer_id", *MONEY_COLUMNS))
     before = spend.read()
-    spend.load(read_input(spark, data_dir, "order_feed"))
+    spend.load(shop.feed())
     after = spend.read().drop("line_count")
     return incremental_money.with_earlier_spend(after, before, "previous_spend_eur")
 
 
 def incremental_country_revenue(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the feed, and show the revenue table as it stood after each week's load."""
-    revenue = RunningRevenue(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
-    revenue.open(read_clean(spark, data_dir))
-    revenue.load(read_input(spark, data_dir, "order_feed"))
+    shop = Shop(spark, data_dir, settings)
+    revenue = RunningRevenue(shop.warehouse, shop.quotes(), shop.policy)
+    revenue.open(shop.clean(*LINE_KEY, "country", "category", *MONEY_COLUMNS))
+    revenue.load(shop.feed())
     return revenue.history.read()
 
 
 def merge_fx_rates(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
-    warehouse_dir: str | None = None,
     first_run: datetime = CLOSING_RUN,
 ) -> DataFrame:
     """Upsert the rate table for the feed's dates and the quotes published since it was built."""
-    warehouse, quotes = Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir)
-    if not warehouse.rates.exists():
-        lines = cleaning.passing_lines(read_input(spark, data_dir, "orders_raw"))
-        money.store_quoted_rates(warehouse, lines, known_at(quotes, first_run))
-    new_lines = cleaning.passing_lines(read_input(spark, data_dir, "order_feed"))
-    return incremental_money.merge_rates(warehouse, new_lines, quotes)
+    shop = Shop(spark, data_dir, settings)
+    if not shop.warehouse.rates.exists():
+        known = known_at(shop.quotes(), first_run)
+        money.store_quoted_rates(shop.warehouse, shop.clean_with_copies(), known, shop.policy)
+    new_lines = cleaning.passing_lines(shop.feed(), shop.rules)
+    return incremental_money.merge_rates(shop.warehouse, new_lines, shop.quotes(), shop.policy)
 
 
 def restate_customer_spend(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
-    warehouse_dir: str | None = None,
     first_run: datetime = CLOSING_RUN,
 ) -> DataFrame:
     """Restate the customers whose lines were priced at a rate that has since been replaced."""
-    warehouse, quotes = Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir)
-    clean = warehouse.clean.read() if warehouse.clean.exists() else clean_once(spark, data_dir)
+    shop = Shop(spark, data_dir, settings)
+    warehouse, clean = shop.warehouse, shop.clean_for_reuse("customer_id")
+    if not warehouse.rates.exists():
+        money.store_quoted_rates(warehouse, clean, known_at(shop.quotes(), first_run), shop.policy)
     if not warehouse.spend.exists():
-        money.store_quoted_rates(warehouse, clean, known_at(quotes, first_run))
-        money.store_spend(warehouse, money.priced_as_stored(warehouse, clean))
-    return incremental_money.restate_spend(warehouse, clean, quotes)
+        money.store_spend(warehouse, money.priced_as_stored(warehouse, clean), shop.policy)
+    return incremental_money.restate_spend(warehouse, clean, shop.quotes(), shop.policy)
 
 
 def release_quarantined_lines(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Release the quarantined lines that the feed has corrected, and account for the others."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.quarantine.exists():
-        orders.store_quarantine(warehouse, read_input(spark, data_dir, "orders_raw"))
-    resolved = release_quarantine(warehouse, read_input(spark, data_dir, "order_feed"))
-    return resolved.select(
-        "order_id", "sku", "reject_reason", "feed_id", "new_reason", "resolution", "line_total"
+    shop = Shop(spark, data_dir, settings)
+    if not shop.warehouse.quarantine.exists():
+        orders.store_quarantine(shop.warehouse, shop.raw(), shop.rules)
+    return release_quarantine(shop.warehouse, shop.feed(), shop.rules).select(
+        *LINE_KEY, "reject_reason", "feed_id", "new_reason", "resolution", "line_total"
     )
 
 
-def line_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_change_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the real versions of each line in the feed, with the time that each was valid."""
-    feed, raw = read_input(spark, data_dir, "order_feed"), read_input(spark, data_dir, "orders_raw")
-    return changes.change_history(feed, raw)
+    shop = Shop(spark, data_dir, settings)
+    return changes.change_history(shop.feed(), shop.raw())
 
 
-def lines_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_missed_by_mark(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the late and changed lines that `incremental_load` does not see."""
-    feed, raw = read_input(spark, data_dir, "order_feed"), read_input(spark, data_dir, "orders_raw")
-    return changes.missed_by_mark(feed, raw)
+    shop = Shop(spark, data_dir, settings)
+    return changes.missed_by_mark(shop.feed(), shop.raw(), shop.rules)
+
+
+def feed_delay_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how far a load by order time would have to look back to catch the late messages."""
+    shop = Shop(spark, data_dir, settings)
+    return changes.delay_profile(shop.feed())

@@ -6,24 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import landing
 from tillbook.plans import orders
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
 
 def ingest_order_pages(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Land the paged JSON answers as the all-text raw table, with nothing lost or doubled."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders.land_pages(warehouse, read_input(spark, data_dir, "order_pages"))
-    return warehouse.raw.read()
+    """Land the paged JSON answers as the all-text raw table, with nothing lost or doubled.
 
+    Replaces the stored raw table, compares its size with the source's totals and logs a preview.
+    """
+    shop = Shop(spark, data_dir, settings)
+    orders.land_pages(shop.warehouse, shop.read("order_pages"))
+    return shop.warehouse.raw.read()
 
-def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def reconcile_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare what each pull landed with what the source says it holds."""
-    return landing.reconcile_pulls(read_input(spark, data_dir, "order_pages"))
+    shop = Shop(spark, data_dir, settings)
+    return landing.reconcile_pulls(shop.read("order_pages"))
+
+
+def pages_to_refetch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the offsets that must be requested again to complete each pull."""
+    shop = Shop(spark, data_dir, settings)
+    return landing.page_gaps(shop.read("order_pages"))
 
 
-def profile_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_source_fields(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the JSON kinds of each field in the API's records, and the absent and extra fields."""
-    return landing.source_fields(read_input(spark, data_dir, "order_pages"))
+    shop = Shop(spark, data_dir, settings)
+    return landing.source_fields(shop.read("order_pages"))

@@ -8,45 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import categories, prices, rule_suggestions, segments, volume
 from tillbook.plans.reporting import announce
-from tillbook.queries.common import PERIOD_END, PERIOD_START, read_clean, read_priced
-from tillbook.sources.inputs import read_input
+from tillbook.queries.shop import DEFAULTS, PERIOD_END, PERIOD_START, Settings, Shop
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 
-def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict a category for every product name, and report the held-out accuracy."""
-    names = categories.product_names(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    names = categories.product_names(shop.raw(), shop.rules)
     predictions = materialize(categories.predict_categories(names))
     announce("Category model on held-out names", categories.held_out_accuracy(predictions))
     return predictions
 
 
-def estimate_placeholder_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_placeholder_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the real price of the placeholder lines, and report the held-out error."""
-    clean = read_clean(spark, data_dir, "order_id", "sku", "currency", "unit_price")
+    shop = Shop(spark, data_dir, settings)
+    clean = shop.clean("order_id", "sku", "currency", "unit_price")
     histogram = materialize(prices.price_histogram(clean))
-    announce("Price model on held-out lines", prices.held_out_error(histogram))
-    wanted = materialize(prices.placeholder_lines(read_input(spark, data_dir, "orders_raw")))
-    return prices.PriceModel(histogram).estimate(wanted)
+    wanted = prices.placeholder_lines(shop.raw(), shop.rules)
+    estimates, _ = concurrently(
+        spark,
+        lambda: prices.PriceModel(histogram).estimate(materialize(wanted)),
+        lambda: announce("Price model on held-out lines", prices.held_out_error(histogram)),
+    )
+    return estimates
 
 
-def customer_segments(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, count: int = 5
+) -> DataFrame:
     """Cluster the customers by spend, orders and recency."""
-    priced = read_priced(spark, data_dir, "customer_id", "order_id", "order_ts")
-    return segments.segment_customers(segments.customer_features(priced), count)
+    shop = Shop(spark, data_dir, settings)
+    sales = shop.in_euros(shop.sales("customer_id", "order_id", "order_ts"))
+    return segments.segment_customers(segments.customer_features(sales), count)
 
 
 def daily_volume_anomalies(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
     first_day: date = PERIOD_START,
     last_day: date = PERIOD_END,
 ) -> DataFrame:
     """Flag the days with far more or fewer lines than their trend and weekday suggest."""
-    return volume.volume_anomalies(read_clean(spark, data_dir, "order_ts"), first_day, last_day)
+    shop = Shop(spark, data_dir, settings)
+    return volume.volume_anomalies(shop.clean("order_ts"), first_day, last_day)
 
 
-def suggest_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_cleaning_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Propose quarantine rules for the dirt that the present rules let through."""
-    return rule_suggestions.suggest_rules(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return rule_suggestions.suggest_rules(shop.raw(), shop.rules)

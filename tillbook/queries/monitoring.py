@@ -7,21 +7,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import monitoring
-from tillbook.sources.inputs import read_input
+from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
 
 def refresh_freshness(
-    spark: SparkSession, data_dir: str, *, check_time: datetime = datetime(2025, 7, 28, 18)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    check_time: datetime = datetime(2025, 7, 28, 18),
 ) -> DataFrame:
     """Flag the workspaces without a successful refresh in the 24 hours before the check time."""
-    return monitoring.freshness(read_input(spark, data_dir, "refresh_steps"), check_time)
+    shop = Shop(spark, data_dir, settings)
+    return monitoring.freshness(shop.steps(), check_time)
 
 
-def refresh_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_run_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how each run ended and at which step it stopped."""
-    return monitoring.run_outcomes(read_input(spark, data_dir, "refresh_steps"))
+    shop = Shop(spark, data_dir, settings)
+    return monitoring.run_outcomes(shop.steps())
+
+
+def refresh_step_stats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show day by day which steps fail or slow down, over all workspaces."""
+    shop = Shop(spark, data_dir, settings)
+    return monitoring.step_statistics(shop.steps())
 
 
-def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find successful runs whose report is unreadable, bad, or far from the one before."""
-    return monitoring.report_drift(read_input(spark, data_dir, "refresh_steps"))
+    shop = Shop(spark, data_dir, settings)
+    return monitoring.report_drift(shop.steps())

@@ -7,54 +7,82 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import profiling, sketches
 from tillbook.plans import orders
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
 
 def profile_raw_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and return the one-row overview of the raw lines, and store their label counts."""
-    raw = read_input(spark, data_dir, "orders_raw")
-    return orders.store_profile(Warehouse(spark, warehouse_dir), raw)
+    shop = Shop(spark, data_dir, settings)
+    return orders.store_profile(shop.warehouse, shop.raw())
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe every raw column by its gaps, padding, variety, lengths and top value."""
-    return profiling.column_profile(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return profiling.column_profile(shop.raw())
 
 
-def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_value_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the statuses, categories, currencies and countries, most frequent first."""
-    counts = profiling.value_counts(read_input(spark, data_dir, "orders_raw"))
-    return counts.orderBy("field", F.desc("how_many"), "value")
+    shop = Shop(spark, data_dir, settings)
+    return profiling.value_counts(shop.raw()).orderBy("field", F.desc("how_many"), "value")
 
 
-def profile_timestamp_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_timestamp_formats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show in which forms each channel writes the order time."""
-    return profiling.timestamp_formats(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return profiling.timestamp_formats(shop.raw())
 
 
-def profile_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_key_candidates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test every combination of the identifier columns as a key."""
-    return profiling.key_candidates(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return profiling.key_candidates(shop.raw())
 
 
-def profile_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_dependencies(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how reliably each identifier tells the value of each other column."""
-    return profiling.dependencies(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return profiling.dependencies(shop.raw())
 
 
-def line_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_key_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the line keys that stand on differing rows."""
-    return profiling.key_conflicts(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return profiling.key_conflicts(shop.raw(), shop.rules)
 
 
-def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_label_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the labels that are new in the feed or whose share differs from the raw lines'."""
+    shop = Shop(spark, data_dir, settings)
+    return profiling.label_drift(shop.raw(), shop.feed())
+
+
+def approx_key_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate all distinct counts in one scan, to shortlist keys for an exact test."""
-    return sketches.key_profile(read_input(spark, data_dir, "orders_raw"))
+    shop = Shop(spark, data_dir, settings)
+    return sketches.key_profile(shop.raw())
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+def approx_frequent_values(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, share: float = 0.01
+) -> DataFrame:
     """Find the ids, addresses, products and prices that hold a large share of the rows."""
-    return sketches.frequent_values(read_input(spark, data_dir, "orders_raw"), share=share)
+    shop = Shop(spark, data_dir, settings)
+    return sketches.frequent_values(shop.raw(), share=share)

@@ -4,51 +4,74 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import cleaning, landing, quality, rates
+from tillbook.operators import cleaning, landing, rate_audit
 from tillbook.plans import money
-from tillbook.queries.common import MONEY_COLUMNS, read_clean, read_quotes
+from tillbook.queries.shop import DEFAULTS, MONEY_COLUMNS, Settings, Shop
 from tillbook.schemas import RATE_KEY
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
 
+_RATE_COLUMNS = ("currency", "fx_reference_date")
 
-def build_fx_rates(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
-) -> DataFrame:
+
+def build_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and list the rate table for the clean orders' dates, from the published quotes."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = cleaning.passing_lines(read_input(spark, data_dir, "orders_raw"))
-    money.store_quoted_rates(warehouse, lines, read_quotes(spark, data_dir))
-    return warehouse.rates.read().orderBy(*RATE_KEY)
+    shop = Shop(spark, data_dir, settings)
+    money.store_quoted_rates(shop.warehouse, shop.clean_with_copies(), shop.quotes(), shop.policy)
+    return shop.warehouse.rates.read().orderBy(*RATE_KEY)
 
 
-def pull_fx_rates(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
-) -> DataFrame:
+def pull_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the rate table for freshly fetched orders, from the rate API's answers."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = cleaning.passing_lines(landing.landed_lines(read_input(spark, data_dir, "order_pages")))
-    money.store_answered_rates(warehouse, lines, read_input(spark, data_dir, "fx_responses"))
-    return warehouse.rates.read()
+    shop = Shop(spark, data_dir, settings)
+    lines = cleaning.passing_lines(landing.landed_lines(shop.read("order_pages")), shop.rules)
+    money.store_answered_rates(shop.warehouse, lines, shop.read("fx_responses"), shop.policy)
+    return shop.warehouse.rates.read()
 
 
-def fx_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_pull_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how often the rate API failed or changed its answer for the fetched orders' dates."""
+    shop = Shop(spark, data_dir, settings)
+    landed = landing.landed_lines(shop.read("order_pages"))
+    clean = cleaning.clean_columns(landed, _RATE_COLUMNS, shop.rules)
+    return rate_audit.answer_audit(clean, shop.read("fx_responses"), shop.policy.currencies)
+
+
+def fx_needs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the currencies and the span of dates for which the clean orders need rates."""
-    return rates.rate_needs(read_clean(spark, data_dir, "currency", "fx_reference_date"))
+    shop = Shop(spark, data_dir, settings)
+    return rate_audit.rate_needs(shop.clean(*_RATE_COLUMNS))
 
 
-def fx_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rates_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rate every date and currency in use, and flag the carried and provisional rates."""
-    clean = read_clean(spark, data_dir, "currency", "fx_reference_date")
-    return rates.rates_in_use(clean, read_quotes(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return rate_audit.rates_in_use(shop.clean(*_RATE_COLUMNS), shop.quotes())
 
 
-def fx_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_coverage_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the dates and currencies without a rate, and the money that is lost to them."""
-    clean = read_clean(spark, data_dir, *MONEY_COLUMNS)
-    return quality.coverage_gaps(clean, read_quotes(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return rate_audit.coverage_gaps(shop.clean(*MONEY_COLUMNS), shop.quotes(), shop.policy)
+
+
+def fx_correction_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show by how many euros each corrected quote has moved the sales that it prices."""
+    shop = Shop(spark, data_dir, settings)
+    return rate_audit.correction_impact(shop.sales(), shop.quotes(), shop.policy.currencies)
+
+
+def fx_date_effect(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, currency: str = "RON"
+) -> DataFrame:
+    """Compare converting at the reference date with converting at the order date."""
+    shop = Shop(spark, data_dir, settings)
+    return rate_audit.rate_date_effect(shop.sales("country", "order_ts"), shop.quotes(), currency)
 
 
-def order_lines_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_eur(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Convert each clean line to euros at its own reference date."""
-    return rates.price_at_quotes(read_clean(spark, data_dir), read_quotes(spark, data_dir))
+    shop = Shop(spark, data_dir, settings)
+    return shop.in_euros(shop.clean())

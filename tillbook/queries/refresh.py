@@ -1,7 +1,12 @@
-"""Whole runs, their quality checks and their exports."""
+"""Whole runs, their quality checks and their exports.
+
+The checks and the export take a named warehouse's tables as they are, and fail if one is missing.
+Without a warehouse they first build the tables from the data folder.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,114 +14,119 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, quality
 from tillbook.operators.frames import side_by_side, stacked
-from tillbook.plans import export, money, orders
+from tillbook.plans import export, money
 from tillbook.plans.refresh import DailyRefresh, first_load
-from tillbook.queries.common import CLOSING_RUN, clean_once, read_clean, read_quotes
-from tillbook.sources.inputs import read_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import CLOSING_RUN, DEFAULTS, Settings, Shop
+from tillbook.sources.scratch import materialize
 
 _RUN_FIGURES = ("fx_rows", *quality.REPORT_FIGURES, "grand_total_eur", "revenue_total_eur")
+_GROUPED_BY = ("customer_id", "country", "category")
 
 
 def source_to_report(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the first full load, from the APIs' answers to all tables and the quality report."""
-    figures = first_load(
-        Warehouse(spark, warehouse_dir),
-        read_input(spark, data_dir, "order_pages"),
-        read_input(spark, data_dir, "fx_responses"),
-    )
+    """Run the first full load, from the APIs' answers to all tables and the quality report.
+
+    A failed step stops the run. Pages and dates without a usable answer are only reported.
+    """
+    shop = Shop(spark, data_dir, settings)
+    pages, responses = shop.read("order_pages"), shop.read("fx_responses")
+    figures = first_load(shop.warehouse, pages, responses, shop.policy)
     return figures.select("raw_rows", "clean_rows", "quarantine_rows", *_RUN_FIGURES, "report")
 
 
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
-    warehouse_dir: str | None = None,
     run_time: datetime = CLOSING_RUN,
 ) -> DataFrame:
-    """Refresh the rate and money tables from the stored clean lines, and report on them."""
-    figures = _refresh(spark, data_dir, warehouse_dir).run(run_time)
-    return figures.select("run_date", *_RUN_FIGURES, "message")
+    """Refresh the rate and money tables from the stored clean lines, and report on them.
+
+    Only quotes published by the run time count. A stopped run that is started again with the same
+    run time goes on at the step where it stopped.
+    """
+    shop = Shop(spark, data_dir, settings)
+    return _refresh_of(shop).run(run_time).select("run_date", *_RUN_FIGURES, "message")
 
 
 def daily_refresh_restart(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
-    warehouse_dir: str | None = None,
     run_time: datetime = CLOSING_RUN + timedelta(days=1),
     stop_at: str = "customer_spend",
 ) -> DataFrame:
-    """A restart drill: after a good day's run, stop the next at a step and start it again.
+    """Drill a restart: after a good day's run, stop the next at a step and start it again.
 
     Returns the rows of the three stored tables afterwards.
     """
-    stopped = _refresh(spark, data_dir, warehouse_dir)
+    shop = Shop(spark, data_dir, settings)
+    stopped = _refresh_of(shop)
     stopped.run(run_time - timedelta(days=1))
     stopped.rehearse_stop(run_time, stop_at)
-    restarted = _refresh(spark, data_dir, stopped.warehouse.root)
-    restarted.run(run_time)
-    tables = {
-        "fx_rates": restarted.warehouse.rates.read(),
-        "customer_spend_eur": restarted.warehouse.spend.read(),
-        "country_category_revenue": restarted.warehouse.revenue.read(),
-    }
+
+    reopened = Shop(spark, data_dir, replace(settings, warehouse_dir=shop.warehouse.root))
+    _refresh_of(reopened).run(run_time)
+    tables = reopened.warehouse
     return stacked(
-        *(
-            rows.withColumnRenamed(rows.columns[-1], "amount").withColumn("table_name", F.lit(name))
-            for name, rows in tables.items()
-        )
+        _labelled("fx_rates", tables.rates.read(), "rate_to_eur"),
+        _labelled("customer_spend_eur", tables.spend.read(), "total_spend_eur"),
+        _labelled("country_category_revenue", tables.revenue.read(), "revenue_eur"),
     ).select("table_name", "fx_date", "currency", "customer_id", "country", "amount")
 
 
 def data_quality_check(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check a warehouse's rate and money tables, or else ones built from the data folder."""
-    return money.check_tables(*_results(spark, data_dir, warehouse_dir)).drop("revenue_total_eur")
+    """Check the rate and money tables, above all that no order has lost its rate."""
+    shop = Shop(spark, data_dir, settings)
+    return _quality_row(shop)
 
 
 def quality_verdicts(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pass or fail each expectation on a warehouse, or else on one built from the data folder."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = read_input(spark, data_dir, "orders_raw")
-    if warehouse_dir is None:
-        orders.clean_orders(warehouse, raw)
-        money.store_money_tables(warehouse, warehouse.clean.read(), read_quotes(spark, data_dir))
-    clean = warehouse.clean.read()
-    accounting = quality.accounting_figures(raw, clean, warehouse.quarantine.read())
-    return quality.verdicts(side_by_side(money.check_tables(warehouse, clean), accounting))
+    """Pass or fail each expectation on the tables, so that a scheduler can gate on them."""
+    shop = Shop(spark, data_dir, settings)
+    if shop.is_persistent:
+        clean = shop.warehouse.clean.read()
+        breakdown = cleaning.reason_breakdown(shop.warehouse.quarantine.read())
+    else:
+        columns = [*_GROUPED_BY, *cleaning.PRICING_COLUMNS]
+        lines = materialize(cleaning.typed(cleaning.judge_columns(shop.raw(), columns, shop.rules)))
+        clean, breakdown = lines.where("reject_reason IS NULL"), cleaning.judged_breakdown(lines)
+        money.store_money_tables(shop.warehouse, clean, shop.quotes(), shop.policy)
+    accounting = quality.accounting_figures(shop.raw(), clean, breakdown, shop.policy.currencies)
+    return quality.verdicts(side_by_side(money.stored_figures(shop.warehouse, clean), accounting))
 
 
 def export_results_csv(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export a warehouse's results, or else ones built from the data folder, as checked CSV."""
-    warehouse, clean = _results(spark, data_dir, warehouse_dir)
-    quality_row = money.check_tables(warehouse, clean).drop("revenue_total_eur")
-    return export.export_results(warehouse, quality_row)
+    """Export the result tables as CSV, and return control totals read back from the files."""
+    shop = Shop(spark, data_dir, settings)
+    return export.export_results(shop.warehouse, _quality_row(shop))
 
 
-def _refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DailyRefresh:
+def _refresh_of(shop: Shop) -> DailyRefresh:
     """The refresh of a warehouse, whose clean table is stored first if it has none yet."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.clean.exists():
-        warehouse.clean.replace(read_clean(spark, data_dir))
-    return DailyRefresh(warehouse, read_quotes(spark, data_dir))
-
-
-def _results(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None
-) -> tuple[Warehouse, DataFrame]:
-    """A warehouse with rate and money tables, and the clean lines behind them."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if warehouse_dir:
-        return warehouse, warehouse.clean.read()
-    clean = clean_once(spark, data_dir)
-    money.store_money_tables(warehouse, clean, read_quotes(spark, data_dir))
-    return warehouse, clean
+    if not shop.warehouse.clean.exists():
+        shop.warehouse.clean.replace(shop.clean())
+    return DailyRefresh(shop.warehouse, shop.quotes(), shop.policy)
+
+
+def _quality_row(shop: Shop) -> DataFrame:
+    if shop.is_persistent:
+        clean = shop.warehouse.clean.read()
+    else:
+        clean = shop.clean_for_reuse(*_GROUPED_BY)
+        money.store_money_tables(shop.warehouse, clean, shop.quotes(), shop.policy)
+    return money.check_tables(shop.warehouse, clean).drop("revenue_total_eur")
+
+
+def _labelled(table_name: str, rows: DataFrame, amount: str) -> DataFrame:
+    return rows.withColumnRenamed(amount, "amount").withColumn("table_name", F.lit(table_name))

@@ -8,81 +8,83 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import revenue, sketches
 from tillbook.plans import money
-from tillbook.policy import REVENUE_THRESHOLD, Policy
-from tillbook.queries.common import (
-    MONEY_COLUMNS,
-    PERIOD_END,
-    PERIOD_START,
-    read_clean,
-    read_priced,
-    read_quotes,
-)
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, MONEY_COLUMNS, PERIOD_END, PERIOD_START, Settings, Shop
+
+_MARKET = ("country", "category")
 
 
 def country_category_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    threshold: float = REVENUE_THRESHOLD,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store and list the Books and Electronics revenue of the countries above the threshold."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    money.store_revenue(warehouse, _sales(spark, data_dir), Policy(threshold=threshold))
-    return revenue.highest_first(warehouse.revenue.read())
+    shop = Shop(spark, data_dir, settings)
+    money.store_revenue(shop.warehouse, shop.priced(*_MARKET), shop.policy)
+    return revenue.highest_first(shop.warehouse.revenue.read())
 
 
 def countries_below_threshold(
-    spark: SparkSession, data_dir: str, *, threshold: float = REVENUE_THRESHOLD
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the countries that the revenue table leaves out, and their shortfall."""
-    return revenue.below_threshold(_sales(spark, data_dir), Policy(threshold=threshold))
+    shop = Shop(spark, data_dir, settings)
+    return revenue.below_threshold(shop.priced(*_MARKET), shop.policy)
+
+
+def revenue_lost_to_spelling(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show the revenue that each country misses through labels such as 'books' or 'RON '."""
+    shop = Shop(spark, data_dir, settings)
+    clean = shop.clean(*_MARKET, *MONEY_COLUMNS)
+    return revenue.lost_to_spelling(clean, shop.quotes(), shop.policy)
 
 
-def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_subtotals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Break revenue, refunds and buyers down by country, category and channel."""
-    return revenue.subtotals(_sales(spark, data_dir, "channel", "customer_id"))
+    shop = Shop(spark, data_dir, settings)
+    return revenue.subtotals(shop.priced(*_MARKET, "channel", "customer_id"))
 
 
 def daily_revenue_trend(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
     first_day: date = PERIOD_START,
     last_day: date = PERIOD_END,
 ) -> DataFrame:
     """Follow each country's revenue through a period, up to and past the threshold."""
-    return revenue.daily_trend(_sales(spark, data_dir, "order_ts"), first_day, last_day)
+    shop = Shop(spark, data_dir, settings)
+    return revenue.daily_trend(shop.priced(*_MARKET, "order_ts"), first_day, last_day, shop.policy)
 
 
-def top_products_by_country(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_products_by_country(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, limit: int = 10
+) -> DataFrame:
     """List the products behind the revenue of each country in the revenue table."""
-    return revenue.top_products(_sales(spark, data_dir, "sku", "qty"), limit)
+    shop = Shop(spark, data_dir, settings)
+    return revenue.top_products(shop.priced(*_MARKET, "sku", "qty"), limit, shop.policy)
 
 
 def country_revenue_by_run_day(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     *,
     first_run: date = date(2025, 6, 28),
     last_run: date = date(2025, 7, 11),
 ) -> DataFrame:
     """Replay daily refreshes to show how newly published rates move the revenue table."""
-    clean = read_clean(spark, data_dir, "country", "category", *MONEY_COLUMNS)
-    return revenue.revenue_by_run_day(clean, read_quotes(spark, data_dir), first_run, last_run)
-
-
-def fx_date_effect(spark: SparkSession, data_dir: str, *, currency: str = "RON") -> DataFrame:
-    """Compare converting at the reference date with converting at the order date."""
-    clean = read_clean(spark, data_dir, "country", "order_ts", *MONEY_COLUMNS)
-    return revenue.rate_date_effect(clean, read_quotes(spark, data_dir), currency)
+    shop = Shop(spark, data_dir, settings)
+    clean = shop.clean(*_MARKET, *MONEY_COLUMNS)
+    return revenue.revenue_by_run_day(clean, shop.quotes(), first_run, last_run, policy=shop.policy)
 
 
-def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_line_value_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the median and upper percentiles of line values per country and category."""
-    return sketches.line_value_quantiles(_sales(spark, data_dir))
-
-
-def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_priced(spark, data_dir, "country", "category", *columns)
+    shop = Shop(spark, data_dir, settings)
+    return sketches.line_value_quantiles(shop.priced(*_MARKET), statuses=shop.policy.statuses)

@@ -1,16 +1,11 @@
 WITH orders_raw AS {ingest_order_pages},
 dates AS (
     SELECT DISTINCT fx_reference_date AS fx_date FROM {clean_orders} WHERE fx_date IS NOT NULL
-),
-answers AS (
-    SELECT *, if(json_valid(payload), payload, 'null') -> '$.rates.RON' AS ron
-    FROM fx_responses
-    WHERE http_status = 200
 )
 SELECT fx_date, 'EUR' AS currency, 1::DOUBLE AS rate_to_eur FROM dates
 UNION ALL
-SELECT fx_date, 'RON', first(ron::DOUBLE ORDER BY fetched_at DESC, response_id DESC)
+SELECT fx_date, 'RON', first(rate ORDER BY fetched_at DESC, response_id DESC)
 FROM dates
-JOIN answers ON requested_date = fx_date
-WHERE json_type(ron) IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND try_cast(ron AS DOUBLE) > 0
+JOIN {answered_rates} ON requested_date = fx_date
+WHERE rate IS NOT NULL
 GROUP BY fx_date

@@ -1,16 +1,14 @@
-"""The streaming jobs, run until they have caught up with the files that are there.
+"""The streaming jobs. Each runs until it has caught up with the files that are there.
 
-With the same `warehouse_dir`, the next call resumes from the checkpoint and reads only new files.
-To keep a stream running, start its class in `tillbook.streaming` with an interval.
+On the same warehouse, the next call resumes from the checkpoint and reads only new files. With an
+`interval` such as '1 minute', a job keeps running instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.queries.common import read_quotes
-from tillbook.sources.inputs import read_input, stream_input
-from tillbook.sources.warehouse import Warehouse
+from tillbook.queries.shop import DEFAULTS, Settings, Shop
 from tillbook.streaming.lines import CurrentLines, LineCleaning, RefundMatching
 from tillbook.streaming.money import HourlyRevenue, LiveSpend
 from tillbook.streaming.monitors import QualityMonitor, SilenceWatch
@@ -18,83 +16,126 @@ from tillbook.streaming.pages import PageLanding
 
 
 def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Land API pages as they come, each replaced by its next usable answer."""
-    job = PageLanding(Warehouse(spark, warehouse_dir))
-    job.start(stream_input(spark, data_dir, "order_pages")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = PageLanding(shop.warehouse)
+    job.run(shop.stream("order_pages"), interval)
     return job.records.read()
 
 
 def stream_clean_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Clean the feed as it comes; return the clean table."""
-    return _cleaned(spark, data_dir, warehouse_dir).clean.read()
+    shop = Shop(spark, data_dir, settings)
+    job = LineCleaning(shop.warehouse, shop.rules)
+    job.run(shop.stream("order_feed"), interval)
+    return job.clean.read()
 
 
 def stream_quarantine_orders(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Clean the feed as it comes; return the quarantine."""
-    return _cleaned(spark, data_dir, warehouse_dir).quarantine.read()
+    shop = Shop(spark, data_dir, settings)
+    job = LineCleaning(shop.warehouse, shop.rules)
+    job.run(shop.stream("order_feed"), interval)
+    return job.quarantine.read()
 
 
 def stream_upsert_lines(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the current version of every line in the feed."""
-    job = CurrentLines(Warehouse(spark, warehouse_dir))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = CurrentLines(shop.warehouse, shop.rules)
+    job.run(shop.stream("order_feed"), interval)
     return job.lines.read()
 
 
 def stream_customer_spend(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each customer's spend on the feed's lines, taking back what later versions undo."""
-    job = LiveSpend(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = LiveSpend(shop.warehouse, shop.quotes(), shop.policy)
+    job.run(shop.stream("order_feed"), interval)
     return job.read()
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the revenue first booked in each order hour and country."""
-    job = HourlyRevenue(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = HourlyRevenue(shop.warehouse, shop.quotes(), shop.policy)
+    job.run(shop.stream("order_feed"), interval)
     return job.read()
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count rejected, unpriceable and late messages over a sliding day."""
-    job = QualityMonitor(Warehouse(spark, warehouse_dir), read_quotes(spark, data_dir))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = QualityMonitor(shop.warehouse, shop.quotes(), shop.policy)
+    job.run(shop.stream("order_feed"), interval)
     return job.windows.read()
 
 
 def stream_refund_matches(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Match each refund in the feed to its sale, and expose refunds that have none."""
-    job = RefundMatching(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "orders_raw"))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = RefundMatching(shop.warehouse, shop.raw())
+    job.run(shop.stream("order_feed"), interval)
     return job.matches.read()
 
 
 def stream_refresh_silence(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep an alert for every stretch of over 24 hours without a successful refresh."""
-    job = SilenceWatch(Warehouse(spark, warehouse_dir))
-    job.start(stream_input(spark, data_dir, "refresh_steps")).awaitTermination()
+    shop = Shop(spark, data_dir, settings)
+    job = SilenceWatch(shop.warehouse)
+    job.run(shop.stream("refresh_steps"), interval)
     return job.alerts.read()
-
-
-def _cleaned(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> LineCleaning:
-    job = LineCleaning(Warehouse(spark, warehouse_dir))
-    job.start(stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return job

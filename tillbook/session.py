@@ -1,10 +1,13 @@
-"""A Spark session for the command line. The library itself runs on any session."""
+"""Starting a Spark session and making use of its capacity. The library runs on any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(
@@ -25,3 +28,22 @@ def get_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan by a unique key if it has too few splits to keep half of the cores busy.
+
+    This pays before costly work on well-compressed input. A large input is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    This way none waits for the last tasks of another. An error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

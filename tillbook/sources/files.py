@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -13,25 +14,23 @@ class Folder:
     """A folder reached through Spark's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._to_path(self.path)
-        self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
-        if not self._fs.exists(self._root):
+        if not self._fs.exists(self._entry()):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def has_file(self, name: str) -> bool:
         """Whether the folder holds a plain file of this name."""
-        return self._fs.isFile(self._child(name))
+        return self._fs.isFile(self._entry(name))
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
-        stream = self._fs.open(self._child(name))
+        stream = self._fs.open(self._entry(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -39,23 +38,28 @@ class Folder:
 
     def add_json(self, name: str, content: Any) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f".{uuid4().hex}")
+        draft = self._entry(f".{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        target = self._child(name)
+        target = self._entry(name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def new_temporary_folder(self, label: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends."""
         name = f"{label}-{uuid4().hex}"
-        own = self._child(name)
+        own = self._entry(name)
         self._fs.mkdirs(own)
         self._fs.deleteOnExit(own)
         return f"{self.path}/{name}"
 
-    def _child(self, name: str) -> Any:
-        return self._to_path(self._root, name)
+    @cached_property
+    def _fs(self) -> Any:
+        configuration = self._spark._jsparkSession.sessionState().newHadoopConf()
+        return self._entry().getFileSystem(configuration)
+
+    def _entry(self, name: str = "") -> Any:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

@@ -76,13 +76,17 @@ class Run:
 
 
 class RunLog:
-    """All runs of the jobs that write one warehouse."""
+    """All runs of one job on one warehouse."""
 
     def __init__(self, spark: SparkSession, path: str, workspace_id: int = 0) -> None:
         self.spark = spark
         self.path = path
         self.workspace_id = workspace_id
 
+    def exists(self) -> bool:
+        """Whether any run has been recorded."""
+        return bool(Folder(self.spark, self.path).names())
+
     def open_run(self, inputs: dict[str, Any], resume: bool = True) -> Run:
         """The latest run if it stopped while working on the same inputs, else a new one."""
         latest = max(map(int, Folder(self.spark, self.path).names()), default=0)

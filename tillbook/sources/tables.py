@@ -1,14 +1,14 @@
-"""Stored tables on plain files, changed all at once or not at all.
+"""Writing result tables so that they change all at once or not at all.
 
 Spark's own overwrite deletes a table before it writes the new one, so a stopped job leaves half a
-table and a job cannot rebuild a table from itself. Here every write goes to a new folder, and one
-small commit file then names the folders that make up the table:
+table and a job cannot rebuild a table from itself. Here every write is an ordinary Spark write to
+a new folder, and one small commit file then names the folders that make up the table:
 
     orders_clean/write=000002-9f1c03aa/order_date=2025-07-01/part-*.parquet
     orders_clean/commits/000000000002.json
 
-Nothing is deleted; `superseded` tells a retention job what it may remove. A table has one writer
-at a time and any number of readers.
+Nothing is deleted; `superseded` tells a retention job which folders it may remove. A table has one
+writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import Any, ClassVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,15 @@ from tillbook.sources.files import Folder
 # Tables that grow by small changes are rewritten once they consist of this many folders.
 COMPACT_AT = 32
 
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,9 +51,6 @@ class Commit:
 class Table:
     """A Parquet table that is replaced or appended to."""
 
-    file_format: ClassVar[str] = "parquet"
-    options: ClassVar[dict[str, str]] = {}
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -52,22 +58,28 @@ class Table:
 
     def head(self) -> Commit:
         """The current state; version 0 if the table was never written."""
-        names = self._commits.names()
-        return Commit(**self._commits.read_json(names[-1])) if names else Commit()
+        # Versions have no gaps, so a few probes find the last of a long stream's many commits.
+        version, stride = 0, 1
+        while stride:
+            if self._commits.has_file(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return Commit(**self._commits.read_json(_commit_name(version))) if version else Commit()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return bool(self._commits.names())
+        return self._commits.has_file(_commit_name(1))
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        """The current rows, or only those written after a version. Later writes don't show."""
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays as it is, whatever is written later."""
         head = self._existing_head()
-        return self._scan(head, [f for f in head.folders if _version_of(f) > after_version])
+        return self._scan(head, head.folders)
 
-    def create(self, schema: str) -> None:
-        """Store the table without rows, unless it exists already."""
-        if not self.exists():
-            self._commit(Commit(), StructType.fromDDL(schema), [], {})
+    def read_appended(self, after_version: int) -> DataFrame:
+        """The rows that have been written since a version."""
+        head = self._existing_head()
+        return self._scan(head, [f for f in head.folders if _version_of(f) > after_version])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
@@ -98,6 +110,12 @@ class Table:
             if name.startswith("write=") and name not in used and _version_of(name) <= head.version
         ]
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
     def _existing_head(self) -> Commit:
         head = self.head()
         if not head.version:
@@ -109,41 +127,33 @@ class Table:
         for flag in flags:
             schema.add(flag, "boolean")
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+            return empty_frame(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, basePath=self.path, **self.options).select(*schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+        return self._reader().schema(schema).load(paths, basePath=self.path).select(*schema.names)
 
     def _write(self, head: Commit, rows: DataFrame) -> list[str]:
         folder = f"write={head.version + 1:06d}-{uuid4().hex[:8]}"
-        self._writer(rows).save(f"{self.path}/{folder}", self.file_format, **self.options)
+        self._writer(rows).save(f"{self.path}/{folder}")
         return [folder]
 
     def _commit(
         self, head: Commit, schema: StructType, folders: list[str], notes: dict[str, Any]
     ) -> None:
         commit = Commit(head.version + 1, schema.jsonValue(), folders, notes)
-        self._commits.add_json(f"{commit.version:012d}.json", asdict(commit))
+        self._commits.add_json(_commit_name(commit.version), asdict(commit))
 
 
 class CsvTable(Table):
     """CSV with a header that reads back exactly: null is an empty field, empty text is `""`."""
 
-    file_format = "csv"
-    options: ClassVar[dict[str, str]] = {
-        "header": "true",
-        "enforceSchema": "false",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "dateFormat": "yyyy-MM-dd",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+    def _reader(self) -> DataFrameReader:
+        # An empty field is null whatever `nullValue` is. By default `""` would equal it too.
+        return self.spark.read.format("csv").options(
+            **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid4().hex
+        )
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("csv").options(**_CSV_DIALECT)
 
 
 class DatedTable(Table):
@@ -153,26 +163,26 @@ class DatedTable(Table):
         super().__init__(spark, path)
         self.date_column = date_column
 
+    def dates(self) -> set[date | None]:
+        """The dates that have rows; None stands for the rows without one."""
+        return {_date_of(folder) for folder in self._existing_head().folders}
+
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The rows of these dates, without so much as listing the others."""
         head = self._existing_head()
-        wanted = self._partition_names(dates)
-        return self._scan(head, [f for f in head.folders if f.partition("/")[2] in wanted])
+        return self._scan(head, [folder for folder in head.folders if _date_of(folder) in dates])
 
     def replace_dates(self, dates: Collection[date | None], rows: DataFrame, **notes: Any) -> None:
         """Put `rows` in the place of these dates, also of dates that end up without rows."""
-        head = self._existing_head()
+        head, replaced = self._existing_head(), set(dates)
         rows = _conform(rows, head)
-        replaced = self._partition_names(dates)
-        kept = [folder for folder in head.folders if folder.partition("/")[2] not in replaced]
+        kept = [folder for folder in head.folders if _date_of(folder) not in replaced]
         self._commit(head, rows.schema, kept + self._write(head, rows), head.notes | notes)
 
-    def _partition_names(self, dates: Collection[date | None]) -> set[str]:
-        return {f"{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}" for day in dates}
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a date into few files, and splits a very busy date over many tasks.
-        return rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
+        gathered = rows.hint("rebalance", self.date_column)
+        return super()._writer(gathered).partitionBy(self.date_column)
 
     def _write(self, head: Commit, rows: DataFrame) -> list[str]:
         (folder,) = super()._write(head, rows)
@@ -182,8 +192,8 @@ class DatedTable(Table):
 class KeyedTable(Table):
     """A table changed by key, at a cost that follows the change and not the table.
 
-    An upsert only adds a folder with the changed keys. Reading lets the newest folder that has a
-    key decide it, and compaction keeps the number of folders low. Null is a key like any other.
+    An upsert only appends the changed keys. Reading lets the newest folder that has a key decide
+    it, and compaction keeps the number of folders low. Null is a key like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -198,7 +208,7 @@ class KeyedTable(Table):
         head = self.head()
         flagged = rows.withColumn("_removed", F.expr(f"{remove or 'false'} IS TRUE"))
         rows = _conform(rows.drop(remove) if remove else rows, head)
-        if not head.folders:
+        if not head.version:
             self.replace(flagged.where("NOT _removed").select(*rows.columns), **notes)
             return
         folders = head.folders + self._write(head, flagged.select(*rows.columns, "_removed"))
@@ -206,12 +216,10 @@ class KeyedTable(Table):
         if len(folders) >= COMPACT_AT:
             self.compact()
 
-    def read(self, after_version: int = 0) -> DataFrame:
+    def read(self) -> DataFrame:
         head = self._existing_head()
-        if after_version:
-            raise ValueError("A keyed table can only be read as a whole")
         base = self._scan(head, head.folders[:1])
-        if len(head.folders) <= 1:
+        if len(head.folders) == 1:
             return base
         changes = self._scan(head, head.folders[1:], "_removed")
         version = F.regexp_extract("_metadata.file_path", r".*/write=(\d+)-", 1).cast("bigint")
@@ -225,10 +233,25 @@ class KeyedTable(Table):
         return base.join(changes, same_key, "left_anti").unionByName(changed.select(*base.columns))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame with these columns and no rows."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("-")[0])
 
 
+def _date_of(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+
+
 def _conform(rows: DataFrame, head: Commit) -> DataFrame:
     """The rows in the stored column order; an error if their names or types differ."""
     if not head.version:

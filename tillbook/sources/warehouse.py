@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillbook.schemas import RATE_KEY
+from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import CsvTable, DatedTable, KeyedTable, Table
 
@@ -26,16 +27,33 @@ class Warehouse:
         self.revenue = self.table("country_category_revenue")
 
     def path(self, name: str) -> str:
+        """Where the table or folder of this name lies."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
+        """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))
 
     def csv(self, name: str) -> CsvTable:
+        """An export for readers outside Spark."""
         return CsvTable(self.spark, self.path(f"exports/{name}"))
 
     def dated(self, name: str, date_column: str) -> DatedTable:
+        """A table that is rewritten date by date."""
         return DatedTable(self.spark, self.path(name), date_column)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table that takes upserts."""
         return KeyedTable(self.spark, self.path(name), keys)
+
+    def register_views(self) -> None:
+        """Make those of the six shared tables that exist available to `spark.sql` by name."""
+        for table in (self.raw, self.clean, self.quarantine, self.rates, self.spend, self.revenue):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
+    def superseded(self) -> list[str]:
+        """The folders that no table or export uses any more, for a retention job to remove."""
+        exports = [f"exports/{name}" for name in Folder(self.spark, self.path("exports")).names()]
+        tables = map(self.table, Folder(self.spark, self.root).names() + exports)
+        return [folder for table in tables if table.exists() for folder in table.superseded()]

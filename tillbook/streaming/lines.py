@@ -1,4 +1,4 @@
-"""Cleaning, versioning and matching order lines as they arrive."""
+"""Cleaning, versioning and matching order lines as they arrive in `order_feed`."""
 
 from __future__ import annotations
 
@@ -6,87 +6,87 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import stacked
 from tillbook.policy import DUPLICATE_ROW, RULES, Rule
-from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
+from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.streaming.job import StreamJob, already_stored, first_sightings
 
 
-class LineCleaning:
+class LineCleaning(StreamJob):
     """Appends each message once, typed to `clean` or with its reason to `quarantine`.
 
     A message that is merely delivered again is ignored. One that repeats the text of another is a
-    duplicate row, however long after. The state holds digests and ids, not the lines themselves.
+    duplicate row, however long after. The state holds fingerprints and ids, not the lines.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
-        self._warehouse, self._rules = warehouse, rules
+        super().__init__(warehouse, "line_cleaning")
+        self._rules = rules
         self.clean = warehouse.table("live_orders_clean")
         self.quarantine = warehouse.table("live_orders_quarantine")
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        lines = feed.withColumns(fingerprint(ORDER_COLUMNS))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Three kinds of rows under each fingerprint: its texts, new messages, and 'new text'."""
+        lines = stream.withColumns(fingerprint(ORDER_COLUMNS))
         # A row is sighted as a message, under its id, and as a text, without one.
         sighted = lines.selectExpr(*FINGERPRINT, "explode(array(feed_id, NULL)) AS feed_id")
-        news = runner.first_sightings(sighted, [*FINGERPRINT, "feed_id"])
-        texts = lines.selectExpr(*FINGERPRINT, *ORDER_COLUMNS, "true AS is_text")
-        updates = stacked(news, texts)
-        return runner.start(self._warehouse, "line_cleaning", updates, self._store, interval)
-
-    def _store(self, updates: DataFrame, batch: int) -> None:
-        news = (
-            updates.where("is_text IS NULL")
-            .groupBy(*FINGERPRINT)
-            .agg(F.count("feed_id").alias("copies"), F.expr("bool_or(feed_id IS NULL) AS new_text"))
+        texts = lines.select(*FINGERPRINT, F.struct(*ORDER_COLUMNS).alias("line"))
+        return stacked(first_sightings(sighted, sighted.columns), texts)
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        verdict = F.when(F.col("is_new_text"), cleaning.first_broken_rule(self._rules))
+        judged = (
+            updates.groupBy(*FINGERPRINT)
+            .agg(
+                F.first("line", ignorenulls=True).alias("line"),
+                F.count("feed_id").alias("copies"),
+                F.expr("bool_or(line IS NULL AND feed_id IS NULL) AS is_new_text"),
+            )
+            .where("copies > 0")
+            .select("line.*", "copies", "is_new_text")
+            .withColumn("reject_reason", verdict.otherwise(DUPLICATE_ROW))
         )
-        texts = updates.where("is_text").selectExpr(*FINGERPRINT, *ORDER_COLUMNS).distinct()
-        verdict = F.when(F.col("new_text"), cleaning.first_broken_rule(self._rules))
-        judged = texts.join(news, list(FINGERPRINT)).withColumn(
-            "reject_reason", verdict.otherwise(DUPLICATE_ROW)
-        )
-        with cached(updates), cached(judged):
-            if not runner.already_stored(self.clean, updates, batch):
+        with cached(judged):
+            if not already_stored(self.clean, judged, batch):
                 self.clean.append(cleaning.accepted(judged), batch=batch)
-            if not runner.already_stored(self.quarantine, updates, batch):
+            if not already_stored(self.quarantine, judged, batch):
                 self.quarantine.append(cleaning.quarantined(judged), batch=batch)
 
 
-class CurrentLines:
+class CurrentLines(StreamJob):
     """Keeps `lines` at the newest version of each line. A rejected version removes its line."""
 
     def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
-        self._warehouse, self._rules = warehouse, rules
+        super().__init__(warehouse, "current_lines")
+        self._rules = rules
         self.lines = warehouse.keyed("live_orders_current", LINE_KEY)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        winners = changes.winners(feed).select(*ORDER_COLUMNS, *reversed(VERSION_ORDER))
-        updates = cleaning.typed(winners.withColumn("rejected", ~cleaning.passes(self._rules)))
-        return runner.start(self._warehouse, "current_lines", updates, self._store, interval)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The newest version so far of each line that a batch mentions."""
+        winners = changes.winners(stream).select(*ORDER_COLUMNS, "feed_id", "arrived_at")
+        return cleaning.typed(winners.withColumn("rejected", ~cleaning.passes(self._rules)))
 
-    def _store(self, winners: DataFrame, _: int) -> None:
-        self.lines.upsert(winners, remove="rejected")
+    def store(self, updates: DataFrame, batch: int) -> None:
+        self.lines.upsert(updates, remove="rejected")
 
 
-class RefundMatching:
+class RefundMatching(StreamJob):
     """Keeps `matches` of each refunded line to its sale, whichever of the two arrives first."""
 
     def __init__(self, warehouse: Warehouse, snapshot: DataFrame) -> None:
-        self._warehouse, self._snapshot = warehouse, snapshot
+        super().__init__(warehouse, "refund_matching")
+        self._snapshot = snapshot
         self.matches = warehouse.keyed("live_refund_matches", LINE_KEY)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        refunds = changes.refunded_lines(feed)
-        return runner.start(self._warehouse, "refund_matching", refunds, self._store, interval)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The refunded lines of which a batch brings either half."""
+        return changes.refunded_lines(stream)
 
-    def _store(self, refunds: DataFrame, _: int) -> None:
-        with cached(refunds):
-            self.matches.upsert(changes.match_refunds(refunds, self._snapshot))
+    def store(self, updates: DataFrame, batch: int) -> None:
+        with cached(updates):
+            self.matches.upsert(changes.match_refunds(updates, self._snapshot))

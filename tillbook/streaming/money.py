@@ -1,68 +1,66 @@
-"""Euro totals that follow the feed. The quotes are static: those known when a stream starts."""
+"""Euro totals that follow `order_feed`. The quotes are static: those known when a job starts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.times import start_of_hour
-from tillbook.operators import changes, cleaning, rates, spend
+from tillbook.operators import changes, cleaning, rates
 from tillbook.operators.frames import first_per_key
 from tillbook.plans.incremental_money import RunningSpend
 from tillbook.plans.ledger import Ledger
 from tillbook.policy import STANDARD, Policy
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.streaming.job import StreamJob
 
 
-class LiveSpend:
+class LiveSpend(StreamJob):
     """Each customer's spend on the newest versions of the feed's lines."""
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        self._warehouse = warehouse
+        super().__init__(warehouse, "live_spend")
         self._spend = RunningSpend(warehouse, quotes, policy, name="live_customer_spend")
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        return runner.start(self._warehouse, "live_spend", feed, self._store, interval)
+    def store(self, updates: DataFrame, batch: int) -> None:
+        self._spend.load(updates)
 
     def read(self) -> DataFrame:
         """Each customer's stored `total_spend_eur` and `line_count`."""
         return self._spend.read()
 
-    def _store(self, messages: DataFrame, _: int) -> None:
-        self._spend.load(messages)
 
-
-class HourlyRevenue:
+class HourlyRevenue(StreamJob):
     """Revenue per order hour and country as first booked: later versions change nothing.
 
     The first version may well be read after a later one, which it then replaces.
     """
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        self._warehouse, self._policy = warehouse, policy
+        super().__init__(warehouse, "hourly_revenue")
+        self._policy = policy
         self._calendar = rates.calendar_of(quotes, policy.currencies)
         self._ledger = Ledger(
-            warehouse, "live_hourly_revenue", ["hour_start", "country"], "revenue_eur", first_per_key
+            warehouse,
+            "live_hourly_revenue",
+            groups=["hour_start", "country"],
+            amount="revenue_eur",
+            pick=first_per_key,
         )
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        sales = spend.with_status(changes.keyed(feed), self._policy.statuses)
-        lines = cleaning.passing_lines(sales, self._policy.rules)
-        return runner.start(self._warehouse, "hourly_revenue", lines, self._store, interval)
-
-    def read(self) -> DataFrame:
-        """The stored `line_count` and `revenue_eur` of each `hour_start` and `country`."""
-        return self._ledger.totals().select("hour_start", "country", "line_count", "revenue_eur")
-
-    def _store(self, lines: DataFrame, _: int) -> None:
-        placed = lines.withColumns(
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The acceptable sales, typed and placed in their hour."""
+        sales = cleaning.with_status(changes.keyed(stream), self._policy.statuses)
+        return cleaning.passing_lines(sales, self._policy.rules).withColumns(
             {
                 "hour_start": start_of_hour("order_ts"),
                 "counted": F.expr("order_ts IS NOT NULL AND line_total IS NOT NULL"),
             }
         )
-        self._ledger.post(self._calendar.with_rate(placed))
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        self._ledger.post(self._calendar.with_rate(updates))
+
+    def read(self) -> DataFrame:
+        """The stored `line_count` and `revenue_eur` of each `hour_start` and `country`."""
+        return self._ledger.totals().select("hour_start", "country", "line_count", "revenue_eur")

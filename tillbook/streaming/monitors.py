@@ -6,20 +6,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import cleaning, monitoring, rates
+from tillbook.operators.monitoring import MAX_SILENCE
 from tillbook.operators.skew import join_lookup
 from tillbook.policy import STANDARD, Policy
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.streaming.job import StreamJob, already_stored, first_sightings
 
-_COUNTS = ("messages", "rejected", "missing_rates", "late_messages")
 
-
-class QualityMonitor:
-    """Keeps `windows` of arrival time with their rejected, unpriceable and late messages."""
+class QualityMonitor(StreamJob):
+    """Keeps `windows` of the feed's arrivals with their rejected, unpriceable and late messages."""
 
     def __init__(
         self,
@@ -30,15 +28,17 @@ class QualityMonitor:
         slide: str = "6 hours",
         late_after: timedelta = timedelta(hours=24),
     ) -> None:
-        self._warehouse, self._rules = warehouse, policy.rules
+        super().__init__(warehouse, "quality_monitor")
+        self._rules = policy.rules
         self._calendar = rates.calendar_of(quotes, policy.currencies)
         self._window = F.window("arrived_at", length, slide)
         self._late_after = late_after
         self.windows = warehouse.table("live_quality_windows")
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_feed`."""
-        facts = cleaning.typed(feed.withColumn("is_clean", cleaning.passes(self._rules))).select(
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """What there is to count about each message, the first time that it is delivered."""
+        judged = cleaning.typed(stream.withColumn("is_clean", cleaning.passes(self._rules)))
+        facts = judged.select(
             "feed_id",
             "arrived_at",
             "is_clean",
@@ -46,14 +46,13 @@ class QualityMonitor:
             "currency",
             "fx_reference_date",
         )
-        messages = runner.first_sightings(facts, facts.columns)
-        return runner.start(self._warehouse, "quality_monitor", messages, self._store, interval)
+        return first_sightings(facts, facts.columns)
 
-    def _store(self, messages: DataFrame, batch: int) -> None:
-        if runner.already_stored(self.windows, messages, batch):
+    def store(self, updates: DataFrame, batch: int) -> None:
+        if already_stored(self.windows, updates, batch):
             return
         counts = (
-            self._calendar.with_rate(messages)
+            self._calendar.with_rate(updates)
             .withColumn("window", self._window)
             .selectExpr(
                 "window.start AS window_start",
@@ -65,43 +64,41 @@ class QualityMonitor:
         )
         if self.windows.exists():
             counts = counts.unionByName(self.windows.read().drop("reject_share"))
-        sums = counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        figures = sums.selectExpr(
-            "window_start",
-            "messages",
-            "rejected",
-            "rejected / messages AS reject_share",
-            "missing_rates",
-            "late_messages",
+        figures = counts.groupBy("window_start").agg(
+            F.sum("messages").alias("messages"),
+            F.sum("rejected").alias("rejected"),
+            (F.sum("rejected") / F.sum("messages")).alias("reject_share"),
+            F.sum("missing_rates").alias("missing_rates"),
+            F.sum("late_messages").alias("late_messages"),
         )
         self.windows.replace(figures, batch=batch)
 
 
-class SilenceWatch:
-    """Keeps `alerts` for every overlong stretch without a successful refresh.
+class SilenceWatch(StreamJob):
+    """Keeps `alerts` for every overlong stretch of `refresh_steps` without a successful refresh.
 
     The clock is the latest time in the log, so other workspaces' entries expose one that has gone
     quiet. A batch has only its own workspaces' stretches worked out again, which is also how a
     success that is read late corrects an alert.
     """
 
-    def __init__(self, warehouse: Warehouse, max_silence: timedelta = monitoring.MAX_SILENCE) -> None:
-        self._warehouse, self._max_silence = warehouse, max_silence
+    def __init__(self, warehouse: Warehouse, max_silence: timedelta = MAX_SILENCE) -> None:
+        super().__init__(warehouse, "silence_watch")
+        self._max_silence = max_silence
         self._signs = warehouse.keyed("live_refresh_signs", ["workspace_id", "success_at"])
         self._stretches = warehouse.keyed("live_refresh_stretches", ["workspace_id"])
         self.alerts = warehouse.table("live_refresh_alerts")
 
-    def start(self, steps: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `refresh_steps`."""
-        signs = monitoring.signs_of_life(steps)
-        return runner.start(self._warehouse, "silence_watch", signs, self._store, interval)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The signs of life that a batch adds or moves."""
+        return monitoring.signs_of_life(stream)
 
-    def _store(self, signs: DataFrame, _: int) -> None:
+    def store(self, updates: DataFrame, batch: int) -> None:
         before = datetime.fromisoformat(self._signs.head().notes.get("clock", str(datetime.min)))
-        with cached(signs):
-            clock = max(before, signs.agg(F.max("last_seen")).first()[0] or before)
-            self._signs.upsert(signs, clock=str(clock))
-            self._rework(signs.select("workspace_id").distinct())
+        with cached(updates):
+            clock = max(before, updates.agg(F.max("last_seen")).first()[0] or before)
+            self._signs.upsert(updates, clock=str(clock))
+            self._rework(updates.select("workspace_id").distinct())
         self.alerts.replace(monitoring.silence_alerts(self._stretches.read(), clock))
 
     def _rework(self, workspaces: DataFrame) -> None:

@@ -1,44 +1,38 @@
-"""Landing API pages as they are fetched."""
+"""Landing `order_pages` as they are fetched."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.changes import newer_than
 from tillbook.operators.landing import FETCH_ORDER, PAGE_KEY, counting_responses, read_responses
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.streaming.job import StreamJob, already_stored
 
 
-class PageLanding:
+class PageLanding(StreamJob):
     """Keeps `records` at each page's newest usable answer, and sets `unusable` answers aside."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        super().__init__(warehouse, "page_landing")
+        self._versions = warehouse.keyed("live_page_versions", PAGE_KEY)
         self.records = warehouse.keyed("live_orders_raw", PAGE_KEY)
-        self.versions = warehouse.keyed("live_page_versions", PAGE_KEY)
         self.unusable = warehouse.table("live_unusable_pages")
 
-    def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `order_pages`."""
-        responses = read_responses(pages).withColumn(
-            "payload", F.expr("if(records IS NULL, payload, NULL)")
-        )
-        return runner.start(self._warehouse, "page_landing", responses, self._store, interval)
-
-    def _store(self, responses: DataFrame, batch: int) -> None:
-        with cached(responses):
-            if not runner.already_stored(self.unusable, responses, batch):
-                self.unusable.append(responses.where("records IS NULL").drop("records"), batch=batch)
+    def store(self, updates: DataFrame, batch: int) -> None:
+        unusable_body = F.expr("if(records IS NULL, payload, NULL)")
+        with cached(read_responses(updates).withColumn("payload", unusable_body)) as responses:
+            if not already_stored(self.unusable, responses, batch):
+                set_aside = responses.where("records IS NULL").drop("records")
+                self.unusable.append(set_aside, batch=batch)
             self._replace_pages(responses)
 
     def _replace_pages(self, responses: DataFrame) -> None:
         newest = counting_responses(responses)
-        if self.versions.exists():
-            newest = newer_than(newest, self.versions.read(), PAGE_KEY, FETCH_ORDER)
+        if self._versions.exists():
+            newest = newer_than(newest, self._versions.read(), PAGE_KEY, FETCH_ORDER)
         with cached(newest):
             # An empty page leaves one row without a number, which clears the page's earlier rows.
             records = newest.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
@@ -46,4 +40,5 @@ class PageLanding:
                 *PAGE_KEY, "record_no", "page_id", "record.*", "record_no IS NULL AS is_empty"
             )
             self.records.upsert(rows, remove="is_empty")
-            self.versions.upsert(newest.drop("records"))
+            # This comes last: until it is stored, the batch replaces the same pages again.
+            self._versions.upsert(newest.drop("records"))
