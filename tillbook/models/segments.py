@@ -49,12 +49,11 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
         "count(*) AS customers",
         *(f"struct(avg(ln(1 + {n})), stddev_pop(ln(1 + {n}))) AS {n}" for n in FEATURES),
     ).first()
-    if not stats.customers:
+    # Rounding removes the last digits, which depend on the order in which tasks were summed.
+    moments = {name: [round(moment or 0, 9) for moment in stats[name]] for name in FEATURES}
+    scaled = [(F.log1p(name) - mean) / spread for name, (mean, spread) in moments.items() if spread]
+    if not scaled:
         return customers.withColumn("segment", F.lit(0))
-    scaled = [
-        (F.log1p(name) - round(stats[name][0], 9)) / (round(stats[name][1], 9) or math.inf)
-        for name in FEATURES
-    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     tasks = max(_MIN_TASKS, math.ceil(stats.customers / _CUSTOMERS_PER_TASK))
     ordered = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, total
 from tillbook.functions.text import folded
-from tillbook.operators.skew import join_lookup, join_salted, row_bytes
+from tillbook.operators.components import components
+from tillbook.operators.skew import join_salted
 from tillbook.sources.scratch import materialize
 
 
@@ -41,50 +40,3 @@ def linked_accounts(lines: DataFrame, spend: DataFrame) -> DataFrame:
     return join_salted(members, groups, ["component"]).select(
         "customer_id", "group_id", "group_size", "group_spend_eur"
     )
-
-
-def components(links: DataFrame) -> DataFrame:
-    """For links (`a`, `b`), each linked `node` with a `component`: one of the nodes it reaches.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every pass merges each node
-    into a nearby one, which shrinks even a long chain by a constant factor, and finished
-    components drop out. Passes are logarithmic in number and ever smaller.
-    """
-    edges = materialize(_simplify(links))
-    merges: list[tuple[DataFrame, int]] = []
-    for seed in count():
-        size = 2 * edges.count() * row_bytes(2)
-        if not size:
-            break
-        merged = materialize(_merge_targets(edges, seed, size))
-        merges.append((merged, size))
-        renamed = _follow(_follow(edges, "a", merged, size), "b", merged, size, probe=edges)
-        edges = materialize(_simplify(renamed))
-    labels, labels_size = edges.toDF("node", "component"), 0
-    for merged, size in reversed(merges):
-        labels, labels_size = _follow(merged, "component", labels, labels_size), size
-    return labels
-
-
-def _merge_targets(edges: DataFrame, seed: int, size: int) -> DataFrame:
-    """Each node's `component` for one pass: where two steps towards the lowest lot lead."""
-    step = (
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
-    )
-    return _follow(step, "component", step, size)
-
-
-def _follow(
-    df: DataFrame, column: str, mapping: DataFrame, size: int, probe: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in a column by their component, where the mapping has one."""
-    lookup = mapping.selectExpr(f"node AS {column}", "component AS _target")
-    return join_lookup(df, lookup, [column], "left", lookup_bytes=size, probe=probe).selectExpr(
-        *(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in df.columns)
-    )
-
-
-def _simplify(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

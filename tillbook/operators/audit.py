@@ -57,21 +57,18 @@ def rule_overlap(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def cast_failures(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The texts on clean lines that become null when typed, with the lines they affect."""
-    failures = F.array_compact(
-        F.array(
-            *(
-                F.when(
-                    F.isnotnull(name) & F.isnull(value),
-                    F.expr(f"struct('{name}' AS column_name, {name} AS raw_text)"),
-                )
-                for name, value in cleaning.typed_values().items()
-            )
-        )
-    )
+    readers = cleaning.typed_values()
+    unreadable = [
+        part
+        for name, value in readers.items()
+        for part in (F.lit(name), F.when(F.isnull(value), F.col(name)))
+    ]
+    failures = F.stack(F.lit(len(readers)), *unreadable).alias("column_name", "raw_text")
     # Copies fail alike, so only the few failing rows need to be made distinct.
     return (
         raw.where(cleaning.passes(rules))
-        .select(*ORDER_COLUMNS, F.inline(failures))
+        .select(*ORDER_COLUMNS, failures)
+        .where("raw_text IS NOT NULL")
         .distinct()
         .groupBy("column_name", "raw_text")
         .agg(

@@ -149,10 +149,10 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 def tagged(judged: DataFrame) -> DataFrame:
     """Every raw row with its `copy_number` and its `reject_reason`, null for clean rows."""
-    clean = judged.where("reject_reason IS NULL").selectExpr(
-        *ORDER_COLUMNS, "1L AS copy_number", "reject_reason"
-    )
-    return clean.unionByName(rejected_copies(judged))
+    # Both halves use `copies` and neither filters on the texts, so they share one shuffle.
+    firsts = judged.selectExpr(*ORDER_COLUMNS, "least(copies, 1) AS copy_number", "reject_reason")
+    surplus = rejected_copies(judged.withColumn("reject_reason", F.expr("string(NULL)")))
+    return firsts.unionByName(surplus)
 
 
 def verdict_counts(judged: DataFrame) -> DataFrame:

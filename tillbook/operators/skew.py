@@ -13,13 +13,18 @@ from tillbook.session import shuffle_partitions
 # A lookup is broadcast only if it is known to take no more than this in memory.
 BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot if it has more rows than an average task and at least this many.
+# Fewer rows than this are no burden for one task, whatever their share.
 MIN_HOT_ROWS = 10_000
 
 # The sketch that finds hot keys reports this many, so it finds all with a thousandth of the rows.
 _HOT_CANDIDATES = 1000
 
 
+def hot_row_count(rows: int, tasks: int) -> float:
+    """From how many rows on a key is hot: when it alone would fill an average task."""
+    return max(MIN_HOT_ROWS, rows / tasks)
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `row_hash` of each hot key, from one pass over the key columns without shuffling them.
 
@@ -30,7 +35,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
         .selectExpr("count(*) AS rows", f"approx_top_k(key, {_HOT_CANDIDATES}) AS leaders")
         .first()
     )
-    limit = max(MIN_HOT_ROWS, sketch["rows"] / shuffle_partitions(df.sparkSession))
+    limit = hot_row_count(sketch["rows"], shuffle_partitions(df.sparkSession))
     return [leader["item"] for leader in sketch["leaders"] if leader["count"] >= limit]
 
 

@@ -23,17 +23,10 @@ from tillbook.sources.scratch import cached
 from tillbook.sources.tables import COMPACT_AT
 from tillbook.sources.warehouse import Warehouse
 
-# Decimals make a reversal cancel its entry exactly, so no error builds up over the loads. Amounts
-# too absurd for them are summed apart, where they cannot swallow the cents of the others.
-_EXACT = "decimal(38, 10)"
-_EXACT_BELOW = "1e18"
-_FIGURES = {
-    "versions": "bigint",
-    "line_count": "bigint",
-    "priced_lines": "bigint",
-    "exact_cents": _EXACT,
-    "outsize_cents": "double",
-}
+# An amount is booked in parts that are summed apart. Whole cents add up and cancel exactly, so no
+# error builds up over the loads, and an absurd amount cannot swallow the cents of the others.
+_FIGURES = ("versions", "line_count", "priced_lines", "whole_cents", "part_cents", "outsize_cents")
+_OUTSIZE = "abs(cents) >= 1e13"
 
 Pick = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
@@ -93,8 +86,9 @@ class Ledger:
             "1L AS versions",
             f"if({counts}, 1L, 0L) AS line_count",
             "if(cents IS NULL, 0L, 1L) AS priced_lines",
-            f"cast(if(abs(cents) < {_EXACT_BELOW}, cents, 0) AS {_EXACT}) AS exact_cents",
-            f"if(abs(cents) >= {_EXACT_BELOW}, cents, 0) AS outsize_cents",
+            f"if(NOT {_OUTSIZE}, rint(cents), 0) AS whole_cents",
+            f"if(NOT {_OUTSIZE}, cents - rint(cents), 0) AS part_cents",
+            f"if({_OUTSIZE}, cents, 0) AS outsize_cents",
         )
 
     def _best(self, entries: DataFrame) -> DataFrame:
@@ -171,15 +165,15 @@ class WeeklyLedger(Ledger):
         # The window sees one version per week, and the join one opening entry per key and group.
         next_week = F.lead("from_week").over(Window.partitionBy(*LINE_KEY).orderBy("from_week"))
         first_weeks = best.groupBy(*LINE_KEY).agg(F.min("from_week").alias("until_week"))
-        opening = _net(booked.where("feed_id IS NULL"), self._identity[:-1])
+        whenever_ended = [name for name in self._identity if name != "until_week"]
+        opening = _net(booked.where("feed_id IS NULL"), whenever_ended)
         displaced = opening.join(first_weeks, list(LINE_KEY))
         return best.withColumn("until_week", next_week).unionByName(displaced)
 
 
 def _net(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    sums = (f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in _FIGURES.items())
-    return entries.groupBy(*by).agg(*map(F.expr, sums))
+    return entries.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
 def _cents() -> Column:
-    return F.expr("if(priced_lines > 0, double(exact_cents) + outsize_cents, NULL)")
+    return F.expr("if(priced_lines > 0, whole_cents + part_cents + outsize_cents, NULL)")

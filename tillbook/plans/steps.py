@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from tillbook.plans.reporting import log
 from tillbook.sources.run_log import FAILED, SUCCEEDED, Run
@@ -56,7 +56,7 @@ def _attempt(run: Run, step: Step, done: ExitValues, alert: Callable[[str], None
                 alert(message)
                 raise StepFailed(step.name, message) from error
             retries_left -= 1
-            time.sleep(step.retry_seconds)
+            sleep(step.retry_seconds)
         else:
             run.end_attempt(entry, SUCCEEDED, exit_value)
             return exit_value

@@ -5,7 +5,8 @@ SELECT
 FROM (
     SELECT
         status,
-        unnest(['customer_id', 'order_ts', 'qty', 'unit_price', 'fx_reference_date']) AS column_name,
+        unnest(['customer_id', 'order_ts', 'qty', 'unit_price', 'fx_reference_date'])
+            AS column_name,
         unnest([customer_id, order_ts, qty, unit_price, fx_reference_date]) AS raw_text,
         unnest([
             customer IS NULL, ordered_at IS NULL, units IS NULL, price IS NULL, fx_date IS NULL

@@ -4,7 +4,9 @@ lines AS (
     FROM {keyed_messages}
     WHERE reason IS NULL
         AND ordered_at > (SELECT coalesce(max(order_ts), '-infinity') FROM stored)
-    QUALIFY row_number() OVER (PARTITION BY order_id, sku ORDER BY arrived_at DESC, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, sku ORDER BY arrived_at DESC, feed_id DESC
+    ) = 1
 ),
 incoming AS {typed_columns}
 SELECT *, order_ts::DATE AS order_date, 'kept' AS merge_action

@@ -11,7 +11,7 @@ leaders AS (
 )
 SELECT
     column_name,
-    count(*) - count(value) AS null_values,
+    count(missing) - count(value) AS null_values,
     count(value) FILTER (missing) AS blank_values,
     count(*) FILTER (missing) AS missing_values,
     count(*) FILTER (NOT missing AND (value LIKE ' %' OR value LIKE '% ')) AS padded_values,
@@ -20,6 +20,7 @@ SELECT
     max(length(value))::INTEGER AS max_length,
     top_value,
     top_count
-FROM cells
+FROM {column_names}
+LEFT JOIN cells USING (column_name)
 LEFT JOIN leaders USING (column_name)
 GROUP BY ALL

@@ -21,9 +21,16 @@ causes AS (
 )
 SELECT
     determinant, dependent,
-    sum(checked)::BIGINT AS checked_rows,
+    coalesce(sum(checked), 0)::BIGINT AS checked_rows,
     count(*) FILTER (effects > 0) AS determinant_values,
     count(*) FILTER (effects > 1) AS conflicting_values,
-    sum(checked - majority)::BIGINT AS minority_rows
-FROM causes
+    coalesce(sum(checked - majority), 0)::BIGINT AS minority_rows
+FROM (
+    SELECT
+        unnest(['order_id', 'sku', 'customer_id', 'customer_email']) AS determinant,
+        column_name AS dependent
+    FROM {column_names}
+)
+LEFT JOIN causes USING (determinant, dependent)
+WHERE determinant != dependent
 GROUP BY ALL

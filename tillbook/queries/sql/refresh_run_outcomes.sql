@@ -23,7 +23,8 @@ last_outcomes AS (
 )
 SELECT
     workspace_id, run_id,
-    CASE WHEN step_name IS NULL THEN 'succeeded' WHEN outcome IN ('Failed', 'TimedOut') THEN 'failed'
+    CASE WHEN step_name IS NULL THEN 'succeeded'
+        WHEN outcome IN ('Failed', 'TimedOut') THEN 'failed'
         ELSE 'unfinished' END AS run_status,
     step_name AS stopped_step, retries, started_at, ended_at
 FROM stops

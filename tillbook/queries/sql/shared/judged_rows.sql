@@ -12,7 +12,8 @@ SELECT
 FROM (
     SELECT
         *,
-        try_cast(regexp_extract(customer_id, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT) AS customer,
+        try_cast(regexp_extract(customer_id, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT)
+            AS customer,
         try_cast(regexp_extract(qty, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS INTEGER) AS units,
         nullif(nullif(try_cast(regexp_extract(
             unit_price, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1
@@ -20,7 +21,8 @@ FROM (
         CASE
             WHEN order_ts SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d'
                 THEN try_strptime(order_ts, '%Y-%m-%dT%H:%M:%S')
-            WHEN order_ts SIMILAR TO '\d{9,10}' THEN make_timestamp(try_cast(order_ts AS BIGINT) * 1000000)
+            WHEN order_ts SIMILAR TO '\d{9,10}'
+                THEN make_timestamp(try_cast(order_ts AS BIGINT) * 1000000)
             WHEN order_ts SIMILAR TO '\d\d/\d\d/\d{4} ([01]\d|2[0-3]):\d\d'
                 THEN try_strptime(order_ts, '%d/%m/%Y %H:%M')
         END AS ordered_at,

@@ -10,7 +10,8 @@ WITH refunds AS (
 sales AS (SELECT DISTINCT order_id, sku, true AS stored FROM orders_raw WHERE status = 'completed')
 SELECT
     order_id, sku, refunded_at, sold_at,
-    CASE WHEN stored THEN 'snapshot' WHEN sold_at IS NULL THEN 'none' ELSE 'feed' END AS sale_source,
+    CASE WHEN stored THEN 'snapshot' WHEN sold_at IS NULL THEN 'none' ELSE 'feed' END
+        AS sale_source,
     sale_source = 'feed' AND sold_at > refunded_at AS out_of_order
 FROM refunds
 LEFT JOIN sales USING (order_id, sku)
