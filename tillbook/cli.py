@@ -1,7 +1,7 @@
 """The command line: `python -m tillbook <query> <data_dir> [options]`.
 
 Every function in `tillbook.queries` is a subcommand, and its keyword arguments are the options.
-`sql` and `superseded` work on a warehouse alone.
+`fetch_orders` and `fetch_rates` fill a data folder; `sql` and `superseded` work on a warehouse.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import cleaning, landing, rates
+from tillbook.plans import pulls
 from tillbook.policy import STANDARD, Policy
 from tillbook.queries.catalog import all_queries
 from tillbook.queries.shop import Settings
 from tillbook.session import get_session
+from tillbook.sources.api import Endpoint
+from tillbook.sources.inputs import read_input
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -41,6 +46,22 @@ def _run_query(spark: SparkSession, parsed: argparse.Namespace) -> int:
     return _deliver(parsed.query(spark, parsed.data_dir, settings, **options), parsed)
 
 
+def _fetch_orders(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    job = pulls.refetch_gaps if parsed.gaps_only else pulls.pull_orders
+    job(spark, parsed.data_dir, parsed.endpoint, parsed.pull_id)
+    return 0
+
+
+def _fetch_rates(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    if parsed.warehouse_dir:
+        lines = Warehouse(spark, parsed.warehouse_dir).clean.read()
+    else:
+        pages = read_input(spark, parsed.data_dir, "order_pages")
+        lines = cleaning.typed(landing.landed_lines(pages))
+    pulls.pull_rates(rates.needed_dates(lines), parsed.data_dir, parsed.endpoint)
+    return 0
+
+
 def _run_sql(spark: SparkSession, parsed: argparse.Namespace) -> int:
     Warehouse(spark, parsed.warehouse_dir).register_views()
     return _deliver(spark.sql(parsed.statement), parsed)
@@ -84,6 +105,17 @@ def _parser() -> argparse.ArgumentParser:
         )
         _add_query_arguments(command, query)
 
+    api = argparse.ArgumentParser(add_help=False, parents=[session])
+    api.add_argument("data_dir", help="the folder to whose inputs the answers are added")
+    api.add_argument("endpoint", type=_file(Endpoint.from_file), help="a TOML endpoint file")
+    orders = commands.add_parser("fetch_orders", parents=[api], help="Page through the order API.")
+    orders.add_argument("--pull-id", type=int, required=True, help="one number per storefront")
+    orders.add_argument("--gaps-only", action="store_true", help="ask only for missing pages")
+    orders.set_defaults(command=_fetch_orders)
+    answers = commands.add_parser("fetch_rates", parents=[api], help="Ask the rate API.")
+    answers.add_argument("--warehouse-dir", help="ask for its clean lines' dates, not the pages'")
+    answers.set_defaults(command=_fetch_rates)
+
     sql = commands.add_parser("sql", parents=[result], help="Run Spark SQL on a warehouse.")
     sql.add_argument("warehouse_dir")
     sql.add_argument("statement")
@@ -102,7 +134,9 @@ def _add_query_arguments(command: argparse.ArgumentParser, query: Query) -> None
     command.set_defaults(command=_run_query, query=query)
     command.add_argument("data_dir", help="the folder that holds the inputs")
     command.add_argument("--warehouse-dir", help="the folder in which tables are kept")
-    command.add_argument("--policy", type=_policy, default=STANDARD, help="a TOML policy file")
+    command.add_argument(
+        "--policy", type=_file(Policy.from_file), default=STANDARD, help="a TOML policy file"
+    )
     for option in _options(query):
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
@@ -121,8 +155,13 @@ def _moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
-def _policy(path: str) -> Policy:
-    try:
-        return Policy.from_file(path)
-    except (OSError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _file(read: Callable[[str], Any]) -> Callable[[str], Any]:
+    """An argument type for which a missing or mistaken file is a usage error."""
+
+    def checked(path: str) -> Any:
+        try:
+            return read(path)
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return checked

@@ -42,3 +42,8 @@ def fingerprint(names: Sequence[str]) -> dict[str, Column]:
     The chance that any two of a trillion different rows share them is about one in 10^15.
     """
     return {half: row_hash(names, seed) for seed, half in enumerate(FINGERPRINT, 1)}
+
+
+def fingerprint_struct(names: Sequence[str]) -> Column:
+    """The `fingerprint` as a single column."""
+    return F.struct(*(half.alias(name) for name, half in fingerprint(names).items()))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, to_money, total
 from tillbook.functions.parsing import read_time
-from tillbook.functions.text import FINGERPRINT, fingerprint, is_present, row_hash
+from tillbook.functions.text import (
+    FINGERPRINT,
+    fingerprint,
+    fingerprint_struct,
+    is_present,
+    row_hash,
+)
 from tillbook.functions.times import start_of_minute
 from tillbook.operators import cleaning
 from tillbook.operators.frames import count_copies
@@ -106,8 +112,8 @@ def duplicates_after_typing(raw: DataFrame, rules: Sequence[Rule] = RULES) -> Da
     Times are compared to the minute, because one of the source's formats has no seconds. A line is
     shuffled as two fingerprints, one of its text and one of its typed values, plus what is shown.
     """
-    spelling = F.struct(*(half.alias(name) for name, half in fingerprint(ORDER_COLUMNS).items()))
-    lines = cleaning.passing_lines(raw.withColumn("spelling", spelling), rules)
+    spelt = raw.withColumn("spelling", fingerprint_struct(ORDER_COLUMNS))
+    lines = cleaning.passing_lines(spelt, rules)
     shown = ("order_id", "sku", "customer_id", "status", "currency", "line_total", "order_ts")
     return (
         lines.withColumn("order_ts", start_of_minute("order_ts"))

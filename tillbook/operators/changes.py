@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import read_time
-from tillbook.functions.text import is_present
+from tillbook.functions.text import fingerprint_struct, is_present
 from tillbook.functions.times import instant
 from tillbook.operators import cleaning
 from tillbook.operators.frames import last_per_key
@@ -28,8 +28,6 @@ MISSING_KEY = "missing line key"
 # The look-backs that are compared by default, from an hour to half a year.
 LOOK_BACK_HOURS = (1, 6, 24, 3 * 24, 7 * 24, 30 * 24, 183 * 24)
 
-_CONTENT = "struct({})".format(", ".join(c for c in ORDER_COLUMNS if c not in LINE_KEY))
-
 
 def keyed(feed: DataFrame) -> DataFrame:
     """The rows that can be matched to a line."""
@@ -72,13 +70,14 @@ def newer_than(
 def match_to_snapshot(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add whether the snapshot has a message's key (`key_known`) and its very text (`resent`).
 
-    There must be one message per key at most, and they are read more than once.
+    The messages have their `text` fingerprint. There must be one per key at most, and they are
+    read more than once.
     """
-    lookup = messages.selectExpr(*LINE_KEY, "feed_id", f"{_CONTENT} AS message")
+    stored = snapshot.select(*LINE_KEY, _text().alias("stored_text"))
     found = (
-        join_salted(snapshot, lookup, LINE_KEY)
+        join_lookup(stored, messages.select(*LINE_KEY, "feed_id", "text"), LINE_KEY)
         .groupBy("feed_id")
-        .agg(F.expr(f"bool_or({_CONTENT} = message) AS same"))
+        .agg(F.expr("bool_or(stored_text = text) AS same"))
     )
     return messages.join(found, "feed_id", "left").selectExpr(
         *messages.columns, "same IS NOT NULL AS key_known", "same IS TRUE AS resent"
@@ -87,17 +86,17 @@ def match_to_snapshot(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def change_history(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The versions of each line with their validity. A row equal to the one before is none."""
-    messages = keyed(feed)
+    messages = _brief(keyed(feed), "status")
     compared = scan_in_order(
         messages.distinct(),
         LINE_KEY,
         VERSION_ORDER,
         probe=messages,
-        before=previous_value(F.expr(_CONTENT)),
+        before=previous_value(F.col("text")),
     )
     differing = materialize(
-        compared.where(f"NOT before <=> {_CONTENT}").selectExpr(
-            *feed.columns, "before IS NULL AS is_first"
+        compared.where("NOT before <=> text").selectExpr(
+            *messages.columns, "before IS NULL AS is_first"
         )
     )
     shown = ("feed_id", *LINE_KEY, "status", "arrived_at")
@@ -128,7 +127,7 @@ def change_history(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
 def missed_by_mark(feed: DataFrame, raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The news in the feed that a load by latest order time would skip, and why."""
     mark = latest_order_time(cleaning.passing_lines(raw, rules))
-    skipped = materialize(winners(feed).where(~is_after_mark(mark)))
+    skipped = materialize(winners(_brief(feed, "status", "order_ts")).where(~is_after_mark(mark)))
     return (
         match_to_snapshot(skipped, raw)
         .where("NOT resent")
@@ -228,3 +227,12 @@ def match_refunds(refunds: DataFrame, snapshot: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "sale_source = 'feed' AND sold_at > refunded_at AS out_of_order")
     )
+
+
+def _text() -> Column:
+    return fingerprint_struct(ORDER_COLUMNS)
+
+
+def _brief(feed: DataFrame, *kept: str) -> DataFrame:
+    """Messages for comparing: the fingerprint of their `text` stands in for the other columns."""
+    return feed.select(*VERSION_ORDER, *LINE_KEY, *kept, _text().alias("text"))

@@ -137,6 +137,15 @@ def read_answers(responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRE
     return answers.unpivot(["fx_date", *ANSWER_ORDER], list(currencies), "currency", "rate")
 
 
+def answers_as_quotes(
+    responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES
+) -> DataFrame:
+    """The rate API's answers as quotes for the dates asked, published when they were fetched."""
+    return read_answers(responses, currencies).withColumnsRenamed(
+        {"fx_date": "quote_date", "fetched_at": "published_at", "response_id": "quote_id"}
+    )
+
+
 def newest_answer() -> Column:
     """An aggregate over `read_answers`: the usable rate that was fetched last."""
     return F.max_by("rate", F.when(F.isnotnull("rate"), F.struct(*ANSWER_ORDER)))

@@ -130,11 +130,12 @@ class _Merge:
 
     def commit(self, incoming: DataFrame, **notes: Any) -> None:
         """Rewrite the dates that lose a displaced row or gain an incoming one."""
-        day = F.col(self._table.date_column)
+        day = self._table.date_column
         # One value per partition of the table, which is what a commit lists anyway.
         touched = self.displaced.select(day).union(incoming.select(day)).distinct().collect()
         if dates := [row[0] for row in touched]:
-            concerned = self._stored.where(day.isin(dates) | (day.isNull() & F.lit(None in dates)))
+            names = ", ".join(f"'{value or ''}'" for value in dates)
+            concerned = self._stored.where(f"coalesce(string({day}), '') IN ({names})")
             staying = self._join(concerned, "left_anti")
             self._table.replace_dates(dates, staying.unionByName(incoming), **notes)
 

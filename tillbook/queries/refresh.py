@@ -42,14 +42,16 @@ def daily_refresh(
     settings: Settings = DEFAULTS,
     *,
     run_time: datetime = CLOSING_RUN,
+    rates_from: str = "fx_quotes",
 ) -> DataFrame:
     """Refresh the rate and money tables from the stored clean lines, and report on them.
 
-    Only quotes published by the run time count. A stopped run that is started again with the same
-    run time goes on at the step where it stopped.
+    Rates come from `fx_quotes` or `fx_responses`, as far as they were known at the run time. A
+    stopped run that is started again with the same run time goes on at the step where it stopped.
     """
     shop = Shop(spark, data_dir, settings)
-    return _refresh_of(shop).run(run_time).select("run_date", *_RUN_FIGURES, "message")
+    figures = _refresh_of(shop, rates_from).run(run_time)
+    return figures.select("run_date", *_RUN_FIGURES, "message")
 
 
 def daily_refresh_restart(
@@ -112,11 +114,11 @@ def export_results_csv(
     return export.export_results(shop.warehouse, _quality_row(shop))
 
 
-def _refresh_of(shop: Shop) -> DailyRefresh:
+def _refresh_of(shop: Shop, rates_from: str = "fx_quotes") -> DailyRefresh:
     """The refresh of a warehouse, whose clean table is stored first if it has none yet."""
     if not shop.warehouse.clean.exists():
         shop.warehouse.clean.replace(shop.clean())
-    return DailyRefresh(shop.warehouse, shop.quotes(), shop.policy)
+    return DailyRefresh(shop.warehouse, shop.quotes(rates_from), shop.policy)
 
 
 def _quality_row(shop: Shop) -> DataFrame:

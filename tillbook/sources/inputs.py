@@ -1,9 +1,10 @@
-"""Readers of the raw inputs, in batch and as streams, always with a declared schema."""
+"""The raw inputs, read in batch and as streams, always with a declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.sources.files import Folder
@@ -26,6 +27,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def add_to_input(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add files with these rows to an input that is a folder. Further columns are left out."""
+    columns = StructType.fromDDL(INPUT_SCHEMAS[name]).names
+    rows.select(*columns).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
