@@ -83,7 +83,12 @@ def clean_columns(
 ) -> DataFrame:
     """Just these columns of `clean_lines`, at a fraction of the shuffle."""
     lines = passing_lines(raw.withColumns(fingerprint(ORDER_COLUMNS)), rules)
-    return lines.select(*FINGERPRINT, *columns).distinct().drop(*FINGERPRINT)
+    texts = [name for name, kind in lines.select(*columns).dtypes if kind == "string"]
+    # Copies agree in every value. Texts are keys, so filters on them still reach the scan. Typed
+    # values are aggregates, so filters on them stay here instead of parsing the text once more.
+    values = {name: "max" for name in columns if name not in texts}
+    distinct = lines.groupBy(*FINGERPRINT, *texts).agg(values)
+    return distinct.withColumnsRenamed({f"max({name})": name for name in values}).select(*columns)
 
 
 def passing_lines(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -54,7 +54,7 @@ def clean_orders(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = R
 
     Returns `raw_rows`, `clean_rows` and `quarantine_rows`.
     """
-    with cached(cleaning.judge_lines(raw, rules)) as judged:
+    with cached(cleaning.judge_lines(raw, rules), together=schemas.ORDER_COLUMNS) as judged:
         warehouse.clean.replace(cleaning.accepted(judged))
         warehouse.quarantine.replace(cleaning.quarantined(judged))
         clean, quarantine = warehouse.clean.read(), warehouse.quarantine.read()

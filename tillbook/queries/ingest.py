@@ -17,7 +17,7 @@ def ingest_order_pages(
     Replaces the stored raw table, compares its size with the source's totals and logs a preview.
     """
     shop = Shop(spark, data_dir, settings)
-    orders.land_pages(shop.warehouse, shop.read("order_pages"))
+    orders.land_pages(shop.warehouse, shop.pages())
     return shop.warehouse.raw.read()
 
 
@@ -26,7 +26,7 @@ def reconcile_ingest(
 ) -> DataFrame:
     """Compare what each pull landed with what the source says it holds."""
     shop = Shop(spark, data_dir, settings)
-    return landing.reconcile_pulls(shop.read("order_pages"))
+    return landing.reconcile_pulls(shop.pages())
 
 
 def pages_to_refetch(
@@ -34,7 +34,7 @@ def pages_to_refetch(
 ) -> DataFrame:
     """List the offsets that must be requested again to complete each pull."""
     shop = Shop(spark, data_dir, settings)
-    return landing.page_gaps(shop.read("order_pages"))
+    return landing.page_gaps(shop.pages())
 
 
 def profile_source_fields(
@@ -42,4 +42,4 @@ def profile_source_fields(
 ) -> DataFrame:
     """Count the JSON kinds of each field in the API's records, and the absent and extra fields."""
     shop = Shop(spark, data_dir, settings)
-    return landing.source_fields(shop.read("order_pages"))
+    return landing.source_fields(shop.pages())

@@ -22,7 +22,7 @@ def build_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def pull_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the rate table for freshly fetched orders, from the rate API's answers."""
     shop = Shop(spark, data_dir, settings)
-    lines = cleaning.passing_lines(landing.landed_lines(shop.read("order_pages")), shop.rules)
+    lines = cleaning.passing_lines(landing.landed_lines(shop.pages()), shop.rules)
     money.store_answered_rates(shop.warehouse, lines, shop.read("fx_responses"), shop.policy)
     return shop.warehouse.rates.read()
 
@@ -30,7 +30,7 @@ def pull_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def rate_pull_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how often the rate API failed or changed its answer for the fetched orders' dates."""
     shop = Shop(spark, data_dir, settings)
-    landed = landing.landed_lines(shop.read("order_pages"))
+    landed = landing.landed_lines(shop.pages())
     clean = cleaning.clean_columns(landed, _RATE_COLUMNS, shop.rules)
     return rate_audit.answer_audit(clean, shop.read("fx_responses"), shop.policy.currencies)
 

@@ -31,7 +31,7 @@ def source_to_report(
     A failed step stops the run. Pages and dates without a usable answer are only reported.
     """
     shop = Shop(spark, data_dir, settings)
-    pages, responses = shop.read("order_pages"), shop.read("fx_responses")
+    pages, responses = shop.pages(), shop.read("fx_responses")
     figures = first_load(shop.warehouse, pages, responses, shop.policy)
     return figures.select("raw_rows", "clean_rows", "quarantine_rows", *_RUN_FIGURES, "report")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import cleaning, rates, spend
 from tillbook.plans.refresh import refresh_log
 from tillbook.policy import STANDARD, Policy
+from tillbook.session import on_all_cores
 from tillbook.sources.inputs import read_input, stream_input
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
@@ -70,6 +71,10 @@ class Shop:
             return rates.answers_as_quotes(self.read(source), self.policy.currencies)
         raise ValueError(f"Rates come from fx_quotes or fx_responses, not from {source}")
 
+    def pages(self) -> DataFrame:
+        """The order API's responses, spread out for parsing."""
+        return on_all_cores(self.read("order_pages"), "page_id")
+
     def feed(self) -> DataFrame:
         """The messages with new and changed lines."""
         return self.read("order_feed")

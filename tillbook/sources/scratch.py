@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources.files import Folder
 
@@ -34,10 +35,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of a block. Lost blocks are recomputed from their lineage."""
-    df.persist()
+def cached(df: DataFrame, together: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Keep the rows for the length of a block. Lost blocks are recomputed from their lineage.
+
+    Columns that are only read `together` are kept as one struct. That spares Spark from encoding
+    each by itself, which for a dozen texts costs more than a single reuse gains.
+    """
+    held = df.withColumn("_together", F.struct(*together)).drop(*together) if together else df
+    held.persist()
     try:
-        yield df
+        yield held.select("*", "_together.*").select(*df.columns) if together else held
     finally:
-        df.unpersist()
+        held.unpersist()

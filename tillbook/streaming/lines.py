@@ -40,7 +40,7 @@ class LineCleaning(StreamJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         verdict = F.when(F.col("is_new_text"), cleaning.first_broken_rule(self._rules))
-        judged = (
+        new_messages = (
             updates.groupBy(*FINGERPRINT)
             .agg(
                 F.first("line", ignorenulls=True).alias("line"),
@@ -51,7 +51,7 @@ class LineCleaning(StreamJob):
             .select("line.*", "copies", "is_new_text")
             .withColumn("reject_reason", verdict.otherwise(DUPLICATE_ROW))
         )
-        with cached(judged):
+        with cached(new_messages, together=ORDER_COLUMNS) as judged:
             if not already_stored(self.clean, judged, batch):
                 self.clean.append(cleaning.accepted(judged), batch=batch)
             if not already_stored(self.quarantine, judged, batch):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.changes import newer_than
 from tillbook.operators.landing import FETCH_ORDER, PAGE_KEY, counting_responses, read_responses
+from tillbook.session import on_all_cores
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob, already_stored
@@ -22,8 +23,9 @@ class PageLanding(StreamJob):
         self.unusable = warehouse.table("live_unusable_pages")
 
     def store(self, updates: DataFrame, batch: int) -> None:
+        parsed = read_responses(on_all_cores(updates, "page_id"))
         unusable_body = F.expr("if(records IS NULL, payload, NULL)")
-        with cached(read_responses(updates).withColumn("payload", unusable_body)) as responses:
+        with cached(parsed.withColumn("payload", unusable_body)) as responses:
             if not already_stored(self.unusable, responses, batch):
                 set_aside = responses.where("records IS NULL").drop("records")
                 self.unusable.append(set_aside, batch=batch)
