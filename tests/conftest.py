@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import faults
 from tests.awkward import awkward_inputs
 from tests.rows import write_inputs
 from tillbook.operators import skew
 from tillbook.session import get_session
+from tillbook.sources.files import Folder
 from tillbook.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -41,6 +44,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def outages() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "add_json", faults.add_json_unless_unreachable)
+        yield
+
+
+@pytest.fixture(scope="module")
+def start_cases(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start the selected cases of a parametrised test several at a time, by their test ids.
+
+    Queries this small mostly wait for planning, so one at a time would leave the cores idle.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test: Callable, check: Callable[..., None]) -> dict[str, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A shop's inputs over half a year."""

@@ -4,22 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 import pytest
 
 from tillbook.sources.files import Folder
+from tillbook.sources.warehouse import Warehouse
 
+_add_json = Folder.add_json
+_unreachable: set[str] = set()
 
-@contextmanager
-def stopped_before_commit(table_name: str) -> Iterator[None]:
-    """Expect the block to fail when it has written the table's files but not yet committed them."""
-    add_json = Folder.add_json
 
-    def fail_for_table(folder: Folder, name: str, content) -> None:
-        if folder.path.endswith(f"/{table_name}/commits"):
-            raise OSError("made-up outage")
-        add_json(folder, name, content)
+def add_json_unless_unreachable(folder: Folder, name: str, content: Any) -> None:
+    """Stands in for `Folder.add_json` throughout the tests."""
+    if folder.path in _unreachable:
+        raise OSError("made-up outage")
+    _add_json(folder, name, content)
+
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        patch.setattr(Folder, "add_json", fail_for_table)
-        yield
+@contextmanager
+def stopped_before_commit(warehouse: Warehouse, table_name: str) -> Iterator[None]:
+    """Expect the block to fail when it has written the table's files but not yet committed them."""
+    commits = warehouse.path(f"{table_name}/commits")
+    _unreachable.add(commits)
+    try:
+        with pytest.raises(Exception, match="made-up outage"):
+            yield
+    finally:
+        _unreachable.remove(commits)

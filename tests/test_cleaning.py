@@ -12,8 +12,9 @@ from tests.rows import frame, line
 from tillbook import schemas
 from tillbook.operators import audit, cleaning
 from tillbook.plans import orders
-from tillbook.policy import RULES, Policy, Rule
+from tillbook.policy import RULES, Policy
 from tillbook.sources.inputs import read_input
+from tillbook.sources.warehouse import Warehouse
 
 
 def reasons_by_sku(spark, lines, rules=RULES):
@@ -75,6 +76,15 @@ def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
     assert max(task["count(1)"] for task in tasks) < copies * 0.6
 
 
+def test_a_small_input_makes_few_files_on_a_session_sized_for_a_large_one(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    warehouse = Warehouse(session)
+    orders.clean_orders(warehouse, read_input(session, awkward_dir, "orders_raw"))
+    assert len(warehouse.clean.read().inputFiles()) <= 3
+    assert len(warehouse.quarantine.read().inputFiles()) <= 3
+
+
 def test_the_quarantine_has_its_schema_even_without_rows(spark, warehouse):
     orders.clean_orders(warehouse, frame(spark, [line(), line()], "orders_raw"))
     counts = orders.clean_orders(warehouse, frame(spark, [line()], "orders_raw"))

@@ -42,7 +42,7 @@ def test_merging_in_any_order_with_stops(shop, loads, warehouse, awkward_dir):
     merger.open(shop.clean())
     merger.load(loads[0])
     for load, table in zip(loads[1:], ["orders_current", "orders_current_versions"]):
-        with stopped_before_commit(table):
+        with stopped_before_commit(warehouse, table):
             merger.load(load)
         merger.load(load)
     assert_as_specified(merger.lines.read().drop("order_date"), "merge_changed_lines", awkward_dir)
@@ -112,7 +112,7 @@ def test_running_spend_in_any_order_with_stops(shop, loads, warehouse, awkward_d
     assert_as_specified(spend.read().drop("line_count"), "customer_spend_eur", awkward_dir)
     spend.load(loads[0])
     for load, table in zip(loads[1:], ["spend_journal", "spend"]):
-        with stopped_before_commit(table):
+        with stopped_before_commit(warehouse, table):
             spend.load(load)
         spend.load(load)
     _, expected = specified("incremental_customer_spend", awkward_dir)
@@ -174,7 +174,7 @@ def test_a_second_merge_of_rates_changes_none(spark, warehouse, awkward_dir):
 
 def test_restating_ends_at_the_full_refresh_even_after_a_stop(spark, warehouse, awkward_dir):
     settings = Settings(warehouse.root)
-    with stopped_before_commit("customer_spend_eur"):
+    with stopped_before_commit(warehouse, "customer_spend_eur"):
         incremental.restate_customer_spend(spark, awkward_dir, settings)
     restated = incremental.restate_customer_spend(spark, awkward_dir, settings)
     assert_as_specified(restated, "restate_customer_spend", awkward_dir)

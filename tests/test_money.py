@@ -55,6 +55,15 @@ def test_a_correction_counts_from_its_publication_on(spark, quotes, moment, rate
     assert rows_of(table, "currency", "rate_to_eur") == [("EUR", 1.0), ("RON", rate)]
 
 
+def test_an_answer_counts_only_for_its_own_date_and_once_it_is_fetched(spark):
+    asked, next_day = date(2025, 3, 3), date(2025, 3, 4)
+    answers = [(n, asked, datetime(2025, 3, n), 200, f'{{"rates":{{"RON":{n}}}}}') for n in (4, 5)]
+    source = rates.from_answers(frame(spark, answers, "fx_responses"))
+    dates = frame(spark, [(asked,), (next_day,)], "fx_date date")
+    table = source(dates, datetime(2025, 3, 4), ["RON"])
+    assert rows_of(table.where("currency = 'RON'")) == [(asked, "RON", 4.0)]
+
+
 def test_further_currencies_are_converted_on_request(priced):
     forints = line(currency="HUF", unit_price="800")
     assert rows_of(priced(forints), "amount_eur") == []

@@ -11,8 +11,8 @@ import pytest
 from tests.compare import rows_of
 from tests.faults import stopped_before_commit
 from tests.rows import frame, line, page, quote
-from tillbook.operators import cleaning, monitoring
-from tillbook.plans import money, steps
+from tillbook.operators import cleaning, monitoring, rates
+from tillbook.plans import steps
 from tillbook.plans.refresh import DailyRefresh, first_load, first_load_log, refresh_log
 from tillbook.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def refresh(spark, warehouse) -> DailyRefresh:
     raw = frame(spark, [line(currency="RON", unit_price="400000")], "orders_raw")
     warehouse.clean.replace(cleaning.clean_lines(raw))
     quotes = frame(spark, [quote(1, "2025-02-28", 4.0), quote(2, "2025-03-03", 5.0)], "fx_quotes")
-    return DailyRefresh(warehouse, quotes, send=Mock(), alert=Mock())
+    return DailyRefresh(warehouse, rates.from_quotes(quotes), send=Mock(), alert=Mock())
 
 
 @pytest.fixture
@@ -59,7 +59,7 @@ def test_running_twice_gives_the_same_report_and_satisfies_the_dead_mans_switch(
 
 
 def test_a_failing_rate_step_is_tried_three_times_before_the_alert(refresh, warehouse, sleep):
-    with stopped_before_commit("fx_rates"):
+    with stopped_before_commit(warehouse, "fx_rates"):
         refresh.run(MONDAY)
     assert [call.args for call in sleep.call_args_list] == [(90,), (90,)]
     assert outcomes(warehouse) == [(1, "failed", "fx_rates", 2)]
@@ -69,10 +69,9 @@ def test_a_failing_rate_step_is_tried_three_times_before_the_alert(refresh, ware
     refresh.send.assert_not_called()
 
 
-def test_a_retry_that_succeeds_raises_no_alert(refresh, warehouse, sleep, monkeypatch):
-    attempts = iter([Mock(side_effect=OSError("made-up outage")), money.store_quoted_rates])
-    monkeypatch.setattr(money, "store_quoted_rates", lambda *inputs: next(attempts)(*inputs))
-    refresh.run(MONDAY)
+def test_a_retry_that_succeeds_raises_no_alert(refresh, warehouse, sleep):
+    attempts = iter([Mock(side_effect=OSError("made-up outage")), refresh.rate_source])
+    replace(refresh, rate_source=lambda *inputs: next(attempts)(*inputs)).run(MONDAY)
     assert outcomes(warehouse) == [(1, "succeeded", None, 1)]
     refresh.alert.assert_not_called()
 
@@ -87,7 +86,7 @@ def test_a_retry_that_succeeds_raises_no_alert(refresh, warehouse, sleep, monkey
 )
 def test_a_stopped_run_goes_on_from_stored_state(spark, refresh, warehouse, table, step, meanwhile):
     refresh.run(MONDAY)
-    with stopped_before_commit(table):
+    with stopped_before_commit(warehouse, table):
         refresh.run(TUESDAY)
     assert amounts(warehouse) == meanwhile
     assert outcomes(warehouse)[1] == (2, "failed", step, 0)
@@ -108,7 +107,7 @@ def test_the_first_load_stops_at_a_failed_step_and_can_be_run_again(spark, wareh
     records = [line(), line(), line(currency="RON")]
     pages = frame(spark, [page(1, records), page(2, None, range_start=1000)], "order_pages")
     responses = frame(spark, [], "fx_responses")
-    with stopped_before_commit("orders_quarantine"):
+    with stopped_before_commit(warehouse, "orders_quarantine"):
         first_load(warehouse, pages, responses)
     assert not warehouse.rates.exists()
     assert rows_of(first_load_log(warehouse).alerts(), "step_name") == [("clean_orders",)]

@@ -95,6 +95,11 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert rows_of(skew.join_salted(facts, lookup, ["key"], how)) == expected
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew.join_salted(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("limit", [2, 1500])
 def test_the_top_of_each_group(spark, limit):
     rows = spark.range(8000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS part", "id")

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.compare import assert_as_specified
 from tillbook.queries.catalog import all_queries, has_specification
@@ -17,33 +13,26 @@ QUERIES = all_queries()
 FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-def check(spark: SparkSession, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
-    if has_specification(name):
-        assert_as_specified(result, name, data_dir)
-    else:
-        result.collect()
+@pytest.fixture(scope="module")
+def query_checks(spark, start_cases, sample_dir, awkward_dir, empty_dir):
+    data_dirs = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def check(name: str, inputs: str) -> None:
+        result = QUERIES[name](spark, data_dirs[inputs])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+        if has_specification(name):
+            assert_as_specified(result, name, data_dirs[inputs])
+        else:
+            result.collect()
 
-@pytest.fixture(scope="module")
-def checks(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, several at a time: such small queries mostly wait for planning."""
-    selected = (item for item in request.session.items if item.originalname == "test_query")
-    cases = [(item.callspec.params["name"], item.callspec.params["inputs"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, inputs): pool.submit(check, spark, name, request.getfixturevalue(inputs))
-        for name, inputs in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    return start_cases(test_query, check)
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(checks, name, inputs):
-    checks[name, inputs].result()
+def test_query(query_checks, request, name, inputs):
+    query_checks[request.node.name].result()
 
 
 def test_only_estimates_and_samples_lack_a_specification():

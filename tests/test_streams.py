@@ -11,6 +11,7 @@ from tests.rows import add_file, line, message, page
 from tillbook.queries import streams
 from tillbook.queries.shop import Settings
 from tillbook.sources.inputs import stream_input
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.lines import LineCleaning
 from tillbook.streaming.pages import PageLanding
 
@@ -28,31 +29,41 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("query", "source", "last_table"), STREAMS)
-def test_shuffled_batches_with_stops(spark, tmp_path, awkward_dir, query, source, last_table):
-    inputs, data_dir = awkward_inputs(), tmp_path / "data"
-    for name in ("orders_raw", "fx_quotes"):
-        add_file(data_dir, name, inputs[name])
-    (data_dir / f"{source}.parquet").mkdir()
-
-    def catch_up():
-        return query(spark, str(data_dir), Settings(str(tmp_path / "warehouse")))
-
-    assert catch_up().isEmpty()
-
-    # The job stops when the tables have its batch, but Spark has not recorded that.
-    add_file(data_dir, source, inputs[source][0::2])
-    catch_up()
-    (recorded,) = tmp_path.glob("warehouse/checkpoints/*/commits/0")
-    recorded.unlink()
-    recorded.with_name(".0.crc").unlink()
-    catch_up()
-
-    # The job stops when all but the last of the tables have its batch.
-    add_file(data_dir, source, inputs[source][1::2])
-    with stopped_before_commit(last_table):
+@pytest.fixture(scope="module")
+def stream_checks(spark, start_cases, tmp_path_factory, awkward_dir):
+    root, inputs = tmp_path_factory.mktemp("streams"), awkward_inputs()
+
+    def check(query, source: str, last_table: str) -> None:
+        data_dir, warehouse_dir = root / query.__name__ / "data", root / query.__name__ / "tables"
+        for name in ("orders_raw", "fx_quotes"):
+            add_file(data_dir, name, inputs[name])
+        (data_dir / f"{source}.parquet").mkdir()
+
+        def catch_up():
+            return query(spark, str(data_dir), Settings(str(warehouse_dir)))
+
+        assert catch_up().isEmpty()
+
+        # The job stops when the tables have its batch, but Spark has not recorded that.
+        add_file(data_dir, source, inputs[source][0::2])
+        catch_up()
+        (recorded,) = warehouse_dir.glob("checkpoints/*/commits/0")
+        recorded.unlink()
+        recorded.with_name(".0.crc").unlink()
         catch_up()
-    assert_as_specified(catch_up(), query.__name__, awkward_dir)
+
+        # The job stops when all but the last of the tables have its batch.
+        add_file(data_dir, source, inputs[source][1::2])
+        with stopped_before_commit(Warehouse(spark, str(warehouse_dir)), last_table):
+            catch_up()
+        assert_as_specified(catch_up(), query.__name__, awkward_dir)
+
+    return start_cases(test_shuffled_batches_with_stops, check)
+
+
+@pytest.mark.parametrize(("query", "source", "last_table"), STREAMS)
+def test_shuffled_batches_with_stops(stream_checks, request, query, source, last_table):
+    stream_checks[request.node.name].result()
 
 
 def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, warehouse, awkward_dir):

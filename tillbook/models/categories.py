@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import folded
+from tillbook.functions.text import fingerprint_struct, folded
 from tillbook.operators import cleaning
 from tillbook.operators.skew import join_salted, top_per_group
 from tillbook.policy import MISSING_CATEGORY, RULES, Rule
@@ -48,37 +48,22 @@ def product_names(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def predict_categories(names: DataFrame) -> DataFrame:
     """Add `predicted_category` and `confidence`, the winner's share of the vote, to the names."""
-    names = materialize(names)
+    # Words carry an id, not their name, or a very long name would be copied for each of its words.
+    names = materialize(names.withColumn("name_id", fingerprint_struct(["name_key"])))
     # Every name also has the empty word, which votes for the most common category of all.
-    words = names.withColumn(
-        "word", F.explode(F.array_union(F.split("name_key", r"[^\p{L}\p{M}\p{N}]+"), F.lit([""])))
-    )
-    own = "int(known_category IS NOT NULL AND known_category <=> {}.category)"
-    # With one label removed, a word's best category is still one of its two best.
-    choice = """least(
-        struct({leader} - leader.names AS deficit, leader.category AS category),
-        if(second IS NULL, NULL, struct({second} - second.names AS deficit, second.category))
-    )""".format(leader=own.format("leader"), second=own.format("second"))
-    purity = f"-choice.deficit / (labelled - int(known_category IS NOT NULL) + {_DOUBT})"
-    votes = (
-        join_salted(words, _word_evidence(words), ["word"], "left")
-        .withColumn("choice", F.expr(choice))
-        .selectExpr(
-            *names.columns,
-            "if(choice.deficit < 0, choice.category, NULL) AS vote",
-            # Whole numbers add up the same in any order, which makes close votes repeatable.
-            f"if(choice.deficit < 0, ceil(1e9 * pow({purity}, {_SHARPNESS})), 0) AS weight",
-        )
-    )
-    return (
-        votes.groupBy(*names.columns, "vote")
+    own_words = F.array_union(F.split("name_key", r"[^\p{L}\p{M}\p{N}]+"), F.lit([""]))
+    words = names.select("name_id", "known_category", F.explode(own_words).alias("word"))
+    predictions = (
+        _with_votes(join_salted(words, _word_evidence(words), ["word"], "left"))
+        .groupBy("name_id", "vote")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*names.columns)
+        .groupBy("name_id")
         .agg(
             F.expr("min_by(vote, struct(-weight, vote)) AS predicted_category"),
             F.expr("try_divide(max(weight), sum(weight)) AS confidence"),
         )
     )
+    return names.join(predictions, "name_id").drop("name_id")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -104,3 +89,20 @@ def _word_evidence(words: DataFrame) -> DataFrame:
         )
     )
     return best_two.join(counts.groupBy("word").agg(F.sum("names").alias("labelled")), "word")
+
+
+def _with_votes(words: DataFrame) -> DataFrame:
+    """Add each word's `vote` and its `weight`, from the evidence of the other names alone."""
+
+    def without_own_label(place: str) -> Column:
+        category = F.col(f"{place}.category")
+        names = F.col(f"{place}.names") - category.eqNullSafe(F.col("known_category")).cast("int")
+        return F.when(names > 0, F.struct((-names).alias("minus_names"), category))
+
+    # With one label removed, a word's best category is still one of its two best.
+    best = F.least(without_own_label("leader"), without_own_label("second"))
+    other_names = F.col("labelled") - F.isnotnull("known_category").cast("int")
+    purity = -best["minus_names"] / (other_names + _DOUBT)
+    # Whole numbers add up the same in any order, which makes close votes repeatable.
+    weight = F.coalesce(F.ceil(1e9 * purity**_SHARPNESS), F.lit(0))
+    return words.withColumns({"vote": best["category"], "weight": weight})

@@ -26,7 +26,8 @@ from tillbook.session import shuffle_partitions
 # The raw columns that it takes to tell whether a line counts, and with how many euros.
 PRICING_COLUMNS = ("status", "qty", "unit_price", "currency", "fx_reference_date")
 
-# The copies of one row are written out in runs of this many, spread over all tasks.
+# A row with more than a few copies is written out in runs, which are spread over all tasks.
+FEW_COPIES = 16
 COPIES_PER_RUN = 20_000
 
 
@@ -139,7 +140,10 @@ def rejected_copies(judged: DataFrame) -> DataFrame:
         f"explode(sequence(if(reject_reason IS NULL, 2, 1), copies, {COPIES_PER_RUN})) AS start",
     )
     # The number of tasks is given, since the runs look tiny to Spark until they are written out.
-    spread = runs.repartition(shuffle_partitions(judged.sparkSession), "start", *ORDER_COLUMNS)
+    # A task's ordinary rows stay together, so that a small quarantine makes few files.
+    own_lot = F.xxhash64("start", *ORDER_COLUMNS)
+    lot = F.when(F.col("copies") > FEW_COPIES, own_lot).otherwise(F.spark_partition_id())
+    spread = runs.withColumn("lot", lot).repartition(shuffle_partitions(judged.sparkSession), "lot")
     return spread.selectExpr(
         *ORDER_COLUMNS,
         f"explode(sequence(start, least(start + {COPIES_PER_RUN - 1}, copies))) AS copy_number",

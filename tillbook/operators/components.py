@@ -52,6 +52,7 @@ def _merge_targets(edges: DataFrame, seed: int, max_bytes: int) -> DataFrame:
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
+        # Spark adds this filter to a join's lookup side; having it on both lets them share a scan.
         .where("node IS NOT NULL"),
         max_bytes,
     )

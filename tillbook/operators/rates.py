@@ -5,7 +5,7 @@ Rates are units of a currency per euro, so an amount is divided by its rate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,9 @@ from tillbook.schemas import RATE_KEY
 PUBLICATION_ORDER = ("published_at", "quote_id")
 ANSWER_ORDER = ("fetched_at", "response_id")
 
+# Gives the rate table for needed dates, as it was known at a moment, for some currencies.
+RateSource = Callable[[DataFrame, datetime, Sequence[str]], DataFrame]
+
 
 def known_at(quotes: DataFrame, moment: datetime) -> DataFrame:
     """The quotes that had been published at a moment."""
@@ -137,15 +140,6 @@ def read_answers(responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRE
     return answers.unpivot(["fx_date", *ANSWER_ORDER], list(currencies), "currency", "rate")
 
 
-def answers_as_quotes(
-    responses: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES
-) -> DataFrame:
-    """The rate API's answers as quotes for the dates asked, published when they were fetched."""
-    return read_answers(responses, currencies).withColumnsRenamed(
-        {"fx_date": "quote_date", "fetched_at": "published_at", "response_id": "quote_id"}
-    )
-
-
 def newest_answer() -> Column:
     """An aggregate over `read_answers`: the usable rate that was fetched last."""
     return F.max_by("rate", F.when(F.isnotnull("rate"), F.struct(*ANSWER_ORDER)))
@@ -168,6 +162,25 @@ def answered_rate_table(
     )
 
 
+def from_quotes(quotes: DataFrame) -> RateSource:
+    """Rate tables from the quotes that had been published by then."""
+
+    def table(dates: DataFrame, moment: datetime, currencies: Sequence[str]) -> DataFrame:
+        return rate_table(dates, known_at(quotes, moment), currencies)
+
+    return table
+
+
+def from_answers(responses: DataFrame) -> RateSource:
+    """Rate tables from the rate API's answers that had been fetched by then."""
+
+    def table(dates: DataFrame, moment: datetime, currencies: Sequence[str]) -> DataFrame:
+        fetched = responses.where(F.col("fetched_at") <= instant(moment))
+        return answered_rate_table(dates, fetched, currencies)
+
+    return table
+
+
 def unpriced_dates(rates: DataFrame, currencies: Sequence[str] = FOREIGN_CURRENCIES) -> DataFrame:
     """The needed dates and currencies for which a rate table has no rate."""
     return (

@@ -91,6 +91,8 @@ def join_salted(
     straight from an aggregation. Hot keys are sought in `probe`, a cheaper frame with about the
     same keys as the facts, or else in the facts themselves.
     """
+    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"Keys are matched by hash, so {on} need the same types on both sides")
     hot = hot_keys(facts if probe is None else probe, on)
     if not hot:
         return facts.join(lookup, list(on), how)

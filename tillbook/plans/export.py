@@ -7,33 +7,46 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook import schemas
 from tillbook.operators import revenue, spend
 from tillbook.operators.frames import stacked
+from tillbook.plans.orders import require_schema
 from tillbook.plans.reporting import log
-from tillbook.schemas import RATE_KEY
 from tillbook.session import concurrently
 from tillbook.sources.warehouse import Warehouse
 
+# The exported tables, with the columns that their readers rely on.
+EXPORT_SCHEMAS = {
+    "fx_rates": schemas.FX_RATES,
+    "customer_spend_eur": schemas.CUSTOMER_SPEND,
+    "country_category_revenue": schemas.COUNTRY_REVENUE,
+}
+
 
 def export_results(warehouse: Warehouse, quality_row: DataFrame) -> DataFrame:
     """Export the rate, spend and revenue tables and the quality row; return control totals.
 
     A large table is written by many tasks, as files whose names sort in the order of the rows.
     """
-    exports = {
-        "fx_rates": warehouse.rates.read().orderBy(*RATE_KEY),
-        "customer_spend_eur": spend.highest_first(warehouse.spend.read()),
-        "country_category_revenue": revenue.highest_first(warehouse.revenue.read()),
-    }
 
     def write(name: str, rows: DataFrame) -> None:
         export = warehouse.csv(name)
         export.replace(rows)
         log.info("Exported %s to %s", name, *export.locations())
 
-    everything = exports | {"data_quality_check": quality_row}
-    concurrently(warehouse.spark, *(partial(write, *export) for export in everything.items()))
-    return stacked(*(control_totals(name, warehouse.csv(name).read()) for name in exports))
+    def prove(name: str, schema: str) -> DataFrame:
+        read_back = warehouse.csv(name).read()
+        require_schema(read_back, schema)
+        return control_totals(name, read_back)
+
+    exports = {
+        "fx_rates": warehouse.rates.read().orderBy(*schemas.RATE_KEY),
+        "customer_spend_eur": spend.highest_first(warehouse.spend.read()),
+        "country_category_revenue": revenue.highest_first(warehouse.revenue.read()),
+        "data_quality_check": quality_row,
+    }
+    concurrently(warehouse.spark, *(partial(write, *export) for export in exports.items()))
+    return stacked(*(prove(*export) for export in EXPORT_SCHEMAS.items()))
 
 
 def control_totals(name: str, read_back: DataFrame) -> DataFrame:

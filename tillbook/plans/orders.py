@@ -16,8 +16,6 @@ from tillbook.session import concurrently
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 
-PREVIEW_ROWS = 500
-
 
 class ReconciliationError(RuntimeError):
     """A stored table is not what its input says it must be."""
@@ -34,7 +32,6 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> Row:
     (totals,) = announce("Landed rows", side_by_side(row_counts(landed_rows=stored), claimed))
     if totals.landed_rows != totals.source_total:
         log.warning("Landed %s rows, but the source claims %s", *totals)
-    announce("Preview of the raw table", stored, PREVIEW_ROWS)
     return totals
 
 

@@ -1,6 +1,6 @@
 """Jobs that call the order and rate APIs and add their raw answers to the inputs.
 
-They judge nothing: which answer counts is decided when the answers are landed.
+They keep failures too: which answer counts is decided when the answers are landed.
 """
 
 from __future__ import annotations

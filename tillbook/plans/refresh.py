@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import as_utc
 from tillbook.operators.frames import row_counts, side_by_side
-from tillbook.operators.rates import known_at
+from tillbook.operators.rates import RateSource, needed_dates
 from tillbook.plans import money, orders
 from tillbook.plans.reporting import log
 from tillbook.plans.steps import ExitValues, Step, StepFailed, run_steps
@@ -44,12 +44,13 @@ class DailyRefresh:
     """Rates, customer spend, country revenue, quality check and report, from stored clean lines.
 
     The lines change rarely. What changes daily are the rates, as real quotes replace the ones
-    carried forward to future reference dates. `send` gets the report and `alert` the news of a
-    stopped run; pass functions that post to your chat or mail.
+    carried forward to future reference dates. `clean` names a clean table outside the warehouse.
+    `send` gets the report and `alert` the news of a stopped run; pass functions that post to your
+    chat or mail.
     """
 
     warehouse: Warehouse
-    quotes: DataFrame
+    rate_source: RateSource
     policy: Policy = STANDARD
     clean: Table | None = None
     rate_retries: int = 2
@@ -59,7 +60,7 @@ class DailyRefresh:
     alert: Callable[[str], None] = log.error
 
     def run(self, run_time: datetime) -> DataFrame:
-        """Refresh with the quotes published by `run_time`, and return the dated quality figures.
+        """Refresh with the rates known at `run_time`, and return the dated quality figures.
 
         If the latest run had the same inputs and stopped, it goes on at the step where it did.
         Bad figures are reported and don't fail the run.
@@ -89,8 +90,8 @@ class DailyRefresh:
         clean = self._clean_table().read()
 
         def store_rates(_: ExitValues) -> None:
-            quotes = known_at(self.quotes, run_time)
-            money.store_quoted_rates(self.warehouse, clean, quotes, self.policy)
+            table = self.rate_source(needed_dates(clean), run_time, self.policy.currencies)
+            self.warehouse.rates.replace(table)
 
         def send_report(done: ExitValues) -> str:
             run_date = as_utc(run_time).date()

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import landing
 from tillbook.plans import orders
+from tillbook.plans.reporting import announce
 from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
 
 def ingest_order_pages(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, preview_rows: int = 500
 ) -> DataFrame:
     """Land the paged JSON answers as the all-text raw table, with nothing lost or doubled.
 
@@ -18,7 +19,9 @@ def ingest_order_pages(
     """
     shop = Shop(spark, data_dir, settings)
     orders.land_pages(shop.warehouse, shop.pages())
-    return shop.warehouse.raw.read()
+    stored = shop.warehouse.raw.read()
+    announce("Preview of the raw table", stored, preview_rows)
+    return stored
 
 
 def reconcile_ingest(

@@ -118,7 +118,7 @@ def _refresh_of(shop: Shop, rates_from: str = "fx_quotes") -> DailyRefresh:
     """The refresh of a warehouse, whose clean table is stored first if it has none yet."""
     if not shop.warehouse.clean.exists():
         shop.warehouse.clean.replace(shop.clean())
-    return DailyRefresh(shop.warehouse, shop.quotes(rates_from), shop.policy)
+    return DailyRefresh(shop.warehouse, shop.rate_source(rates_from), shop.policy)
 
 
 def _quality_row(shop: Shop) -> DataFrame:

@@ -63,13 +63,16 @@ class Shop:
         """An input of the data folder, as a stream of its files."""
         return stream_input(self._spark, self._data_dir, name)
 
-    def quotes(self, source: str = "fx_quotes") -> DataFrame:
-        """The published quotes, or the rate API's answers (`fx_responses`) in their place."""
-        if source == "fx_quotes":
-            return self.read(source)
-        if source == "fx_responses":
-            return rates.answers_as_quotes(self.read(source), self.policy.currencies)
-        raise ValueError(f"Rates come from fx_quotes or fx_responses, not from {source}")
+    def quotes(self) -> DataFrame:
+        """The published quotes."""
+        return self.read("fx_quotes")
+
+    def rate_source(self, name: str) -> rates.RateSource:
+        """Rates from the input `fx_quotes` or `fx_responses`."""
+        sources = {"fx_quotes": rates.from_quotes, "fx_responses": rates.from_answers}
+        if name not in sources:
+            raise ValueError(f"Rates come from {' or '.join(sources)}, not from {name}")
+        return sources[name](self.read(name))
 
     def pages(self) -> DataFrame:
         """The order API's responses, spread out for parsing."""

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Threads that share a session must not take temporary settings away from each other.
+_SETTINGS_LOCK = Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizing is left to `spark-submit` and the cluster's defaults."""
+    """Start or join a session. Sizing a cluster is left to `spark-submit` and its defaults."""
     builder = SparkSession.builder.appName("tillbook").config(
         map={
             "spark.sql.session.timeZone": "UTC",
@@ -22,7 +27,32 @@ def get_session(
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_given(spark, single_machine_settings(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits local mode better than Spark's defaults, which are meant for clusters."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, just while a block copies them."""
+    with _SETTINGS_LOCK:
+        applied = _set_unless_given(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,3 +77,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open

@@ -9,15 +9,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import defaulting_to, is_single_machine
 from tillbook.sources.files import Folder
 
+# Otherwise a small cached result keeps every shuffle partition, and is written as that many files.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for this application inside the shared `spark.checkpoint.dir`."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
         shared = context.getCheckpointDir()
@@ -42,7 +46,8 @@ def cached(df: DataFrame, together: Sequence[str] = ()) -> Iterator[DataFrame]:
     each by itself, which for a dozen texts costs more than a single reuse gains.
     """
     held = df.withColumn("_together", F.struct(*together)).drop(*together) if together else df
-    held.persist()
+    with defaulting_to(df.sparkSession, _MERGE_SMALL_PARTITIONS):
+        held.persist()
     try:
         yield held.select("*", "_together.*").select(*df.columns) if together else held
     finally:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import defaulting_to, single_machine_settings
 from tillbook.sources.files import Folder
 from tillbook.sources.tables import Table, empty_frame
 from tillbook.sources.warehouse import Warehouse
@@ -55,7 +55,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_settings(self.spark):
+        # Each shuffle partition gets a state store, and adaptive execution cannot merge those.
+        with defaulting_to(self.spark, _STATE_SETTINGS | single_machine_settings(self.spark)):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
@@ -90,16 +91,3 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just while a stream copies them."""
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
