@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from functools import cache
 from typing import Any
@@ -21,17 +22,19 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags. Doubles may differ in their last digits, but never by a cent."""
-    found, expected = _in_order(found), _in_order(expected)
-    differing = [(a, b) for a, b in zip(found, expected) if not _same_row(a, b)]
+    found, expected = Counter(found), Counter(expected)
+    surplus = _in_order((found - expected).elements())
+    lacking = _in_order((expected - found).elements())
+    assert len(surplus) == len(lacking), f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
+    differing = [(a, b) for a, b in zip(surplus, lacking) if not _same_row(a, b)]
     assert not differing, f"{len(differing)} rows differ, first: {differing[0]}"
-    assert len(found) == len(expected)
 
 
 def assert_as_specified(result: DataFrame, name: str, data_dir: str) -> None:
     """The result is what DuckDB gives for the query's SQL over a data folder."""
     columns, rows = specified(name, data_dir)
     assert result.columns == columns
-    assert_same_rows(rows_of(result), rows)
+    assert_same_rows(map(tuple, result.collect()), rows)
 
 
 @cache

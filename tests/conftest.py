@@ -32,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.log.level": "OFF",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Results must not depend on the session's zone, so it is one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Bucharest",
             # Queries this small end before the optimising compiler would pay off.

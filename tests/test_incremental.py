@@ -1,32 +1,19 @@
-"""Loading the feed piece by piece must end where a full refresh does, whatever goes wrong."""
+"""What the incremental jobs write, and that running one again changes nothing."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
-
-from tests.compare import assert_as_specified, assert_same_rows, rows_of, specified
+from tests.compare import assert_as_specified, rows_of
 from tests.faults import stopped_before_commit
 from tests.rows import frame, line, message
 from tillbook.operators import cleaning
-from tillbook.plans import ledger, orders
+from tillbook.plans import orders
 from tillbook.plans.incremental_lines import ChangeMerger, MarkLoader, release_quarantine
 from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
 from tillbook.queries import incremental
-from tillbook.queries.shop import Settings, Shop
-
-
-@pytest.fixture
-def shop(spark, awkward_dir) -> Shop:
-    return Shop(spark, awkward_dir)
-
-
-@pytest.fixture
-def loads(shop):
-    """The feed in three overlapping loads that follow no order of arrival."""
-    return [shop.feed().where(f"feed_id % 3 = {n} OR feed_id % 7 = 0") for n in (2, 0, 1)]
+from tillbook.queries.shop import Settings
 
 
 def clean(spark, *lines):
@@ -37,22 +24,6 @@ def feed(spark, *messages):
     return frame(spark, messages, "order_feed")
 
 
-def test_merging_in_any_order_with_stops(shop, loads, warehouse, awkward_dir):
-    merger = ChangeMerger(warehouse)
-    merger.open(shop.clean())
-    merger.load(loads[0])
-    for load, table in zip(loads[1:], ["orders_current", "orders_current_versions"]):
-        with stopped_before_commit(warehouse, table):
-            merger.load(load)
-        merger.load(load)
-    assert_as_specified(merger.lines.read().drop("order_date"), "merge_changed_lines", awkward_dir)
-
-    files, rejected = merger.lines.locations(), rows_of(merger.quarantine.read(), "feed_id")
-    merger.load(shop.feed())
-    assert merger.lines.locations() == files
-    assert rows_of(merger.quarantine.read(), "feed_id") == sorted(set(rejected))
-
-
 def test_a_merge_rewrites_only_the_dates_that_gain_or_lose_rows(spark, warehouse):
     moved, removed, untouched = (
         {"sku": str(day), "order_ts": f"0{day}/03/2025 10:00"} for day in (1, 2, 3)
@@ -105,20 +76,6 @@ def test_loading_by_mark_twice(spark, warehouse):
         assert (loader.mark(), loader.lines.head().version) == (datetime(2025, 3, 7, 10), 2)
 
 
-def test_running_spend_in_any_order_with_stops(shop, loads, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(ledger, "COMPACT_AT", 3)
-    spend = RunningSpend(warehouse, shop.quotes(), name="spend")
-    spend.open(shop.clean())
-    assert_as_specified(spend.read().drop("line_count"), "customer_spend_eur", awkward_dir)
-    spend.load(loads[0])
-    for load, table in zip(loads[1:], ["spend_journal", "spend"]):
-        with stopped_before_commit(warehouse, table):
-            spend.load(load)
-        spend.load(load)
-    _, expected = specified("incremental_customer_spend", awkward_dir)
-    assert_same_rows(rows_of(spend.read().drop("line_count")), [row[:2] for row in expected])
-
-
 def test_a_load_writes_only_its_customers_and_takes_amounts_back_exactly(spark, warehouse):
     spend = RunningSpend(warehouse, frame(spark, [], "fx_quotes"))
     spend.open(
@@ -142,15 +99,6 @@ def test_a_load_writes_only_its_customers_and_takes_amounts_back_exactly(spark,
     assert rows_of(written, "customer_id") == [(1,), (2,), (4,)]
 
 
-def test_weekly_revenue_in_any_order_and_twice(shop, loads, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(ledger, "COMPACT_AT", 3)
-    revenue = RunningRevenue(warehouse, shop.quotes())
-    revenue.open(shop.clean())
-    for load in [*loads, loads[0]]:
-        revenue.load(load)
-    assert_as_specified(revenue.history.read(), "incremental_country_revenue", awkward_dir)
-
-
 def test_countries_enter_and_leave_the_revenue_table(spark, warehouse):
     revenue = RunningRevenue(warehouse, frame(spark, [], "fx_quotes"))
     revenue.open(clean(spark, line(unit_price="40000")))

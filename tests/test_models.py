@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from random import Random
 from statistics import median
 
@@ -17,6 +18,7 @@ from tests.rows import frame, line
 from tillbook.models import categories, prices, rule_suggestions, segments, volume
 from tillbook.operators import cleaning
 from tillbook.queries import learned
+from tillbook.session import concurrently
 from tillbook.sources.inputs import read_input
 
 CUSTOMERS = "customer_id bigint, total_spend_eur double, order_count bigint, recency_days int"
@@ -31,8 +33,9 @@ def predict(spark, labels: dict[str, str | None]) -> dict[str, str | None]:
 def test_a_prediction_never_depends_on_the_names_own_label(spark):
     labels = {f"{brand} almanac": "Books" for brand in "abc"}
     labels |= {f"{brand} rádió": "Electronics" for brand in "abcde"}
-    for own_label in ("Books", "Electronics", "Toys", None):
-        found = predict(spark, labels | {" D Almanac": own_label, "???": None})
+    own_labels = ("Books", "Electronics", "Toys", None)
+    variants = [labels | {" D Almanac": label, "???": None} for label in own_labels]
+    for found in concurrently(spark, *(partial(predict, spark, names) for names in variants)):
         assert (found["d almanac"], found["???"]) == ("Books", "Electronics")
 
 

@@ -141,9 +141,10 @@ def rejected_copies(judged: DataFrame) -> DataFrame:
     )
     # The number of tasks is given, since the runs look tiny to Spark until they are written out.
     # A task's ordinary rows stay together, so that a small quarantine makes few files.
-    own_lot = F.xxhash64("start", *ORDER_COLUMNS)
-    lot = F.when(F.col("copies") > FEW_COPIES, own_lot).otherwise(F.spark_partition_id())
-    spread = runs.withColumn("lot", lot).repartition(shuffle_partitions(judged.sparkSession), "lot")
+    tasks = shuffle_partitions(judged.sparkSession)
+    lot = F.when(F.col("copies") > FEW_COPIES, F.hash("start", *ORDER_COLUMNS))
+    task = F.pmod(lot.otherwise(F.spark_partition_id()), tasks)
+    spread = runs.withColumn("task", task).repartitionById(tasks, "task")
     return spread.selectExpr(
         *ORDER_COLUMNS,
         f"explode(sequence(start, least(start + {COPIES_PER_RUN - 1}, copies))) AS copy_number",

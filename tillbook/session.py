@@ -39,8 +39,13 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:
     """What suits local mode better than Spark's defaults, which are meant for clusters."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+    if not is_single_machine(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Local files are cheap to open, so even small ones are worth splitting.
+        "spark.sql.files.openCostInBytes": "1m",
+    }
 
 
 @contextmanager
