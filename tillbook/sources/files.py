@@ -17,6 +17,11 @@ class Folder:
         self._spark = spark
         self.path = path.rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for readers that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._entry()).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._fs.exists(self._entry()):
