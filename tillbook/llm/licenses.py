@@ -23,7 +23,6 @@ from tillbook.llm.license_notices import LICENSE_NAMES, NOTICES, Notice
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = """array<struct<
     label: string, is_name: boolean, words: array<string>, weights: array<double>,
     required: array<string>, forbidden: array<string>>>"""
@@ -67,16 +66,12 @@ def scan_licenses(
     wordings = [*(Notice(label, name, ()) for name, label in names.items()), *notices]
     idf = _inverse_frequencies(rows, {word for notice in wordings for word in _words(notice.text)})
     templates = [_template(notice, idf, place < len(names)) for place, notice in enumerate(wordings)]
-    postings = _postings(templates, matching.min_score)
+    matches = _matches(templates, matching)
 
     def listed(is_name: bool) -> Column:
         chosen = F.filter("matches", lambda match: match["holds"] & (match["is_name"] == is_name))
         return F.sort_array(F.transform(chosen, lambda match: match.dropFields("holds", "is_name")))
 
-    index = frames.constant(templates, _TEMPLATES)
-    matches = F.transform(
-        _alignments(postings), lambda at: _verify(index[at["template"]], at["start"], matching)
-    )
     labels = F.concat(F.col("mentions.label"), F.col("notices.label"))
     scanned = (
         rows.withColumns({"n_words": F.size("words").cast("bigint"), "matches": matches})
@@ -117,56 +112,62 @@ def _template(notice: Notice, idf: Mapping[str, float], is_name: bool) -> dict:
     }
 
 
-def _postings(templates: list[dict], min_score: float) -> dict[str, list[dict]]:
-    """Each template's rarest words, as many that a text without any of them cannot match it."""
+def _postings(templates: list[dict], min_score: float) -> dict[str, list[int]]:
+    """Each template's rarest words, so many that a text without any of them cannot match it.
+
+    An alignment is one number: where a template starts, times the number of templates, plus its own
+    number. A word's postings are the alignments that it points at from the start of a text.
+    """
     postings = defaultdict(list)
     for number, template in enumerate(templates):
         may_lack = 0 if template["is_name"] else 1 - min_score
         for offset, weight in sorted(enumerate(template["weights"]), key=lambda entry: -entry[1]):
             if may_lack >= 0:
-                postings[template["words"][offset]].append({"template": number, "offset": offset})
+                postings[template["words"][offset]].append(number - offset * len(templates))
             may_lack -= weight
     return postings
 
 
-def _alignments(postings: dict) -> Column:
-    """The distinct (`template`, `start`) at which the text's indexed words point."""
-    index = frames.constant(postings, _POSTINGS)
+def _matches(templates: list[dict], matching: Matching) -> Column:
+    """Each distinct alignment that the text's indexed words point at, verified."""
+    postings, stride = _postings(templates, matching.min_score), len(templates)
+    index = frames.constant(postings, "map<string, array<bigint>>")
+
+    def pointed_at(word: Column, place: Column) -> Column:
+        shifted = F.transform(index[word], lambda posting: posting + place.cast("bigint") * stride)
+        return F.when(word.isin(*postings), shifted)
 
-    def pointed_at(place: Column) -> Column:
-        return F.transform(
-            index[F.col("words")[place]],
-            lambda entry: F.struct(
-                entry["template"].alias("template"), (place - entry["offset"]).alias("start")
-            ),
-        )
+    def laid_over_text(alignment: Column) -> Column:
+        template = frames.constant(templates, _TEMPLATES)[F.pmod(alignment, stride)]
+        return template.withField("start", F.floor(alignment / stride).cast("int"))
 
-    places = F.transform("words", lambda word, place: F.when(word.isin(*postings), place))
-    found = F.array_distinct(F.flatten(F.transform(F.array_compact(places), pointed_at)))
-    return F.when(F.arrays_overlap("words", _word_list(postings)), found).otherwise(F.array())
+    alignments = F.array_distinct(F.flatten(F.array_compact(F.transform("words", pointed_at))))
+    verified = F.transform(F.transform(alignments, laid_over_text), lambda t: _verify(t, matching))
+    return F.when(F.arrays_overlap("words", _word_list(postings)), verified).otherwise(F.array())
 
 
-def _verify(template: Column, start: Column, matching: Matching) -> Column:
-    """A template laid over the text at `start`: its score, and whether the match `holds`."""
-    length, slack = F.size(template["words"]), matching.slack
+def _verify(template: Column, matching: Matching) -> Column:
+    """A template laid over the text at its `start`: its score, and whether the match `holds`."""
+    start, length, slack = template["start"], F.size(template["words"]), matching.slack
 
-    def stretch(first: Column, end: Column) -> Column:
-        first = F.greatest(first, F.lit(0))
-        return F.slice("words", first + 1, F.greatest(end - first, F.lit(0)))
+    def words_between(first: Column, last: Column) -> Column:
+        # Inside a lambda, `slice` would copy all words of the text each time.
+        return F.transform(F.sequence(first, last), lambda place: F.get("words", place))
 
     def weight_if_near(word: Column, offset: Column) -> Column:
-        is_near = F.array_contains(stretch(start + offset - slack, start + offset + slack + 1), word)
-        return F.when(is_near, template["weights"][offset]).otherwise(0.0)
+        near = words_between(start + offset - slack, start + offset + slack)
+        return F.when(F.array_contains(near, word), template["weights"][offset]).otherwise(0.0)
 
     weights = F.transform(template["words"], weight_if_near)
     score = F.round(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight), 6)
-    nearby = F.concat_ws(" ", F.lit(""), stretch(start - slack, start + length + slack), F.lit(""))
+    around = words_between(start - slack, start + length + slack - 1)
+    nearby = F.concat_ws(" ", F.lit(""), around, F.lit(""))
     is_notice = (
         F.forall(template["required"], lambda phrase: nearby.contains(phrase))
         & ~F.exists(template["forbidden"], lambda phrase: nearby.contains(phrase))
         & (score >= matching.min_score)
     )
-    is_exact = stretch(start, start + length) == template["words"]
+    is_exact = words_between(start, start + length - 1) == template["words"]
     return F.struct(
         F.greatest(start, F.lit(0)).cast("bigint").alias("start"),
         template["label"].alias("label"),
