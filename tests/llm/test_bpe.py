@@ -51,7 +51,8 @@ def test_every_character_splits_words_as_in_the_library(spark, vocabulary, libra
 
 def test_odd_ids_decode_as_in_the_library(spark, vocabulary, library):
     broken = [[447], [447, 247, 447], [127, 50256, 102], [10**6, 64]]
-    rows = table(spark, enumerate([*broken, None, [None, -1, 64]]), "doc_id int, token_ids array<int>")
+    lists = [*broken, None, [None, -1, 64]]
+    rows = table(spark, enumerate(lists), "doc_id int, token_ids array<int>")
     expected = [*library.decode_batch(broken, skip_special_tokens=False), "", "a"]
     assert in_order(bpe.decode(rows, vocabulary), "text") == [(text,) for text in expected]
 

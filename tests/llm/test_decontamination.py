@@ -30,7 +30,8 @@ def assert_like_brute_force(spark, gram):
     short = [" ".join(texts[30 + count].split()[:count]) for count in range(1, 10)]
     items = [*enumerate([*texts[:12], *short, *ODD_TEXTS, "AB, ab"]), (None, texts[50]), (0, "one")]
     texts = [*texts[8:], *ODD_TEXTS, texts[0].upper().replace(" ", ",\n")]
-    marked = mark_contamination(documents(spark, texts), corpus.table(spark, items, ITEMS), gram=gram)
+    benchmark = corpus.table(spark, items, ITEMS)
+    marked = mark_contamination(documents(spark, texts), benchmark, gram=gram)
     found = in_order(marked, "n_words", "n_hit", "hits", "item_ids", "contaminated")
     assert found == [brute_force(text, items) for text in texts]
 
@@ -40,7 +41,7 @@ def test_hits_equal_brute_force(spark, gram):
     assert_like_brute_force(spark, gram)
 
 
-def test_a_benchmark_too_large_for_sieve_and_broadcast_gives_the_same(spark, monkeypatch, as_if_huge):
+def test_a_benchmark_beyond_sieve_and_broadcast_gives_the_same(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(decontamination, "MAX_SIEVE_WORDS", 1)
     assert_like_brute_force(spark, 3)
 

@@ -76,6 +76,7 @@ def test_keeping_clean_documents_replaces_their_text(spark):
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = queries.document_quality(spark, sample_dir).join(labels, "doc_id")
-    counts = Counter(map(tuple, judged.where("NOT base_failed").select("quality", "kept").collect()))
+    verdicts = judged.where("NOT base_failed").select("quality", "kept")
+    counts = Counter(map(tuple, verdicts.collect()))
     assert counts[1, False] <= 0.005 * counts[1, True]
     assert counts[0, True] <= 0.1 * counts[0, False]

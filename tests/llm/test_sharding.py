@@ -26,7 +26,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, dimensions, bit
 def test_shards_are_even_runs_of_the_curve_despite_hot_and_repeated_rows(spark, count):
     rng = random.Random(count)
     rows = [
-        rng.choice([("hot", 1, 0), (None, None, 0), (f"s{rng.randrange(50)}", rng.randrange(99), 0)])
+        rng.choice([("hot", 1, 0), (None, None, 0), (str(rng.randrange(50)), rng.randrange(99), 0)])
         for _ in range(count)
     ]
     frame = table(spark, rows, "source string, place bigint, shard int")
@@ -40,7 +40,8 @@ def test_shards_are_even_runs_of_the_curve_despite_hot_and_repeated_rows(spark,
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     rng = random.Random(1)
     rows = [(f"s{rng.randrange(1000):03d}", rng.lognormvariate(0, 3)) for _ in range(4000)]
-    sharded = assign_shards(table(spark, rows, "source string, size double"), ["source", "size"], 16)
+    frame = table(spark, rows, "source string, size double")
+    sharded = assign_shards(frame, ["source", "size"], 16)
     write_shards(sharded, f"{tmp_path}/shards")
     bounds = shard_bounds(spark.read.parquet(f"{tmp_path}/shards"), ["source", "size"]).collect()
     assert sum(shard.n_rows for shard in bounds) == 4000

@@ -26,9 +26,10 @@ def record(kind: str, uri: str | None, block: bytes, content_type: str = "text/p
     return warc_records.format_record(headers, block)
 
 
+NOT_FOUND = b"HTTP/1.1 404 No\r\nA: b\r\n c\r\n\r\nx"
 RECORDS = [
     record("warcinfo", None, b"software: test"),
-    record("response", "http://a.test/", b"HTTP/1.1 404 No\r\nA: b\r\n c\r\n\r\nx", "application/http"),
+    record("response", "http://a.test/", NOT_FOUND, "application/http"),
     record("resource", "http://b.test/", b"WARC/1.1\r\n\r\n" + b"y" * 5000),
 ]
 

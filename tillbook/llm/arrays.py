@@ -67,7 +67,8 @@ class Words:
         hashes = mix(blocks[self.starts] & BYTE_MASKS[np.minimum(lengths, 8)] ^ keys)
         word, block = expand((lengths - 1) // 8)
         offset = 8 * block + 8
-        rest = blocks[self.starts[word] + offset] & BYTE_MASKS[np.minimum(lengths[word] - offset, 8)]
+        masks = BYTE_MASKS[np.minimum(lengths[word] - offset, 8)]
+        rest = blocks[self.starts[word] + offset] & masks
         np.add.at(hashes, word, mix(rest ^ mix(keys[word] + offset.astype(np.uint64))))
         return hashes
 

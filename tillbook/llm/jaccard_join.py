@@ -90,7 +90,8 @@ def _linked_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     facts = texts.drop("samples", "sketch")
     families = chosen_path.families(texts, similarity.threshold, similarity.recall)
     wanted = frames.store(families.join(facts, "node"))
-    members = join_lookup(rows.select("digest", "text"), wanted, ["digest"]).dropDuplicates(["node"])
+    copies = join_lookup(rows.select("digest", "text"), wanted, ["digest"])
+    members = copies.dropDuplicates(["node"])
     links = frames.store(_exact_links(frames.store(members), similarity))
 
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -65,7 +65,7 @@ def scan_licenses(
     )
     wordings = [*(Notice(label, name, ()) for name, label in names.items()), *notices]
     idf = _inverse_frequencies(rows, {word for notice in wordings for word in _words(notice.text)})
-    templates = [_template(notice, idf, place < len(names)) for place, notice in enumerate(wordings)]
+    templates = [_template(notice, idf, n < len(names)) for n, notice in enumerate(wordings)]
     matches = _matches(templates, matching)
 
     def listed(is_name: bool) -> Column:

@@ -28,7 +28,8 @@ class Parse:
         hashes = texts.rolling_hashes(TRIGGER_BYTES)
         triggers = np.flatnonzero(hashes % np.uint64(TRIGGER_MODULUS) == 0)
         owners = np.searchsorted(texts.starts, triggers, "right") - 1
-        inside = (triggers > texts.starts[owners]) & (triggers + TRIGGER_BYTES <= texts.ends[owners])
+        last_starts = texts.ends[owners] - TRIGGER_BYTES
+        inside = (triggers > texts.starts[owners]) & (triggers <= last_starts)
         self.starts = np.sort(np.append(triggers[inside], texts.starts))
 
         counts = np.bincount(owners[inside], minlength=len(texts.starts)) + 1

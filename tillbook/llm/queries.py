@@ -168,7 +168,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 10-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 10-word passages of which benchmark items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.mark_contamination(docs, items).select(
         "doc_id",

@@ -77,7 +77,7 @@ def hilbert_index(cells: Sequence[str], bits: int) -> Column:
     table = frames.constant(_transitions(n), "array<struct<digit: int, state: int>>")
 
     def descend(so_far: Column, level: Column) -> Column:
-        bit_values = (F.getbit(cell, level).cast("int") * 2**axis for axis, cell in enumerate(cells))
+        bit_values = (F.getbit(cells[axis], level).cast("int") * 2**axis for axis in range(n))
         step = table[sum(bit_values, so_far["state"] * 2**n)]
         index = so_far["index"] * 2**n + step["digit"]
         return F.struct(index.alias("index"), step["state"].alias("state"))

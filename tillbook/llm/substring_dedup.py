@@ -106,7 +106,7 @@ def _lone_anchors(texts: DataFrame, cover: _Cover) -> DataFrame:
     lone = (
         frames.map_batches(texts, anchors, "doc bigint, position int, anchor bigint")
         .groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("position").alias("position"))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc", "position")))
         .where("n = 1")
     )
     return frames.per_document(lone, "position", "lone_anchors")

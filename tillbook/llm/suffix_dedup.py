@@ -8,7 +8,7 @@ divided by anchor, the least rolling hash within a window, which equal windows h
 2. Of equal segments only the earliest goes on, so copies collapse before they are shuffled.
 3. An anchor with very many different segments is split by longer anchors, down to whole windows.
 4. Segments that share an anchor are nearly the same text. Each task sorts the suffixes of a
-   few thousand at a time by prefix-free parsing, and reports the first of each set of equal windows.
+   few thousand at a time by prefix-free parsing, and reports the first among equal windows.
 
 Every window that was not reported in step 1 or 4 repeats an earlier one.
 """

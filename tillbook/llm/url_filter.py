@@ -157,7 +157,9 @@ def _tally(urls: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _frequent_sets(urls: DataFrame, tokens: DataFrame, min_count: float, mining: Mining) -> DataFrame:
+def _frequent_sets(
+    urls: DataFrame, tokens: DataFrame, min_count: float, mining: Mining
+) -> DataFrame:
     """The sets of `tokens` that FP-growth finds in the baskets of enough unwanted rows."""
     items = urls.where("n_unwanted > 0").select(
         "url", "n_unwanted", F.explode("url_tokens").alias("token")
@@ -178,7 +180,8 @@ def _frequent_sets(urls: DataFrame, tokens: DataFrame, min_count: float, mining:
     if n_baskets < min_count:
         return repeated.limit(0).toDF("tokens")
     model = FPGrowth(
-        minSupport=(min_count - 1e-6) / n_baskets, numPartitions=shuffle_partitions(urls.sparkSession)
+        minSupport=(min_count - 1e-6) / n_baskets,
+        numPartitions=shuffle_partitions(urls.sparkSession),
     ).fit(repeated)
     short = model.freqItemsets.where(F.size("items") <= mining.max_length)
     return short.select(F.sort_array("items").alias("tokens"))

@@ -104,7 +104,8 @@ def _headers(values: dict[str, Column]) -> Column:
 
 def _record_id(page_id: str, captured: datetime) -> Column:
     """A name-based UUID, so that a revisit can name its response without meeting it."""
-    name = F.md5(F.concat_ws(" ", F.lit(captured.isoformat()), "sha1", F.col(page_id).cast("string")))
+    parts = F.lit(captured.isoformat()), F.col("sha1"), F.col(page_id).cast("string")
+    name = F.md5(F.concat_ws(" ", *parts))
     return F.regexp_replace(
         name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
     )

@@ -265,7 +265,8 @@ def _format(row: dict[str, Any]) -> bytes:
     """A row's record. Its header columns go before entries of `headers` with the same name."""
     headers = {header: row[name] for name, header in HEADER_COLUMNS.items() if name in row}
     taken = {"content-length", *map(str.lower, headers)}
-    headers |= {name: value for name, value in row.get("headers") or () if name.lower() not in taken}
+    further = row.get("headers") or ()
+    headers |= {name: value for name, value in further if name.lower() not in taken}
     block = row.get("payload") or b""
     if row.get("http_status") is not None:
         http_headers = dict(row.get("http_headers") or ())
