@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply all stages to the folder's documents, each to the Parquet that the last one wrote."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = frames.store(stage(spark, docs, sf_dir))
