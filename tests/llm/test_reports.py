@@ -100,8 +100,8 @@ def test_the_pipeline_acts_on_each_planted_case_and_keeps_clean_documents(spark,
     items = table(spark, [(0, item)], "item_id bigint, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    decoded = bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), queries.read_vocabulary())
-    assert in_order(decoded, "doc_id", "text", "n_chars", "kept") == [
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0")
+    assert in_order(tokens, "doc_id", "text", "n_chars", "kept") == [
         (doc_id, text, len(text), "extra") for doc_id, text in [(0, clean), (4, texts[4]), (5, own)]
     ]
 

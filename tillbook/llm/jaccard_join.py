@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import arrays, chosen_path, frames
+from tillbook.llm import arrays, frames
+from tillbook.llm.chosen_path import families, sketches
 from tillbook.operators.components import components
 from tillbook.operators.frames import stacked
 from tillbook.operators.skew import join_lookup, row_bytes
@@ -88,8 +89,8 @@ def _linked_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """By `digest`, each text with a link or a copy: `class_id`, `n_links` and if it `is_first`."""
     texts = frames.store(_distinct_texts(rows, similarity))
     facts = texts.drop("samples", "sketch")
-    families = chosen_path.families(texts, similarity.threshold, similarity.recall)
-    wanted = frames.store(families.join(facts, "node"))
+    candidates = families(texts, similarity.threshold, similarity.recall)
+    wanted = frames.store(candidates.join(facts, "node"))
     copies = join_lookup(rows.select("digest", "text"), wanted, ["digest"])
     members = copies.dropDuplicates(["node"])
     links = frames.store(_exact_links(frames.store(members), similarity))
@@ -122,7 +123,7 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(texts: list[bytes]) -> pa.StructArray:
         shingles, sizes = _shingles(texts, similarity.shingle_words)
-        samples, short = chosen_path.sketches(shingles, sizes).flatten()
+        samples, short = sketches(shingles, sizes).flatten()
         return arrays.as_structs(size=sizes, samples=samples, sketch=short)
 
     return (

@@ -116,7 +116,7 @@ def url_verdicts(
     )
     shown = F.regexp_extract(url_filter.url_path("url"), "[0-9]+", 0).try_cast("bigint")
     labelled = join_lookup(pages.withColumn("doc_id", shown), labels, ["doc_id"])
-    return url_filter.judge_urls(pages, url_filter.mine_rules(labelled), listed)
+    return url_filter.judge_urls(pages, url_filter.mine_rules(labelled), listed).drop("url")
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
