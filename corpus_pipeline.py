@@ -36,9 +36,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number, `n_tokens`."""
-    encoded = bpe.encode(docs, read_vocabulary())
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add each text's `token_ids` and `n_tokens`, and replace it by what they decode to."""
+    vocabulary = read_vocabulary()
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return decoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
