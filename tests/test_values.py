@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 
 from tests.compare import rows_of
 from tests.rows import frame, line
-from tillbook.functions import parsing, text
+from tillbook.functions import money, parsing, text
 from tillbook.operators import cleaning
 
 
@@ -93,3 +93,10 @@ def test_line_totals_round_like_decimal_arithmetic(spark):
     assert [total for _, total in found] == [
         float(total.quantize(Decimal("0.01"), ROUND_HALF_UP)) for total in exact
     ]
+
+
+def test_rounding_adds_no_cents_to_very_large_totals(spark):
+    expected = {2e15: 2e15, -2e15: -2e15, 1e15 + 0.25: 1e15, 1e15 + 0.5: 1e15 + 1}
+    totals = frame(spark, [(cents,) for cents in expected], "cents double")
+    rounded = totals.select("cents", money.to_money(totals["cents"]))
+    assert dict(rounded.collect()) == {cents: whole / 100 for cents, whole in expected.items()}

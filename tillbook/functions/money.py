@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# `rint` sends halves to the even neighbour, and a decimal half such as 3 * 1.115 can come out a
-# hair short in binary. Stretching by four units in the last place sends both away from zero.
-_STRETCH = 1 + 2**-50
+# A decimal half such as 3 * 1.115 can come out a hair short in binary. Four units in the last place
+# are forgiven, but never more than a thousandth of a cent.
+_RELATIVE_SLACK, _MOST_SLACK = 2**-50, 2**-10
 
 
 def cents(name: str) -> Column:
@@ -26,7 +26,10 @@ def euro_cents(rate: str = "rate_to_eur") -> Column:
 
 def to_money(in_cents: Column) -> Column:
     """Cents as an amount: rounded once, halves away from zero, and never negative zero."""
-    return F.rint(in_cents * _STRETCH) / 100 + 0.0
+    nearest, sign = F.rint(in_cents), F.signum(in_cents)
+    slack = F.least(F.abs(in_cents) * _RELATIVE_SLACK, F.lit(_MOST_SLACK))
+    falls_half_short = (in_cents - nearest) * sign >= 0.5 - slack
+    return (nearest + F.when(falls_half_short, sign).otherwise(0.0)) / 100
 
 
 def total(in_cents: Column, where: Column | None = None, default: float | None = None) -> Column:

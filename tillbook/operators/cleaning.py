@@ -48,7 +48,8 @@ def typed(lines: DataFrame) -> DataFrame:
     names.insert(lines.columns.index("unit_price") + 1, "line_total")
     return (
         lines.withColumns({n: value for n, value in typed_values().items() if n in lines.columns})
-        .withColumn("line_total", to_money(F.expr("qty * unit_price * 100")))
+        .withColumn("line_total", F.expr("qty * unit_price * 100"))
+        .withColumn("line_total", to_money(F.col("line_total")))
         .selectExpr(*names)
     )
 
