@@ -73,14 +73,29 @@ def test_very_long_texts_land_whole(spark):
     assert rows_of(land(spark, page(1, [line(product_name=name)])), "product_name") == [(name,)]
 
 
-def test_an_absurd_total_is_one_gap(spark):
-    pages = [page(1, [], range_start=1000, source_total=10**15), page(2, None, range_start=2000)]
+def test_a_short_page_ends_the_gaps_and_an_absurd_total_is_one_open_gap(spark):
+    full = [{}] * 1000
+    pages = [
+        page(1, [], range_start=1000, source_total=10**15),
+        page(2, None, range_start=2000),
+        page(3, full, pull_id=2, source_total=10**15),
+        page(4, full, pull_id=3),
+        page(5, [line()], pull_id=4, source_total=5000),
+    ]
     assert rows_of(landing.page_gaps(frame(spark, pages, "order_pages"))) == [
-        (1, 0, 0, 1),
-        (1, 2000, 10**15, 10**12 - 1),
+        (1, 0, 0, 1, False),
+        (2, 1000, 10**15, 10**12, True),
+        (3, 1000, 1000, 1, True),
     ]
 
 
+def test_a_body_cannot_close_its_own_envelope(spark):
+    # These bodies are deliberately corrupted for the test.
+    bodies = ['[{"sku":"a"}]],"x":[[1]', '[{}],[{}]],"x":[[1]', "[{}]]}", '[]],"body":[[]', "[],[]"]
+    pages = (page(number, body, pull_id=number) for number, body in enumerate(bodies))
+    assert land(spark, *pages).isEmpty()
+
+
 def test_landing_again_replaces_the_table_and_warns_of_a_shortfall(spark, warehouse, caplog):
     pages = frame(spark, [page(1, [line(), line()], source_total=3)], "order_pages")
     for _ in range(2):

@@ -10,7 +10,7 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.compare import rows_of
-from tests.rows import line
+from tests.rows import add_file, line, page
 from tillbook import cli
 from tillbook.plans import pulls
 from tillbook.queries import ingest, refresh
@@ -55,6 +55,23 @@ def test_a_pull_ends_at_the_short_page_and_its_gaps_can_be_filled(spark, tmp_pat
     assert landed() == list(range(7))
 
 
+def test_an_interrupted_pull_fails_and_is_resumed_to_its_end(spark, tmp_path):
+    def publish(*starts: int) -> None:
+        for start in starts:
+            records = [line(sku=str(n)) for n in range(start, min(start + 2, 9))]
+            (tmp_path / str(start)).write_text(json.dumps(records))
+
+    data_dir = str(tmp_path / "data")
+    endpoint = Endpoint(f"{tmp_path.as_uri()}/{{range_start}}", connections=1, retries=0)
+    publish(0)
+    with pytest.raises(pulls.IncompletePull):
+        pulls.pull_orders(spark, data_dir, endpoint, pull_id=1, page_size=2)
+    add_file(tmp_path / "data", "order_pages", [page(0, None, source_total=10**15)])
+    publish(2, 4, 6, 8)
+    pulls.refetch_gaps(spark, data_dir, endpoint, pull_id=1, page_size=2)
+    assert ingest.ingest_order_pages(spark, data_dir).count() == 9
+
+
 def test_an_endpoint_that_would_repeat_one_page_for_ever_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="range_start"):
         pulls.pull_orders(spark, str(tmp_path), Endpoint("https://shop.example"), pull_id=1)

@@ -6,7 +6,8 @@ and rewrites numbers (7.50 becomes 7.5). Landing must do none of that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 # A quote right after a letter or digit can only close a string, so this never matches inside one.
 _NUMBER_FIELD = rf'"(?<=\w")\s*+:\s*+({_NUMBER})(?=\s*+[,}}])'
 
+# These mark where a body starts and ends inside its envelope. No body can know and imitate them.
+_SEAL = 2**52 + secrets.randbits(52)
+_BODY = f"body_{_SEAL}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,7 +38,7 @@ def text_records(payload: str, fields: Sequence[str]) -> Column:
     """
     numbers_quoted = F.regexp_replace(payload, _NUMBER_FIELD, '":"$1"')
     record = ", ".join(f"`{name}` string" for name in fields)
-    return _objects(numbers_quoted, f"struct<{record}>")
+    return _objects(numbers_quoted, f"struct<{record}>", fields[0])
 
 
 def record_shapes(payload: str) -> Column:
@@ -43,7 +48,7 @@ def record_shapes(payload: str) -> Column:
     """
     strings_emptied = F.regexp_replace(payload, _NAME_OR_STRING, "$1$2$3")
     return F.transform(
-        _objects(strings_emptied, "map<string, string>"),
+        _objects(strings_emptied, "map<string, string>", "seal"),
         lambda record: F.transform(
             F.map_entries(record),
             lambda field: F.struct(
@@ -55,7 +60,12 @@ def record_shapes(payload: str) -> Column:
 
 def answered_rate(payload: str, currency: str) -> Column:
     """`rates.<currency>` of one complete JSON object, if it is a number above zero."""
-    answers = _whole_value(F.col(payload), f"struct<rates: struct<`{currency}`: double>>")
+    answers = _whole_value(
+        F.col(payload),
+        f"struct<rates: struct<`{currency}`: double>>",
+        f'{{"rates":{{"{currency}":{_SEAL}}}}}',
+        lambda answer: answer["rates"][currency] == _SEAL,
+    )
     rates = F.transform(answers, lambda answer: answer["rates"][currency])
     return F.get(F.filter(rates, lambda rate: (rate > 0) & (rate < float("inf"))), 0)
 
@@ -73,24 +83,32 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _objects(text: Column, element_type: str) -> Column:
-    arrays = _whole_value(text, f"array<{element_type}>")
+def _objects(text: Column, element_type: str, any_field: str) -> Column:
+    arrays = _whole_value(
+        text,
+        f"array<{element_type}>",
+        f'[{{"{any_field}":"{_SEAL}"}}]',
+        lambda array: F.get(array, 0)[any_field] == str(_SEAL),
+    )
     return F.get(F.filter(arrays, lambda array: ~F.exists(array, lambda e: e.isNull())), 0)
 
 
-def _whole_value(text: Column, value_type: str) -> Column:
+def _whole_value(
+    text: Column, value_type: str, seal: str, is_seal: Callable[[Column], Column]
+) -> Column:
     """An array of the one value that the whole text holds, or null.
 
-    The text is parsed inside an envelope, which only closes properly if the text is neither cut
-    off nor followed by anything. Lambdas bind the parsed envelope so that it is parsed once.
+    The text is parsed as the start of a list that ends with a `seal` of the same type. The seal
+    comes second in that very list only if the text is one value, neither cut off nor followed by
+    anything. Lambdas bind the parsed envelope so that it is parsed once.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{value_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f",{seal}]}}")),
+        f"{_BODY} array<{value_type}>, corrupt string",
         _STRICT,
     )
     intact = F.filter(
         F.array(envelope),
-        lambda e: e["closed"] & e["corrupt"].isNull() & (F.array_size(e["body"]) == 1),
+        lambda e: e["corrupt"].isNull() & is_seal(F.get(e[_BODY], 1)),
     )
-    return F.get(intact, 0)["body"]
+    return F.slice(F.get(intact, 0)[_BODY], 1, 1)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.payloads import record_shapes, text_records
-from tillbook.operators.frames import last_per_key
+from tillbook.operators.frames import last_per_key, stacked
 from tillbook.operators.ordered import next_value, scan_in_order
 from tillbook.operators.skew import join_salted
 from tillbook.schemas import ORDER_COLUMNS
+from tillbook.sources.scratch import materialize
 
 PAGE_KEY = ("pull_id", "range_start")
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -94,25 +95,33 @@ def reconcile_pulls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def page_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each unbroken run of pages that a pull should have and that never got a usable answer.
 
-    A pull should have every page up to its claimed total or its furthest request. Gaps are found
-    between the pages that did land, so a wildly wrong total costs one row and not one per page.
+    A pull ends at its first short page, whatever total it claims. Until one has landed, its last
+    gap is `open_ended`: it reaches to the claimed total, the furthest request or the page after the
+    last full one, and more may follow. A wildly wrong total costs one row and not one per page.
     """
-    landed = (
-        read_responses(pages)
-        .where(f"records IS NOT NULL AND range_start >= 0 AND range_start % {page_size} = 0")
-        .selectExpr("pull_id", f"range_start DIV {page_size} AS page_no")
-        .distinct()
+    on_grid = f"range_start >= 0 AND range_start % {page_size} = 0"
+    sized = read_responses(pages.where(on_grid)).withColumn("size", F.array_size("records"))
+    landed = materialize(
+        counting_responses(sized, "size").selectExpr(
+            "pull_id", f"range_start DIV {page_size} AS page_no", f"size < {page_size} AS is_short"
+        )
     )
-    beyond_both_ends = (
-        pages.groupBy("pull_id")
-        .agg(F.expr(f"max(greatest(source_total, range_start, 0)) DIV {page_size} AS last_no"))
-        .selectExpr("pull_id", "explode(array(-1L, last_no + 1)) AS page_no")
+    furthest = f"greatest(source_total, range_start, 0) DIV {page_size}"
+    ends = materialize(
+        stacked(landed, pages.selectExpr("pull_id", f"{furthest} AS furthest_no"))
+        .groupBy("pull_id")
+        .agg(
+            F.expr("min(if(is_short, page_no, NULL)) AS short_no"),
+            F.expr("max(coalesce(page_no + 1, furthest_no)) AS open_no"),
+        )
     )
+    within = join_salted(landed, ends, ["pull_id"]).where("short_no IS NULL OR page_no <= short_no")
+    beyond_both_ends = "explode(array(-1L, coalesce(short_no, open_no) + 1)) AS page_no"
     neighbours = scan_in_order(
-        landed.unionByName(beyond_both_ends),
+        stacked(within, ends.selectExpr("*", beyond_both_ends)),
         ["pull_id"],
         ["page_no"],
-        probe=pages,
+        probe=landed,
         next_no=next_value(F.col("page_no")),
     )
     return neighbours.where("next_no > page_no + 1").selectExpr(
@@ -120,6 +129,7 @@ def page_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         f"(page_no + 1) * {page_size} AS first_range_start",
         f"(next_no - 1) * {page_size} AS last_range_start",
         "next_no - page_no - 1 AS pages",
+        "short_no IS NULL AND next_no > open_no AS open_ended",
     )
 
 

@@ -11,20 +11,34 @@ from tillbook.operators import landing
 from tillbook.operators.landing import PAGE_SIZE
 from tillbook.sources.api import Endpoint, fetch
 from tillbook.sources.inputs import add_to_input, read_input
+from tillbook.sources.scratch import materialize
 
 # Waves of requests double in size up to this many pages per connection.
 _MAX_WAVE = 256
 
+# A gap is spelled out in stretches of this many pages, which are spread over the tasks.
+_STRETCH = 10_000
+
+
+class IncompletePull(RuntimeError):
+    """The order API stopped answering before the short page that ends a pull."""
+
 
 def pull_orders(
-    spark: SparkSession, data_dir: str, endpoint: Endpoint, pull_id: int, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: Endpoint,
+    pull_id: int,
+    page_size: int = PAGE_SIZE,
+    first_page: int = 0,
 ) -> None:
     """Fetch pages in growing parallel waves until one is short, and add them to `order_pages`.
 
-    The endpoint may use `{pull_id}`, `{range_start}` and the inclusive `{range_end}`. A wave
-    without any usable answer ends the pull too; its pages then show as a gap.
+    The endpoint may use `{pull_id}`, `{range_start}` and the inclusive `{range_end}`. Single pages
+    that fail show as gaps. A whole wave without a usable answer raises `IncompletePull` once it is
+    stored, and `refetch_gaps` goes on from there.
     """
-    first, size = 0, endpoint.connections
+    first, size = first_page, endpoint.connections
     while True:
         offsets = spark.range(first * page_size, (first + size) * page_size, page_size)
         wanted = offsets.selectExpr(f"{pull_id}L AS pull_id", "id AS range_start")
@@ -39,21 +53,32 @@ def pull_orders(
         if last_start is not None:
             pages = pages.where(f"range_start <= {last_start}")
         add_to_input(pages, data_dir, "order_pages")
-        if last_start is not None or not usable:
+        if last_start is not None:
             return
+        if not usable:
+            raise IncompletePull(f"Pull {pull_id} got no usable answer from {first * page_size} on")
         first, size = first + size, min(2 * size, _MAX_WAVE * endpoint.connections)
 
 
 def refetch_gaps(
     spark: SparkSession, data_dir: str, endpoint: Endpoint, pull_id: int, page_size: int = PAGE_SIZE
 ) -> None:
-    """Fetch just the pages of a pull that have had no usable answer so far."""
+    """Fetch the pages of a pull that have had no usable answer, and its rest if it never ended."""
     pull = read_input(spark, data_dir, "order_pages").where(f"pull_id = {pull_id}")
-    wanted = landing.page_gaps(pull, page_size).selectExpr(
-        "pull_id",
-        f"explode(sequence(first_range_start, last_range_start, {page_size})) AS range_start",
+    gaps = materialize(landing.page_gaps(pull, page_size))
+    stride = _STRETCH * page_size
+    stretches = f"sequence(first_range_start, last_range_start, {stride})"
+    offsets = f"sequence(start, least(start + {stride - page_size}, last_range_start), {page_size})"
+    wanted = (
+        gaps.where("NOT open_ended")
+        .selectExpr("*", f"explode({stretches}) AS start")
+        .repartition("start")
+        .selectExpr("pull_id", f"explode({offsets}) AS range_start")
     )
     add_to_input(_fetch_pages(wanted, endpoint, page_size), data_dir, "order_pages")
+    if tail := gaps.where("open_ended").first():
+        first_page = tail.first_range_start // page_size
+        pull_orders(spark, data_dir, endpoint, pull_id, page_size, first_page)
 
 
 def pull_rates(dates: DataFrame, data_dir: str, endpoint: Endpoint) -> None:
