@@ -174,13 +174,18 @@ def test_planted_dirt_is_suggested_and_nothing_else(spark):
         *(line(customer_id=str(n), customer_email="guest@shop.example") for n in range(12)),
         *(line(category="books"), line(order_ts="soon"), line(fx_reference_date="2085-01-01")),
         *(line(country="\t"), line(category=None)),
+        *(line(customer_email=" one@shop.example"), line(customer_email="ONE@SHOP.EXAMPLE")),
+        *(line(order_ts="2001-01-01T00:05:00"), line(order_ts="2001-01-02T00:00:00")),
     ]
     found = rule_suggestions.suggest_rules(frame(spark, usual + planted, "orders_raw"))
     assert rows_of(found, "column_name", "rule_kind", "unflagged_rows") == [
         ("category", "variant spelling", 1),
         ("country", "blank value", 1),
+        ("customer_email", "odd writing", 1),
+        ("customer_email", "odd writing", 1),
         ("customer_email", "shared address", 12),
         ("fx_reference_date", "far-off date", 1),
+        ("order_ts", "far-off date", 2),
         ("order_ts", "odd format", 1),
         ("unit_price", "placeholder price", 4),
     ]

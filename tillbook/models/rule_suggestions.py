@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import read_number
+from tillbook.functions.parsing import ORDER_TIME_FORMATS, read_number
 from tillbook.operators import cleaning
-from tillbook.operators.frames import cells, stacked
+from tillbook.operators.frames import stacked
 from tillbook.operators.skew import join_salted
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import ORDER_COLUMNS
@@ -44,6 +44,21 @@ _EXACT = "{}"
 _BLANK = r"coalesce({} RLIKE r'^[\s\p{{Z}}]*$', true)"
 _SPELLING = r"upper(regexp_replace({}, r'^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', ''))"
 _MONTH = "date_format(try_cast({} AS date), 'yyyy-MM')"
+_ORDER_MONTH = "date_format(date(CASE {} END), 'yyyy-MM')".format(
+    " ".join(
+        f"WHEN {{0}} RLIKE r'^{form.shape.replace('{', '{{').replace('}', '}}')}$' "
+        f"THEN {form.reader.format(text='{0}')}"
+        for form in ORDER_TIME_FORMATS
+    )
+)
+_WRITING = (
+    r"if({0} RLIKE r'[^\s\p{{Z}}]', concat_ws(', ', "
+    r"CASE WHEN {0} NOT RLIKE r'\p{{Lu}}' THEN 'lower case' "
+    r"WHEN {0} RLIKE r'\p{{Ll}}' THEN 'mixed case' ELSE 'upper case' END, "
+    r"if({0} RLIKE r'^[\s\p{{Z}}]|[\s\p{{Z}}]$', 'padded', NULL), "
+    r"if({0} RLIKE r'\p{{Cc}}', 'with a control character', NULL), "
+    r"if(length({0}) > 500, 'very long', NULL)), 'blank')"
+)
 # Words become 'a' and numbers '9', but those too long for an id or a time in seconds '#'.
 _SHAPE = (
     r"regexp_replace(regexp_replace(regexp_replace("
@@ -54,15 +69,13 @@ _SHAPE = (
 def suggest_rules(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Candidate rules, each with its `matching_rows` and the `unflagged_rows` that pass today.
 
-    Candidates that the present rules already cover in full are left out. In the `example` of an
-    id, a time or a product code, every digit is shown as 9.
+    Candidates that the present rules already cover in full are left out.
     """
     lines = raw.withColumn("passes", cleaning.passes(rules))
-    all_cells = cells(lines.withColumns(_masks()), ORDER_COLUMNS, "column_name", ["passes"])
     row_count, values, offers = concurrently(
         raw.sparkSession,
         raw.count,
-        lambda: materialize(_tally(all_cells, "column_name", "value")),
+        lambda: materialize(_kinds_of_value(lines)),
         lambda: materialize(_tally(lines, "sku", "currency", "unit_price")),
     )
     filled = values.where(f"NOT {_BLANK.format('value')}")
@@ -70,18 +83,32 @@ def suggest_rules(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         _blank_values(values),
         _stray_labels(filled, row_count),
         _odd_formats(filled, row_count),
-        _far_off_dates(filled),
+        _odd_writing(filled, row_count),
+        _far_off_dates(filled, "fx_reference_date", _MONTH),
+        _far_off_dates(filled, "order_ts", _ORDER_MONTH),
         _placeholder_prices(offers),
         _shared_addresses(lines),
     ).where("unflagged_rows > 0")
 
 
-def _masks() -> dict[str, Column]:
-    """Columns with very many values, cut down to what detectors look at so that few remain."""
-    return {
-        **{name: F.translate(name, "012345678", "999999999") for name in CODE_COLUMNS},
-        **{name: F.expr(f"if({_BLANK.format(name)}, {name}, 'a')") for name in FREE_TEXT_COLUMNS},
-    }
+def _kinds_of_value(lines: DataFrame) -> DataFrame:
+    """A tally of every cell. Values that no detector tells apart count under the least of them."""
+
+    def kind(name: str) -> str:
+        if name in FREE_TEXT_COLUMNS:
+            return _WRITING.format(name)
+        month = _ORDER_MONTH.format(name) if name == "order_ts" else "NULL"
+        any_digits = f"concat_ws('|', translate({name}, '012345678', '999999999'), {month})"
+        return any_digits if name in CODE_COLUMNS else name
+
+    cells = ", ".join(f"'{name}', {name}, {kind(name)}" for name in ORDER_COLUMNS)
+    return (
+        lines.selectExpr("passes", f"stack({len(ORDER_COLUMNS)}, {cells})")
+        .toDF("passes", "column_name", "value", "kind")
+        .groupBy("column_name", "kind")
+        .agg(F.min("value").alias("value"), *_counts())
+        .drop("kind")
+    )
 
 
 def _blank_values(values: DataFrame) -> DataFrame:
@@ -113,8 +140,14 @@ def _odd_formats(values: DataFrame, row_count: int) -> DataFrame:
     return _suggest(odd, "'odd format'", _SHAPE, "concat('few values have the shape ', value)")
 
 
-def _far_off_dates(values: DataFrame) -> DataFrame:
-    months = _regroup(values.where("column_name = 'fx_reference_date'"), _MONTH).withColumn(
+def _odd_writing(values: DataFrame, row_count: int) -> DataFrame:
+    styles = _regroup(values.where(F.col("column_name").isin(*FREE_TEXT_COLUMNS)), _WRITING)
+    odd = styles.where(f"rows < {ODD_FORMAT_SHARE * row_count}")
+    return _suggest(odd, "'odd writing'", _WRITING, "concat('few values are ', value)")
+
+
+def _far_off_dates(values: DataFrame, column_name: str, month: str) -> DataFrame:
+    months = _regroup(values.where(F.col("column_name") == column_name), month).withColumn(
         "day", F.expr("unix_date(try_cast(value AS date))")
     )
     # The windows see one row per calendar month.
@@ -129,7 +162,7 @@ def _far_off_dates(values: DataFrame) -> DataFrame:
             "upper_quartile": F.min(F.expr("if(reached >= 0.75, day, NULL)")).over(column),
         }
     ).where(f"day NOT BETWEEN lower_quartile - {fence} AND upper_quartile + {fence}")
-    return _suggest(far, "'far-off date'", _MONTH, "'far from the months of most lines'")
+    return _suggest(far, "'far-off date'", month, "'far from the months of most lines'")
 
 
 def _placeholder_prices(offers: DataFrame) -> DataFrame:
@@ -169,9 +202,11 @@ def _shared_addresses(lines: DataFrame) -> DataFrame:
 
 def _tally(lines: DataFrame, *by: str) -> DataFrame:
     """Per group, its `rows` and those among them that no present rule flags."""
-    return lines.groupBy(*by).agg(
-        F.count("*").alias("rows"), F.count_if("passes").alias("unflagged")
-    )
+    return lines.groupBy(*by).agg(*_counts())
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("rows"), F.count_if("passes").alias("unflagged")]
 
 
 def _sums() -> list[Column]:
@@ -193,13 +228,13 @@ def _suggest(found: DataFrame, kind: str, feature: str, evidence: str) -> DataFr
     The predicate compares the column's `feature` with `value`. Where that is null, the feature is
     the predicate itself.
     """
-    before, after = feature.format("\0").split("\0")
+    of_column = F.replace(F.lit(feature.format("\0")), F.lit("\0"), F.col("column_name"))
     escaped = F.regexp_replace("value", r"['\\{]", r"\\$0")
     comparison = F.concat(F.lit(" = '"), escaped, F.lit("'"))
     return found.select(
         "column_name",
         F.expr(kind).alias("rule_kind"),
-        F.concat_ws("", F.lit(before), "column_name", F.lit(after), comparison).alias("predicate"),
+        F.concat_ws("", of_column, comparison).alias("predicate"),
         "example",
         F.col("rows").alias("matching_rows"),
         F.col("unflagged").alias("unflagged_rows"),
