@@ -40,11 +40,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """The measured size of flat rows in a join's hash table."""
+    """The measured size of rows in a join's hash table.
+
+    A nested value counts as four times its JSON, in which every item takes two bytes at least.
+    """
     lengths = [
-        f"coalesce(bigint(octet_length(`{name}`)), 0)"
+        f"coalesce(4L * octet_length(to_json(`{name}`)), 0)"
+        if kind.endswith(">")
+        else f"coalesce(bigint(octet_length(`{name}`)), 0)"
         for name, kind in df.dtypes
-        if kind in ("string", "binary")
+        if kind in ("string", "binary") or kind.endswith(">")
     ]
     row = " + ".join([str(row_bytes(len(df.columns))), *lengths])
     return df.selectExpr(f"coalesce(sum({row}), 0)").first()[0]
