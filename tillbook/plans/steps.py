@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from time import sleep
+from uuid import uuid4
+
+from pyspark import InheritableThread
+from pyspark.sql import SparkSession
 
 from tillbook.plans.reporting import log
-from tillbook.sources.run_log import FAILED, SUCCEEDED, Run
+from tillbook.sources.run_log import FAILED, SUCCEEDED, TIMED_OUT, Run
 
 ExitValues = Mapping[str, str | None]
 
+TIMEOUT_SECONDS = 12 * 3600
+
 
 @dataclass(frozen=True)
 class Step:
@@ -22,6 +29,10 @@ class Step:
     retry_seconds: float = 0
 
 
+class StepTimedOut(RuntimeError):
+    """An attempt at a step was cancelled because it took too long."""
+
+
 class StepFailed(RuntimeError):
     """A step failed for good. The steps after it were not run."""
 
@@ -31,25 +42,34 @@ class StepFailed(RuntimeError):
 
 
 def run_steps(
-    run: Run, steps: Sequence[Step], alert: Callable[[str], None] = log.error
+    run: Run,
+    steps: Sequence[Step],
+    alert: Callable[[str], None] = log.error,
+    timeout_seconds: float = TIMEOUT_SECONDS,
 ) -> ExitValues:
-    """Do the steps that the run has not completed yet, and return all exit values."""
+    """Do the steps that the run has not completed yet, and return all exit values.
+
+    An attempt that outlasts the timeout is cancelled, and is retried or alerted like a failed one.
+    """
     done = run.completed_steps()
     for step in steps:
         if step.name not in done:
-            done[step.name] = _attempt(run, step, done, alert)
+            done[step.name] = _attempt(run, step, done, alert, timeout_seconds)
     run.finish()
     return done
 
 
-def _attempt(run: Run, step: Step, done: ExitValues, alert: Callable[[str], None]) -> str | None:
+def _attempt(
+    run: Run, step: Step, done: ExitValues, alert: Callable[[str], None], timeout_seconds: float
+) -> str | None:
     retries_left = step.retries
     while True:
         entry = run.start_attempt(step.name)
         try:
-            exit_value = step.action(done)
+            exit_value = _within(run.spark, timeout_seconds, lambda: step.action(done))
         except Exception as error:
-            run.end_attempt(entry, FAILED, str(error))
+            outcome = TIMED_OUT if isinstance(error, StepTimedOut) else FAILED
+            run.end_attempt(entry, outcome, str(error))
             if not retries_left:
                 message = f"Run {run.run_id} stopped at step {step.name}: {error}"
                 run.raise_alert(entry, message)
@@ -60,3 +80,28 @@ def _attempt(run: Run, step: Step, done: ExitValues, alert: Callable[[str], None
         else:
             run.end_attempt(entry, SUCCEEDED, exit_value)
             return exit_value
+
+
+def _within(spark: SparkSession, seconds: float, action: Callable[[], str | None]) -> str | None:
+    """Run an action in a job group of its own, and cancel the group if the action does not end.
+
+    A thread cannot be killed, but one whose later jobs are refused too can store nothing more.
+    """
+    context, group = spark.sparkContext, f"tillbook-step-{uuid4().hex}"
+    result: Future[str | None] = Future()
+
+    def work() -> None:
+        try:
+            context.setJobGroup(group, "a step of a tillbook run", interruptOnCancel=True)
+            result.set_result(action())
+        except BaseException as error:
+            result.set_exception(error)
+
+    InheritableThread(work, daemon=True).start()
+    try:
+        if wait([result], seconds).done:
+            return result.result()
+        raise StepTimedOut(f"cancelled after {seconds:g} seconds")
+    finally:
+        if not result.done():
+            context._jsc.sc().cancelJobGroupAndFutureJobs(group)

@@ -28,6 +28,7 @@ class Run:
 
     def __init__(self, log: RunLog, run_id: int) -> None:
         self.run_id = run_id
+        self.spark = log.spark
         self._workspace_id = log.workspace_id
         self._folder = Folder(log.spark, f"{log.path}/{run_id:09d}")
 
