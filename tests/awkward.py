@@ -9,7 +9,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.rows import Record, page, quote
+from tests.rows import Record, page, proposal, quote
 from tillbook.operators.monitoring import REFRESH_STEPS
 from tillbook.operators.quality import REPORT_FORMAT
 
@@ -45,7 +45,7 @@ VALUES = {
 
 
 def awkward_inputs(seed: int = 0) -> dict[str, list[Record]]:
-    """The rows of all six inputs."""
+    """The rows of all inputs."""
     random = Random(seed)
     raw = _raw_lines(random)
     return {
@@ -55,6 +55,7 @@ def awkward_inputs(seed: int = 0) -> dict[str, list[Record]]:
         "fx_quotes": _quotes(),
         "fx_responses": _responses(random),
         "refresh_steps": _steps(random),
+        "rule_proposals": _proposals(random),
     }
 
 
@@ -122,6 +123,18 @@ def _pages(random: Random) -> list[Record]:
     return [*pages, page(60, None, pull_id=8), page(61, records[:2], pull_id=9, source_total=2)]
 
 
+def _proposals(random: Random) -> list[Record]:
+    tests = ["equals", "contains", "missing", "unreadable", "below", "above", "Equals", None]
+    rules = []
+    for rule_id in range(300):
+        column = random.choice([*VALUES, "QTY", "weight", None])
+        operand = random.choice([None, "", " ", "%", "1", *sum(VALUES.get(column, ()), [])])
+        decision = random.choice(["approved", "Approved", None, *["declined"] * 12])
+        grouping = {"proposal_id": rule_id // 3, "decision": decision}
+        rules.append(proposal(rule_id, column, random.choice(tests), operand) | grouping)
+    return rules
+
+
 def _quotes() -> list[Record]:
     return [
         quote(1, "2025-01-31", 4.91),

@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame
 from tillbook.queries.catalog import specification
 from tillbook.sources.inputs import INPUT_SCHEMAS
 
+# DuckDB widens sums of whole numbers to HUGEINT.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
@@ -33,18 +41,19 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
 def assert_as_specified(result: DataFrame, name: str, data_dir: str) -> None:
     """The result is what DuckDB gives for the query's SQL over a data folder."""
     columns, rows = specified(name, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == list(columns.items())
     assert_same_rows(map(tuple, result.collect()), rows)
 
 
 @cache
-def specified(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a query's SQL."""
+def specified(name: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns of a query's SQL, with their types as Spark names them, and its rows."""
     with duckdb.connect(config={"threads": 2}) as database:
         for table in INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = database.sql(specification(name))
-        return list(result.columns), result.fetchall()
+        kinds = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return dict(zip(result.columns, kinds)), result.fetchall()
 
 
 def specified_records(name: str, data_dir: str) -> list[dict[str, Any]]:

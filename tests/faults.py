@@ -25,7 +25,7 @@ def add_json_unless_unreachable(folder: Folder, name: str, content: Any) -> None
 @contextmanager
 def stopped_before_commit(warehouse: Warehouse, table_name: str) -> Iterator[None]:
     """Expect the block to fail when it has written the table's files but not yet committed them."""
-    commits = warehouse.path(f"{table_name}/commits")
+    commits = warehouse.path(f"_work/{table_name}/commits")
     _unreachable.add(commits)
     try:
         with pytest.raises(Exception, match="made-up outage"):

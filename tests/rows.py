@@ -68,6 +68,18 @@ def page(page_id: int, body: list[Record] | str | None, **changes: Any) -> Recor
     } | changes
 
 
+def proposal(rule_id: int, column: str | None, test: str | None, operand: str | None) -> Record:
+    """An approved rule, proposed by itself."""
+    return {
+        "rule_id": rule_id,
+        "proposal_id": rule_id,
+        "column_name": column,
+        "test_kind": test,
+        "operand": operand,
+        "decision": "approved",
+    }
+
+
 def frame(spark: SparkSession, rows: Iterable[Record | tuple], schema: str) -> DataFrame:
     """The rows as a frame. `schema` is a list of columns or the name of an input."""
     struct = StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))

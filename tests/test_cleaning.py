@@ -89,7 +89,7 @@ def test_the_quarantine_has_its_schema_even_without_rows(spark, warehouse):
     orders.clean_orders(warehouse, frame(spark, [line(), line()], "orders_raw"))
     counts = orders.clean_orders(warehouse, frame(spark, [line()], "orders_raw"))
     assert (counts.raw_rows, counts.clean_rows, counts.quarantine_rows) == (1, 1, 0)
-    on_disk = spark.read.parquet(*warehouse.quarantine.locations())
+    on_disk = spark.read.parquet(warehouse.quarantine.path)
     orders.require_schema(on_disk, schemas.ORDERS_QUARANTINE)
 
 

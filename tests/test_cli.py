@@ -23,7 +23,7 @@ def run(spark, tmp_path, warehouse, monkeypatch):
 
 def test_each_job_builds_on_the_tables_of_the_one_before(spark, run, warehouse, tmp_path, capsys):
     policy = tmp_path / "policy.toml"
-    policy.write_text("threshold = 100")
+    policy.write_text("threshold = 100\n[expected]\ncustomers = 3")
     for name in ("ingest_order_pages", "clean_orders", "build_fx_rates", "customer_spend_eur"):
         assert run(name) == 0
     assert run("country_category_revenue") == 0
@@ -31,6 +31,8 @@ def test_each_job_builds_on_the_tables_of_the_one_before(spark, run, warehouse,
 
     assert run("daily_refresh", "--run-time", "now", "--policy", str(policy)) == 0
     assert run("quality_verdicts", "--fail-on", "NOT passed") == 0
+    too_few_customers = ("--policy", str(policy), "--fail-on", "NOT passed")
+    assert run("quality_verdicts", *too_few_customers) == cli.CONDITION_MET
     assert run("refresh_freshness", "--check-time", "now", "--fail-on", "overdue") == 0
     far_future = ("--check-time", "2999-01-01", "--fail-on", "overdue")
     assert run("refresh_freshness", *far_future) == cli.CONDITION_MET
@@ -39,7 +41,7 @@ def test_each_job_builds_on_the_tables_of_the_one_before(spark, run, warehouse,
     assert rows_of(spark.read.parquet(str(tmp_path / "top"))) == [(1, 2, 100.0)]
 
     assert run("export_results_csv") == 0
-    (export,) = Path(*warehouse.csv("customer_spend_eur").locations()).glob("*.csv")
+    (export,) = Path(warehouse.csv("customer_spend_eur").path).glob("*.csv")
     assert export.read_text() == "customer_id,total_spend_eur\n2,100.0\n1,10.0\n"
     assert rows_of(warehouse.csv("data_quality_check").read(), "countries") == [(1,)]
 
@@ -47,7 +49,7 @@ def test_each_job_builds_on_the_tables_of_the_one_before(spark, run, warehouse,
     cli.main(["sql", warehouse.root, "SELECT reject_reason FROM orders_quarantine"])
     assert "duplicate row" in capsys.readouterr().out
     cli.main(["superseded", warehouse.root])
-    replaced = [Path(folder).parent.name for folder in capsys.readouterr().out.splitlines()]
+    replaced = [Path(folder).parents[1].name for folder in capsys.readouterr().out.splitlines()]
     assert replaced == ["country_category_revenue", "customer_spend_eur", "fx_rates"]
 
 

@@ -8,53 +8,65 @@ from pathlib import Path
 from tests.compare import assert_as_specified, rows_of
 from tests.faults import stopped_before_commit
 from tests.rows import frame, line, message
-from tillbook.operators import cleaning
-from tillbook.plans import orders
-from tillbook.plans.incremental_lines import ChangeMerger, MarkLoader, release_quarantine
-from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
+from tillbook.plans import incremental_lines, incremental_money, orders
 from tillbook.queries import incremental
 from tillbook.queries.shop import Settings
+from tillbook.sources.tables import Table
 
 
-def clean(spark, *lines):
-    return cleaning.clean_lines(frame(spark, lines, "orders_raw"))
+def store(spark, warehouse, *lines):
+    raw = frame(spark, lines, "orders_raw")
+    orders.clean_orders(warehouse, raw, by_date=True)
+    return raw
 
 
 def feed(spark, *messages):
     return frame(spark, messages, "order_feed")
 
 
+def upserted_keys(monkeypatch, table_name: str) -> list[tuple]:
+    """A list that gains the keys of every upsert into the table."""
+    keys_seen, upsert = [], Table.upsert
+
+    def recording(table, rows, keys, *more, **options):
+        if table.name == table_name:
+            keys_seen.extend(rows_of(rows, *keys))
+        upsert(table, rows, keys, *more, **options)
+
+    monkeypatch.setattr(Table, "upsert", recording)
+    return keys_seen
+
+
 def test_a_merge_rewrites_only_the_dates_that_gain_or_lose_rows(spark, warehouse):
     moved, removed, untouched = (
         {"sku": str(day), "order_ts": f"0{day}/03/2025 10:00"} for day in (1, 2, 3)
     )
-    merger = ChangeMerger(warehouse)
-    merger.open(clean(spark, line(**moved), line(**removed), line(**untouched)))
-    before = merger.lines.locations()
-    merger.load(
-        feed(
-            spark,
-            message(1, "2025-07-01", sku="1", order_ts="09/03/2025 10:00"),
-            message(2, "2025-07-01", **removed, status="test"),
-            message(3, "2025-07-01", sku=" "),
-        )
+    store(spark, warehouse, line(**moved), line(**removed), line(**untouched))
+    before = warehouse.clean.read().inputFiles()
+    messages = feed(
+        spark,
+        message(1, "2025-07-01", sku="1", order_ts="09/03/2025 10:00"),
+        message(2, "2025-07-01", **removed, status="test"),
+        message(3, "2025-07-01", sku=" "),
     )
-    assert rows_of(merger.lines.read(), "sku", "order_date", "origin") == [
-        ("1", date(2025, 3, 9), "feed"),
-        ("3", date(2025, 3, 3), "snapshot"),
+    incremental_lines.merge_feed(warehouse, messages)
+    assert rows_of(warehouse.clean.read_stored(), "sku", "order_date", "_feed_id") == [
+        ("1", date(2025, 3, 9), 1),
+        ("3", date(2025, 3, 3), None),
     ]
-    kept = [Path(folder).name for folder in merger.lines.locations() if folder in before]
+    after = warehouse.clean.read().inputFiles()
+    kept = [Path(file).parent.name for file in after if file in before]
     assert kept == ["order_date=2025-03-03"]
-    assert rows_of(merger.quarantine.read(), "feed_id", "reject_reason") == [
+    assert rows_of(warehouse.quarantine.read(), "sku", "reject_reason") == [("2", "test order")]
+    assert rows_of(warehouse.rejected_messages.read(), "feed_id", "reject_reason") == [
         (2, "test order"),
         (3, "missing line key"),
     ]
 
 
 def test_loading_by_mark_twice(spark, warehouse):
-    loader = MarkLoader(warehouse)
-    loader.open(clean(spark, line(sku="old"), line(sku="changed"), line(sku="x", order_ts=None)))
-    assert loader.mark() == datetime(2025, 3, 4, 10, 11, 12)
+    store(spark, warehouse, line(sku="old"), line(sku="changed"), line(sku="x", order_ts=None))
+    assert incremental_lines.mark(warehouse) == datetime(2025, 3, 4, 10, 11, 12)
     messages = feed(
         spark,
         message(1, "2025-07-01", sku="on the mark"),
@@ -63,49 +75,58 @@ def test_loading_by_mark_twice(spark, warehouse):
         message(4, "2025-07-02", sku="new", order_ts="06/03/2025 10:00", qty="2"),
         message(5, "2025-07-03", sku="new", order_ts="09/03/2025 10:00", qty="0"),
     )
+    with stopped_before_commit(warehouse, "feed_merged"):
+        incremental_lines.load_after_mark(warehouse, messages)
+    versions = set()
     for _ in range(2):
-        loader.load(messages)
-        assert rows_of(loader.lines.read(), "sku", "qty", "merge_action") == [
+        incremental_lines.load_after_mark(warehouse, messages)
+        assert rows_of(warehouse.clean.read_stored(), "sku", "qty", "_merge_action") == [
             ("changed", 1, "updated"),
             ("new", 2, "inserted"),
             ("old", 1, "kept"),
             ("x", 1, "kept"),
         ]
-        rejected = loader.quarantine.read()
+        rejected = warehouse.rejected_messages.read()
         assert rows_of(rejected, "feed_id", "reject_reason") == [(5, "invalid quantity")]
-        assert (loader.mark(), loader.lines.head().version) == (datetime(2025, 3, 7, 10), 2)
-
-
-def test_a_load_writes_only_its_customers_and_takes_amounts_back_exactly(spark, warehouse):
-    spend = RunningSpend(warehouse, frame(spark, [], "fx_quotes"))
-    spend.open(
-        clean(
-            spark,
-            line(sku="cent", unit_price="0.01"),
-            line(sku="typo", unit_price="1e30"),
-            line(sku="reassigned", customer_id="2"),
-            line(sku="untouched", customer_id="3"),
-        )
+        assert incremental_lines.mark(warehouse) == datetime(2025, 3, 7, 10)
+        versions.add(warehouse.clean.head().version)
+    assert len(versions) == 1
+
+
+def test_a_load_writes_only_its_customers_and_takes_amounts_back_exactly(
+    spark, warehouse, monkeypatch
+):
+    store(
+        spark,
+        warehouse,
+        line(sku="cent", unit_price="0.01"),
+        line(sku="typo", unit_price="1e30"),
+        line(sku="reassigned", customer_id="2"),
+        line(sku="untouched", customer_id="3"),
     )
-    spend.load(
-        feed(
-            spark,
-            message(1, "2025-07-01", sku="typo", status="refunded"),
-            message(2, "2025-07-01", sku="reassigned", customer_id="4"),
-        )
+    quotes = frame(spark, [], "fx_quotes")
+    written = upserted_keys(monkeypatch, warehouse.spend.name)
+    incremental_money.follow_lines(warehouse, quotes)
+    messages = feed(
+        spark,
+        message(1, "2025-07-01", sku="typo", status="refunded"),
+        message(2, "2025-07-01", sku="reassigned", customer_id="4"),
     )
-    assert rows_of(spend.read()) == [(1, 0.01, 1), (3, 10.0, 1), (4, 10.0, 1)]
-    written = spark.read.parquet(spend.ledger.balances.locations()[-1])
-    assert rows_of(written, "customer_id") == [(1,), (2,), (4,)]
+    incremental_lines.merge_feed(warehouse, messages)
+    incremental_money.follow_lines(warehouse, quotes)
+    assert rows_of(warehouse.spend.read()) == [(1, 0.01), (3, 10.0), (4, 10.0)]
+    assert written == [(1,), (2,), (4,)]
 
 
 def test_countries_enter_and_leave_the_revenue_table(spark, warehouse):
-    revenue = RunningRevenue(warehouse, frame(spark, [], "fx_quotes"))
-    revenue.open(clean(spark, line(unit_price="40000")))
-    revenue.load(feed(spark, message(1, "2025-07-01", sku="P-2")))
+    raw, quotes = store(spark, warehouse, line(unit_price="40000")), frame(spark, [], "fx_quotes")
     moved = message(2, "2025-07-15", country="DE", unit_price="50000")
-    revenue.load(feed(spark, moved))
-    assert rows_of(revenue.history.read()) == [
+    added = message(1, "2025-07-01", sku="P-2")
+    for news, table in [(added, ("RO", 40010)), (moved, ("DE", 50000))]:
+        incremental_lines.merge_feed(warehouse, feed(spark, news))
+        incremental_money.follow_lines(warehouse, quotes)
+        assert rows_of(warehouse.revenue.read()) == [table]
+    assert rows_of(incremental_money.store_revenue_by_load(warehouse, raw, quotes)) == [
         (date(2025, 6, 30), "RO", 40010.0),
         (date(2025, 7, 14), "DE", 50000.0),
     ]
@@ -120,25 +141,27 @@ def test_a_second_merge_of_rates_changes_none(spark, warehouse, awkward_dir):
     assert rows_of(second, *rate) == rows_of(first, *rate)
 
 
-def test_restating_ends_at_the_full_refresh_even_after_a_stop(spark, warehouse, awkward_dir):
+def test_restating_ends_at_the_full_refresh_even_after_a_stop(
+    spark, warehouse, awkward_dir, monkeypatch
+):
     settings = Settings(warehouse.root)
     with stopped_before_commit(warehouse, "customer_spend_eur"):
         incremental.restate_customer_spend(spark, awkward_dir, settings)
+    written = upserted_keys(monkeypatch, warehouse.spend.name)
     restated = incremental.restate_customer_spend(spark, awkward_dir, settings)
     assert_as_specified(restated, "restate_customer_spend", awkward_dir)
     assert_as_specified(warehouse.spend.read(), "customer_spend_eur", awkward_dir)
-    assert spark.read.parquet(warehouse.spend.locations()[-1]).count() == restated.count()
+    assert written == rows_of(restated, "customer_id")
     assert incremental.restate_customer_spend(spark, awkward_dir, settings).isEmpty()
 
 
-def test_a_corrected_line_is_released_once(spark, warehouse):
+def test_a_corrected_line_is_released_once_in_place_of_all_its_rows(spark, warehouse):
     raw = [line(qty="0"), line(qty="0"), line(category=None), line(sku="waits", qty="0")]
-    orders.store_quarantine(warehouse, frame(spark, raw, "orders_raw"))
+    store(spark, warehouse, *raw)
     for _ in range(2):
-        release_quarantine(warehouse, feed(spark, message(1, "2025-07-01", qty="2")))
-        released = warehouse.keyed("orders_released", ["order_id", "sku"]).read()
-        assert rows_of(released, "sku", "line_total") == [("P-1", 20.0)]
+        correction = feed(spark, message(1, "2025-07-01", qty="2"))
+        incremental_lines.release_quarantine(warehouse, correction)
+        assert rows_of(warehouse.clean.read(), "sku", "line_total") == [("P-1", 20.0)]
         assert rows_of(warehouse.quarantine.read(), "sku", "reject_reason") == [
-            ("P-1", "duplicate row"),
-            ("waits", "invalid quantity"),
+            ("waits", "invalid quantity")
         ]

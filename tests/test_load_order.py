@@ -6,61 +6,61 @@ import pytest
 
 from tests.compare import assert_as_specified, assert_same_rows, rows_of, specified
 from tests.faults import stopped_before_commit
-from tillbook.plans import ledger
-from tillbook.plans.incremental_lines import ChangeMerger
-from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
-from tillbook.queries.shop import Shop
+from tillbook.operators import cleaning
+from tillbook.plans.incremental_lines import merge_feed
+from tillbook.plans.incremental_money import follow_lines, store_revenue_by_load
+from tillbook.queries import incremental
+from tillbook.queries.shop import Settings, Shop
 
 
 def merged_lines_with_stops(shop, loads, warehouse, awkward_dir):
-    merger = ChangeMerger(warehouse)
-    merger.open(shop.clean())
-    merger.load(loads[0])
-    for load, table in zip(loads[1:], ["orders_current", "orders_current_versions"]):
+    for load, table in zip(loads, ["orders_quarantine", "orders_clean", "feed_merged"]):
         with stopped_before_commit(warehouse, table):
-            merger.load(load)
-        merger.load(load)
-    assert_as_specified(merger.lines.read().drop("order_date"), "merge_changed_lines", awkward_dir)
+            merge_feed(warehouse, load)
+        merge_feed(warehouse, load)
+    files = warehouse.clean.read().inputFiles()
+    rejected = rows_of(warehouse.rejected_messages.read(), "feed_id")
 
-    files, rejected = merger.lines.locations(), rows_of(merger.quarantine.read(), "feed_id")
-    merger.load(shop.feed())
-    assert merger.lines.locations() == files
-    assert rows_of(merger.quarantine.read(), "feed_id") == sorted(set(rejected))
+    merged = incremental.merge_changed_lines(warehouse.spark, awkward_dir, Settings(warehouse.root))
+    assert_as_specified(merged, "merge_changed_lines", awkward_dir)
+    assert sorted(merged.inputFiles()) == sorted(files)
+    assert rows_of(warehouse.rejected_messages.read(), "feed_id") == sorted(set(rejected))
+    recleaned = cleaning.quarantined(cleaning.judge_lines(shop.raw()))
+    assert rows_of(warehouse.quarantine.read()) == rows_of(recleaned)
 
 
 def running_spend_with_stops(shop, loads, warehouse, awkward_dir):
-    spend = RunningSpend(warehouse, shop.quotes(), name="spend")
-    spend.open(shop.clean())
-    assert_as_specified(spend.read().drop("line_count"), "customer_spend_eur", awkward_dir)
-    spend.load(loads[0])
-    for load, table in zip(loads[1:], ["spend_journal", "spend"]):
+    follow_lines(warehouse, shop.quotes())
+    assert_as_specified(warehouse.spend.read(), "customer_spend_eur", awkward_dir)
+    merge_feed(warehouse, loads[0])
+    for load, table in zip(loads[1:], ["customer_spend_eur", "customer_spend_eur_balances"]):
         with stopped_before_commit(warehouse, table):
-            spend.load(load)
-        spend.load(load)
+            follow_lines(warehouse, shop.quotes().where("quote_id % 2 = 0"))
+        merge_feed(warehouse, load)
+    follow_lines(warehouse, shop.quotes())
     _, expected = specified("incremental_customer_spend", awkward_dir)
-    assert_same_rows(rows_of(spend.read().drop("line_count")), [row[:2] for row in expected])
+    assert_same_rows(rows_of(warehouse.spend.read()), [row[:2] for row in expected])
 
 
 def weekly_revenue_with_a_repeat(shop, loads, warehouse, awkward_dir):
-    revenue = RunningRevenue(warehouse, shop.quotes())
-    revenue.open(shop.clean())
+    follow_lines(warehouse, shop.quotes())
     for load in [*loads, loads[0]]:
-        revenue.load(load)
-    assert_as_specified(revenue.history.read(), "incremental_country_revenue", awkward_dir)
+        merge_feed(warehouse, load)
+    follow_lines(warehouse, shop.quotes())
+    history = store_revenue_by_load(warehouse, shop.snapshot(), shop.quotes())
+    assert_as_specified(history, "incremental_country_revenue", awkward_dir)
 
 
 @pytest.fixture(scope="module")
 def scenario_checks(spark, start_cases, awkward_dir):
     def check(scenario) -> None:
         shop = Shop(spark, awkward_dir)
+        shop.store_lines(by_date=True)
         # The loads overlap and follow no order of arrival.
         loads = [shop.feed().where(f"feed_id % 3 = {n} OR feed_id % 7 = 0") for n in (2, 0, 1)]
         scenario(shop, loads, shop.warehouse, awkward_dir)
 
-    with pytest.MonkeyPatch.context() as patch:
-        # Journals are shortened this early so that three loads meet it.
-        patch.setattr(ledger, "COMPACT_AT", 3)
-        yield start_cases(test_loads_in_any_order, check)
+    return start_cases(test_loads_in_any_order, check)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
@@ -69,6 +70,23 @@ def test_a_failing_rate_step_is_tried_three_times_before_the_alert(refresh, ware
     refresh.send.assert_not_called()
 
 
+def test_a_hung_step_is_cancelled_logged_and_alerted(spark, refresh, warehouse):
+    def hang(dates, *inputs):
+        asleep = spark.range(1).where("reflect('java.lang.Thread', 'sleep', 600000L) = ''")
+        try:
+            asleep.count()
+        finally:
+            ended.set()
+
+    ended = Event()
+    with pytest.raises(steps.StepFailed, match="cancelled after 2 seconds"):
+        replace(refresh, rate_source=hang, rate_retries=0, timeout_seconds=2).run(MONDAY)
+    assert ended.wait(60) and not warehouse.spend.exists()
+    attempts = refresh_log(warehouse).steps()
+    assert rows_of(attempts, "step_name", "outcome") == [("fx_rates", "TimedOut")]
+    refresh.alert.assert_called_once()
+
+
 def test_a_retry_that_succeeds_raises_no_alert(refresh, warehouse, sleep):
     attempts = iter([Mock(side_effect=OSError("made-up outage")), refresh.rate_source])
     replace(refresh, rate_source=lambda *inputs: next(attempts)(*inputs)).run(MONDAY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_as_specified
 from tillbook.queries.catalog import all_queries, has_specification
@@ -13,20 +14,35 @@ QUERIES = all_queries()
 FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+def assert_native_plan(df: DataFrame) -> None:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def query_checks(spark, start_cases, sample_dir, awkward_dir, empty_dir):
     data_dirs = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    context, start_writing = spark.sparkContext, DataFrameWriter.__init__
+
+    def check_what_is_written(writer: DataFrameWriter, df: DataFrame) -> None:
+        # Threads that a query starts inherit its local properties.
+        if context.getLocalProperty("test.inputs") == "awkward":
+            assert_native_plan(df.select("*"))
+        start_writing(writer, df)
 
     def check(name: str, inputs: str) -> None:
-        result = QUERIES[name](spark, data_dirs[inputs])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+        context.setLocalProperty("test.inputs", inputs)
+        options = {"database": inputs} if name == "publish_named_tables" else {}
+        result = QUERIES[name](spark, data_dirs[inputs], **options)
+        assert_native_plan(result)
         if has_specification(name):
             assert_as_specified(result, name, data_dirs[inputs])
         else:
             result.collect()
 
-    return start_cases(test_query, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_what_is_written)
+        yield start_cases(test_query, check)
 
 
 @pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])

@@ -21,8 +21,8 @@ STREAMS = [
     (streams.stream_clean_orders, "order_feed", "live_orders_quarantine"),
     (streams.stream_quarantine_orders, "order_feed", "live_orders_quarantine"),
     (streams.stream_upsert_lines, "order_feed", "live_orders_current"),
-    (streams.stream_customer_spend, "order_feed", "live_customer_spend"),
-    (streams.stream_hourly_revenue, "order_feed", "live_hourly_revenue"),
+    (streams.stream_customer_spend, "order_feed", "live_customer_spend_lines"),
+    (streams.stream_hourly_revenue, "order_feed", "live_hourly_revenue_lines"),
     (streams.stream_quality_monitor, "order_feed", "live_quality_windows"),
     (streams.stream_refund_matches, "order_feed", "live_refund_matches"),
     (streams.stream_refresh_silence, "refresh_steps", "live_refresh_alerts"),

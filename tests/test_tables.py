@@ -7,12 +7,14 @@ from datetime import date
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame
-from tillbook.sources import scratch, tables
+from tillbook.sources import scratch
+from tillbook.sources.files import Folder
 
 PAIRS = "key int, value string"
 
@@ -23,14 +25,29 @@ def test_a_table_that_was_never_written(warehouse):
         warehouse.clean.read()
 
 
-def test_a_table_can_be_rebuilt_from_itself_while_a_reader_keeps_its_rows(spark, warehouse):
+def test_a_table_can_be_rebuilt_from_itself_and_its_old_rows_are_kept_aside(spark, warehouse):
     table = warehouse.table("pairs")
     table.replace(frame(spark, [(1, "a"), (1, "a")], PAIRS))
-    earlier, earlier_folders = table.read(), table.locations()
-    table.replace(earlier.distinct())
-    assert rows_of(table.read()) == [(1, "a")]
-    assert earlier.count() == 2
-    assert warehouse.superseded() == earlier_folders
+    table.replace(table.read().distinct())
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == [(1, "a")]
+    assert spark.read.parquet(*warehouse.superseded()).count() == 2
+
+
+def test_a_swap_that_was_cut_short_is_completed_by_the_next_reader(spark, warehouse, monkeypatch):
+    table = warehouse.table("pairs")
+    table.replace(frame(spark, [(1, "old"), (2, "old"), (3, "old")], PAIRS), "key")
+    moves = iter([*3 * [Folder.move], Mock(side_effect=OSError("made-up outage"))])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
+        table.replace_partitions(frame(spark, [(1, "new"), (2, "new")], PAIRS), "key", [1, 2])
+    assert rows_of(table.read_stored()) == [(1, "new"), (2, "new"), (3, "old")]
+
+
+def test_a_folder_that_no_job_wrote_is_left_alone(spark, warehouse):
+    spark.range(2).write.parquet(warehouse.path("numbers"))
+    with pytest.raises(FileExistsError):
+        warehouse.table("numbers").replace(spark.range(5))
+    assert spark.read.parquet(warehouse.path("numbers")).count() == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -51,40 +68,42 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse, monkeypatch):
     assert fast.read().count() == 1
 
 
-def test_appended_rows_are_matched_by_name(spark, warehouse):
+def test_batches_are_matched_by_name_and_stored_once(spark, warehouse):
     table = warehouse.table("texts")
-    table.append(frame(spark, [("a1", "b1")], "a string, b string"), batch=0)
-    table.append(frame(spark, [("b2", "a2")], "b string, a string"), batch=1)
+    table.put_partition(frame(spark, [("a1", "b1")], "a string, b string"), "batch", 0, first=True)
+    for _ in range(2):
+        table.put_partition(frame(spark, [("b2", "a2")], "b string, a string"), "batch", 1)
     with pytest.raises(ValueError, match="Expected"):
-        table.append(frame(spark, [("a3", 3)], "a string, b int"))
-    assert rows_of(table.read_appended(after_version=1)) == [("a2", "b2")]
-    table.compact()
+        table.put_partition(frame(spark, [("a3", 3)], "a string, b int"), "batch", 2)
+    assert rows_of(table.read_stored([1])) == [("a2", "b2", 1)]
     assert rows_of(table.read()) == [("a1", "b1"), ("a2", "b2")]
-    assert (len(table.locations()), table.head().notes) == (1, {"batch": 1})
+    assert (table.head().entering, table.head().notes) == (["batch=1"], {"first": True})
 
 
 def test_replacing_dates_leaves_the_files_of_the_others(spark, warehouse):
     first, second, third = (date(2025, 7, day) for day in (1, 2, 3))
-    table, schema = warehouse.dated("daily", "day"), "day date, value string"
-    table.replace(frame(spark, [(first, "stays"), (second, "goes"), (None, "old")], schema))
-    before = table.locations()
-    table.replace_dates([second, third, None], frame(spark, [(third, "in"), (None, "new")], schema))
-    assert rows_of(table.read()) == [(None, "new"), (first, "stays"), (third, "in")]
-    assert rows_of(table.read_dates([None, second])) == [(None, "new")]
-    assert table.dates() == {None, first, third}
-    assert [Path(kept).name for kept in table.locations() if kept in before] == ["day=2025-07-01"]
-
-
-def test_upserts_equal_a_dictionary_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AT", 4)
-    random, table, expected = Random(6), warehouse.keyed("pairs", ["key"]), {}
+    table, schema = warehouse.table("daily"), "day date, value string"
+    table.replace(frame(spark, [(first, "stays"), (second, "goes"), (None, "old")], schema), "day")
+    before, news = table.read().inputFiles(), frame(spark, [(third, "in"), (None, "new")], schema)
+    with pytest.raises(ValueError, match="outside"):
+        table.replace_partitions(news, "day", [third])
+    table.replace_partitions(news, "day", [second, third, None])
+    assert rows_of(table.read_stored()) == [(None, "new"), (first, "stays"), (third, "in")]
+    assert rows_of(table.read_stored([None, second])) == [(None, "new")]
+    kept = [Path(file).parent.name for file in table.read().inputFiles() if file in before]
+    assert kept == ["day=2025-07-01"]
+
+
+@pytest.mark.parametrize("in_buckets", [False, True])
+def test_upserts_equal_a_dictionary(spark, warehouse, in_buckets):
+    random, table, expected = Random(6), warehouse.table("pairs"), {}
+    target = warehouse.buckets("pairs", "key") if in_buckets else table
     for load in range(8):
         change = {key: random.randrange(3) for key in random.sample([None, 1, 2, 3, 4], k=3)}
         rows = [(key, f"v{load}", not n) for key, n in change.items() for _ in range(max(n, 1))]
-        table.upsert(frame(spark, rows, f"{PAIRS}, gone boolean"), remove="gone")
+        target.upsert(frame(spark, rows, f"{PAIRS}, gone boolean"), ["key"], remove="gone")
         expected |= {key: [(key, f"v{load}")] * n for key, n in change.items()}
         assert_same_rows(rows_of(table.read()), (r for rows in expected.values() for r in rows))
-        assert len(table.locations()) < 4
 
 
 def test_csv_reads_back_exactly_also_outside_spark(spark, warehouse):
@@ -94,7 +113,7 @@ def test_csv_reads_back_exactly_also_outside_spark(spark, warehouse):
     export = warehouse.csv("odd")
     export.replace(frame(spark, rows, "text string, day date, amount double").coalesce(1))
     assert_same_rows(rows_of(export.read()), rows)
-    (file,) = Path(*export.locations()).glob("*.csv")
+    (file,) = Path(export.path).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         assert [record["text"] for record in csv.DictReader(lines)] == [r[0] or "" for r in rows]
 
@@ -102,7 +121,7 @@ def test_csv_reads_back_exactly_also_outside_spark(spark, warehouse):
 def test_an_empty_export_has_its_header(spark, warehouse):
     export = warehouse.csv("none")
     export.replace(frame(spark, [], PAIRS).orderBy("key"))
-    assert [file.read_text() for file in Path(*export.locations()).glob("*.csv")] == ["key,value\n"]
+    assert [file.read_text() for file in Path(export.path).glob("*.csv")] == ["key,value\n"]
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -110,6 +129,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_tables_end_with_their_block_and_nothing_else_does(spark, tmp_path):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_tables():
+        file = Path(urlparse(scratch.materialize(lasting).inputFiles()[0]).path)
+        assert file.exists()
+    Folder(spark, str(tmp_path)).remove_if_temporary()
+    assert not file.exists() and tmp_path.exists() and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     cluster.conf.get.return_value = None

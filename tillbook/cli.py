@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_query_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     readers = {"int": int, "float": float, "date": date.fromisoformat, "datetime": _moment}
+    readers["Sequence[datetime]"] = _moment
     command.set_defaults(command=_run_query, query=query)
     command.add_argument("data_dir", help="the folder that holds the inputs")
     command.add_argument("--warehouse-dir", help="the folder in which tables are kept")
@@ -141,6 +142,7 @@ def _add_query_arguments(command: argparse.ArgumentParser, query: Query) -> None
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=readers.get(option.annotation, str),
+            nargs="+" if option.annotation.startswith("Sequence") else None,
             default=option.default,
             help="default: %(default)s",
         )

@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import read_time
 from tillbook.functions.text import fingerprint_struct, is_present
-from tillbook.functions.times import instant
+from tillbook.functions.times import instant, start_of_week
 from tillbook.operators import cleaning
-from tillbook.operators.frames import last_per_key
+from tillbook.operators.frames import last_per_key, stacked
 from tillbook.operators.ordered import next_value, previous_value, running_sum, scan_in_order
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import join_lookup, row_bytes
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, REFUNDED, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
 from tillbook.sources.scratch import materialize
@@ -28,6 +28,37 @@ MISSING_KEY = "missing line key"
 # The look-backs that are compared by default, from an hour to half a year.
 LOOK_BACK_HOURS = (1, 6, 24, 3 * 24, 7 * 24, 30 * 24, 183 * 24)
 
+# Up to this many order ids are handed to a scan one by one; more only as their range.
+_LISTED_ORDERS = 500
+
+
+class LineKeys:
+    """The keys of some lines, measured once so that they can be sought in several large tables."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        """The lines are read more than once and should be cheap to read."""
+        self._keys = lines.select(*LINE_KEY).distinct()
+        row = f"{row_bytes(2)}L + octet_length(order_id) + octet_length(sku)"
+        count, self._bytes, first, last = lines.selectExpr(
+            "count(*)", f"coalesce(sum({row}), 0)", "min(order_id)", "max(order_id)"
+        ).first()
+        self._may_match = F.col("order_id").between(first, last)
+        if 0 < count <= _LISTED_ORDERS:
+            listed = {row.order_id for row in lines.select("order_id").collect()}
+            self._may_match = F.col("order_id").isin(*listed)
+
+    def among(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with these keys. The scan skips row groups without their order ids."""
+        return self._join(stored.where(self._may_match), "left_semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with any other key, or none."""
+        return self._join(stored, "left_anti")
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        joined = join_lookup(stored, self._keys, LINE_KEY, how, lookup_bytes=self._bytes)
+        return joined.select(*stored.columns)
+
 
 def keyed(feed: DataFrame) -> DataFrame:
     """The rows that can be matched to a line."""
@@ -44,6 +75,32 @@ def winners(feed: DataFrame) -> DataFrame:
     return last_per_key(keyed(feed), LINE_KEY, VERSION_ORDER)
 
 
+def current_source(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw lines, with all rows of each key that the feed mentions replaced by its winner."""
+    unchanged = LineKeys(keyed(feed)).others(snapshot)
+    return unchanged.unionByName(winners(feed).select(*ORDER_COLUMNS))
+
+
+def weekly_moves(feed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Raw lines with the `week` of arrivals in which they enter (`sign` 1) or leave (-1).
+
+    `originals` are the snapshot's rows for the feed's keys.
+    """
+    weekly = keyed(feed).withColumn("week", start_of_week("arrived_at"))
+    # The window sees one version per week, however often a line was sent.
+    in_order = Window.partitionBy(*LINE_KEY).orderBy("week")
+    versions = materialize(
+        last_per_key(weekly, [*LINE_KEY, "week"], VERSION_ORDER).withColumns(
+            {"next_week": F.lead("week").over(in_order), "place": F.row_number().over(in_order)}
+        )
+    )
+    first_weeks = versions.where("place = 1").select(*LINE_KEY, "week")
+    return stacked(
+        versions.selectExpr(*ORDER_COLUMNS, "stack(2, week, 1, next_week, -1) AS (week, sign)"),
+        join_lookup(originals, first_weeks, LINE_KEY).withColumn("sign", F.lit(-1)),
+    ).where("week IS NOT NULL")
+
+
 def latest_order_time(lines: DataFrame) -> datetime | None:
     """The high-water mark of typed lines; None if none has a time."""
     return lines.agg(F.max("order_ts")).first()[0]
@@ -171,15 +228,13 @@ def delay_profile(feed: DataFrame, look_back_hours: Sequence[int] = LOOK_BACK_HO
     )
 
 
-def resolve_quarantine(
-    quarantine: DataFrame, current: DataFrame, rules: Sequence[Rule] = RULES
-) -> DataFrame:
-    """Add to each quarantined row what the feed's winners (`current`) make of it.
+def resolve_quarantine(quarantine: DataFrame, current: DataFrame) -> DataFrame:
+    """Add to each quarantined row what the feed's winners, with their `reject_reason`, make of it.
 
     `resolution` is 'released', 'rejected again' or 'waiting'. It is null for surplus copies, which
     no correction can turn into a line of their own.
     """
-    judged = cleaning.typed(current.withColumn("new_reason", cleaning.first_broken_rule(rules)))
+    judged = cleaning.typed(current.withColumnRenamed("reject_reason", "new_reason"))
     corrections = judged.selectExpr(
         *LINE_KEY, "feed_id", "new_reason", "if(new_reason IS NULL, line_total, NULL) AS line_total"
     )
@@ -195,7 +250,7 @@ def resolve_quarantine(
     )
 
 
-def refunded_lines(feed: DataFrame) -> DataFrame:
+def refunded_lines(feed: DataFrame, *aggregates: Column) -> DataFrame:
     """Each refunded line with the first arrival of its refund and of its sale. Takes streams."""
     return (
         keyed(feed)
@@ -204,19 +259,24 @@ def refunded_lines(feed: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"min(if(status = '{REFUNDED}', arrived_at, NULL)) AS refunded_at"),
             F.expr(f"min(if(status = '{COMPLETED}', arrived_at, NULL)) AS sold_at"),
+            *aggregates,
         )
         .where("refunded_at IS NOT NULL")
     )
 
 
-def match_refunds(refunds: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Add to `refunded_lines` where their sale is found, and whether it came after the refund."""
-    sales = snapshot.where(F.col("status") == COMPLETED).select(*LINE_KEY)
-    sold_earlier = (
-        join_lookup(sales, refunds.select(*LINE_KEY), LINE_KEY, "left_semi")
-        .distinct()
-        .withColumn("in_snapshot", F.lit(True))
-    )
+def sold_lines(snapshot: DataFrame) -> DataFrame:
+    """The key of each completed raw line, once and in order."""
+    sales = snapshot.where(F.col("status") == COMPLETED)
+    return sales.select(*LINE_KEY).distinct().orderBy(*LINE_KEY)
+
+
+def match_refunds(refunds: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add to `refunded_lines` where their sale is found, and whether it came after the refund.
+
+    `sold` are the snapshot's `sold_lines`.
+    """
+    sold_earlier = LineKeys(refunds).among(sold).withColumn("in_snapshot", F.lit(True))
     return (
         refunds.join(sold_earlier, list(LINE_KEY), "left")
         .selectExpr(

@@ -265,6 +265,20 @@ def key_conflicts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def control_figures(table_name: str, df: DataFrame) -> DataFrame:
+    """Per column: its type, rows and nulls, and its sum if it is double, else distinct values."""
+
+    def figures(name: str, kind: str) -> str:
+        distinct = "NULL" if kind == "double" else f"count(DISTINCT `{name}`)"
+        total = f"sum(`{name}`)" if kind == "double" else "NULL"
+        return f"""struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS table_rows,
+            count(*) - count(`{name}`) AS null_rows,
+            bigint({distinct}) AS distinct_values, double({total}) AS value_sum)"""
+
+    columns = df.selectExpr(f"array({', '.join(figures(*c) for c in df.dtypes)}) AS columns")
+    return columns.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+
 def _count_unless(condition: Column) -> Column:
     return F.count("*") - F.count_if(condition)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, total
 from tillbook.operators.frames import side_by_side
 from tillbook.operators.rate_audit import lines_per_date_and_currency
-from tillbook.policy import FOREIGN_CURRENCIES
+from tillbook.operators.spend import spend_summary
+from tillbook.policy import FOREIGN_CURRENCIES, Expected
 
 # The one-line report and the figures that it carries, in order.
 REPORT_FIGURES = ("missing_rates", "negatives", "customers", "countries")
@@ -91,6 +92,72 @@ def accounting_figures(
     )
 
 
+def expected_figures(spend: DataFrame, revenue: DataFrame, expected: Expected) -> DataFrame:
+    """One row: the `spend_summary`, its total in cents, and the expected countries that lack."""
+    wanted = F.lit(list(expected.countries or ())).cast("array<string>")
+    present = revenue.where(F.exists(wanted, lambda country: country.eqNullSafe(F.col("country"))))
+    absent = F.array_except(wanted, F.collect_set(F.struct("country"))["country"])
+    return side_by_side(spend_summary(spend), present.agg(absent.alias("absent"))).selectExpr(
+        "*",
+        "try_cast(rint(coalesce(grand_total_eur, 0) * 100) AS bigint) AS grand_total_cents",
+        "bigint(size(absent)) AS missing_countries",
+    )
+
+
+def stated_expectations(expected: Expected) -> list[Expectation]:
+    """Limits on `expected_figures`, for those of them that are given."""
+    stated = []
+    if expected.customers is not None:
+        stated.append(Expectation("customers", *expected.limits(expected.customers)))
+    if expected.grand_total_eur is not None:
+        limits = expected.limits(round(100 * expected.grand_total_eur))
+        stated.append(Expectation("grand_total_cents", *limits))
+    if expected.countries is not None:
+        stated.append(Expectation("missing_countries", 0, 0))
+    return stated
+
+
+def all_expectations(expected: Expected) -> list[Expectation]:
+    """The standard expectations, narrowed and extended by the stated ones."""
+    return list({e.figure: e for e in (*EXPECTATIONS, *stated_expectations(expected))}.values())
+
+
+def gate(spend: DataFrame, revenue: DataFrame, expected: Expected) -> DataFrame:
+    """One row: whether a run's tables may be `published`, and its `failures` in words."""
+    limits = {e.figure: e[1:] for e in stated_expectations(expected)}
+
+    def within(figure: str) -> Column:
+        is_close = F.col(figure).between(*limits[figure]) if figure in limits else F.lit(True)
+        return is_close.eqNullSafe(True)
+
+    def unless(passed: str, words: str, found: str) -> Column:
+        return F.when(~F.expr(passed), F.concat_ws(" ", F.lit(words), F.col(found).cast("string")))
+
+    failures = F.array(
+        unless("customers_ok", f"expected some {expected.customers} customers, found", "customers"),
+        unless(
+            "total_ok",
+            f"expected a grand total of about {expected.grand_total_eur}, found",
+            "grand_total_eur",
+        ),
+        unless("missing_countries = 0", "expected countries do not qualify:", "absent"),
+    )
+    return (
+        expected_figures(spend, revenue, expected)
+        .withColumns({"customers_ok": within("customers"), "total_ok": within("grand_total_cents")})
+        .withColumn("failures", F.array_compact(failures))
+        .selectExpr(
+            "customers",
+            "grand_total_eur",
+            "customers_ok",
+            "total_ok",
+            "missing_countries",
+            "size(failures) = 0 AS published",
+            "failures",
+        )
+    )
+
+
 def verdicts(figures: DataFrame, expectations: Sequence[Expectation] = EXPECTATIONS) -> DataFrame:
     """Pass or fail for each expectation, from a one-row frame. A failure is a row, not an error."""
 

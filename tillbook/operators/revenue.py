@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, euro_cents, to_money, total
@@ -36,6 +36,11 @@ def country_sums(priced: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def qualifies(in_cents: Column, policy: Policy = STANDARD) -> Column:
+    """Whether an unrounded sum is strictly above the threshold; never null."""
+    return (in_cents > policy.threshold_cents).eqNullSafe(True)
+
+
 def above_threshold(sums: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows whose unrounded `cents` are above the threshold, with `revenue_eur` instead."""
     return (

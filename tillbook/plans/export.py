@@ -32,7 +32,7 @@ def export_results(warehouse: Warehouse, quality_row: DataFrame) -> DataFrame:
     def write(name: str, rows: DataFrame) -> None:
         export = warehouse.csv(name)
         export.replace(rows)
-        log.info("Exported %s to %s", name, *export.locations())
+        log.info("Exported %s to %s", name, export.path)
 
     def prove(name: str, schema: str) -> DataFrame:
         read_back = warehouse.csv(name).read()

@@ -1,108 +1,64 @@
-"""Loading the feed into a date-partitioned clean table, rewriting only the dates that change."""
+"""Merging the feed into the clean table and the quarantine, rewriting only what changes.
+
+The source of a warehouse is its snapshot of raw lines, with each line that merged messages mention
+replaced by their winner. Every job here leaves both tables as a full cleaning of that source would,
+in whatever order the loads come, and can be run again after a stop. The tables must have been
+stored by date; see `orders.clean_orders`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import changes, cleaning
-from tillbook.operators.skew import join_lookup, size_in_bytes
+from tillbook.operators.frames import last_per_key, stacked
+from tillbook.operators.skew import join_lookup
+from tillbook.plans import orders
 from tillbook.policy import RULES, Rule
-from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
+from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, TOTALLED_COLUMNS, VERSION_ORDER
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DatedTable, Table
+from tillbook.sources.tables import Table, distinct_values
 from tillbook.sources.warehouse import Warehouse
 
 
-class MarkLoader:
-    """Loads only lines ordered after a high-water mark.
+def merge_feed(warehouse: Warehouse, feed: DataFrame, rules: Sequence[Rule] = RULES) -> None:
+    """Insert, update and remove lines as the feed's winners say, and set aside keyless messages."""
+    _merge(warehouse, changes.keyed(feed), rules, set_aside=changes.unkeyed(feed))
 
-    This is the cheap way, and it misses late lines and changes that keep their order time; see
-    `changes.missed_by_mark`, and `ChangeMerger` for the complete way.
-    """
 
-    def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
-        self.lines = warehouse.dated("orders_to_mark", "order_date")
-        self.quarantine = warehouse.table("orders_to_mark_quarantine")
-        self._rules = rules
-
-    def open(self, clean: DataFrame) -> None:
-        """Store the lines from before the feed, unless the table exists already."""
-        if not self.lines.exists():
-            self.lines.replace(_dated(clean).withColumn("merge_action", F.lit("kept")))
-
-    def mark(self) -> datetime | None:
-        """The latest order time loaded. It is committed together with the rows that set it."""
-        if noted := self.lines.head().notes.get("mark"):
-            return datetime.fromisoformat(noted)
-        last_date = max(filter(None, self.lines.dates()), default=None)
-        return changes.latest_order_time(self.lines.read_dates([last_date]))
-
-    def load(self, feed: DataFrame) -> None:
-        """Upsert the feed's acceptable lines after the mark, and quarantine the others there."""
-        taken = _judged(changes.keyed(feed).where(changes.is_after_mark(self.mark())), self._rules)
-        good = taken.where("reject_reason IS NULL")
-        # The rejects are stored before the mark moves past them.
-        _, incoming, mark = concurrently(
-            feed.sparkSession,
-            lambda: _quarantine_once(self.quarantine, taken.where("reject_reason IS NOT NULL")),
-            lambda: materialize(_typed_and_dated(changes.winners(good))),
-            # Beaten versions move the mark too, or a rerun would take them for new lines.
-            lambda: changes.latest_order_time(cleaning.typed(good)),
-        )
-        if mark is None:
-            return
-        merge = _Merge(self.lines, incoming.select(*LINE_KEY))
-        known = merge.displaced.select(*LINE_KEY, F.lit("updated").alias("merge_action")).distinct()
-        labelled = incoming.join(known, list(LINE_KEY), "left").fillna({"merge_action": "inserted"})
-        merge.commit(labelled, mark=mark.isoformat())
+def mark(warehouse: Warehouse) -> datetime | None:
+    """The latest order time that `load_after_mark` has taken, or else the clean table's latest."""
+    if noted := warehouse.clean.head().notes.get("mark"):
+        return datetime.fromisoformat(noted)
+    return changes.latest_order_time(warehouse.clean.read())
 
 
-class ChangeMerger:
-    """Keeps a clean table equal to a full refresh of the source, load by load and in any order.
+def load_after_mark(warehouse: Warehouse, feed: DataFrame, rules: Sequence[Rule] = RULES) -> None:
+    """Upsert the feed's acceptable lines that were ordered after the `mark`; set the others aside.
 
-    It remembers the version that it last took for each key, also where that version was rejected,
-    so an older one that comes in a later load cannot undo it.
+    This misses late lines and changes that keep their order time; see `changes.missed_by_mark`.
     """
-
-    def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
-        self.lines = warehouse.dated("orders_current", "order_date")
-        self.quarantine = warehouse.table("orders_current_quarantine")
-        self.versions = warehouse.keyed("orders_current_versions", LINE_KEY)
-        self._rules = rules
-
-    def open(self, clean: DataFrame) -> None:
-        """Store the lines from before the feed, unless the table exists already."""
-        if not self.lines.exists():
-            self.lines.replace(_dated(clean).withColumn("origin", F.lit("snapshot")))
-
-    def load(self, feed: DataFrame) -> None:
-        """Insert, update and remove lines as the load's winners say."""
-        news = changes.winners(feed)
-        if self.versions.exists():
-            news = changes.newer_than(news, self.versions.read(), LINE_KEY, VERSION_ORDER)
-        news = materialize(_judged(news, self._rules))
-        rejected = news.where("reject_reason IS NOT NULL").unionByName(changes.unkeyed(feed))
-        good = news.where("reject_reason IS NULL")
-        incoming = _typed_and_dated(good).withColumn("origin", F.lit("feed"))
-        concurrently(
-            feed.sparkSession,
-            lambda: _quarantine_once(self.quarantine, rejected),
-            lambda: _Merge(self.lines, news.select(*LINE_KEY)).commit(incoming),
-        )
-        # This comes last: until it is stored, running the load again simply redoes the merge.
-        self.versions.upsert(news.select(*LINE_KEY, *VERSION_ORDER))
+    # The mark is fixed first, so that a rerun after a stop takes the same messages.
+    earlier = mark(warehouse) or datetime.min
+    warehouse.clean.note(mark=earlier.isoformat())
+    taken = changes.keyed(feed).where(changes.is_after_mark(earlier))
+    judged = orders.with_verdicts(warehouse, taken, rules)
+    good = judged.where("reject_reason IS NULL").drop("reject_reason")
+    _merge(warehouse, good, rules, set_aside=judged.where("reject_reason IS NOT NULL"))
+    # Beaten versions move the mark too, or a rerun would take them for new lines.
+    if latest := changes.latest_order_time(cleaning.typed(good)):
+        warehouse.clean.note(mark=latest.isoformat())
 
 
 def release_quarantine(
     warehouse: Warehouse, feed: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Move the lines that the feed has corrected from the stored quarantine to `orders_released`.
+    """Merge the messages that correct a quarantined line, which so moves to the clean table.
 
     Returns the quarantine as it was, without surplus copies, with each row's resolution.
     """
@@ -110,54 +66,82 @@ def release_quarantine(
     # Few of the feed's lines are in quarantine, so the others are dropped before any wide shuffle.
     waiting_keys = materialize(quarantine.select(*LINE_KEY).distinct())
     current = materialize(changes.winners(join_lookup(feed, waiting_keys, LINE_KEY, "left_semi")))
-    resolved = materialize(changes.resolve_quarantine(quarantine, current, rules))
+    judged = orders.with_verdicts(warehouse, current, rules)
+    resolved = materialize(changes.resolve_quarantine(quarantine, judged))
     corrections = resolved.where("resolution = 'released'").select("feed_id").distinct()
-    released = current.join(corrections, "feed_id", "left_semi").select(*ORDER_COLUMNS)
-    warehouse.keyed("orders_released", LINE_KEY).upsert(cleaning.typed(released))
-    remaining = resolved.where("NOT resolution <=> 'released'")
-    warehouse.quarantine.replace(remaining.select(*ORDER_COLUMNS, "reject_reason"))
+    _merge(warehouse, current.join(corrections, "feed_id", "left_semi"), rules)
     return resolved.where("resolution IS NOT NULL")
 
 
-class _Merge:
-    """Replacing all stored rows with some keys, wherever in a dated table they lie."""
-
-    def __init__(self, table: DatedTable, keys: DataFrame) -> None:
-        self._table, self._stored = table, table.read()
-        self._keys, self._key_bytes = keys, size_in_bytes(keys)
-        located = self._stored.select(*LINE_KEY, table.date_column)
-        self.displaced = materialize(self._join(located, "left_semi").distinct())
+def _merge(
+    warehouse: Warehouse,
+    messages: DataFrame,
+    rules: Sequence[Rule],
+    set_aside: DataFrame | None = None,
+) -> None:
+    merged, feed_quarantine = warehouse.merged_messages, warehouse.rejected_messages
+    fresh = _not_yet_in(merged, messages)
+    news = changes.winners(fresh.drop("arrival_date"))
+    if merged.exists():
+        held = changes.LineKeys(fresh).among(merged.read().select(*LINE_KEY, *VERSION_ORDER))
+        held = last_per_key(held, LINE_KEY, VERSION_ORDER)
+        news = changes.newer_than(news, held, LINE_KEY, VERSION_ORDER)
+    news = materialize(orders.with_verdicts(warehouse, news, rules))
+    keys, rejected = changes.LineKeys(news), news.where("reject_reason IS NOT NULL")
+    unusable = rejected if set_aside is None else rejected.unionByName(set_aside)
+    concurrently(
+        warehouse.spark,
+        lambda: _update_clean(warehouse, keys, news.where("reject_reason IS NULL")),
+        lambda: _update_quarantine(warehouse.quarantine, keys, rejected),
+        lambda: _add(feed_quarantine, _not_yet_in(feed_quarantine, unusable)),
+    )
+    # This comes last: until it is stored, running the load again simply redoes the merge.
+    _add(merged, fresh)
+
+
+def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame) -> None:
+    """Replace the keys' lines, after recording for the running totals which leave and enter."""
+    clean = warehouse.clean
+    bookkeeping = clean.read_stored().select(*LINE_KEY, "order_date", "_feed_id", "_merge_action")
+    located = materialize(keys.among(bookkeeping).distinct())
+    earlier = located.drop("order_date").distinct()
+    action = """CASE WHEN _merge_action IS NULL THEN 'inserted'
+                     WHEN _feed_id = feed_id THEN _merge_action
+                     ELSE 'updated' END AS _merge_action"""
+    labelled = good.join(earlier, list(LINE_KEY), "left").selectExpr(
+        *ORDER_COLUMNS, action, "feed_id AS _feed_id"
+    )
+    incoming = materialize(orders.with_order_date(cleaning.typed(labelled)))
+    if dates := distinct_values(stacked(located, incoming), "order_date"):
+        stored, displaced = clean.read_stored(dates), changes.LineKeys(located)
+        moved = stacked(
+            displaced.among(stored).selectExpr(*TOTALLED_COLUMNS, "-1 AS sign"),
+            incoming.selectExpr(*TOTALLED_COLUMNS, "1 AS sign"),
+        )
+        edition = clean.head().version + 1
+        warehouse.line_changes.put_partition(moved, "edition", edition)
+        rows = displaced.others(stored).unionByName(incoming)
+        clean.replace_partitions(rows, "order_date", dates, edition=edition)
 
-    def commit(self, incoming: DataFrame, **notes: Any) -> None:
-        """Rewrite the dates that lose a displaced row or gain an incoming one."""
-        day = self._table.date_column
-        # One value per partition of the table, which is what a commit lists anyway.
-        touched = self.displaced.select(day).union(incoming.select(day)).distinct().collect()
-        if dates := [row[0] for row in touched]:
-            names = ", ".join(f"'{value or ''}'" for value in dates)
-            concerned = self._stored.where(f"coalesce(string({day}), '') IN ({names})")
-            staying = self._join(concerned, "left_anti")
-            self._table.replace_dates(dates, staying.unionByName(incoming), **notes)
 
-    def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        return join_lookup(stored, self._keys, LINE_KEY, how, lookup_bytes=self._key_bytes)
+def _update_quarantine(quarantine: Table, keys: changes.LineKeys, rejected: DataFrame) -> None:
+    incoming = orders.with_order_month(rejected.select(*ORDER_COLUMNS, "reject_reason"))
+    located = keys.among(quarantine.read_stored())
+    if months := distinct_values(stacked(located, incoming), "order_month"):
+        rows = keys.others(quarantine.read_stored(months)).unionByName(incoming)
+        quarantine.replace_partitions(rows, "order_month", months)
 
 
-def _quarantine_once(table: Table, rejected: DataFrame) -> None:
-    """Append rejected messages, leaving out those that a redelivery or a rerun brings again."""
-    rejected = rejected.distinct()
+def _not_yet_in(table: Table, messages: DataFrame) -> DataFrame:
+    """Each message once, without those that a redelivery or a rerun brings again."""
+    dated = messages.select(*dict.fromkeys([*VERSION_ORDER, *ORDER_COLUMNS, *messages.columns]))
+    dated = dated.withColumn("arrival_date", F.expr("date(arrived_at)"))
     if table.exists():
-        rejected = rejected.join(table.read(), "feed_id", "left_anti")
-    table.append(rejected)
-
-
-def _judged(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return messages.withColumn("reject_reason", cleaning.first_broken_rule(rules))
-
-
-def _typed_and_dated(messages: DataFrame) -> DataFrame:
-    return _dated(cleaning.typed(messages.selectExpr(*ORDER_COLUMNS)))
+        known = table.read_stored(distinct_values(dated, "arrival_date"))
+        dated = dated.join(known.select("feed_id"), "feed_id", "left_anti")
+    return materialize(dated.distinct())
 
 
-def _dated(clean: DataFrame) -> DataFrame:
-    return clean.withColumn("order_date", F.expr("date(order_ts)"))
+def _add(table: Table, messages: DataFrame) -> None:
+    if not (table.exists() and messages.isEmpty()):
+        table.upsert(messages, ["feed_id"], "arrival_date")

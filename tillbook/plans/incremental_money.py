@@ -2,89 +2,209 @@
 
 from __future__ import annotations
 
-from datetime import date
+from abc import ABC, abstractmethod
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import to_money
 from tillbook.functions.times import start_of_week
 from tillbook.operators import changes, cleaning, rates, revenue, spend
-from tillbook.plans.ledger import Ledger, WeeklyLedger
+from tillbook.operators.balances import balance_cents, entries, net
+from tillbook.operators.frames import stacked
+from tillbook.plans import money, orders
+from tillbook.plans.balances import Balances
 from tillbook.policy import STANDARD, Policy
-from tillbook.schemas import RATE_KEY
+from tillbook.schemas import RATE_KEY, TOTALLED_COLUMNS
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Table, distinct_values
 from tillbook.sources.warehouse import Warehouse
 
 
-class _RunningTotals:
-    """A ledger of each line's current version, priced at the quotes known when it is booked."""
+class RunningTotals(ABC):
+    """Keeps a money table in step with the stored lines and rates.
 
-    def __init__(self, ledger: Ledger, counted: Column, quotes: DataFrame, policy: Policy) -> None:
-        self.ledger = ledger
-        self.policy = policy
-        self._counted = F.col("status").isin(*policy.statuses) & counted
-        self._calendar = rates.calendar_of(quotes, policy.currencies)
-
-    def open(self, clean: DataFrame) -> None:
-        """Store the totals of the lines from before the feed, unless that has been done."""
-        counted = clean.where(self._counted).withColumn("counted", F.lit(True))
-        self.ledger.open(self._calendar.with_rate(counted))
-
-    def load(self, feed: DataFrame) -> None:
-        """Add new lines, and take back those that were refunded, rejected or reassigned."""
-        counted = cleaning.passes(self.policy.rules) & self._counted
-        lines = cleaning.typed(changes.keyed(feed).withColumn("counted", counted))
-        self.ledger.post(self._calendar.with_rate(lines))
-
-
-class RunningSpend(_RunningTotals):
-    """Customer spend, in which a load changes only the customers that it touches."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        quotes: DataFrame,
-        policy: Policy = STANDARD,
-        name: str = "running_customer_spend",
-    ) -> None:
-        ledger = Ledger(warehouse, name, ["customer_id"], "total_spend_eur")
-        super().__init__(ledger, F.lit(True), quotes, policy)
+    Its balances note which edition of the lines and which rates they stand for. Catching up books
+    the lines that merges have since taken out or put in, at those rates, and then moves the lines
+    whose rate has changed. So it does not matter which other jobs ran meanwhile, or in what order.
+    After a full cleaning or a change of policy, the totals are built anew.
+    """
 
-    def read(self) -> DataFrame:
-        """Each customer's stored `total_spend_eur` and `line_count`."""
-        return self.ledger.totals().drop("cents")
+    def __init__(self, warehouse: Warehouse, policy: Policy, table: Table, group: str) -> None:
+        self.balances = Balances(warehouse, f"{table.name}_balances", [group])
+        self.policy = policy
+        self.group = group
+        self._warehouse = warehouse
+        self._table = table
+
+    @abstractmethod
+    def counted(self, lines: DataFrame) -> DataFrame:
+        """The lines that add to these totals, if they have a rate."""
+
+    @abstractmethod
+    def listing(self, balances: DataFrame) -> DataFrame:
+        """The money table's columns for each balance, and whether it `is_unlisted` there."""
+
+    def catch_up(self) -> DataFrame:
+        """Change the totals that have to; return the groups that have `repriced_lines`."""
+        inputs = money.money_inputs(self._warehouse, self.policy)
+        held = money.inputs_of(self.balances.table)
+        touched = None
+        if not self._can_follow(held, inputs):
+            lines = self.counted(self._warehouse.clean.read())
+            priced = money.priced_as_stored(self._warehouse, lines)
+            self.balances.rebuild(entries(priced, [self.group]), inputs=inputs)
+        elif held != inputs:
+            touched = self.balances.after(self._entries_since(held, inputs))
+            if money.inputs_of(self._table) == held:
+                rows = self.listing(touched)
+                self._table.upsert(rows, [self.group], remove="is_unlisted", inputs=inputs)
+            self.balances.store(touched, inputs=inputs)
+        stored = self.balances.table.read()
+        if money.inputs_of(self._table) != inputs:
+            listed = self.listing(stored).where("NOT is_unlisted").drop("is_unlisted")
+            self._table.replace(listed, inputs=inputs)
+        if touched is None:
+            touched = stored.withColumn("repriced_lines", F.expr("0L"))
+        return touched.where("repriced_lines > 0").select(self.group, "repriced_lines")
+
+    def _can_follow(self, held: dict[str, Any], inputs: dict[str, Any]) -> bool:
+        cleaned_in = self._warehouse.clean.head().notes.get("cleaned_in", inputs["lines"])
+        return held.get("policy") == inputs["policy"] and held["lines"] >= cleaned_in
+
+    def _entries_since(self, held: dict[str, Any], inputs: dict[str, Any]) -> DataFrame:
+        warehouse = self._warehouse
+        old_rates = money.rates_as_of(warehouse, held["rates"]).toDF(*RATE_KEY, "old_rate")
+        new_rates = warehouse.rates.read().toDF(*RATE_KEY, "new_rate")
+        both_rates = materialize(old_rates.join(new_rates, list(RATE_KEY), "full"))
+        moved_dates = distinct_values(both_rates.where("NOT old_rate <=> new_rate"), "fx_date")
+        # Reference dates follow order dates, so Parquet's statistics let this pass over most files.
+        listed = ", ".join(f"date '{day}'" for day in moved_dates)
+        on_moved_date = f"fx_reference_date IN ({listed})"
+        lines = warehouse.clean.read().where(on_moved_date if moved_dates else "false")
+        lines = lines.selectExpr(*TOTALLED_COLUMNS, "0 AS sign")
+        if editions := range(held["lines"] + 1, inputs["lines"] + 1):
+            lines = stacked(lines, warehouse.line_changes.read_stored(editions))
+        bookings = """inline(CASE
+            WHEN sign != 0 THEN array(
+                (sign AS booked, old_rate AS rate_to_eur, 0 AS repriced_lines))
+            WHEN NOT old_rate <=> new_rate THEN array(
+                (-1 AS booked, old_rate AS rate_to_eur, 0 AS repriced_lines),
+                (1 AS booked, new_rate AS rate_to_eur, 1 AS repriced_lines))
+            END)"""
+        priced = rates.join_rates(self.counted(lines), both_rates).selectExpr("*", bookings)
+        return entries(priced, [self.group, "repriced_lines"], sign="booked")
+
+
+class RunningSpend(RunningTotals):
+    """The customer spend table, in which a load changes only the customers that it touches."""
+
+    def __init__(self, warehouse: Warehouse, policy: Policy = STANDARD) -> None:
+        super().__init__(warehouse, policy, warehouse.spend, "customer_id")
+
+    def counted(self, lines: DataFrame) -> DataFrame:
+        return cleaning.with_status(lines, self.policy.statuses)
+
+    def listing(self, balances: DataFrame) -> DataFrame:
+        total = to_money(balance_cents()).alias("total_spend_eur")
+        return balances.select("customer_id", total, F.expr("line_count = 0 AS is_unlisted"))
+
+
+class RunningRevenue(RunningTotals):
+    """The revenue table. Countries keep accumulating, and enter or leave at the threshold."""
+
+    def __init__(self, warehouse: Warehouse, policy: Policy = STANDARD) -> None:
+        super().__init__(warehouse, policy, warehouse.revenue, "country")
+
+    def counted(self, lines: DataFrame) -> DataFrame:
+        return revenue.revenue_lines(lines, self.policy)
+
+    def listing(self, balances: DataFrame) -> DataFrame:
+        total = to_money(balance_cents()).alias("revenue_eur")
+        is_unlisted = ~revenue.qualifies(balance_cents(), self.policy)
+        return balances.select("country", total, is_unlisted.alias("is_unlisted"))
+
+
+def follow_lines(warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
+    """Bring rates, spend and revenue to what a full refresh gives for the stored clean lines."""
+    update_quoted_rates(warehouse, quotes, policy)
+    totals = RunningSpend(warehouse, policy), RunningRevenue(warehouse, policy)
+    concurrently(warehouse.spark, *(running.catch_up for running in totals))
+
+
+def update_quoted_rates(warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
+    """Give the rate table the quotes in force on just the dates that the clean lines need."""
+    dates = rates.needed_dates(warehouse.clean.read())
+    money.update_rates(warehouse, rates.rate_table(dates, quotes, policy.currencies), policy)
+
+
+def reprice(warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Move existing running totals to these quotes, and return each beside its `previous_eur`."""
+
+    def move(running: RunningTotals, kind: str) -> DataFrame:
+        before = materialize(running.balances.totals("previous_eur").drop("line_count", "cents"))
+        repriced = running.catch_up()
+        return (
+            stacked(running.balances.totals("total_eur"), before, repriced)
+            .transform(net, [running.group])
+            .where("line_count > 0")
+            .fillna({"repriced_lines": 0})
+            .withColumn("total_kind", F.lit(kind))
+        )
+
+    update_quoted_rates(warehouse, quotes, policy)
+    customers, countries = concurrently(
+        warehouse.spark,
+        lambda: move(RunningSpend(warehouse, policy), "customer"),
+        lambda: move(RunningRevenue(warehouse, policy), "country"),
+    )
+    countries = countries.withColumn("qualifies", revenue.qualifies(F.col("cents"), policy))
+    return stacked(customers, countries).drop("line_count", "cents")
 
 
-class RunningRevenue(_RunningTotals):
-    """Country revenue, with the table as it stood after each week of arrivals in `history`.
+def store_revenue_by_load(
+    warehouse: Warehouse, snapshot: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """Store and return the revenue table as it stood after each week of arrivals.
 
-    Countries under the threshold keep accumulating, and enter or leave as they cross it.
+    It works back from the running totals, which must be current, by undoing what later weeks
+    brought. So a backlog takes one pass, and late messages or quotes put earlier weeks right.
     """
-
-    def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        self._weekly = WeeklyLedger(warehouse, "running_revenue", ["country"], "revenue_eur")
-        super().__init__(self._weekly, F.col("category").isin(*policy.categories), quotes, policy)
-        self.history = warehouse.table("country_revenue_by_load")
-
-    def load(self, feed: DataFrame) -> None:
-        super().load(feed)
-        arrived = feed.agg(F.collect_set(start_of_week("arrived_at"))).first()[0]
-        weeks = sorted({*map(str, arrived), *self.history.head().notes.get("weeks", [])})
-        sums = self._weekly.totals_after([date.fromisoformat(week) for week in weeks])
-        self.history.replace(revenue.above_threshold(sums, self.policy), weeks=weeks)
+    messages = warehouse.merged_messages.read()
+    arrivals = stacked(messages, warehouse.rejected_messages.read())
+    weeks = distinct_values(arrivals.withColumn("week", start_of_week("arrived_at")), "week")
+    originals = cleaning.distinct_lines(changes.LineKeys(messages).among(snapshot))
+    moves = revenue.revenue_lines(changes.weekly_moves(messages, originals), policy)
+    good = orders.with_verdicts(warehouse, moves, policy.rules).where("reject_reason IS NULL")
+    priced = rates.calendar_of(quotes, policy.currencies).with_rate(cleaning.typed(good))
+    undone = net(entries(priced, ["country", "week"], sign="-sign"), ["country", "week"])
+    sums = (
+        stacked(RunningRevenue(warehouse, policy).balances.table.read(), undone)
+        .withColumn("load_week", F.explode(F.lit(weeks).cast("array<date>")))
+        .where("week IS NULL OR week > load_week")
+        .drop("week")
+        .transform(net, ["load_week", "country"])
+        .select("load_week", "country", balance_cents().alias("cents"))
+    )
+    history = warehouse.table("country_revenue_by_load")
+    history.replace(revenue.above_threshold(sums, policy))
+    return history.read()
 
 
 def merge_rates(
-    warehouse: Warehouse, new_lines: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
+    warehouse: Warehouse, lines: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Upsert the rates that new lines need and those that newer quotes replace.
+    """Upsert the rates that lines need and those that newer quotes replace; remove none.
 
     Returns the stored table with each row's `previous_rate` and `merge_action`.
     """
-    before = warehouse.rates.read()
-    dates = before.select("fx_date").union(rates.needed_dates(new_lines)).distinct()
-    compared = rates.compare_rates(before, rates.rate_table(dates, quotes, policy.currencies))
-    warehouse.rates.upsert(_changed(compared))
+    before = materialize(warehouse.rates.read())
+    dates = before.select("fx_date").union(rates.needed_dates(lines)).distinct()
+    newer = rates.rate_table(dates, quotes, policy.currencies)
+    unquoted = before.join(newer, list(RATE_KEY), "left_anti")
+    money.update_rates(warehouse, newer.unionByName(unquoted), policy)
     return rates.compare_rates(before, warehouse.rates.read())
 
 
@@ -93,17 +213,24 @@ def restate_spend(
 ) -> DataFrame:
     """Move the stored spend and rates to newer quotes, changing only the customers concerned.
 
-    Returns these customers with their `restated_lines`, `old_spend_eur` and `new_spend_eur`.
+    Those are found from the rates that priced the spend table, whatever the rate table holds by
+    now. Returns them with their `restated_lines`, `old_spend_eur` and `new_spend_eur`.
     """
-    stored = warehouse.rates.read()
-    newer = rates.rate_table(stored.select("fx_date").distinct(), quotes, policy.currencies)
-    compared = materialize(rates.compare_rates(stored, newer))
-    restated = materialize(spend.restated_spend(clean, compared, policy.statuses))
-    before = warehouse.spend.read()
-    warehouse.spend.upsert(restated.drop("restated_lines"))
-    # The rates go last: as long as they are the old ones, a rerun restates the same customers.
-    warehouse.rates.upsert(_changed(compared))
-    return with_earlier_spend(restated, before, "old_spend_eur").selectExpr(
+    held, current = money.inputs_of(warehouse.spend), money.money_inputs(warehouse, policy)
+    starting = current | {"rates": held.get("rates") or current["rates"]}
+    old_rates = materialize(money.rates_as_of(warehouse, starting["rates"]))
+    if held != starting or not current["lines"]:
+        money.store_spend(warehouse, rates.price_at_rates(clean, old_rates), policy, starting)
+    merge_rates(warehouse, clean, quotes, policy)
+    compared = materialize(rates.compare_rates(old_rates, warehouse.rates.read()))
+    restated = spend.restated_spend(clean, compared, policy.statuses)
+    restated = materialize(with_earlier_spend(restated, warehouse.spend.read(), "old_spend_eur"))
+    warehouse.spend.upsert(
+        restated.select("customer_id", "total_spend_eur"),
+        ["customer_id"],
+        inputs=money.money_inputs(warehouse, policy),
+    )
+    return restated.selectExpr(
         "customer_id", "restated_lines", "old_spend_eur", "total_spend_eur AS new_spend_eur"
     )
 
@@ -112,7 +239,3 @@ def with_earlier_spend(customers: DataFrame, earlier: DataFrame, name: str) -> D
     """Add each customer's total from an earlier spend table. The null id matches itself."""
     earlier = earlier.selectExpr("customer_id AS earlier_id", f"total_spend_eur AS {name}")
     return customers.join(earlier, F.expr("customer_id <=> earlier_id"), "left").drop("earlier_id")
-
-
-def _changed(compared: DataFrame) -> DataFrame:
-    return compared.where("merge_action != 'kept'").select(*RATE_KEY, "rate_to_eur")

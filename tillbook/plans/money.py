@@ -1,45 +1,124 @@
-"""Jobs that store the rate, spend and revenue tables, and check them."""
+"""Jobs that store the rate, spend and revenue tables, and check them.
+
+Each table notes the `inputs` that it was made from, so that a later job can tell when it is stale.
+"""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from tillbook.operators import quality, rates, revenue, spend
+from tillbook.plans import orders
 from tillbook.plans.reporting import announce
 from tillbook.policy import STANDARD, Policy
+from tillbook.schemas import RATE_KEY
 from tillbook.session import concurrently
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
-# The log shows this many rows of a listing. The tables themselves are always complete.
+# The log shows this many rows of a stored listing, with their true number and the table's path.
 LISTED_ROWS = 1000
 
+# The inputs from which a rate table can be made.
+QUOTES, ANSWERS = "fx_quotes", "fx_responses"
+
+Inputs = dict[str, Any]
+
+
+def inputs_of(table: Table) -> Inputs:
+    """What a table notes as its inputs; nothing if it was never written."""
+    return table.head().notes.get("inputs", {})
+
+
+def rate_inputs(warehouse: Warehouse, policy: Policy) -> Inputs:
+    """What a rate table for the stored clean lines depends on."""
+    return {"lines": orders.edition(warehouse, policy.rules), "currencies": [*policy.currencies]}
+
+
+def money_inputs(warehouse: Warehouse, policy: Policy) -> Inputs:
+    """What totals over the stored clean lines and rates depend on."""
+    return {
+        "lines": orders.edition(warehouse, policy.rules),
+        "rates": warehouse.rates.head().version,
+        "policy": repr((policy.statuses, policy.categories, policy.threshold_cents)),
+    }
+
+
+def store_rates(
+    warehouse: Warehouse, table: DataFrame, policy: Policy = STANDARD, source: str = QUOTES
+) -> None:
+    """Replace the rate table."""
+    _keep_current_rates(warehouse)
+    warehouse.rates.replace(table, inputs=rate_inputs(warehouse, policy), source=source)
+
+
+def update_rates(
+    warehouse: Warehouse, table: DataFrame, policy: Policy = STANDARD, source: str = QUOTES
+) -> None:
+    """Make the rate table equal to this one by changing just the rows that differ, if any."""
+    if not warehouse.rates.exists():
+        store_rates(warehouse, table, policy, source)
+        return
+    stored = warehouse.rates.read().withColumnRenamed("rate_to_eur", "stored")
+    differing = materialize(
+        table.join(stored, list(RATE_KEY), "full")
+        .where("NOT rate_to_eur <=> stored")
+        .selectExpr(*RATE_KEY, "rate_to_eur", "rate_to_eur IS NULL AS is_gone")
+    )
+    notes = {"inputs": rate_inputs(warehouse, policy), "source": source}
+    if not differing.isEmpty() or warehouse.rates.head().notes != notes:
+        _keep_current_rates(warehouse)
+        warehouse.rates.upsert(differing, RATE_KEY, remove="is_gone", **notes)
+
+
+def rates_as_of(warehouse: Warehouse, version: int) -> DataFrame:
+    """The rate table as it was in one of its versions."""
+    if version == warehouse.rates.head().version:
+        return warehouse.rates.read()
+    return _rate_history(warehouse).read_stored([version]).drop("version")
+
 
 def store_quoted_rates(
     warehouse: Warehouse, lines: DataFrame, quotes: DataFrame, policy: Policy = STANDARD
 ) -> None:
     """Replace the rate table with the quotes in force on the dates that the lines need."""
-    warehouse.rates.replace(rates.rate_table(rates.needed_dates(lines), quotes, policy.currencies))
+    table = rates.rate_table(rates.needed_dates(lines), quotes, policy.currencies)
+    store_rates(warehouse, table, policy)
 
 
 def store_answered_rates(
     warehouse: Warehouse, lines: DataFrame, responses: DataFrame, policy: Policy = STANDARD
 ) -> None:
-    """Replace the rate table with the rate API's answers, and report dates that got none."""
-    dates = rates.needed_dates(lines)
-    warehouse.rates.replace(rates.answered_rate_table(dates, responses, policy.currencies))
-    unanswered = rates.unpriced_dates(warehouse.rates.read(), policy.currencies)
-    announce("Needed dates without a usable answer", unanswered.orderBy("fx_date"), LISTED_ROWS)
+    """Replace the rate table with the rate API's answers, and store the dates that got none."""
+    table = rates.answered_rate_table(rates.needed_dates(lines), responses, policy.currencies)
+    store_rates(warehouse, table, policy, ANSWERS)
+    unanswered = warehouse.table("fx_unanswered_dates")
+    unanswered.replace(rates.unpriced_dates(warehouse.rates.read(), policy.currencies))
+    title = f"Needed dates without a usable answer, in {unanswered.path}"
+    announce(title, unanswered.read().orderBy("fx_date"), LISTED_ROWS)
 
 
-def store_spend(warehouse: Warehouse, priced: DataFrame, policy: Policy = STANDARD) -> None:
-    """Replace the customer spend table, and report its size and grand total."""
-    warehouse.spend.replace(spend.customer_spend(priced, policy.statuses))
+def store_spend(
+    warehouse: Warehouse, priced: DataFrame, policy: Policy = STANDARD, inputs: Inputs | None = None
+) -> None:
+    """Replace the customer spend table, and report its size and grand total.
+
+    Unless other `inputs` are given, the lines are taken to be the stored ones at the stored rates.
+    """
+    inputs = inputs or money_inputs(warehouse, policy)
+    warehouse.spend.replace(spend.customer_spend(priced, policy.statuses), inputs=inputs)
     announce("Customer spend", spend.spend_summary(warehouse.spend.read()))
 
 
-def store_revenue(warehouse: Warehouse, priced: DataFrame, policy: Policy = STANDARD) -> None:
-    """Replace the country revenue table."""
-    warehouse.revenue.replace(revenue.country_revenue(priced, policy))
+def store_revenue(
+    warehouse: Warehouse, priced: DataFrame, policy: Policy = STANDARD, inputs: Inputs | None = None
+) -> None:
+    """Replace the country revenue table. See `store_spend` for `inputs`."""
+    inputs = inputs or money_inputs(warehouse, policy)
+    warehouse.revenue.replace(revenue.country_revenue(priced, policy), inputs=inputs)
 
 
 def priced_as_stored(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
@@ -68,5 +147,16 @@ def stored_figures(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 
 def check_tables(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """List the revenue table and return the `stored_figures`. This changes nothing."""
-    announce("Country revenue", revenue.highest_first(warehouse.revenue.read()), LISTED_ROWS)
+    listing = revenue.highest_first(warehouse.revenue.read())
+    announce(f"Country revenue, in {warehouse.revenue.path}", listing, LISTED_ROWS)
     return stored_figures(warehouse, clean)
+
+
+def _rate_history(warehouse: Warehouse) -> Table:
+    return warehouse.table("fx_rate_history")
+
+
+def _keep_current_rates(warehouse: Warehouse) -> None:
+    """Totals that were priced with the current rates will need them to be repriced."""
+    if version := warehouse.rates.head().version:
+        _rate_history(warehouse).put_partition(warehouse.rates.read(), "version", version)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.operators import cleaning, landing, profiling
+from tillbook.functions.parsing import read_time
+from tillbook.operators import changes, cleaning, landing, profiling, proposals
 from tillbook.operators.frames import row_counts, side_by_side
 from tillbook.plans.reporting import announce, log
 from tillbook.policy import RULES, Rule
@@ -35,6 +38,13 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> Row:
     return totals
 
 
+def source_lines(warehouse: Warehouse, snapshot: DataFrame | None = None) -> DataFrame:
+    """The landed raw lines, or another snapshot, with the messages merged since applied to them."""
+    snapshot = warehouse.raw.read() if snapshot is None else snapshot
+    merged = warehouse.merged_messages
+    return changes.current_source(snapshot, merged.read()) if merged.exists() else snapshot
+
+
 def store_profile(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store the overview of a raw table and its label frequencies; return the overview."""
     overview, labels = warehouse.table("profile_overview"), warehouse.table("profile_value_counts")
@@ -46,14 +56,17 @@ def store_profile(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return overview.read()
 
 
-def clean_orders(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = RULES) -> Row:
+def clean_orders(
+    warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = RULES, by_date: bool = False
+) -> Row:
     """Store the clean table and the quarantine, and prove that no row was lost or doubled.
 
-    Returns `raw_rows`, `clean_rows` and `quarantine_rows`.
+    Returns `raw_rows`, `clean_rows` and `quarantine_rows`. See `store_lines` for `by_date`.
     """
     with cached(cleaning.judge_lines(raw, rules), together=schemas.ORDER_COLUMNS) as judged:
-        warehouse.clean.replace(cleaning.accepted(judged))
-        warehouse.quarantine.replace(cleaning.quarantined(judged))
+        judged = _with_approved_rules(warehouse, judged)
+        accepted, rejected = cleaning.accepted(judged), cleaning.quarantined(judged)
+        store_lines(warehouse, accepted, rejected, rules, by_date)
         clean, quarantine = warehouse.clean.read(), warehouse.quarantine.read()
         (counts,) = announce(
             "Cleaning",
@@ -75,13 +88,97 @@ def clean_orders(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = R
 
 def store_quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = RULES) -> None:
     """Store just the quarantine, and report its rows per reason."""
-    warehouse.quarantine.replace(cleaning.quarantined(cleaning.judge_lines(raw, rules)))
+    judged = _with_approved_rules(warehouse, cleaning.judge_lines(raw, rules))
+    _replace_quarantine(warehouse, cleaning.quarantined(judged), is_by_date(warehouse))
     breakdown = cleaning.reason_breakdown(warehouse.quarantine.read())
     announce("Quarantined rows", breakdown, len(cleaning.reasons(rules)))
 
 
+def store_lines(
+    warehouse: Warehouse,
+    clean: DataFrame,
+    quarantine: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    by_date: bool = False,
+) -> None:
+    """Replace both tables. Merges need them `by_date`, and once they are, they stay so."""
+    by_date = by_date or is_by_date(warehouse)
+    # The clean table comes last, so that a current one always has its quarantine.
+    _replace_quarantine(warehouse, quarantine, by_date)
+    version = warehouse.clean.head().version + 1
+    notes = {"inputs": _inputs(warehouse, rules), "cleaned_in": version, "edition": version}
+    if by_date:
+        unmerged = clean.selectExpr("*", "'kept' AS _merge_action", "bigint(NULL) AS _feed_id")
+        warehouse.clean.replace(with_order_date(unmerged), "order_date", **notes)
+    else:
+        warehouse.clean.replace(clean, **notes)
+
+
+def is_by_date(warehouse: Warehouse) -> bool:
+    """Whether the clean table is partitioned for merges."""
+    return bool(warehouse.clean.head().partition_by)
+
+
+def edition(warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> int:
+    """A number that rises whenever the stored clean lines change.
+
+    It is 0 if there are none, or if they were made from other raw lines or by other rules.
+    """
+    head, inputs = warehouse.clean.head(), _inputs(warehouse, rules)
+    is_current = head.notes.get("inputs", inputs) == inputs
+    return head.notes.get("edition", head.version) if is_current else 0
+
+
+def approve_rules(warehouse: Warehouse, rule_proposals: DataFrame) -> None:
+    """Put the newly approved rules in force, for every later cleaning and merge."""
+    table = warehouse.approved_rules
+    approved = rule_proposals.where("decision = 'approved'").drop("decision")
+    new = approved.withColumn("approval_no", F.lit(table.head().version + 1))
+    in_force = table.read() if table.exists() else new.limit(0)
+    new = new.join(in_force.select("rule_id"), "rule_id", "left_anti")
+    if not new.isEmpty():
+        table.replace(in_force.unionByName(new))
+
+
+def with_verdicts(warehouse: Warehouse, lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add each raw line's `reject_reason` by the rules and the warehouse's approved ones."""
+    judged = lines.withColumn("reject_reason", cleaning.first_broken_rule(rules))
+    return _with_approved_rules(warehouse, judged)
+
+
+def with_order_date(clean: DataFrame) -> DataFrame:
+    """Add the column by which the clean table is partitioned."""
+    return clean.withColumn("order_date", F.expr("date(order_ts)"))
+
+
+def with_order_month(quarantine: DataFrame) -> DataFrame:
+    """Add the column by which the much smaller quarantine is partitioned."""
+    order_date = read_time("order_ts").cast("date")
+    return quarantine.withColumn("order_month", F.trunc(order_date, "month"))
+
+
 def require_schema(df: DataFrame, schema: str) -> None:
     """Fail unless the frame has exactly these column names and types, in this order."""
     found, expected = df.schema.simpleString(), StructType.fromDDL(schema).simpleString()
     if found != expected:
         raise ReconciliationError(f"Expected {expected}, found {found}")
+
+
+def _inputs(warehouse: Warehouse, rules: Sequence[Rule]) -> dict[str, Any]:
+    return {
+        "raw": warehouse.raw.head().version,
+        "rules": [[rule.reason, rule.setting] for rule in rules],
+        "approved_rules": warehouse.approved_rules.head().version,
+    }
+
+
+def _with_approved_rules(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    approved = warehouse.approved_rules
+    return proposals.reject_matching(judged, approved.read()) if approved.exists() else judged
+
+
+def _replace_quarantine(warehouse: Warehouse, rows: DataFrame, by_date: bool) -> None:
+    if by_date:
+        warehouse.quarantine.replace(with_order_month(rows), "order_month")
+    else:
+        warehouse.quarantine.replace(rows)

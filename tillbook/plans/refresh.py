@@ -1,23 +1,28 @@
-"""The two chains that end in the quality report: the first full load and the daily refresh."""
+"""The chains that end in the quality report: the first full load and the daily refreshes."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import as_utc
+from tillbook.functions.times import as_utc, instant
 from tillbook.operators.frames import row_counts, side_by_side
 from tillbook.operators.rates import RateSource, needed_dates
 from tillbook.plans import money, orders
+from tillbook.plans.incremental_lines import merge_feed
+from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
 from tillbook.plans.reporting import log
-from tillbook.plans.steps import ExitValues, Step, StepFailed, run_steps
+from tillbook.plans.steps import TIMEOUT_SECONDS, ExitValues, Step, StepFailed, run_steps
 from tillbook.policy import STANDARD, Policy
 from tillbook.sources.run_log import Run, RunLog
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -44,17 +49,19 @@ class DailyRefresh:
     """Rates, customer spend, country revenue, quality check and report, from stored clean lines.
 
     The lines change rarely. What changes daily are the rates, as real quotes replace the ones
-    carried forward to future reference dates. `clean` names a clean table outside the warehouse.
-    `send` gets the report and `alert` the news of a stopped run; pass functions that post to your
-    chat or mail.
+    carried forward to future reference dates. `clean` names a clean table outside the warehouse,
+    and `rates_from` the input behind `rate_source`. `send` gets the report and `alert` the news of
+    a stopped run; pass functions that post to your chat or mail.
     """
 
     warehouse: Warehouse
     rate_source: RateSource
     policy: Policy = STANDARD
     clean: Table | None = None
+    rates_from: str = money.QUOTES
     rate_retries: int = 2
     retry_seconds: float = 90
+    timeout_seconds: float = TIMEOUT_SECONDS
     workspace_id: int = 0
     send: Callable[[str], None] = log.info
     alert: Callable[[str], None] = log.error
@@ -65,7 +72,8 @@ class DailyRefresh:
         If the latest run had the same inputs and stopped, it goes on at the step where it did.
         Bad figures are reported and don't fail the run.
         """
-        done = run_steps(self._open_run(run_time), self.steps(run_time), self.alert)
+        run = self._open_run(run_time)
+        done = run_steps(run, self.steps(run_time), self.alert, self.timeout_seconds)
         return (
             quality_report(self.warehouse)
             .read()
@@ -87,11 +95,11 @@ class DailyRefresh:
 
     def steps(self, run_time: datetime) -> list[Step]:
         """The steps of one run. They pass data to each other only through stored tables."""
-        clean = self._clean_table().read()
+        read_clean = self._clean_table().read
 
         def store_rates(_: ExitValues) -> None:
-            table = self.rate_source(needed_dates(clean), run_time, self.policy.currencies)
-            self.warehouse.rates.replace(table)
+            table = self.rate_source(needed_dates(read_clean()), run_time, self.policy.currencies)
+            money.store_rates(self.warehouse, table, self.policy, self.rates_from)
 
         def send_report(done: ExitValues) -> str:
             run_date = as_utc(run_time).date()
@@ -101,7 +109,7 @@ class DailyRefresh:
 
         return [
             Step("fx_rates", store_rates, self.rate_retries, self.retry_seconds),
-            *_money_steps(self.warehouse, lambda: clean, self.policy),
+            *_money_steps(self.warehouse, read_clean, self.policy),
             Step("send_report", send_report),
         ]
 
@@ -118,6 +126,56 @@ class DailyRefresh:
         return refresh_log(self.warehouse, self.workspace_id).open_run(inputs)
 
 
+@dataclass(frozen=True, kw_only=True)
+class IncrementalRefresh(DailyRefresh):
+    """A daily refresh that first merges the `feed`, and changes only the rows that it has to.
+
+    The clean table must have been stored by date. Each run's figures stay in `daily_reports`.
+    """
+
+    feed: DataFrame
+
+    def run(self, run_time: datetime) -> DataFrame:
+        """Take in the messages and rates known at `run_time`, and return the dated figures.
+
+        Tables never go back in time: once a later run has begun, an earlier one changes nothing and
+        returns the figures stored for its day, if there are any.
+        """
+        reports, moment = self.warehouse.table("daily_reports"), as_utc(run_time)
+        if moment.isoformat() >= self.warehouse.clean.head().notes.get("run_time", ""):
+            self.warehouse.clean.note(run_time=moment.isoformat())
+            figures = super().run(run_time)
+            counts = row_counts(
+                clean_rows=self.warehouse.clean.read(),
+                rejected_rows=self.warehouse.quarantine.read(),
+            )
+            reports.put_partition(side_by_side(counts, figures), "run_date", moment.date())
+        return materialize(reports.read_stored([moment.date()]))
+
+    def steps(self, run_time: datetime) -> list[Step]:
+        warehouse, policy = self.warehouse, self.policy
+
+        def merge(_: ExitValues) -> None:
+            known = self.feed.where(F.col("arrived_at") <= instant(run_time))
+            merge_feed(warehouse, known, policy.rules)
+
+        def update_rates(_: ExitValues) -> None:
+            dates = needed_dates(warehouse.clean.read())
+            table = self.rate_source(dates, run_time, policy.currencies)
+            money.update_rates(warehouse, table, policy, self.rates_from)
+
+        def update_spend(_: ExitValues) -> None:
+            RunningSpend(warehouse, policy).catch_up()
+
+        def update_revenue(_: ExitValues) -> None:
+            RunningRevenue(warehouse, policy).catch_up()
+
+        *rebuilds, check, send_report = super().steps(run_time)
+        updates = zip(rebuilds, (update_rates, update_spend, update_revenue), strict=True)
+        in_place = (replace(step, action=action) for step, action in updates)
+        return [Step("merge_feed", merge), *in_place, check, send_report]
+
+
 def first_load(
     warehouse: Warehouse,
     pages: DataFrame,
@@ -131,7 +189,8 @@ def first_load(
         return str(orders.land_pages(warehouse, pages).asDict())
 
     def clean(_: ExitValues) -> str:
-        return str(orders.clean_orders(warehouse, warehouse.raw.read(), policy.rules).asDict())
+        counts = orders.clean_orders(warehouse, orders.source_lines(warehouse), policy.rules)
+        return json.dumps(counts.asDict())
 
     def store_rates(_: ExitValues) -> None:
         money.store_answered_rates(warehouse, warehouse.clean.read(), responses, policy)
@@ -143,23 +202,23 @@ def first_load(
         *_money_steps(warehouse, warehouse.clean.read, policy),
     ]
     # More answers may have come in since an earlier attempt, so a full load always starts over.
-    run_steps(first_load_log(warehouse).open_run({}, resume=False), steps, alert)
-    counts = row_counts(
-        raw_rows=warehouse.raw.read(),
-        clean_rows=warehouse.clean.read(),
-        quarantine_rows=warehouse.quarantine.read(),
-    )
-    return side_by_side(counts, quality_report(warehouse).read())
+    done = run_steps(first_load_log(warehouse).open_run({}, resume=False), steps, alert)
+    counts = {name: F.expr(f"{rows}L") for name, rows in json.loads(done["clean_orders"]).items()}
+    return quality_report(warehouse).read().withColumns(counts)
 
 
 def _money_steps(
     warehouse: Warehouse, read_clean: Callable[[], DataFrame], policy: Policy
 ) -> list[Step]:
+    @cache
+    def priced() -> DataFrame:
+        return money.priced_as_stored(warehouse, read_clean())
+
     def store_spend(_: ExitValues) -> None:
-        money.store_spend(warehouse, money.priced_as_stored(warehouse, read_clean()), policy)
+        money.store_spend(warehouse, priced(), policy)
 
     def store_revenue(_: ExitValues) -> None:
-        money.store_revenue(warehouse, money.priced_as_stored(warehouse, read_clean()), policy)
+        money.store_revenue(warehouse, priced(), policy)
 
     def check(_: ExitValues) -> str:
         figures = quality_report(warehouse)

@@ -10,8 +10,10 @@ log = logging.getLogger("tillbook")
 
 
 def announce(title: str, df: DataFrame, limit: int = 20) -> list[Row]:
-    """Log the first rows of a frame as a table, and return them."""
-    rows = df.take(limit)
+    """Log the first rows of a frame as a table, and how many it has if more. Returns those rows."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        title, rows = f"{title}: the first {limit} of {df.count()} rows", rows[:limit]
     lines = [df.columns, *([str(value) for value in row] for row in rows)]
     widths = [min(40, max(len(line[n]) for line in lines)) for n in range(len(df.columns))]
     table = ("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,15 +40,19 @@ PLACEHOLDER = "placeholder price"
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to quarantine a raw line. The rule is broken where `broken()` is true."""
+    """A reason to quarantine a raw line. The rule is broken where `broken()` is true.
+
+    `setting` tells rules with one reason apart, so that a table made by another is seen as stale.
+    """
 
     reason: str
     broken: Callable[[], Column]
+    setting: str | float = ""
 
     @classmethod
     def from_sql(cls, reason: str, predicate: str) -> Rule:
         """A rule from a Spark SQL predicate over the raw columns."""
-        return cls(reason, lambda: F.expr(predicate))
+        return cls(reason, lambda: F.expr(predicate), predicate)
 
 
 def standard_rules(
@@ -59,17 +64,35 @@ def standard_rules(
     they become null when typed, which the cast failure report exposes.
     """
     return (
-        Rule(TEST_ORDER, lambda: F.col("status") == test_status),
+        Rule(TEST_ORDER, lambda: F.col("status") == test_status, test_status),
         Rule(MISSING_CATEGORY, lambda: is_missing("category")),
         Rule(MISSING_CUSTOMER, lambda: is_missing("customer_id")),
         Rule(INVALID_QUANTITY, lambda: read_integer("qty") <= 0),
-        Rule(PLACEHOLDER, lambda: reads_as("unit_price", placeholder_price)),
+        Rule(PLACEHOLDER, lambda: reads_as("unit_price", placeholder_price), placeholder_price),
     )
 
 
 RULES = standard_rules()
 
 
+@dataclass(frozen=True)
+class Expected:
+    """What a refresh should come to, as far as that is known.
+
+    The two figures may be off by the share `deviation`, and all the countries must qualify.
+    """
+
+    customers: int | None = None
+    grand_total_eur: float | None = None
+    countries: Sequence[str | None] | None = None
+    deviation: float = 0.1
+
+    def limits(self, figure: int) -> tuple[int, int]:
+        """The least and the greatest whole number that is close enough to a figure."""
+        leeway = int(abs(figure) * Fraction(str(self.deviation)))
+        return figure - leeway, figure + leeway
+
+
 @dataclass(frozen=True)
 class Policy:
     """The decisions that a job applies, bundled so that all of its steps agree.
@@ -83,6 +106,7 @@ class Policy:
     statuses: tuple[str, ...] = (COMPLETED,)
     categories: tuple[str, ...] = REVENUE_CATEGORIES
     threshold: float = REVENUE_THRESHOLD
+    expected: Expected = Expected()
 
     def __post_init__(self) -> None:
         _require_distinct("reject reason", [DUPLICATE_ROW, *(rule.reason for rule in self.rules)])
@@ -93,7 +117,8 @@ class Policy:
         """A policy from a TOML file. Whatever the file leaves out stays standard.
 
         Its `[rules]` table maps further reject reasons to SQL predicates over the raw columns.
-        They apply after the standard rules, in the order written.
+        They apply after the standard rules, in the order written. `[expected]` has the fields of
+        `Expected`.
         """
         with open(path, "rb") as file:
             given = tomllib.load(file)
@@ -112,6 +137,7 @@ class Policy:
             statuses=texts("statuses", (COMPLETED,)),
             categories=texts("categories", REVENUE_CATEGORIES),
             threshold=given.pop("threshold", REVENUE_THRESHOLD),
+            expected=Expected(**given.pop("expected", {})),
         )
         if given:
             raise ValueError(f"Unknown settings in {path}: {', '.join(given)}")

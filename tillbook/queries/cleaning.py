@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import audit, cleaning, recovery
+from tillbook.operators import audit, cleaning, proposals, recovery
 from tillbook.plans import orders
 from tillbook.queries.shop import DEFAULTS, Settings, Shop
 
@@ -121,3 +121,12 @@ def recover_missing_customer(
     """Propose customers for quarantined lines where the order or address leaves no doubt."""
     shop = Shop(spark, data_dir, settings)
     return recovery.propose_customers(shop.raw(), shop.rules)
+
+
+def preview_cleaning_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show the lines, euros and qualifying countries that each rule proposal would remove."""
+    shop = Shop(spark, data_dir, settings)
+    passing = shop.admitted().where(cleaning.passes(shop.rules))
+    return proposals.preview(passing, shop.read("rule_proposals"), shop.in_euros, shop.policy)

@@ -14,7 +14,7 @@ def customer_spend_eur(
 ) -> DataFrame:
     """Store each customer's euro spend on completed orders, and list it highest first."""
     shop = Shop(spark, data_dir, settings)
-    money.store_spend(shop.warehouse, shop.priced("customer_id"), shop.policy)
+    money.store_spend(shop.warehouse, shop.priced("customer_id"), shop.policy, shop.money_inputs())
     return spend.highest_first(shop.warehouse.spend.read())
 
 

@@ -1,6 +1,6 @@
-"""Applying the feed and newer quotes to stored tables.
+"""Applying the feed, newer quotes and approved rules to the tables that all reports read.
 
-Each job first builds its starting table from the clean lines if the warehouse doesn't have it.
+Each job first builds its starting tables if the warehouse doesn't have them.
 """
 
 from __future__ import annotations
@@ -8,48 +8,44 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import changes, cleaning
+from tillbook.operators.frames import stacked
 from tillbook.operators.rates import known_at
-from tillbook.plans import incremental_money, money, orders
-from tillbook.plans.incremental_lines import ChangeMerger, MarkLoader, release_quarantine
+from tillbook.plans import incremental_lines, incremental_money, money, orders
 from tillbook.plans.incremental_money import RunningRevenue, RunningSpend
-from tillbook.queries.shop import CLOSING_RUN, DEFAULTS, MONEY_COLUMNS, Settings, Shop
+from tillbook.queries.shop import CLOSING_RUN, DEFAULTS, Settings, Shop
 from tillbook.schemas import LINE_KEY
+from tillbook.sources.scratch import materialize
 
 
 def incremental_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert the feed's lines that were ordered after the latest stored order."""
-    shop = Shop(spark, data_dir, settings)
-    loader = MarkLoader(shop.warehouse, shop.rules)
-    loader.open(shop.clean())
-    loader.load(shop.feed())
-    return loader.lines.read()
+    shop = _with_dated_lines(spark, data_dir, settings)
+    incremental_lines.load_after_mark(shop.warehouse, shop.feed(), shop.rules)
+    return _clean_table_with(shop, "order_date", "_merge_action AS merge_action")
 
 
 def merge_changed_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge every new and changed line, so that the clean table equals a full refresh."""
-    shop = Shop(spark, data_dir, settings)
-    merger = ChangeMerger(shop.warehouse, shop.rules)
-    merger.open(shop.clean())
-    merger.load(shop.feed())
-    return merger.lines.read().drop("order_date")
+    shop = _with_dated_lines(spark, data_dir, settings)
+    incremental_lines.merge_feed(shop.warehouse, shop.feed(), shop.rules)
+    return _clean_table_with(shop, "if(_feed_id IS NULL, 'snapshot', 'feed') AS origin")
 
 
 def incremental_customer_spend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Update the stored spend from the feed, and show each total beside the one before."""
-    shop = Shop(spark, data_dir, settings)
-    spend = RunningSpend(shop.warehouse, shop.quotes(), shop.policy)
-    spend.open(shop.clean(*LINE_KEY, "customer_id", *MONEY_COLUMNS))
-    before = spend.read()
-    spend.load(shop.feed())
-    after = spend.read().drop("line_count")
+    """Update the stored spend from the feed and the quotes; show each total and the one before."""
+    shop = _with_money_tables(spark, data_dir, settings)
+    before = materialize(shop.warehouse.spend.read())
+    _load_feed_and_quotes(shop)
+    after = shop.warehouse.spend.read()
     return incremental_money.with_earlier_spend(after, before, "previous_spend_eur")
 
 
@@ -57,11 +53,71 @@ def incremental_country_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply the feed, and show the revenue table as it stood after each week's load."""
+    shop = _with_money_tables(spark, data_dir, settings)
+    _load_feed_and_quotes(shop)
+    return incremental_money.store_revenue_by_load(
+        shop.warehouse, shop.snapshot(), shop.quotes(), shop.policy
+    )
+
+
+def reprice_running_totals(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    first_run: datetime = CLOSING_RUN,
+) -> DataFrame:
+    """Move the running spend and revenue to new quotes, for just the lines whose rate changed.
+
+    Running totals that don't exist yet start from the merged feed, at the rates of `first_run`.
+    """
+    shop = _with_dated_lines(spark, data_dir, settings)
+    totals = RunningSpend(shop.warehouse, shop.policy), RunningRevenue(shop.warehouse, shop.policy)
+    if not all(running.balances.table.exists() for running in totals):
+        incremental_lines.merge_feed(shop.warehouse, shop.feed(), shop.rules)
+        known = known_at(shop.quotes(), first_run)
+        incremental_money.follow_lines(shop.warehouse, known, shop.policy)
+    return incremental_money.reprice(shop.warehouse, shop.quotes(), shop.policy).select(
+        "total_kind",
+        "customer_id",
+        "country",
+        "previous_eur",
+        "total_eur",
+        "repriced_lines",
+        "qualifies",
+    )
+
+
+def apply_approved_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Put the approved `rule_proposals` in force, and take the lines they match out of the money.
+
+    Returns the money tables and the numbers of clean and quarantined rows afterwards.
+    """
     shop = Shop(spark, data_dir, settings)
-    revenue = RunningRevenue(shop.warehouse, shop.quotes(), shop.policy)
-    revenue.open(shop.clean(*LINE_KEY, "country", "category", *MONEY_COLUMNS))
-    revenue.load(shop.feed())
-    return revenue.history.read()
+    warehouse = shop.warehouse
+
+    def bring_tables_in_line() -> None:
+        shop.store_lines()
+        made_from = [money.inputs_of(table) for table in (warehouse.spend, warehouse.revenue)]
+        if made_from != 2 * [shop.money_inputs()]:
+            money.store_money_tables(warehouse, shop.clean(), shop.quotes(), shop.policy)
+
+    bring_tables_in_line()
+    # Rules test raw texts, which the clean table no longer has, so its history is judged again.
+    orders.approve_rules(warehouse, shop.read("rule_proposals"))
+    bring_tables_in_line()
+    line_count = F.count("*").alias("line_count")
+    state = {
+        warehouse.quarantine: lambda rows: rows.groupBy("reject_reason").agg(line_count),
+        warehouse.clean: lambda rows: rows.agg(line_count),
+        warehouse.spend: lambda rows: rows.toDF("customer_id", "amount_eur"),
+        warehouse.revenue: lambda rows: rows.toDF("country", "amount_eur"),
+    }
+    return stacked(
+        *(show(t.read()).withColumn("table_name", F.lit(t.name)) for t, show in state.items())
+    ).select("table_name", "reject_reason", "customer_id", "country", "line_count", "amount_eur")
 
 
 def merge_fx_rates(
@@ -76,8 +132,8 @@ def merge_fx_rates(
     if not shop.warehouse.rates.exists():
         known = known_at(shop.quotes(), first_run)
         money.store_quoted_rates(shop.warehouse, shop.clean_with_copies(), known, shop.policy)
-    new_lines = cleaning.passing_lines(shop.feed(), shop.rules)
-    return incremental_money.merge_rates(shop.warehouse, new_lines, shop.quotes(), shop.policy)
+    lines = stacked(shop.clean_with_copies(), cleaning.passing_lines(shop.feed(), shop.rules))
+    return incremental_money.merge_rates(shop.warehouse, lines, shop.quotes(), shop.policy)
 
 
 def restate_customer_spend(
@@ -92,8 +148,6 @@ def restate_customer_spend(
     warehouse, clean = shop.warehouse, shop.clean_for_reuse("customer_id")
     if not warehouse.rates.exists():
         money.store_quoted_rates(warehouse, clean, known_at(shop.quotes(), first_run), shop.policy)
-    if not warehouse.spend.exists():
-        money.store_spend(warehouse, money.priced_as_stored(warehouse, clean), shop.policy)
     return incremental_money.restate_spend(warehouse, clean, shop.quotes(), shop.policy)
 
 
@@ -101,10 +155,8 @@ def release_quarantined_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Release the quarantined lines that the feed has corrected, and account for the others."""
-    shop = Shop(spark, data_dir, settings)
-    if not shop.warehouse.quarantine.exists():
-        orders.store_quarantine(shop.warehouse, shop.raw(), shop.rules)
-    return release_quarantine(shop.warehouse, shop.feed(), shop.rules).select(
+    shop = _with_dated_lines(spark, data_dir, settings)
+    return incremental_lines.release_quarantine(shop.warehouse, shop.feed(), shop.rules).select(
         *LINE_KEY, "reject_reason", "feed_id", "new_reason", "resolution", "line_total"
     )
 
@@ -114,7 +166,7 @@ def line_change_history(
 ) -> DataFrame:
     """List the real versions of each line in the feed, with the time that each was valid."""
     shop = Shop(spark, data_dir, settings)
-    return changes.change_history(shop.feed(), shop.raw())
+    return changes.change_history(shop.feed(), shop.snapshot())
 
 
 def lines_missed_by_mark(
@@ -122,7 +174,7 @@ def lines_missed_by_mark(
 ) -> DataFrame:
     """List the late and changed lines that `incremental_load` does not see."""
     shop = Shop(spark, data_dir, settings)
-    return changes.missed_by_mark(shop.feed(), shop.raw(), shop.rules)
+    return changes.missed_by_mark(shop.feed(), shop.snapshot(), shop.rules)
 
 
 def feed_delay_profile(
@@ -131,3 +183,26 @@ def feed_delay_profile(
     """Show how far a load by order time would have to look back to catch the late messages."""
     shop = Shop(spark, data_dir, settings)
     return changes.delay_profile(shop.feed())
+
+
+def _with_dated_lines(spark: SparkSession, data_dir: str, settings: Settings) -> Shop:
+    shop = Shop(spark, data_dir, settings)
+    shop.store_lines(by_date=True)
+    return shop
+
+
+def _with_money_tables(spark: SparkSession, data_dir: str, settings: Settings) -> Shop:
+    shop = _with_dated_lines(spark, data_dir, settings)
+    if not shop.warehouse.spend.exists():
+        incremental_money.follow_lines(shop.warehouse, shop.quotes(), shop.policy)
+    return shop
+
+
+def _load_feed_and_quotes(shop: Shop) -> None:
+    incremental_lines.merge_feed(shop.warehouse, shop.feed(), shop.rules)
+    incremental_money.follow_lines(shop.warehouse, shop.quotes(), shop.policy)
+
+
+def _clean_table_with(shop: Shop, *bookkeeping: str) -> DataFrame:
+    clean = shop.warehouse.clean
+    return clean.read_stored().selectExpr(*clean.read().columns, *bookkeeping)

@@ -69,7 +69,7 @@ def feed_label_drift(
 ) -> DataFrame:
     """Find the labels that are new in the feed or whose share differs from the raw lines'."""
     shop = Shop(spark, data_dir, settings)
-    return profiling.label_drift(shop.raw(), shop.feed())
+    return profiling.label_drift(shop.snapshot(), shop.feed())
 
 
 def approx_key_profile(

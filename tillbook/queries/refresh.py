@@ -6,20 +6,23 @@ Without a warehouse they first build the tables from the data folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import cleaning, quality
+from tillbook.operators import changes, cleaning, quality
 from tillbook.operators.frames import side_by_side, stacked
-from tillbook.plans import export, money
-from tillbook.plans.refresh import DailyRefresh, first_load
+from tillbook.plans import export, money, publishing
+from tillbook.plans.refresh import DailyRefresh, IncrementalRefresh, first_load
+from tillbook.plans.steps import TIMEOUT_SECONDS
 from tillbook.queries.shop import CLOSING_RUN, DEFAULTS, Settings, Shop
 from tillbook.sources.scratch import materialize
 
 _RUN_FIGURES = ("fx_rows", *quality.REPORT_FIGURES, "grand_total_eur", "revenue_total_eur")
+_CATCH_UP_RUNS = tuple(CLOSING_RUN + timedelta(days=days) for days in (0, 1, 2, 31))
 _GROUPED_BY = ("customer_id", "country", "category")
 
 
@@ -42,7 +45,8 @@ def daily_refresh(
     settings: Settings = DEFAULTS,
     *,
     run_time: datetime = CLOSING_RUN,
-    rates_from: str = "fx_quotes",
+    rates_from: str = money.QUOTES,
+    timeout_seconds: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Refresh the rate and money tables from the stored clean lines, and report on them.
 
@@ -50,8 +54,74 @@ def daily_refresh(
     stopped run that is started again with the same run time goes on at the step where it stopped.
     """
     shop = Shop(spark, data_dir, settings)
-    figures = _refresh_of(shop, rates_from).run(run_time)
-    return figures.select("run_date", *_RUN_FIGURES, "message")
+    refresh = replace(_refresh_of(shop, rates_from), timeout_seconds=timeout_seconds)
+    return refresh.run(run_time).select("run_date", *_RUN_FIGURES, "message")
+
+
+def incremental_daily_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    run_times: Sequence[datetime] = _CATCH_UP_RUNS,
+    timeout_seconds: float = TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Carry each day's new lines, changes and quotes into the stored tables, and report on them.
+
+    After each run the tables equal a full refresh over what was known at its time.
+    """
+    shop = Shop(spark, data_dir, settings)
+    shop.store_lines(by_date=True)
+    refresh = IncrementalRefresh(
+        shop.warehouse,
+        shop.rate_source(money.QUOTES),
+        shop.policy,
+        timeout_seconds=timeout_seconds,
+        feed=shop.feed(),
+    )
+    reports = stacked(*map(refresh.run, run_times))
+    return reports.select("run_date", "clean_rows", "rejected_rows", *_RUN_FIGURES, "message")
+
+
+def gated_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    sources: Sequence[str] = ("orders_raw", "order_feed"),
+) -> DataFrame:
+    """Refresh from each source in turn, and publish only runs that meet the expectations.
+
+    Those are the policy's, or else the figures of the tables published so far. A source is
+    `orders_raw` or another input with its columns. The feed lacks all history, so the default's
+    second run shows the gate holding.
+    """
+    shop = Shop(spark, data_dir, settings)
+    if not (shop.warehouse.spend.exists() and shop.warehouse.revenue.exists()):
+        _refresh_of(shop).run(CLOSING_RUN)
+    expected = publishing.standing_expectations(shop.warehouse, shop.policy.expected)
+    refresh = publishing.GatedRefresh(shop.warehouse, shop.quotes(), expected, shop.policy)
+    lines = (shop.raw() if name == "orders_raw" else shop.read(name) for name in sources)
+    runs = map(refresh.run, lines)
+    return stacked(*(run.select(F.lit(n).alias("run_no"), "*") for n, run in enumerate(runs, 1)))
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, database: str = "tillbook"
+) -> DataFrame:
+    """Publish the six main tables in the catalog, for the raw lines with the feed applied.
+
+    A warehouse's first publication is of the raw lines alone, and is replaced at once. Returns
+    control figures for each column, read back by name in another session.
+    """
+    shop = Shop(spark, data_dir, settings)
+    sources = [changes.current_source(shop.raw(), shop.feed())]
+    if not shop.warehouse.table("published/orders_raw").exists():
+        sources.insert(0, shop.raw())
+    for source in sources:
+        publishing.publish_tables(shop.warehouse, source, shop.quotes(), database, shop.policy)
+    names = [table.name for table in shop.warehouse.main_tables()]
+    return publishing.describe_published(spark, database, names)
 
 
 def daily_refresh_restart(
@@ -92,7 +162,10 @@ def data_quality_check(
 def quality_verdicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pass or fail each expectation on the tables, so that a scheduler can gate on them."""
+    """Pass or fail each expectation on the tables, so that a scheduler can gate on them.
+
+    What the policy expects narrows the limits on `customers`, and adds further checks.
+    """
     shop = Shop(spark, data_dir, settings)
     if shop.is_persistent:
         clean = shop.warehouse.clean.read()
@@ -103,7 +176,12 @@ def quality_verdicts(
         clean, breakdown = lines.where("reject_reason IS NULL"), cleaning.judged_breakdown(lines)
         money.store_money_tables(shop.warehouse, clean, shop.quotes(), shop.policy)
     accounting = quality.accounting_figures(shop.raw(), clean, breakdown, shop.policy.currencies)
-    return quality.verdicts(side_by_side(money.stored_figures(shop.warehouse, clean), accounting))
+    tables, expected = shop.warehouse, shop.policy.expected
+    figures = [money.stored_figures(tables, clean), accounting]
+    if quality.stated_expectations(expected):
+        money_tables = tables.spend.read(), tables.revenue.read()
+        figures.append(quality.expected_figures(*money_tables, expected))
+    return quality.verdicts(side_by_side(*figures), quality.all_expectations(expected))
 
 
 def export_results_csv(
@@ -114,11 +192,11 @@ def export_results_csv(
     return export.export_results(shop.warehouse, _quality_row(shop))
 
 
-def _refresh_of(shop: Shop, rates_from: str = "fx_quotes") -> DailyRefresh:
-    """The refresh of a warehouse, whose clean table is stored first if it has none yet."""
-    if not shop.warehouse.clean.exists():
-        shop.warehouse.clean.replace(shop.clean())
-    return DailyRefresh(shop.warehouse, shop.rate_source(rates_from), shop.policy)
+def _refresh_of(shop: Shop, rates_from: str = money.QUOTES) -> DailyRefresh:
+    """The refresh of a warehouse, whose lines are cleaned first unless they are current."""
+    shop.store_lines()
+    source = shop.rate_source(rates_from)
+    return DailyRefresh(shop.warehouse, source, shop.policy, rates_from=rates_from)
 
 
 def _quality_row(shop: Shop) -> DataFrame:

@@ -18,7 +18,7 @@ def country_category_revenue(
 ) -> DataFrame:
     """Store and list the Books and Electronics revenue of the countries above the threshold."""
     shop = Shop(spark, data_dir, settings)
-    money.store_revenue(shop.warehouse, shop.priced(*_MARKET), shop.policy)
+    money.store_revenue(shop.warehouse, shop.priced(*_MARKET), shop.policy, shop.money_inputs())
     return revenue.highest_first(shop.warehouse.revenue.read())
 
 

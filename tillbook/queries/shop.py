@@ -1,15 +1,19 @@
-"""Where a query finds what it reads: in the warehouse if it is there, else in the data folder."""
+"""Where a query finds what it reads: in the warehouse if it is there, else in the data folder.
+
+A stored table is passed over if it is stale, that is, made from other inputs or by another policy.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning, rates, spend
+from tillbook.plans import money, orders
 from tillbook.plans.refresh import refresh_log
+from tillbook.plans.reporting import log
 from tillbook.policy import STANDARD, Policy
 from tillbook.session import on_all_cores
 from tillbook.sources.inputs import read_input, stream_input
@@ -45,15 +49,16 @@ class Shop:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self._spark = spark
         self._data_dir = data_dir
-        self._warehouse_dir = settings.warehouse_dir
         self.is_persistent = bool(settings.warehouse_dir)
+        self._tables = Warehouse(spark, settings.warehouse_dir) if self.is_persistent else None
         self.policy = settings.policy
         self.rules = settings.policy.rules
 
-    @cached_property
+    @property
     def warehouse(self) -> Warehouse:
         """Where the query stores its tables."""
-        return Warehouse(self._spark, self._warehouse_dir)
+        self._tables = self._tables or Warehouse(self._spark)
+        return self._tables
 
     def read(self, name: str) -> DataFrame:
         """An input of the data folder."""
@@ -69,7 +74,7 @@ class Shop:
 
     def rate_source(self, name: str) -> rates.RateSource:
         """Rates from the input `fx_quotes` or `fx_responses`."""
-        sources = {"fx_quotes": rates.from_quotes, "fx_responses": rates.from_answers}
+        sources = {money.QUOTES: rates.from_quotes, money.ANSWERS: rates.from_answers}
         if name not in sources:
             raise ValueError(f"Rates come from {' or '.join(sources)}, not from {name}")
         return sources[name](self.read(name))
@@ -88,25 +93,42 @@ class Shop:
             return refresh_log(self.warehouse).steps()
         return self.read("refresh_steps")
 
-    def raw(self) -> DataFrame:
+    def snapshot(self) -> DataFrame:
         """The raw lines as landed in the warehouse, or else the `orders_raw` input."""
-        if self.is_persistent and self.warehouse.raw.exists():
-            return self.warehouse.raw.read()
+        if self._tables and self._tables.raw.exists():
+            return self._tables.raw.read()
         return self.read("orders_raw")
 
+    def raw(self) -> DataFrame:
+        """The `snapshot` with the messages that have been merged since."""
+        snapshot = self.snapshot()
+        return orders.source_lines(self._tables, snapshot) if self._tables else snapshot
+
+    def admitted(self) -> DataFrame:
+        """The raw lines, without those that the warehouse's approved rules reject."""
+        if not (self._tables and self._tables.approved_rules.exists()):
+            return self.raw()
+        judged = orders.with_verdicts(self._tables, self.raw(), rules=())
+        return judged.where("reject_reason IS NULL").drop("reject_reason")
+
+    def store_lines(self, by_date: bool = False) -> None:
+        """Store the clean table and the quarantine, unless they are current and laid out so."""
+        if not self._has_clean_table() or (by_date and not orders.is_by_date(self.warehouse)):
+            orders.clean_orders(self.warehouse, self.raw(), self.rules, by_date)
+
     def clean(self, *columns: str) -> DataFrame:
         """The clean lines: whole, or more cheaply just the columns named."""
         if self._has_clean_table():
             return self.warehouse.clean.read().select(*(columns or ["*"]))
         if columns:
-            return cleaning.clean_columns(self.raw(), columns, self.rules)
-        return cleaning.clean_lines(self.raw(), self.rules)
+            return cleaning.clean_columns(self.admitted(), columns, self.rules)
+        return cleaning.clean_lines(self.admitted(), self.rules)
 
     def clean_with_copies(self) -> DataFrame:
         """The clean lines for uses that copies cannot change, which spares removing them."""
         if self._has_clean_table():
             return self.clean()
-        return cleaning.passing_lines(self.raw(), self.rules)
+        return cleaning.passing_lines(self.admitted(), self.rules)
 
     def clean_for_reuse(self, *columns: str) -> DataFrame:
         """The money columns of the clean lines and those named, cheap to read more than once."""
@@ -118,9 +140,15 @@ class Shop:
         return cleaning.with_status(self.clean(*columns, *MONEY_COLUMNS), self.policy.statuses)
 
     def in_euros(self, lines: DataFrame) -> DataFrame:
-        """Those clean lines that have a rate, priced by the rate table or else by the quotes."""
-        if self.is_persistent and self.warehouse.rates.exists():
+        """Those clean lines that have a rate, by the rate table or else by the input behind it."""
+        if self._has_rate_table():
             return rates.price_at_rates(lines, self.warehouse.rates.read())
+        if self._tables and self._tables.rates.exists():
+            log.warning("The stored rates may not cover these lines, so they are not used")
+            if self._tables.rates.head().notes.get("source") == money.ANSWERS:
+                dates, answers = rates.needed_dates(lines), self.read(money.ANSWERS)
+                table = rates.answered_rate_table(dates, answers, self.policy.currencies)
+                return rates.price_at_rates(lines, materialize(table))
         return rates.price_at_quotes(lines, self.quotes(), self.policy.currencies)
 
     def priced(self, *columns: str) -> DataFrame:
@@ -129,9 +157,19 @@ class Shop:
 
     def spend(self) -> DataFrame:
         """The customer spend table."""
-        if self.is_persistent and self.warehouse.spend.exists():
+        if self._has_rate_table() and money.inputs_of(self.warehouse.spend) == self.money_inputs():
             return self.warehouse.spend.read()
         return spend.customer_spend(self.priced("customer_id"), self.policy.statuses)
 
+    def money_inputs(self) -> money.Inputs:
+        """What totals over `priced` lines are made from; 0 stands for no stored table."""
+        inputs = money.money_inputs(self.warehouse, self.policy)
+        return inputs if self._has_rate_table() else inputs | {"rates": 0}
+
     def _has_clean_table(self) -> bool:
-        return self.is_persistent and self.warehouse.clean.exists()
+        return bool(self._tables and orders.edition(self._tables, self.rules))
+
+    def _has_rate_table(self) -> bool:
+        if not self._has_clean_table():
+            return False
+        return money.inputs_of(self._tables.rates) == money.rate_inputs(self._tables, self.policy)

@@ -122,7 +122,7 @@ def stream_refund_matches(
 ) -> DataFrame:
     """Match each refund in the feed to its sale, and expose refunds that have none."""
     shop = Shop(spark, data_dir, settings)
-    job = RefundMatching(shop.warehouse, shop.raw())
+    job = RefundMatching(shop.warehouse, shop.snapshot())
     job.run(shop.stream("order_feed"), interval)
     return job.matches.read()
 

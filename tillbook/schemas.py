@@ -22,6 +22,17 @@ ORDER_COLUMNS = (
 LINE_KEY = ("order_id", "sku")
 VERSION_ORDER = ("arrived_at", "feed_id")
 
+# What the spend and revenue tables need of a clean line.
+TOTALLED_COLUMNS = (
+    "customer_id",
+    "country",
+    "category",
+    "status",
+    "line_total",
+    "currency",
+    "fx_reference_date",
+)
+
 # What identifies a row of the rate table.
 RATE_KEY = ("fx_date", "currency")
 
@@ -42,6 +53,10 @@ REFRESH_STEPS = (
     "log_id bigint, workspace_id bigint, run_id bigint, step_name string, attempt int, "
     "started_at timestamp_ntz, ended_at timestamp_ntz, outcome string, exit_value string"
 )
+RULE_PROPOSALS = (
+    "rule_id bigint, proposal_id bigint, column_name string, test_kind string, operand string, "
+    "decision string"
+)
 
 ORDERS_CLEAN = (
     "order_id string, customer_id bigint, customer_email string, order_ts timestamp_ntz, "

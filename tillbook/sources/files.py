@@ -29,6 +29,23 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def subfolder(self, name: str) -> Folder:
+        """A folder inside this one."""
+        inner = Folder(self._spark, f"{self.path}/{name}")
+        inner._fs = self._fs
+        return inner
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds anything of this name; for the empty name, whether it exists."""
+        return self._fs.exists(self._entry(name))
+
+    def move(self, name: str, to: Folder) -> None:
+        """Rename an entry, or for the empty name the folder itself. Nothing is ever replaced."""
+        target = to._entry(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
+            raise OSError(f"Cannot move {self.path}/{name} to {to.path}/{name}")
+
     def has_file(self, name: str) -> bool:
         """Whether the folder holds a plain file of this name."""
         return self._fs.isFile(self._entry(name))
@@ -61,6 +78,11 @@ class Folder:
         self._fs.deleteOnExit(own)
         return f"{self.path}/{name}"
 
+    def remove_if_temporary(self) -> None:
+        """Remove the folder now, provided that this application made it as a temporary one."""
+        if self._fs.cancelDeleteOnExit(self._entry()):
+            self._fs.delete(self._entry(), True)
+
     @cached_property
     def _fs(self) -> Any:
         configuration = self._spark._jsparkSession.sessionState().newHadoopConf()

@@ -16,6 +16,7 @@ INPUT_SCHEMAS = {
     "fx_quotes": schemas.FX_QUOTES,
     "fx_responses": schemas.FX_RESPONSES,
     "refresh_steps": schemas.REFRESH_STEPS,
+    "rule_proposals": schemas.RULE_PROPOSALS,
 }
 
 # A stream works off a backlog in batches of about this many bytes.

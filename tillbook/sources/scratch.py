@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tillbook.sources.files import Folder
 # Otherwise a small cached result keeps every shuffle partition, and is written as that many files.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# The folders that this thread has made within its innermost `short_lived_tables` block.
+_SHORT_LIVED: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for this application inside the shared `spark.checkpoint.dir`."""
@@ -33,9 +37,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table lets later steps prune columns and tells Spark its true size.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(Folder(df.sparkSession, folder))
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that a block `materialize`s when it ends, and not with the application."""
+    made: list[Folder] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            folder.remove_if_temporary()
 
 
 @contextmanager

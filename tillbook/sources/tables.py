@@ -1,33 +1,31 @@
-"""Writing result tables so that they change all at once or not at all.
+"""Result tables: plain Parquet folders at fixed paths, replaced whole or partition by partition.
 
 Spark's own overwrite deletes a table before it writes the new one, so a stopped job leaves half a
-table and a job cannot rebuild a table from itself. Here every write is an ordinary Spark write to
-a new folder, and one small commit file then names the folders that make up the table:
+table and a job cannot rebuild a table from itself. Here Spark writes to a new folder, a small
+commit file records the change, and renames then swap it in:
 
-    orders_clean/write=000002-9f1c03aa/order_date=2025-07-01/part-*.parquet
-    orders_clean/commits/000000000002.json
+    orders_clean/order_date=2025-07-01/part-*.parquet
+    _work/orders_clean/commits/000000000002.json
+    _work/orders_clean/write=000002-9f1c03aa/old/order_date=2025-07-01/
 
-Nothing is deleted; `superseded` tells a retention job which folders it may remove. A table has one
-writer at a time and any number of readers.
+Whoever opens the table next completes a swap that was cut short. Nothing is deleted; `superseded`
+tells a retention job which folders it may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.files import Folder
 
-# Tables that grow by small changes are rewritten once they consist of this many folders.
-COMPACT_AT = 32
-
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -37,27 +35,39 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_WHOLE_TABLE = ""
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `notes` hold what must change together with it, such as a mark."""
+    """One change of a table: the folders that leave and enter, and where they lie meanwhile.
+
+    `notes` hold what must change together with the rows, such as a mark or the inputs' versions.
+    """
 
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    write: str = ""
+    leaving: list[str] = field(default_factory=list)
+    entering: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet table that is replaced or appended to."""
+    """A Parquet table, which may be partitioned by one column of dates or whole numbers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._commits = Folder(spark, f"{path}/commits")
+        parent, _, self.name = path.rpartition("/")
+        self._work = Folder(spark, f"{parent}/_work/{self.name}")
+        self._commits = self._work.subfolder("commits")
+        self._folder = Folder(spark, path)
+        self._listed: dict[int, DataFrame] = {}
 
     def head(self) -> Commit:
-        """The current state; version 0 if the table was never written."""
+        """The latest change; version 0 if the table was never written."""
         # Versions have no gaps, so a few probes find the last of a long stream's many commits.
         version, stride = 0, 1
         while stride:
@@ -65,50 +75,102 @@ class Table:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        return Commit(**self._commits.read_json(_commit_name(version))) if version else Commit()
+        head = Commit(**self._commits.read_json(_commit_name(version))) if version else Commit()
+        self._swap(head)
+        return head
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self._commits.has_file(_commit_name(1))
 
     def read(self) -> DataFrame:
-        """The current rows. The frame stays as it is, whatever is written later."""
-        head = self._existing_head()
-        return self._scan(head, head.folders)
+        """The current rows, without the partition column and columns whose name starts with `_`.
 
-    def read_appended(self, after_version: int) -> DataFrame:
-        """The rows that have been written since a version."""
-        head = self._existing_head()
-        return self._scan(head, [f for f in head.folders if _version_of(f) > after_version])
+        As with any Parquet folder, the frame is good until the table is next written.
+        """
+        rows, partition_by = self.read_stored(), self.head().partition_by
+        return rows.drop(*(name for name in rows.columns if name == partition_by or name[0] == "_"))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
+    def read_stored(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """All columns: of the whole table, or of these partitions without listing the others."""
+        head = self.head()
+        if not head.version:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        if partitions is not None:
+            return self._scan(head, self._existing(head, partitions))
+        # Listing a table of many partitions takes a Spark job, so it is done once per version.
+        if head.version not in self._listed:
+            self._listed = {head.version: self._scan(head, [_WHOLE_TABLE])}
+        return self._listed[head.version]
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
         head = self.head()
-        self._commit(head, rows.schema, self._write(head, rows), notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows, matched to the table's columns by name."""
+        write = self._write(head, rows, partition_by)
+        leaving = [_WHOLE_TABLE] if head.version else []
+        schema = rows.schema.jsonValue()
+        entering = [_WHOLE_TABLE]
+        self._commit(Commit(head.version, schema, partition_by, write, leaving, entering, notes))
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, partitions: Collection[Any], **notes: Any
+    ) -> None:
+        """Put `rows` in the place of these partitions, also of those that end up without rows."""
         head = self.head()
-        rows = _conform(rows, head)
-        self._commit(head, rows.schema, head.folders + self._write(head, rows), head.notes | notes)
-
-    def compact(self) -> None:
-        """Rewrite the same rows into a single folder of well-sized files."""
-        self.replace(self.read().hint("rebalance"), **self.head().notes)
+        if not head.version:
+            self.replace(rows, partition_by, **notes)
+            return
+        write = self._write(head, _conform(rows, head, partition_by), partition_by)
+        entering = self._work.subfolder(f"{write}/new").names()
+        if stray := set(entering) - {_folder_name(head, value) for value in partitions}:
+            raise ValueError(f"Rows lie outside the partitions that they replace: {sorted(stray)}")
+        swap = {"write": write, "leaving": self._existing(head, partitions), "entering": entering}
+        self._commit(replace(head, **swap, notes=head.notes | notes))
+
+    def put_partition(self, rows: DataFrame, partition_by: str, value: Any, **notes: Any) -> None:
+        """Store rows as one partition, such as a stream's batch. Doing it again adds nothing."""
+        labelled = rows.withColumn(partition_by, F.lit(value))
+        self.replace_partitions(labelled, partition_by, [value], **notes)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        remove: str | None = None,
+        **notes: Any,
+    ) -> None:
+        """Put `rows` in the place of all stored rows with their keys. Null is a key like any other.
 
-    def locations(self) -> list[str]:
-        """The folders that hold the current files."""
-        return [f"{self.path}/{folder}" for folder in self.head().folders]
+        Only the rows' partitions are read and rewritten, so a key must always lie in the same one.
+        `remove` names an extra boolean column; where it is true, the row only takes its key out.
+        The rows are read several times and should be cheap to read.
+        """
+        entering = rows.where(f"{remove} IS NOT TRUE").drop(remove) if remove else rows
+        if not self.exists():
+            self.replace(entering, partition_by, **notes)
+            return
+        touched = distinct_values(rows, partition_by) if partition_by else None
+        staying = match_keys(self.read_stored(touched), rows, keys, "left_anti")
+        merged = staying.unionByName(entering)
+        if partition_by:
+            self.replace_partitions(merged, partition_by, touched, **notes)
+        else:
+            self.replace(merged.hint("rebalance"), **self.head().notes | notes)
+
+    def note(self, **notes: Any) -> None:
+        """Change the notes, if they differ, and none of the rows."""
+        head = self.head()
+        if (merged := head.notes | notes) != head.notes:
+            self._commit(Commit(head.version, head.schema, head.partition_by, notes=merged))
 
     def superseded(self) -> list[str]:
-        """The folders of earlier or stopped writes of which the table uses nothing any more."""
+        """The folders with rows that were replaced, and those that stopped writes left behind."""
         head = self.head()
-        used = {folder.partition("/")[0] for folder in head.folders}
-        return [
-            f"{self.path}/{name}"
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith("write=") and name not in used and _version_of(name) <= head.version
-        ]
+        writes = (name for name in self._work.names() if name.startswith("write="))
+        settled = (name for name in writes if int(name[6:].partition("-")[0]) <= head.version)
+        sides = (f"{name}/{side}" for name in settled for side in ("new", "old"))
+        return [f"{self._work.path}/{side}" for side in sides if self._work.has(side)]
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
@@ -116,31 +178,46 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _existing_head(self) -> Commit:
-        head = self.head()
-        if not head.version:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return head
-
-    def _scan(self, head: Commit, folders: Sequence[str], *flags: str) -> DataFrame:
+    def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema)
-        for flag in flags:
-            schema.add(flag, "boolean")
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self._reader().schema(schema).load(paths, basePath=self.path).select(*schema.names)
 
-    def _write(self, head: Commit, rows: DataFrame) -> list[str]:
-        folder = f"write={head.version + 1:06d}-{uuid4().hex[:8]}"
-        self._writer(rows).save(f"{self.path}/{folder}")
-        return [folder]
-
-    def _commit(
-        self, head: Commit, schema: StructType, folders: list[str], notes: dict[str, Any]
-    ) -> None:
-        commit = Commit(head.version + 1, schema.jsonValue(), folders, notes)
+    def _existing(self, head: Commit, partitions: Collection[Any]) -> list[str]:
+        return sorted(filter(self._folder.has, {_folder_name(head, value) for value in partitions}))
+
+    def _write(self, head: Commit, rows: DataFrame, partition_by: str | None) -> str:
+        if not head.version and self._folder.has(_WHOLE_TABLE):
+            raise FileExistsError(f"{self.path} exists, but this job has no record of writing it")
+        write = f"write={head.version + 1:06d}-{uuid4().hex[:8]}"
+        if partition_by:
+            # Rebalancing gathers a partition into few files, and splits a very busy one. Sorting by
+            # the leading key lets a lookup pass over most row groups.
+            gathered = rows.hint("rebalance", partition_by)
+            rows = gathered.sortWithinPartitions(partition_by, rows.columns[0])
+        self._writer(rows).save(f"{self._work.path}/{write}/new", partitionBy=partition_by)
+        return write
+
+    def _commit(self, change: Commit) -> None:
+        commit = replace(change, version=change.version + 1)
         self._commits.add_json(_commit_name(commit.version), asdict(commit))
+        self._swap(commit)
+
+    def _swap(self, commit: Commit) -> None:
+        """Do those of a commit's renames that are still to do."""
+        work = self._work.subfolder(commit.write)
+        if not commit.write or work.has_file("swapped.json"):
+            return
+        old, new = work.subfolder("old"), work.subfolder("new")
+        for folder in commit.leaving:
+            if not old.has(folder):
+                self._folder.move(folder, old)
+        for folder in filter(new.has, commit.entering):
+            new.move(folder, self._folder)
+        with suppress(FileExistsError):
+            work.add_json("swapped.json", {})
 
 
 class CsvTable(Table):
@@ -156,107 +233,62 @@ class CsvTable(Table):
         return rows.write.format("csv").options(**_CSV_DIALECT)
 
 
-class DatedTable(Table):
-    """A table partitioned by a date column, whose dates can be rewritten one by one."""
+class Buckets:
+    """A table whose keys have no date, partitioned by their hash: as many buckets as cores."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str) -> None:
-        super().__init__(spark, path)
-        self.date_column = date_column
-
-    def dates(self) -> set[date | None]:
-        """The dates that have rows; None stands for the rows without one."""
-        return {_date_of(folder) for folder in self._existing_head().folders}
-
-    def read_dates(self, dates: Collection[date | None]) -> DataFrame:
-        """The rows of these dates, without so much as listing the others."""
-        head = self._existing_head()
-        return self._scan(head, [folder for folder in head.folders if _date_of(folder) in dates])
-
-    def replace_dates(self, dates: Collection[date | None], rows: DataFrame, **notes: Any) -> None:
-        """Put `rows` in the place of these dates, also of dates that end up without rows."""
-        head, replaced = self._existing_head(), set(dates)
-        rows = _conform(rows, head)
-        kept = [folder for folder in head.folders if _date_of(folder) not in replaced]
-        self._commit(head, rows.schema, kept + self._write(head, rows), head.notes | notes)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a date into few files, and splits a very busy date over many tasks.
-        gathered = rows.hint("rebalance", self.date_column)
-        return super()._writer(gathered).partitionBy(self.date_column)
+    def __init__(self, table: Table, hashed: Sequence[str]) -> None:
+        self.table = table
+        self._hashed = hashed
+        cores = table.spark.sparkContext.defaultParallelism
+        self._count = table.head().notes.get("buckets", cores)
 
-    def _write(self, head: Commit, rows: DataFrame) -> list[str]:
-        (folder,) = super()._write(head, rows)
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()]
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets in which these rows' keys lie."""
+        return self.table.read_stored(distinct_values(self._placed(rows), "bucket")).drop("bucket")
 
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """See `Table.replace`."""
+        self.table.replace(self._placed(rows), "bucket", buckets=self._count, **notes)
 
-class KeyedTable(Table):
-    """A table changed by key, at a cost that follows the change and not the table.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **options: Any) -> None:
+        """See `Table.upsert`."""
+        self.table.upsert(self._placed(rows), keys, "bucket", buckets=self._count, **options)
 
-    An upsert only appends the changed keys. Reading lets the newest folder that has a key decide
-    it, and compaction keeps the number of folders low. Null is a key like any other.
-    """
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._hashed), F.lit(self._count)))
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, remove: str | None = None, **notes: Any) -> None:
-        """Put `rows` in the place of all stored rows with their keys.
+def match_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join of stored rows to the keys of others, with null equal to null."""
+    wanted = rows.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+    return stored.join(wanted, same_key, how)
 
-        `remove` names an extra boolean column. Where it is true, the row only takes its key out.
-        """
-        head = self.head()
-        flagged = rows.withColumn("_removed", F.expr(f"{remove or 'false'} IS TRUE"))
-        rows = _conform(rows.drop(remove) if remove else rows, head)
-        if not head.version:
-            self.replace(flagged.where("NOT _removed").select(*rows.columns), **notes)
-            return
-        folders = head.folders + self._write(head, flagged.select(*rows.columns, "_removed"))
-        self._commit(head, rows.schema, folders, head.notes | notes)
-        if len(folders) >= COMPACT_AT:
-            self.compact()
 
-    def read(self) -> DataFrame:
-        head = self._existing_head()
-        base = self._scan(head, head.folders[:1])
-        if len(head.folders) == 1:
-            return base
-        changes = self._scan(head, head.folders[1:], "_removed")
-        version = F.regexp_extract("_metadata.file_path", r".*/write=(\d+)-", 1).cast("bigint")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changed = (
-            changes.withColumn("_version", version)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1 AND NOT _removed")
-        )
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        return base.join(changes, same_key, "left_anti").unionByName(changed.select(*base.columns))
+def distinct_values(rows: DataFrame, partition_by: str) -> list[Any]:
+    """The partitions in which rows lie."""
+    return [value for (value,) in rows.select(partition_by).distinct().collect()]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("-")[0])
-
-
-def _date_of(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+def _folder_name(head: Commit, value: Any) -> str:
+    return f"{head.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def _conform(rows: DataFrame, head: Commit) -> DataFrame:
-    """The rows in the stored column order; an error if their names or types differ."""
-    if not head.version:
-        return rows
+def _conform(rows: DataFrame, head: Commit, partition_by: str) -> DataFrame:
+    """The rows in the stored column order; an error if names, types or partitioning differ."""
     stored = StructType.fromJson(head.schema)
+    if partition_by != head.partition_by:
+        raise ValueError(f"Expected partitions by {head.partition_by}, got {partition_by}")
     if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
         raise ValueError(f"Expected {stored.simpleString()}, got {rows.schema.simpleString()}")
     return rows.select(*stored.names)

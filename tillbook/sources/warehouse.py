@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
-from tillbook.schemas import RATE_KEY
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import CsvTable, DatedTable, KeyedTable, Table
+from tillbook.sources.tables import Buckets, CsvTable, Table
 
 
 class Warehouse:
-    """Hands out tables by name. The six that most jobs share are attributes."""
+    """Hands out tables by name. Those that several jobs share are attributes."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Without a `root`, the tables go to scratch space and last as long as the application."""
@@ -22,38 +19,44 @@ class Warehouse:
         self.raw = self.table("orders_raw")
         self.clean = self.table("orders_clean")
         self.quarantine = self.table("orders_quarantine")
-        self.rates = self.keyed("fx_rates", RATE_KEY)
-        self.spend = self.keyed("customer_spend_eur", ["customer_id"])
+        self.rates = self.table("fx_rates")
+        self.spend = self.table("customer_spend_eur")
         self.revenue = self.table("country_category_revenue")
+        self.merged_messages = self.table("feed_merged")
+        self.rejected_messages = self.table("feed_quarantine")
+        self.line_changes = self.table("orders_clean_changes")
+        self.approved_rules = self.table("approved_rules")
 
     def path(self, name: str) -> str:
         """Where the table or folder of this name lies."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
-        """A table that is replaced or appended to."""
+        """A Parquet table."""
         return Table(self.spark, self.path(name))
 
+    def buckets(self, name: str, *hashed: str) -> Buckets:
+        """A table that is partitioned by the hash of these columns."""
+        return Buckets(self.table(name), hashed)
+
     def csv(self, name: str) -> CsvTable:
         """An export for readers outside Spark."""
         return CsvTable(self.spark, self.path(f"exports/{name}"))
 
-    def dated(self, name: str, date_column: str) -> DatedTable:
-        """A table that is rewritten date by date."""
-        return DatedTable(self.spark, self.path(name), date_column)
-
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table that takes upserts."""
-        return KeyedTable(self.spark, self.path(name), keys)
+    def main_tables(self) -> tuple[Table, ...]:
+        """The six tables that are meant for readers."""
+        return self.raw, self.clean, self.quarantine, self.rates, self.spend, self.revenue
 
     def register_views(self) -> None:
-        """Make those of the six shared tables that exist available to `spark.sql` by name."""
-        for table in (self.raw, self.clean, self.quarantine, self.rates, self.spend, self.revenue):
-            if table.exists():
-                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+        """Make those of the main tables that exist available to `spark.sql` by name."""
+        for table in filter(Table.exists, self.main_tables()):
+            table.read().createOrReplaceTempView(table.name)
 
     def superseded(self) -> list[str]:
         """The folders that no table or export uses any more, for a retention job to remove."""
-        exports = [f"exports/{name}" for name in Folder(self.spark, self.path("exports")).names()]
-        tables = map(self.table, Folder(self.spark, self.root).names() + exports)
-        return [folder for table in tables if table.exists() for folder in table.superseded()]
+        return [
+            folder
+            for within in ("", "exports/", "published/")
+            for name in Folder(self.spark, self.path(f"{within}_work")).names()
+            for folder in self.table(within + name).superseded()
+        ]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import defaulting_to, single_machine_settings
 from tillbook.sources.files import Folder
+from tillbook.sources.scratch import short_lived_tables
 from tillbook.sources.tables import Table, empty_frame
 from tillbook.sources.warehouse import Warehouse
 
@@ -22,6 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The partition in which a key stays: the hour in which the job first saw it. Lines mostly change
+# while they are young, so a batch rewrites a few recent partitions and not the history.
+HOME = "first_seen_hour"
+
 
 class StreamJob(ABC):
     """Turns a stream into `updates` and has each batch of them stored.
@@ -51,7 +56,7 @@ class StreamJob(ABC):
         writer = (
             self.updates(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(short_lived_tables()(self.store))
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
@@ -78,6 +83,24 @@ def already_stored(table: Table, updates: DataFrame, batch: int) -> bool:
     return stored
 
 
+def with_batch_hour(stream: DataFrame) -> DataFrame:
+    """Add the hour whose least per key is its `HOME`. A batch that runs again keeps its time."""
+    return stream.withColumn(HOME, F.expr("unix_seconds(current_timestamp()) DIV 3600"))
+
+
+def chosen_versions(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    choose: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Per key, its `HOME` and these columns of the row that `max_by` or `min_by` chooses."""
+    chosen = choose(F.struct(*columns), F.struct(*order)).alias("chosen")
+    per_key = with_batch_hour(stream).groupBy(*keys).agg(chosen, F.min(HOME).alias(HOME))
+    return per_key.select(*keys, "chosen.*", HOME)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each value of the keys once, in the batch that first brings it.
 

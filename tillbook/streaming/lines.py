@@ -11,17 +11,25 @@ from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import stacked
 from tillbook.policy import DUPLICATE_ROW, RULES, Rule
-from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
-from tillbook.sources.scratch import cached
+from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
+from tillbook.sources.scratch import cached, materialize
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.job import StreamJob, already_stored, first_sightings
+from tillbook.streaming.job import (
+    HOME,
+    StreamJob,
+    already_stored,
+    chosen_versions,
+    first_sightings,
+    with_batch_hour,
+)
 
 
 class LineCleaning(StreamJob):
     """Appends each message once, typed to `clean` or with its reason to `quarantine`.
 
     A message that is merely delivered again is ignored. One that repeats the text of another is a
-    duplicate row, however long after. The state holds fingerprints and ids, not the lines.
+    duplicate row, however long after. The state holds fingerprints and ids, not the lines, and
+    each batch is a partition of its own.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
@@ -53,9 +61,10 @@ class LineCleaning(StreamJob):
         )
         with cached(new_messages, together=ORDER_COLUMNS) as judged:
             if not already_stored(self.clean, judged, batch):
-                self.clean.append(cleaning.accepted(judged), batch=batch)
+                self.clean.put_partition(cleaning.accepted(judged), "batch", batch, batch=batch)
             if not already_stored(self.quarantine, judged, batch):
-                self.quarantine.append(cleaning.quarantined(judged), batch=batch)
+                rejected = cleaning.quarantined(judged)
+                self.quarantine.put_partition(rejected, "batch", batch, batch=batch)
 
 
 class CurrentLines(StreamJob):
@@ -64,29 +73,34 @@ class CurrentLines(StreamJob):
     def __init__(self, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> None:
         super().__init__(warehouse, "current_lines")
         self._rules = rules
-        self.lines = warehouse.keyed("live_orders_current", LINE_KEY)
+        self.lines = warehouse.table("live_orders_current")
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The newest version so far of each line that a batch mentions."""
-        winners = changes.winners(stream).select(*ORDER_COLUMNS, "feed_id", "arrived_at")
+        rest = [name for name in stream.columns if name not in LINE_KEY]
+        winners = chosen_versions(changes.keyed(stream), LINE_KEY, VERSION_ORDER, rest, F.max_by)
+        winners = winners.select(*ORDER_COLUMNS, "feed_id", "arrived_at", HOME)
         return cleaning.typed(winners.withColumn("rejected", ~cleaning.passes(self._rules)))
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        self.lines.upsert(updates, remove="rejected")
+        self.lines.upsert(materialize(updates), LINE_KEY, HOME, remove="rejected")
 
 
 class RefundMatching(StreamJob):
-    """Keeps `matches` of each refunded line to its sale, whichever of the two arrives first."""
+    """Keeps `matches` of each refunded line to its sale, whichever of the two arrives first.
+
+    The snapshot's sales are stored once per start, sorted by key, for the batches to look up.
+    """
 
     def __init__(self, warehouse: Warehouse, snapshot: DataFrame) -> None:
         super().__init__(warehouse, "refund_matching")
-        self._snapshot = snapshot
-        self.matches = warehouse.keyed("live_refund_matches", LINE_KEY)
+        self._sold = materialize(changes.sold_lines(snapshot))
+        self.matches = warehouse.table("live_refund_matches")
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The refunded lines of which a batch brings either half."""
-        return changes.refunded_lines(stream)
+        return changes.refunded_lines(with_batch_hour(stream), F.min(HOME).alias(HOME))
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        with cached(updates):
-            self.matches.upsert(changes.match_refunds(updates, self._snapshot))
+        matched = changes.match_refunds(materialize(updates), self._sold)
+        self.matches.upsert(materialize(matched), LINE_KEY, HOME)

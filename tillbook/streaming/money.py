@@ -2,65 +2,109 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import start_of_hour
 from tillbook.operators import changes, cleaning, rates
-from tillbook.operators.frames import first_per_key
-from tillbook.plans.incremental_money import RunningSpend
-from tillbook.plans.ledger import Ledger
+from tillbook.operators.balances import entries
+from tillbook.operators.frames import stacked
+from tillbook.plans.balances import Balances
 from tillbook.policy import STANDARD, Policy
+from tillbook.schemas import LINE_KEY, VERSION_ORDER
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import distinct_values, match_keys
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import HOME, StreamJob, already_stored, chosen_versions
+
+_AMOUNT = ("counted", "line_total", "currency", "fx_reference_date")
+
 
+class _LiveTotals(StreamJob):
+    """Totals over one version of each line.
 
-class LiveSpend(StreamJob):
+    Spark's state knows each line's version, and the `booked` table what was added for it. A batch
+    takes back the bookings of the lines that it mentions and books them anew.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        quotes: DataFrame,
+        policy: Policy,
+        name: str,
+        groups: Sequence[str],
+    ) -> None:
+        super().__init__(warehouse, name)
+        self._policy = policy
+        self._groups = groups
+        self._calendar = rates.calendar_of(quotes, policy.currencies)
+        self._balances = Balances(warehouse, name, groups)
+        self._booked = warehouse.table(f"{name}_lines")
+
+    @abstractmethod
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Per line that a batch mentions, its version's groups, amount and if it is `counted`."""
+
+    def store(self, updates: DataFrame, batch: int) -> None:
+        rate = F.when(F.col("counted"), F.col("rate_to_eur")).alias("rate_to_eur")
+        priced = self._calendar.with_rate(updates)
+        lines = materialize(priced.select(*LINE_KEY, HOME, *self._groups, "line_total", rate))
+        # The bookings come last: until they are stored, they tell a rerun what to take back.
+        if not already_stored(self._balances.table, lines, batch):
+            self._balances.store(self._balances.after(self._entries(lines)), batch=batch)
+        flagged = lines.withColumn("is_unbooked", F.isnull("rate_to_eur"))
+        self._booked.upsert(flagged, LINE_KEY, HOME, remove="is_unbooked")
+
+    def _entries(self, lines: DataFrame) -> DataFrame:
+        new = entries(lines, self._groups)
+        if not self._booked.exists():
+            return new
+        near = self._booked.read_stored(distinct_values(lines, HOME))
+        earlier = match_keys(near, lines, LINE_KEY, "left_semi")
+        return stacked(new, entries(earlier, self._groups, sign="-1"))
+
+
+class LiveSpend(_LiveTotals):
     """Each customer's spend on the newest versions of the feed's lines."""
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        super().__init__(warehouse, "live_spend")
-        self._spend = RunningSpend(warehouse, quotes, policy, name="live_customer_spend")
+        super().__init__(warehouse, quotes, policy, "live_customer_spend", ["customer_id"])
 
-    def store(self, updates: DataFrame, batch: int) -> None:
-        self._spend.load(updates)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        counted = cleaning.passes(self._policy.rules) & F.col("status").isin(*self._policy.statuses)
+        lines = cleaning.typed(changes.keyed(stream).withColumn("counted", counted))
+        return chosen_versions(lines, LINE_KEY, VERSION_ORDER, ["customer_id", *_AMOUNT], F.max_by)
 
     def read(self) -> DataFrame:
         """Each customer's stored `total_spend_eur` and `line_count`."""
-        return self._spend.read()
+        return self._balances.totals("total_spend_eur").drop("cents")
 
 
-class HourlyRevenue(StreamJob):
+class HourlyRevenue(_LiveTotals):
     """Revenue per order hour and country as first booked: later versions change nothing.
 
     The first version may well be read after a later one, which it then replaces.
     """
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame, policy: Policy = STANDARD) -> None:
-        super().__init__(warehouse, "hourly_revenue")
-        self._policy = policy
-        self._calendar = rates.calendar_of(quotes, policy.currencies)
-        self._ledger = Ledger(
-            warehouse,
-            "live_hourly_revenue",
-            groups=["hour_start", "country"],
-            amount="revenue_eur",
-            pick=first_per_key,
-        )
+        groups = ["hour_start", "country"]
+        super().__init__(warehouse, quotes, policy, "live_hourly_revenue", groups)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        """The acceptable sales, typed and placed in their hour."""
         sales = cleaning.with_status(changes.keyed(stream), self._policy.statuses)
-        return cleaning.passing_lines(sales, self._policy.rules).withColumns(
+        lines = cleaning.passing_lines(sales, self._policy.rules).withColumns(
             {
                 "hour_start": start_of_hour("order_ts"),
                 "counted": F.expr("order_ts IS NOT NULL AND line_total IS NOT NULL"),
             }
         )
-
-    def store(self, updates: DataFrame, batch: int) -> None:
-        self._ledger.post(self._calendar.with_rate(updates))
+        return chosen_versions(lines, LINE_KEY, VERSION_ORDER, [*self._groups, *_AMOUNT], F.min_by)
 
     def read(self) -> DataFrame:
         """The stored `line_count` and `revenue_eur` of each `hour_start` and `country`."""
-        return self._ledger.totals().select("hour_start", "country", "line_count", "revenue_eur")
+        totals = self._balances.totals("revenue_eur")
+        return totals.select(*self._groups, "line_count", "revenue_eur")

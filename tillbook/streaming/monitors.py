@@ -7,11 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import instant
 from tillbook.operators import cleaning, monitoring, rates
+from tillbook.operators.frames import stacked
 from tillbook.operators.monitoring import MAX_SILENCE
 from tillbook.operators.skew import join_lookup
 from tillbook.policy import STANDARD, Policy
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import cached, materialize
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob, already_stored, first_sightings
 
@@ -78,30 +80,41 @@ class SilenceWatch(StreamJob):
     """Keeps `alerts` for every overlong stretch of `refresh_steps` without a successful refresh.
 
     The clock is the latest time in the log, so other workspaces' entries expose one that has gone
-    quiet. A batch has only its own workspaces' stretches worked out again, which is also how a
-    success that is read late corrects an alert.
+    quiet. Only the workspaces that a batch mentions, or whose deadline it passes, are worked out
+    again, which is also how a success that is read late corrects an alert.
     """
 
     def __init__(self, warehouse: Warehouse, max_silence: timedelta = MAX_SILENCE) -> None:
         super().__init__(warehouse, "silence_watch")
         self._max_silence = max_silence
-        self._signs = warehouse.keyed("live_refresh_signs", ["workspace_id", "success_at"])
-        self._stretches = warehouse.keyed("live_refresh_stretches", ["workspace_id"])
-        self.alerts = warehouse.table("live_refresh_alerts")
+        self._signs = warehouse.buckets("live_refresh_signs", "workspace_id")
+        self._deadlines = warehouse.buckets("live_refresh_deadlines", "workspace_id")
+        self._alerts = warehouse.buckets("live_refresh_alerts", "workspace_id")
+        self.alerts = self._alerts.table
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The signs of life that a batch adds or moves."""
         return monitoring.signs_of_life(stream)
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        before = datetime.fromisoformat(self._signs.head().notes.get("clock", str(datetime.min)))
+        # The alerts come last and hold the clock, so a rerun finds the same workspaces due.
+        before = datetime.fromisoformat(self.alerts.head().notes.get("clock", str(datetime.min)))
         with cached(updates):
             clock = max(before, updates.agg(F.max("last_seen")).first()[0] or before)
-            self._signs.upsert(updates, clock=str(clock))
-            self._rework(updates.select("workspace_id").distinct())
-        self.alerts.replace(monitoring.silence_alerts(self._stretches.read(), clock))
-
-    def _rework(self, workspaces: DataFrame) -> None:
-        signs = join_lookup(self._signs.read(), workspaces, ["workspace_id"], "left_semi")
-        with cached(signs):
-            self._stretches.upsert(monitoring.quiet_stretches(signs, self._max_silence))
+            self._signs.upsert(updates, ["workspace_id", "success_at"])
+            workspaces = materialize(self._with_due(updates.select("workspace_id"), before, clock))
+        near = self._signs.read_near(workspaces)
+        signs = join_lookup(near, workspaces, ["workspace_id"], "left_semi")
+        stretches = materialize(monitoring.quiet_stretches(signs, self._max_silence))
+        deadlines = stretches.where("recovered_at IS NULL").select("alert_at", "workspace_id")
+        self._deadlines.upsert(deadlines, ["workspace_id"])
+        cleared = workspaces.withColumn("is_cleared", F.lit(True))
+        alerts = stacked(monitoring.silence_alerts(stretches, clock), cleared)
+        self._alerts.upsert(alerts, ["workspace_id"], remove="is_cleared", clock=str(clock))
+
+    def _with_due(self, workspaces: DataFrame, before: datetime, clock: datetime) -> DataFrame:
+        if self._deadlines.table.exists():
+            is_due = F.col("alert_at").between(instant(before), instant(clock))
+            due = self._deadlines.table.read().where(is_due)
+            workspaces = workspaces.union(due.select("workspace_id"))
+        return workspaces.distinct()

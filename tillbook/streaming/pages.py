@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from tillbook.operators.changes import newer_than
 from tillbook.operators.landing import FETCH_ORDER, PAGE_KEY, counting_responses, read_responses
 from tillbook.session import on_all_cores
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import cached, materialize
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob, already_stored
 
 
 class PageLanding(StreamJob):
-    """Keeps `records` at each page's newest usable answer, and sets `unusable` answers aside."""
+    """Keeps `records` at each page's newest usable answer, and sets `unusable` answers aside.
+
+    A page's records stay in the partition of the batch that first brought it.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, "page_landing")
-        self._versions = warehouse.keyed("live_page_versions", PAGE_KEY)
-        self.records = warehouse.keyed("live_orders_raw", PAGE_KEY)
+        self._versions = warehouse.buckets("live_page_versions", *PAGE_KEY)
+        self.records = warehouse.table("live_orders_raw")
         self.unusable = warehouse.table("live_unusable_pages")
 
     def store(self, updates: DataFrame, batch: int) -> None:
@@ -28,19 +31,28 @@ class PageLanding(StreamJob):
         with cached(parsed.withColumn("payload", unusable_body)) as responses:
             if not already_stored(self.unusable, responses, batch):
                 set_aside = responses.where("records IS NULL").drop("records")
-                self.unusable.append(set_aside, batch=batch)
-            self._replace_pages(responses)
-
-    def _replace_pages(self, responses: DataFrame) -> None:
-        newest = counting_responses(responses)
-        if self._versions.exists():
-            newest = newer_than(newest, self._versions.read(), PAGE_KEY, FETCH_ORDER)
-        with cached(newest):
-            # An empty page leaves one row without a number, which clears the page's earlier rows.
-            records = newest.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
-            rows = records.selectExpr(
-                *PAGE_KEY, "record_no", "page_id", "record.*", "record_no IS NULL AS is_empty"
-            )
-            self.records.upsert(rows, remove="is_empty")
-            # This comes last: until it is stored, the batch replaces the same pages again.
-            self._versions.upsert(newest.drop("records"))
+                self.unusable.put_partition(set_aside, "batch", batch, batch=batch)
+            self._replace_pages(responses, batch)
+
+    def _replace_pages(self, responses: DataFrame, batch: int) -> None:
+        newest, home = counting_responses(responses), F.lit(batch)
+        if self._versions.table.exists():
+            held = self._versions.read_near(responses)
+            homes = held.select(*PAGE_KEY, "first_batch")
+            newer = newer_than(newest, held, PAGE_KEY, FETCH_ORDER)
+            newest = newer.join(homes, list(PAGE_KEY), "left")
+            home = F.coalesce("first_batch", home)
+        newest = materialize(newest.withColumn("first_batch", home))
+        # An empty page leaves one row without a number, which clears the page's earlier rows.
+        records = newest.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
+        rows = records.selectExpr(
+            *PAGE_KEY,
+            "record_no",
+            "page_id",
+            "record.*",
+            "first_batch",
+            "record_no IS NULL AS is_empty",
+        )
+        self.records.upsert(rows, PAGE_KEY, "first_batch", remove="is_empty")
+        # This comes last: until it is stored, the batch replaces the same pages again.
+        self._versions.upsert(newest.drop("records"), PAGE_KEY)
