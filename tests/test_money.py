@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -130,3 +130,15 @@ def test_the_check_reports_lost_orders_and_changes_nothing(spark, warehouse, quo
     limits = [quality.Expectation("negatives", 0, 0), quality.Expectation("countries", 1, None)]
     verdicts = quality.verdicts(figures, limits)
     assert rows_of(verdicts, "check_name", "passed") == [("countries", True), ("negatives", False)]
+
+
+def test_five_published_quotes_give_the_rates_of_twelve_days(spark):
+    # Euro reference rates of the leu by day of August 2026. The 21st was a Friday.
+    published = {21: 5.2563, 24: 5.2504, 25: 5.2537, 26: 5.2568, 27: 5.2584}
+    known = [quote(day, f"2026-08-{day}", rate) for day, rate in published.items()]
+    days = [date(2026, 8, 23) + timedelta(days=n) for n in range(12)]
+    dates = frame(spark, [(day,) for day in days], "fx_date date")
+    in_force = zip(days, [5.2563, 5.2504, 5.2537, 5.2568, *8 * [5.2584]], strict=True)
+    assert rows_of(rates.rate_table(dates, frame(spark, known, "fx_quotes"))) == [
+        row for day, rate in in_force for row in [(day, "EUR", 1), (day, "RON", rate)]
+    ]
