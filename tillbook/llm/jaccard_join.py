@@ -4,9 +4,10 @@ Equal texts are collapsed first. The chosen-path join then finds families of tex
 similar, and only their texts are shuffled, to be compared exactly. A task takes two blocks of one
 family and reports per text a count of links and one link to the rest, never the pairs.
 
-In a family of many blocks, the texts close to its most copied one form a core. Jaccard distance
-obeys the triangle inequality, so they are all linked and need no comparison among themselves.
-Counting the links of the other texts takes work in proportion to their number times the family's.
+In a family of many blocks, the texts close to its most copied one form a core that needs no
+comparison within itself. For classes alone, that is every text linked to this centre. To count
+links it is those within half the allowed distance, which by the triangle inequality are all linked.
+The other texts take work in proportion to their number times the family's size.
 """
 
 from __future__ import annotations
@@ -62,7 +63,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
     stay unless a result has their name.
     """
     rows = _with_digest(docs)
-    joined = join_lookup(rows, _linked_texts(rows, similarity), ["digest"], "left").withColumns(
+    linked = _linked_texts(rows, similarity, core_from=(1 + similarity.threshold) / 2)
+    joined = join_lookup(rows, linked, ["digest"], "left").withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
     )
     return frames.put_back(joined, docs, "class_id", "n_links")
@@ -71,7 +73,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """Exactly one row, unchanged, of each class of `jaccard_join`: one with its least `doc_id`."""
     rows = _with_digest(docs)
-    linked = _linked_texts(rows, similarity)
+    linked = _linked_texts(rows, similarity, core_from=similarity.threshold)
     unlinked = join_lookup(rows, linked.select("digest"), ["digest"], "left_anti")
     firsts = (
         join_lookup(rows, linked.where("is_first").select("digest", "class_id"), ["digest"])
@@ -85,15 +87,19 @@ def _with_digest(docs: DataFrame) -> DataFrame:
     return frames.set_aside(docs, "doc_id", "text").withColumn("digest", frames.digest("text"))
 
 
-def _linked_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """By `digest`, each text with a link or a copy: `class_id`, `n_links` and if it `is_first`."""
+def _linked_texts(rows: DataFrame, similarity: Similarity, core_from: float) -> DataFrame:
+    """By `digest`, each text with a link or a copy: `class_id`, `n_links` and if it `is_first`.
+
+    Texts whose similarity to their family's centre is `core_from` or more count as all linked.
+    """
     texts = frames.store(_distinct_texts(rows, similarity))
     facts = texts.drop("samples", "sketch")
     candidates = families(texts, similarity.threshold, similarity.recall)
     wanted = frames.store(candidates.join(facts, "node"))
     copies = join_lookup(rows.select("digest", "text"), wanted, ["digest"])
-    members = copies.dropDuplicates(["node"])
-    links = frames.store(_exact_links(frames.store(members), similarity))
+    members = frames.store(copies.dropDuplicates(["node"]))
+    cores = frames.store(_cores(members, similarity.shingle_words, core_from))
+    links = frames.store(_exact_links(members, cores, similarity))
 
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = frames.store(
@@ -136,10 +142,9 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _exact_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _exact_links(members: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `node`, a `root` in its class and a share of its `links` to rows of other texts."""
-    core = frames.store(_cores(members, similarity))
-    flagged = members.join(core, "node", "left").withColumn("in_core", F.expr("in_core IS TRUE"))
+    flagged = members.join(cores, "node", "left").withColumn("in_core", F.expr("in_core IS TRUE"))
     in_core = F.col("in_core")
     layout = frames.store(
         flagged.groupBy("family").agg(
@@ -177,13 +182,13 @@ def _blocks_for(chosen: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
 
 
-def _cores(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of large families that lie within half the allowed distance of their centre."""
+def _cores(members: DataFrame, shingle_words: int, core_from: float) -> DataFrame:
+    """The nodes of large families that are at least this similar to their centre."""
 
     def near_centre(texts: list[bytes], centres: pa.Array) -> pa.StructArray:
-        sets = _shingle_sets([*texts, *arrays.as_bytes(centres)], similarity.shingle_words)
+        sets = _shingle_sets([*texts, *arrays.as_bytes(centres)], shingle_words)
         closeness = [_similarities(pair)[0, 1] for pair in zip(sets, sets[len(texts) :])]
-        return arrays.as_structs(in_core=np.array(closeness) > (1 + similarity.threshold) / 2)
+        return arrays.as_structs(in_core=np.array(closeness) >= core_from)
 
     centres = (
         members.groupBy("family")
