@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -49,6 +50,19 @@ def test_every_character_splits_words_as_in_the_library(spark, vocabulary, libra
     assert_round_trip(spark, texts, vocabulary, library)
 
 
+def test_the_report_has_the_digests_of_the_librarys_ids(spark, sample_dir, library):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    texts = in_order(queries.read_table(spark, sample_dir, "documents"), "text")
+    encodings = library.encode_batch([text for (text,) in texts], add_special_tokens=False)
+    report = queries.document_tokens(spark, sample_dir)
+    assert in_order(report, "n_tokens", "ids_sha256", "decoded_sha256") == [
+        (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, False)))
+        for ids in (encoding.ids for encoding in encodings)
+    ]
+
+
 def test_odd_ids_decode_as_in_the_library(spark, vocabulary, library):
     broken = [[447], [447, 247, 447], [127, 50256, 102], [10**6, 64]]
     lists = [*broken, None, [None, -1, 64]]

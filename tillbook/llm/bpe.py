@@ -106,6 +106,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return put_back(rows, encoded, "text")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def both(texts: list[bytes]) -> pa.StructArray:
+        ids = _encode(texts, vocabulary).field("token_ids")
+        return arrays.as_structs(token_ids=ids, text=_decode(ids, vocabulary.tokens))
+
+    fields = "token_ids: array<int>, text: string"
+    rows = apply_to_texts(set_aside(docs, "text"), both, fields, chunk_bytes=_CHUNK_BYTES)
+    return put_back(rows, docs, "token_ids", "text")
+
+
 def _encode(texts: list[bytes], vocabulary: Vocabulary) -> pa.StructArray:
     words = _split_words(texts, vocabulary)
     coded = words.flatten().dictionary_encode()
