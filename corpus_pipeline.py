@@ -37,8 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's `token_ids` and `n_tokens`, and replace it by what they decode to."""
-    vocabulary = read_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, read_vocabulary())
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
