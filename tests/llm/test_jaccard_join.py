@@ -64,6 +64,7 @@ def test_classes_and_links_equal_brute_force(spark):
 
 def test_large_buckets_and_families_are_split_without_losing_links(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(chosen_path, "SMALL_BUCKET", 30)
+    monkeypatch.setattr(chosen_path, "SLICE", 20)
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
     rng = random.Random(2)
     passage = corpus.made_up_words(rng, 60)

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from tillbook.llm import arrays, frames
 from tillbook.operators.components import components
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import join_lookup, row_bytes
 
 SAMPLES = 128
 
-# A bucket up to this size is compared by brute force; a larger one is split.
-SMALL_BUCKET = 256
+# A bucket up to this size is compared by brute force. A larger one is probed in slices, and split.
+SMALL_BUCKET = 1024
+SLICE = 256
 
 # One pass over the data descends this many levels, since a pass costs far more than a level.
 _LEVELS_PER_PASS = 3
@@ -104,8 +105,9 @@ def _least_agreement(threshold: float, recall: float) -> int:
 def _passes(sets: DataFrame, runs: range, threshold: float, recall: float) -> Iterator[DataFrame]:
     """Descend the trees of several runs side by side, and yield the links that each pass finds.
 
-    A large bucket is also compared by brute force, in random slices. If each slice is connected,
-    it is a group of near copies that splitting would never shrink, and it ends there.
+    A large bucket is also compared by brute force, in random slices. If most members of each slice
+    are connected, it holds near copies, which splitting would multiply rather than thin out. All
+    its members then become one family, so that none of their pairs is lost.
     """
     compare = partial(_compare_slices, least_agreement=_least_agreement(threshold, recall))
     samples = sets.select("node", "samples")
@@ -114,7 +116,8 @@ def _passes(sets: DataFrame, runs: range, threshold: float, recall: float) -> It
         placed = _descend(to_split, threshold)
         buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
         members = join_lookup(placed, frames.store(buckets.where("size > 1")), ["path"])
-        part = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("size") / SMALL_BUCKET))
+        n_slices = F.when(F.col("size") > SMALL_BUCKET, F.ceil(F.col("size") / SLICE)).otherwise(1)
+        part = F.pmod(F.xxhash64("node", "path"), n_slices)
         slices = (
             members.join(sets.select("node", "sketch"), "node")
             .withColumn("slice", F.xxhash64("path", part))
@@ -124,9 +127,9 @@ def _passes(sets: DataFrame, runs: range, threshold: float, recall: float) -> It
         found = frames.store(frames.map_batches(slices, compare, "a bigint, b bigint, path bigint"))
         yield found.select("a", "b")
         mixed = found.where("path IS NOT NULL").select("path")
-        if not mixed.count():
+        if not (size := mixed.count() * row_bytes(1)):
             return
-        unfinished = join_lookup(placed, mixed.distinct(), ["path"], "left_semi")
+        unfinished = join_lookup(placed, mixed.distinct(), ["path"], "left_semi", lookup_bytes=size)
         to_split = frames.store(unfinished.join(samples, "node"))
 
 
@@ -149,29 +152,27 @@ def _compare_slices(
         nodes = batch["node"].to_numpy()
         places = arrays.place_in_run(batch["slice"].to_numpy())
         sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
-        roots = arrays.component_roots(len(nodes), *_alike(sketch, places, least_agreement))
+        roots = _connect_alike(sketch, places, least_agreement)
 
         firsts = np.flatnonzero(places == 0)
-        is_connected = np.maximum.reduceat(roots, firsts) == firsts
-        is_large = batch["size"].to_numpy()[firsts] > SMALL_BUCKET
-        targets = nodes[roots]
-        settled, mixed = firsts[is_large & is_connected], firsts[is_large & ~is_connected]
-        targets[settled] = batch["head"].to_numpy()[settled]
-        is_mixed = np.isin(np.arange(len(nodes)), mixed)
-        paths = pa.array(batch["path"].to_numpy(), mask=~is_mixed)
+        slice_of = np.cumsum(places == 0) - 1
+        largest_part = np.maximum.reduceat(np.bincount(roots, minlength=len(roots)), firsts)
+        is_dense = (2 * largest_part > np.bincount(slice_of))[slice_of]
+        is_large = batch["size"].to_numpy() > SMALL_BUCKET
+        targets = np.where(is_large & is_dense, batch["head"].to_numpy(), nodes[roots])
+        reports_path = is_large & ~is_dense & (places == 0)
+        paths = pa.array(batch["path"].to_numpy(), mask=~reports_path)
         found = pa.record_batch({"a": nodes, "b": targets, "path": paths})
-        yield found.filter((nodes != targets) | is_mixed)
+        yield found.filter((nodes != targets) | reports_path)
 
 
-def _alike(
-    sketch: np.ndarray, places: np.ndarray, least_agreement: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows within a slice whose sketches agree enough."""
-    rows = np.arange(len(places))
-    later, earlier = [rows[:0]], [rows[:0]]
+def _connect_alike(sketch: np.ndarray, places: np.ndarray, least_agreement: int) -> np.ndarray:
+    """For each row, the first row of its slice that it reaches over sketches that agree enough."""
+    rows = roots = np.arange(len(places))
     for distance in range(1, places.max() + 1):
         rows = rows[places[rows] >= distance]
-        agreeing = (sketch[rows] == sketch[rows - distance]).sum(axis=1, dtype=np.uint8)
-        later.append(rows[agreeing >= least_agreement])
-        earlier.append(later[-1] - distance)
-    return np.concatenate(later), np.concatenate(earlier)
+        apart = rows[roots[rows] != roots[rows - distance]]
+        agreeing = (sketch[apart] == sketch[apart - distance]).sum(axis=1, dtype=np.uint8)
+        if len(alike := apart[agreeing >= least_agreement]):
+            roots = arrays.component_roots(len(roots), roots[alike], roots[alike - distance])[roots]
+    return roots
