@@ -74,7 +74,7 @@ def test_large_buckets_and_families_are_split_without_losing_links(spark, monkey
 
 def test_exactly_one_row_of_each_class_stays(spark):
     text = " ".join(corpus.made_up_words(random.Random(4), 80))
-    rows = [(5, text + " x"), (3, text), (3, text), (None, text), (None, "b"), (None, "b"), (8, None)]
+    rows = [(5, text + " x"), (3, text), (3, text), (None, text), *2 * [(None, "b")], (8, None)]
     kept = drop_near_duplicates(corpus.table(spark, rows, "doc_id bigint, text string"))
     assert in_order(kept, "doc_id", "text") == [(None, "b"), (3, text), (8, None)]
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ _PLANNED_DEPTH = 9
 
 
 def sketches(tokens: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
-    """For sets of 64-bit tokens laid end to end, the `samples` and a `sketch` of a byte from each."""
+    """For sets of 64-bit tokens laid end to end, `samples` and a `sketch` of a byte from each."""
     multipliers = arrays.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | 1
     tokens, starts = tokens.astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
     samples = np.zeros((len(sizes), SAMPLES), "<u4")
@@ -62,10 +61,9 @@ def families(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     depths: list[int] = []
     links = []
     while expected_recall(threshold, recall, depths) < recall:
-        planned = [max(depths, default=_PLANNED_DEPTH)]
-        more = next(
-            n for n in count(1) if expected_recall(threshold, recall, depths + n * planned) >= recall
-        )
+        planned, more = [max(depths, default=_PLANNED_DEPTH)], 1
+        while expected_recall(threshold, recall, depths + more * planned) < recall:
+            more += 1
         passes = list(_passes(sets, range(len(depths), len(depths) + more), threshold, recall))
         depths += more * [len(passes) * _LEVELS_PER_PASS]
         links += passes
@@ -114,7 +112,9 @@ def _passes(sets: DataFrame, runs: range, threshold: float, recall: float) -> It
     to_split = samples.withColumn("path", F.explode(F.lit(list(runs)).cast("array<bigint>")))
     while True:
         placed = _descend(to_split, threshold)
-        buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
+        buckets = placed.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("node").alias("head")
+        )
         members = join_lookup(placed, frames.store(buckets.where("size > 1")), ["path"])
         n_slices = F.when(F.col("size") > SMALL_BUCKET, F.ceil(F.col("size") / SLICE)).otherwise(1)
         part = F.pmod(F.xxhash64("node", "path"), n_slices)
@@ -134,7 +134,7 @@ def _passes(sets: DataFrame, runs: range, threshold: float, recall: float) -> It
 
 
 def _descend(members: DataFrame, threshold: float) -> DataFrame:
-    """Move each member to the children of its bucket, whose `path` decides which samples it picks."""
+    """Move each member to the children of its bucket, whose `path` picks the samples."""
     luck = F.pmod(F.xxhash64("path"), F.lit(2**32)) / 2**32
     picks = F.sequence(F.lit(1), F.floor(luck + 1 / threshold).cast("int"))
     sample = F.pmod(F.xxhash64("path", "pick"), F.lit(SAMPLES)).cast("int")
