@@ -95,14 +95,17 @@ def test_the_pipeline_acts_on_each_planted_case_and_keeps_clean_documents(spark,
         passage,
     ]
     rows = [(doc_id, text, "xx", None, 0) for doc_id, text in enumerate(texts)]
-    docs = table(spark, [*rows, rows[0]], DOCUMENTS).withColumn("kept", F.lit("extra"))
+    long = " ".join(corpus.made_up_words(rng, 150_000))
+    rows += [rows[0], (None, long, None, None, None)]
+    docs = table(spark, rows, DOCUMENTS).withColumn("kept", F.lit("extra"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     items = table(spark, [(0, item)], "item_id bigint, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     tokens = corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0")
     assert in_order(tokens, "doc_id", "text", "n_chars", "kept") == [
-        (doc_id, text, len(text), "extra") for doc_id, text in [(0, clean), (4, texts[4]), (5, own)]
+        (doc_id, text, len(text), "extra")
+        for doc_id, text in [(None, long), (0, clean), (4, texts[4]), (5, own)]
     ]
 
 

@@ -83,7 +83,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No token is added, cut or padded, and a special token's string in a text becomes that token.
     Null and empty texts have no ids. Every row is encoded alone, whatever its other columns hold
-    or how often it repeats, and those columns stay unless they are named `token_ids`.
+    or how often it repeats, and those columns stay unless they are named `token_ids`. No rows give
+    no rows.
     """
     encoded = apply_to_texts(
         set_aside(docs, "text"),

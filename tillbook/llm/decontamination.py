@@ -43,6 +43,7 @@ def mark_contamination(
     Every row comes back, also repeated ones and those without an id. Null and empty texts have no
     words, on either side, and long ones are read whole. An item without an id hits words but is not
     listed, and an empty benchmark hits nothing. Other columns stay unless a result has their name.
+    No documents give no rows.
     """
     rows = frames.numbered_documents(docs)
     word_counts, findings = _search(rows, benchmark, window, gram)

@@ -60,7 +60,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
 
     Every row comes back. A text that is null or has no word is linked to nothing. Repeated rows are
     copies and so linked; ids may repeat or be null, as they only name the classes. Other columns
-    stay unless a result has their name.
+    stay unless a result has their name. No rows give no rows.
     """
     rows = _with_digest(docs)
     linked = _linked_texts(rows, similarity, core_from=(1 + similarity.threshold) / 2)

@@ -57,7 +57,7 @@ def scan_licenses(
     `score` from 0 to 1, which is 0 without one.
 
     Null and empty texts have no words. Every row comes back and counts toward the word frequencies,
-    also repeated ones, and other columns stay unless a result has their name.
+    also repeated ones. Other columns stay unless a result has their name. No rows give no rows.
     """
     lowered = frames.lower_ascii(F.coalesce("text", F.lit("")))
     rows = frames.set_aside(docs, "text").withColumn(

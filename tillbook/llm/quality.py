@@ -92,7 +92,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = STANDARD_RULES) -> Data
 
     Lines without a word never fail. A null text counts as empty, so it is too short. Texts of any
     length are read whole. Every row is judged alone, whatever its other columns hold or how often
-    it repeats, and those columns stay unless a result has their name.
+    it repeats, and those columns stay unless a result has their name. No rows give no rows.
     """
     fields = ", ".join(["clean_text: string", *(f"{name}: bigint" for name in _COUNTS)])
     measured = apply_to_texts(set_aside(docs, "text"), partial(_clean, rules=rules), fields)

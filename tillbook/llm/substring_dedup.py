@@ -76,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Every row comes back. Null and empty texts are unchanged, and long ones are read whole. Repeated
     rows get the same result; `numbered_documents` says how repeated and null ids are ordered. Other
-    columns stay unless a result has their name.
+    columns stay unless a result has their name. No rows give no rows.
     """
     if window < 1:
         raise ValueError("A window has at least one word")

@@ -112,6 +112,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
 
     A url that is null or has no `://` has an empty host and path, and no mined rule fits it. Every
     row comes back, also repeated ones, and other columns stay unless a result has their name.
+    URLs of any length are read whole, and no rows give no rows.
     """
     rows = frames.set_aside(pages, "url")
     rule = F.struct("confidence", "support", F.array_join("tokens", " ").alias("mined_rule"))
