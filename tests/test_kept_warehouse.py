@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import rows_of
+from tests.faults import stopped_before_commit
 from tests.rows import add_file, line, message, page, proposal, quote, write_inputs
 from tillbook.plans.publishing import gate_log
 from tillbook.policy import STANDARD, Expected, Policy
@@ -106,12 +107,15 @@ def merged_and_released_lines_reach_every_report(site):
     assert site.run("clean_orders").count() == 3
 
 
-def a_repeated_day_changes_no_other(site):
+def a_stopped_or_repeated_day_changes_no_other(site):
     site.add(orders_raw=[IN_RON], fx_quotes=[CARRIED, REAL])
     site.add(order_feed=[message(1, "2025-07-02", sku="P-2")])
-    days = [datetime(2025, 7, day, 6) for day in (1, 3, 1)]
-    reports = site.run("incremental_daily_refresh", run_times=days)
-    assert rows_of(reports, "clean_rows", "grand_total_eur") == [*2 * [(1, 100_000)], (2, 80_010)]
+    first, second, third = (datetime(2025, 7, day, 6) for day in (1, 2, 3))
+    site.run("incremental_daily_refresh", run_times=[first])
+    with stopped_before_commit(site.warehouse, "orders_clean"):
+        site.run("incremental_daily_refresh", run_times=[second])
+    reports = site.run("incremental_daily_refresh", run_times=[third, first])
+    assert rows_of(reports, "clean_rows", "grand_total_eur") == [(1, 100_000), (2, 80_010)]
     assert site.plain("customer_spend_eur") == [(1, 80_010)]
 
 
@@ -182,7 +186,7 @@ def scenario_checks(spark, start_cases, tmp_path_factory):
         spend_is_restated_although_the_rates_were_merged_first,
         stale_tables_are_passed_over,
         merged_and_released_lines_reach_every_report,
-        a_repeated_day_changes_no_other,
+        a_stopped_or_repeated_day_changes_no_other,
         approved_rules_stay_in_force_and_keep_their_reasons,
         a_run_far_from_the_expected_figures_is_not_published,
         a_second_export_replaces_the_first,

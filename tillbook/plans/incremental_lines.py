@@ -118,7 +118,7 @@ def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame)
             displaced.among(stored).selectExpr(*TOTALLED_COLUMNS, "-1 AS sign"),
             incoming.selectExpr(*TOTALLED_COLUMNS, "1 AS sign"),
         )
-        edition = clean.head().version + 1
+        edition = orders.next_edition(warehouse)
         warehouse.line_changes.put_partition(moved, "edition", edition)
         rows = displaced.others(stored).unionByName(incoming)
         clean.replace_partitions(rows, "order_date", dates, edition=edition)

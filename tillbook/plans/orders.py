@@ -105,8 +105,8 @@ def store_lines(
     by_date = by_date or is_by_date(warehouse)
     # The clean table comes last, so that a current one always has its quarantine.
     _replace_quarantine(warehouse, quarantine, by_date)
-    version = warehouse.clean.head().version + 1
-    notes = {"inputs": _inputs(warehouse, rules), "cleaned_in": version, "edition": version}
+    number = next_edition(warehouse)
+    notes = {"inputs": _inputs(warehouse, rules), "cleaned_in": number, "edition": number}
     if by_date:
         unmerged = clean.selectExpr("*", "'kept' AS _merge_action", "bigint(NULL) AS _feed_id")
         warehouse.clean.replace(with_order_date(unmerged), "order_date", **notes)
@@ -129,6 +129,12 @@ def edition(warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> int:
     return head.notes.get("edition", head.version) if is_current else 0
 
 
+def next_edition(warehouse: Warehouse) -> int:
+    """The `edition` that the next change of the lines gets, and that a stopped one gets again."""
+    head = warehouse.clean.head()
+    return head.notes.get("edition", head.version) + 1
+
+
 def approve_rules(warehouse: Warehouse, rule_proposals: DataFrame) -> None:
     """Put the newly approved rules in force, for every later cleaning and merge."""
     table = warehouse.approved_rules
