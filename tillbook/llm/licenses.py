@@ -87,7 +87,7 @@ def _words(text: str) -> list[str]:
 
 
 def _inverse_frequencies(rows: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """The smoothed IDF of each word over all documents. One count per word comes to the driver."""
+    """The smoothed IDF of each word over all documents. One count per word is collected."""
     # No word is empty, so the empty one can count the documents in the same pass.
     present = F.array_append(F.array_intersect("words", _word_list(vocabulary)), "")
     counts = dict(rows.select(F.explode(present).alias("word")).groupBy("word").count().collect())

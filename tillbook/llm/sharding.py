@@ -116,7 +116,7 @@ def _cell(tally: DataFrame, name: str, bits: int) -> Column:
         counts, [], [name], upto=running_sum(F.col("n")), onward=running_sum(F.col("n"), True)
     )
     cell = F.expr(f"int((2 * upto - n) * {2**bits} div (2 * (upto + onward - n)))").alias("cell")
-    # At most one value per cell comes to the driver.
+    # At most one value per cell is collected.
     floors = sorted(ranked.groupBy(cell).agg(F.min(name)).collect())
     if not floors:
         return F.lit(0)
