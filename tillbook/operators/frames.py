@@ -47,19 +47,10 @@ def count_copies(df: DataFrame, *keep: Column | str) -> DataFrame:
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`. Tasks pick their own best before the shuffle."""
-    return _one_per_key(df, keys, order, "max")
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least `order`. Tasks pick their own best before the shuffle."""
-    return _one_per_key(df, keys, order, "min")
-
-
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], end: str) -> DataFrame:
     rest = ", ".join(f"`{name}`" for name in df.columns if name not in keys)
     position = ", ".join(f"`{name}`" for name in order)
     return (
         df.groupBy(*keys)
-        .agg(F.expr(f"{end}_by(struct({rest}), struct({position})) AS _row"))
+        .agg(F.expr(f"max_by(struct({rest}), struct({position})) AS _row"))
         .selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in df.columns))
     )

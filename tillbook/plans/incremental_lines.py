@@ -120,16 +120,16 @@ def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame)
         )
         edition = orders.next_edition(warehouse)
         warehouse.line_changes.put_partition(moved, "edition", edition)
-        rows = displaced.others(stored).unionByName(incoming)
-        clean.replace_partitions(rows, "order_date", dates, edition=edition)
+        staying = displaced.others(stored)
+        clean.replace_partitions(incoming, "order_date", dates, staying, edition=edition)
 
 
 def _update_quarantine(quarantine: Table, keys: changes.LineKeys, rejected: DataFrame) -> None:
     incoming = orders.with_order_month(rejected.select(*ORDER_COLUMNS, "reject_reason"))
     located = keys.among(quarantine.read_stored())
     if months := distinct_values(stacked(located, incoming), "order_month"):
-        rows = keys.others(quarantine.read_stored(months)).unionByName(incoming)
-        quarantine.replace_partitions(rows, "order_month", months)
+        staying = keys.others(quarantine.read_stored(months))
+        quarantine.replace_partitions(incoming, "order_month", months, staying)
 
 
 def _not_yet_in(table: Table, messages: DataFrame) -> DataFrame:

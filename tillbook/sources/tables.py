@@ -106,21 +106,31 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
         head = self.head()
-        write = self._write(head, rows, partition_by)
+        write = self._write(head, _gathered(rows, partition_by), partition_by)
         leaving = [_WHOLE_TABLE] if head.version else []
         schema = rows.schema.jsonValue()
         entering = [_WHOLE_TABLE]
         self._commit(Commit(head.version, schema, partition_by, write, leaving, entering, notes))
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, partitions: Collection[Any], **notes: Any
+        self,
+        rows: DataFrame,
+        partition_by: str,
+        partitions: Collection[Any],
+        staying: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
-        """Put `rows` in the place of these partitions, also of those that end up without rows."""
+        """Put `rows` in the place of these partitions, also of those that end up without rows.
+
+        `staying` are stored rows of theirs to keep. They lie together already and are not shuffled.
+        """
         head = self.head()
         if not head.version:
             self.replace(rows, partition_by, **notes)
             return
-        write = self._write(head, _conform(rows, head, partition_by), partition_by)
+        rows = _gathered(_conform(rows, head, partition_by), partition_by)
+        rows = rows if staying is None else rows.unionByName(staying)
+        write = self._write(head, rows, partition_by)
         entering = self._work.subfolder(f"{write}/new").names()
         if stray := set(entering) - {_folder_name(head, value) for value in partitions}:
             raise ValueError(f"Rows lie outside the partitions that they replace: {sorted(stray)}")
@@ -152,11 +162,10 @@ class Table:
             return
         touched = distinct_values(rows, partition_by) if partition_by else None
         staying = match_keys(self.read_stored(touched), rows, keys, "left_anti")
-        merged = staying.unionByName(entering)
         if partition_by:
-            self.replace_partitions(merged, partition_by, touched, **notes)
+            self.replace_partitions(entering, partition_by, touched, staying, **notes)
         else:
-            self.replace(merged.hint("rebalance"), **self.head().notes | notes)
+            self.replace(staying.unionByName(entering), **self.head().notes | notes)
 
     def note(self, **notes: Any) -> None:
         """Change the notes, if they differ, and none of the rows."""
@@ -193,10 +202,8 @@ class Table:
             raise FileExistsError(f"{self.path} exists, but this job has no record of writing it")
         write = f"write={head.version + 1:06d}-{uuid4().hex[:8]}"
         if partition_by:
-            # Rebalancing gathers a partition into few files, and splits a very busy one. Sorting by
-            # the leading key lets a lookup pass over most row groups.
-            gathered = rows.hint("rebalance", partition_by)
-            rows = gathered.sortWithinPartitions(partition_by, rows.columns[0])
+            # Sorting by the leading key lets a lookup pass over most row groups.
+            rows = rows.sortWithinPartitions(partition_by, rows.columns[0])
         self._writer(rows).save(f"{self._work.path}/{write}/new", partitionBy=partition_by)
         return write
 
@@ -276,6 +283,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """The rows dealt so that a partition makes few files, and a very busy one many."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
