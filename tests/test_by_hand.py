@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import line, message, quote, write_inputs
+from tests.rows import line, message, page, quote, write_inputs
 from tillbook.queries.catalog import all_queries
 
 MARCH_4, MARCH_8 = date(2025, 3, 4), date(2025, 3, 8)
@@ -31,6 +31,16 @@ RAW = [
 ]
 QUOTES = [quote(1, "2025-03-07", 4.0), quote(2, "2025-03-07", 5.0, "2025-03-09 08:00")]
 FEED = [message(1, "2025-03-04 11:00"), message(2, "2025-03-06 11:00", status="refunded")]
+ANSWERS = [
+    {"response_id": n, "requested_date": MARCH_8, "fetched_at": LATER, "http_status": status}
+    | {"payload": f'{{"rates":{{"RON":{4 + n}}}}}'}
+    for n, status in enumerate([200, 200, 503])
+]
+ATTEMPTS = [
+    {"log_id": n, "workspace_id": 1, "run_id": n, "step_name": "fx_rates", "attempt": 1}
+    | {"started_at": LATER, "ended_at": LATER + timedelta(seconds=10 * n), "outcome": outcome}
+    for n, outcome in enumerate(["Succeeded", "Succeeded", "TimedOut"], 1)
+]
 
 # Per query: which rows and columns are looked at, and what they must be.
 CASES = {
@@ -115,6 +125,14 @@ CASES = {
             (0, 50000, 50010, True),
         ],
     ),
+    "fx_correction_impact": ("true", "line_count eur_at_first eur_at_final", [(1, 62500, 50000)]),
+    "rate_pull_audit": ("true", "*", [(MARCH_8, "RON", 1, 3, 2, 2, 5)]),
+    "refresh_step_stats": ("true", "*", [(MARCH_8, "fx_rates", 3, 2, 0, 1, 15, 20)]),
+    "feed_label_drift": (
+        "field = 'status'",
+        "value snapshot_rows feed_rows change",
+        [("completed", 5, 1, "steady"), ("refunded", 1, 1, "up"), ("test", 1, 0, "gone")],
+    ),
     "customer_spend_total": ("true", "*", [(1, 50010)]),
     "feed_delay_profile": ("look_back_hours IN (1, 72)", "*", [(1, 1, 1, 0.5), (72, 2, 0, 1)]),
 }
@@ -123,7 +141,15 @@ CASES = {
 @pytest.fixture(scope="module")
 def case_checks(spark, start_cases, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by_hand")
-    data_dir = write_inputs(folder, orders_raw=RAW, fx_quotes=QUOTES, order_feed=FEED)
+    data_dir = write_inputs(
+        folder,
+        orders_raw=RAW,
+        fx_quotes=QUOTES,
+        order_feed=FEED,
+        order_pages=[page(1, RAW)],
+        fx_responses=ANSWERS,
+        refresh_steps=ATTEMPTS,
+    )
 
     def check(name: str) -> None:
         rows, columns, expected = CASES[name]
@@ -136,3 +162,9 @@ def case_checks(spark, start_cases, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_report(case_checks, request, name):
     case_checks[request.node.name].result()
+
+
+def test_revenue_lost_to_spelling(spark, tmp_path):
+    raw = [line(unit_price="39995"), line(category="books "), line(country="ro", unit_price="1")]
+    lost = all_queries()["revenue_lost_to_spelling"](spark, write_inputs(tmp_path, orders_raw=raw))
+    assert rows_of(lost) == [("RO", 39995, 11, 2, True)]
