@@ -171,7 +171,7 @@ def text_chunks(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[tuple[sl
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8; null is empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: Iterable[bytes]) -> pa.Array:

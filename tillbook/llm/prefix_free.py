@@ -39,7 +39,7 @@ class Parse:
         ends = np.where(self.phrases_left > 1, through_next_trigger, texts.ends[owners])
         phrases = pa.array(texts.pieces(self.starts, ends), pa.binary()).dictionary_encode()
         self.entries = phrases.indices.to_numpy()
-        self.dictionary = arrays.Joined(phrases.dictionary.to_pylist())
+        self.dictionary = arrays.Joined(arrays.as_bytes(phrases.dictionary))
 
 
 def suffix_order(texts: arrays.Joined, offsets: np.ndarray) -> np.ndarray:

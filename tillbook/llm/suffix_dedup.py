@@ -7,8 +7,8 @@ divided by anchor, the least rolling hash within a window, which equal windows h
    its windows can repeat, and its text is never sent to be sorted.
 2. Of equal segments only the earliest goes on, so copies collapse before they are shuffled.
 3. An anchor with very many different segments is split by longer anchors, down to whole windows.
-4. Segments that share an anchor are nearly the same text. Each task sorts the suffixes of a
-   few thousand at a time by prefix-free parsing, and reports the first among equal windows.
+4. Segments that share an anchor are nearly the same text. Each task sorts the suffixes of about a
+   thousand at a time by prefix-free parsing, and reports the first among equal windows.
 
 Every window that was not reported in step 1 or 4 repeats an earlier one.
 """
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,10 @@ _RUN_WINDOWS = 256
 # Hashing takes some fifty bytes of memory per byte, so text is hashed in pieces of this size.
 _PIECE_BYTES = 2**16
 
-_SEGMENTS = "anchor bigint, doc bigint, start bigint, bytes binary"
+# One suffix array covers about this many segments.
+_SHARD_SEGMENTS = 1000
+
+_SEGMENTS = "anchor bigint, doc bigint, start bigint, bytes binary, is_periodic boolean"
 
 
 class _Piece(NamedTuple):
@@ -92,7 +96,7 @@ def _lone_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
         whole_texts = (_Piece(doc, 0, text) for batch in batches for doc, text in _texts(batch))
         for runs in _anchor_runs(whole_texts, length, width):
             yield pa.record_batch(
-                [runs.anchors, runs.docs, _pack(runs.starts, runs.sizes), runs.occurrences()],
+                [runs.anchors, runs.docs, _pack(runs.starts, runs.sizes), 1 + runs.is_periodic],
                 ["anchor", "doc", "run", "n"],
             )
 
@@ -107,8 +111,8 @@ def _lone_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
 
 def _distinct(segments: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("doc", "start")).alias("earliest")
-    grouped = segments.groupBy("anchor", "bytes").agg(earliest)
-    return frames.store(grouped.select("anchor", "earliest.*", "bytes"))
+    grouped = segments.groupBy("anchor", "bytes", "is_periodic").agg(earliest)
+    return frames.store(grouped.select("anchor", "earliest.*", "bytes", "is_periodic"))
 
 
 def _split_crowded(segments: DataFrame, length: int, widths: list[int]) -> DataFrame:
@@ -133,7 +137,17 @@ def _first_runs(segments: DataFrame, length: int) -> DataFrame:
     """Per document, the runs of windows that are the earliest of their kind among the segments."""
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_first_windows(shard, length) for shard in arrays.whole_groups(batches, "anchor"))
+        for batch in arrays.whole_groups(batches, "anchor"):
+            # A segment that was only ever copied whole has nothing left to be compared with.
+            is_new = arrays.is_run_start(batch["anchor"].to_numpy())
+            is_alone = is_new & np.append(is_new[1:], True) & ~np.asarray(batch["is_periodic"])
+            alone, rivals = batch.filter(is_alone), batch.filter(~is_alone)
+            sizes = pc.binary_length(alone["bytes"]).to_numpy() - length + 1
+            whole = _pack(alone["start"].to_numpy(), sizes)
+            yield pa.record_batch({"doc": alone["doc"], "run": whole})
+            parts = pa.table(rivals).to_batches(_SHARD_SEGMENTS)
+            for shard in arrays.whole_groups(parts, "anchor"):
+                yield _first_windows(shard, length)
 
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
     runs = frames.map_batches(by_anchor, firsts, "doc bigint, run bigint")
@@ -142,7 +156,7 @@ def _first_runs(segments: DataFrame, length: int) -> DataFrame:
 
 def _first_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     segments = segments.sort_by([("doc", "ascending"), ("start", "ascending")])
-    texts = arrays.Joined(segments["bytes"].to_pylist())
+    texts = arrays.Joined(arrays.as_bytes(segments["bytes"]))
     sizes = texts.ends - texts.starts - length + 1
     owners, places = arrays.expand(sizes)
     offsets = texts.starts[owners] + places
@@ -181,36 +195,33 @@ def _cut_repeats(
 
 
 class _AnchorRuns:
-    """The windows of some pieces, cut into runs with one anchor each."""
+    """The windows of some pieces, cut into runs with one anchor each.
+
+    A run can repeat a window within itself only if its anchor comes again after its first window.
+    Such a run `is_periodic`.
+    """
 
     def __init__(self, pieces: list[_Piece], length: int, width: int) -> None:
         docs, piece_starts, contents = zip(*pieces)
         self._texts = texts = arrays.Joined(contents)
-        self._length, self._reach = length, length - width
-        self._hashes = texts.rolling_hashes(width)
-        minima = arrays.sliding_minima(self._hashes, self._reach + 1)
+        self._length = length
+        hashes, per_window = texts.rolling_hashes(width), length - width + 1
+        minima = arrays.sliding_minima(hashes, per_window)
         owners, starts, ends = arrays.equal_runs(minima, texts.starts, texts.ends - length + 1)
         run, part = arrays.expand((ends - starts - 1) // _RUN_WINDOWS + 1)
-        self._offsets = starts[run] + part * _RUN_WINDOWS
-        self.sizes = np.minimum(ends[run] - self._offsets, _RUN_WINDOWS)
-        self.anchors = minima[self._offsets].view(np.int64)
+        self._offsets = offsets = starts[run] + part * _RUN_WINDOWS
+        self.sizes = np.minimum(ends[run] - offsets, _RUN_WINDOWS)
+        self.anchors = minima[offsets].view(np.int64)
         self.docs = np.array(docs)[owners[run]]
-        self.starts = self._offsets + (np.array(piece_starts) - texts.starts)[owners[run]]
+        self.starts = offsets + (np.array(piece_starts) - texts.starts)[owners[run]]
+        again = np.flatnonzero(hashes[per_window:] == minima[:-1])
+        lasts = offsets + self.sizes - 1
+        self.is_periodic = again.searchsorted(offsets) < again.searchsorted(lasts)
 
-    def segments(self) -> list[bytes]:
+    def segments(self) -> pa.BinaryArray:
         """The bytes that the windows of each run cover."""
-        return self._texts.pieces(self._offsets, self._offsets + self.sizes + self._length - 1)
-
-    def occurrences(self) -> np.ndarray:
-        """2 for a run that may repeat a window within itself, else 1.
-
-        Such a run is periodic, so its anchor comes again after the end of its first window.
-        """
-        run, step = arrays.expand(self.sizes - 1)
-        entering = self._hashes.view(np.int64)[(self._offsets + self._reach + 1)[run] + step]
-        counts = np.ones(len(self.sizes), np.int64)
-        counts[run[entering == self.anchors[run]]] = 2
-        return counts
+        ends = self._offsets + self.sizes + self._length - 1
+        return pa.array(self._texts.pieces(self._offsets, ends), pa.binary())
 
 
 def _anchor_runs(pieces: Iterable[_Piece], length: int, width: int) -> Iterator[_AnchorRuns]:
@@ -230,8 +241,8 @@ def _anchor_runs(pieces: Iterable[_Piece], length: int, width: int) -> Iterator[
 def _segments(pieces: Iterable[_Piece], length: int, width: int) -> Iterator[pa.RecordBatch]:
     for runs in _anchor_runs(pieces, length, width):
         yield pa.record_batch(
-            [runs.anchors, runs.docs, runs.starts, pa.array(runs.segments(), pa.binary())],
-            ["anchor", "doc", "start", "bytes"],
+            [runs.anchors, runs.docs, runs.starts, runs.segments(), runs.is_periodic],
+            ["anchor", "doc", "start", "bytes", "is_periodic"],
         )
 
 
