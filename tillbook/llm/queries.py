@@ -157,9 +157,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of them and of the text they decode to."""
-    vocabulary = read_vocabulary(tokenizer)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, read_vocabulary(tokenizer)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
