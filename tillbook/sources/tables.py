@@ -280,7 +280,7 @@ def distinct_values(rows: DataFrame, partition_by: str) -> list[Any]:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where("false")
 
 
 def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
