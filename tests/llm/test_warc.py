@@ -77,11 +77,11 @@ def test_archives_of_other_writers_are_read_and_filtered_in_the_source(spark, tm
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS)))
     wanted = "record_type IN ('response', 'warcinfo') AND target_uri NOT LIKE 'http://b%'"
-    found = warc.read_archives(spark, str(tmp_path)).where(wanted)
-    found = found.select("http_status", "http_headers.a", "payload")
+    records = warc.read_archives(spark, str(tmp_path))
+    found = records.where(wanted).select("http_status", "http_headers.a", "payload")
     assert rows_of(found) == 3 * [(404, "b c", b"x")]
     assert "Filter (" not in found._jdf.queryExecution().executedPlan().toString()
-    assert warc.read_archives(spark, str(tmp_path)).count() == 9
+    assert records.count() == 9
 
 
 def read_directly(path, columns: str, *filters: ds.Filter, **options: str) -> list[dict]:

@@ -28,17 +28,21 @@ def read_archives(
 ) -> DataFrame:
     """These columns of the records under a path. Filters on header columns reach the reader.
 
-    Spark 4.1 keeps the filters last pushed into a Python source with the loaded frame, so call this
-    anew for each differently filtered use. A folder without archives has no records, and a damaged
-    file fails the read with its name.
+    Call this anew for each differently filtered use within one query: Spark 4.1 keeps only the
+    filters last pushed into a loaded Python source. A folder without archives has no records, and a
+    damaged file fails the read with its name.
     """
     warc_source.register(spark)
+    wanted = dict.fromkeys([*columns, "offset"])
     return (
         spark.read.format("warc")
-        .schema(", ".join(f"{name} {warc_source.COLUMNS[name]}" for name in columns))
+        .schema(", ".join(f"{name} {warc_source.COLUMNS[name]}" for name in wanted))
         .option("min_partitions", spark.sparkContext.defaultParallelism)
         .option("verify_digests", verify_digests)
         .load(Folder(spark, path).uri)
+        # Without any filter to push, a query would inherit those of the frame's previous query.
+        .where(F.col("offset") >= 0)
+        .select(*columns)
     )
 
 

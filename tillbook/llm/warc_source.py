@@ -7,6 +7,9 @@
 Filters on header columns are tested before a record's payload is read. Spark does not tell a
 Python source which columns a query uses, so read with a schema without `payload` to skip them all.
 Paths are opened with pyarrow's file systems: local, HDFS, S3, GCS or Azure.
+
+Spark 4.1 applies the filters last pushed into a loaded frame to a later query of it that has none.
+`warc.read_archives` guards against that; otherwise load anew for each query.
 """
 
 from __future__ import annotations
