@@ -77,7 +77,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dictionaries as one literal. `from_json` would parse them for every row."""
+    """Nested lists and dictionaries as an expression that Spark folds into one literal."""
     return F.parse_json(F.lit(json.dumps(value))).cast(data_type)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,20 +75,20 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def hilbert_index(cells: Sequence[str], bits: int) -> Column:
     """The place on the curve of the grid point whose coordinates are in these columns."""
     n = len(cells)
-    table = frames.constant(_transitions(n), "array<struct<digit: int, state: int>>")
+    table = F.lit(np.array(_transitions(n), np.int32))
 
     def descend(so_far: Column, level: Column) -> Column:
         bit_values = (F.getbit(cells[axis], level).cast("int") * 2**axis for axis in range(n))
         step = table[sum(bit_values, so_far["state"] * 2**n)]
-        index = so_far["index"] * 2**n + step["digit"]
-        return F.struct(index.alias("index"), step["state"].alias("state"))
+        index = so_far["index"] * 2**n + step % 2**n
+        return F.struct(index.alias("index"), F.shiftright(step, n).alias("state"))
 
     start = F.struct(F.lit(0).cast("bigint").alias("index"), F.lit(0).alias("state"))
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
 
 
-def _transitions(n: int) -> list[dict[str, int]]:
-    """For each orientation of the curve and each of its 2**n subcubes: its rank and orientation.
+def _transitions(n: int) -> list[int]:
+    """For each orientation and subcube: the subcube's orientation times 2**n, plus its rank.
 
     An orientation is the corner where the curve enters a cube and the axis along which its exit
     lies (after Hamilton, 2006). Seen from there, the subcubes follow each other in Gray code order.
@@ -97,13 +98,13 @@ def _transitions(n: int) -> list[dict[str, int]]:
     def rotated_left(corner: int, by: int) -> int:
         return (corner << by % n | corner >> (n - by % n)) % 2**n
 
-    def step(entry: int, axis: int, corner: int) -> dict[str, int]:
+    def step(entry: int, axis: int, corner: int) -> int:
         rank = gray.index(rotated_left(corner ^ entry, -(axis + 1)))
         inner_entry = gray[(rank - 1) // 2 * 2] if rank else 0
         odd = (rank - 1) | 1
         inner_axis = (odd ^ (odd + 1)).bit_length() - 1 if rank else 0
         entry ^= rotated_left(inner_entry, axis + 1)
-        return {"digit": rank, "state": entry * n + (axis + inner_axis + 1) % n}
+        return (entry * n + (axis + inner_axis + 1) % n) * 2**n + rank
 
     corners = range(2**n)
     return [step(entry, axis, c) for entry in corners for axis in range(n) for c in corners]
