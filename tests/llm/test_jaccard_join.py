@@ -72,6 +72,13 @@ def test_large_buckets_and_families_are_split_without_losing_links(spark, monkey
     assert_like_brute_force(spark, [*near_copies(3, 1, 150), *related])
 
 
+def test_dropping_keeps_the_first_of_each_class_in_a_family_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    texts = near_copies(5, 2, 100)
+    firsts = sorted({(class_id,) for class_id, _ in brute_force(texts)})
+    assert in_order(drop_near_duplicates(documents(spark, texts)), "doc_id") == firsts
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = " ".join(corpus.made_up_words(random.Random(4), 80))
     rows = [(5, text + " x"), (3, text), (3, text), (None, text), *2 * [(None, "b")], (8, None)]

@@ -5,9 +5,9 @@ similar, and only their texts are shuffled, to be compared exactly. A task takes
 family and reports per text a count of links and one link to the rest, never the pairs.
 
 In a family of many blocks, the texts close to its most copied one form a core that needs no
-comparison within itself. For classes alone, that is every text linked to this centre. To count
-links it is those within half the allowed distance, which by the triangle inequality are all linked.
-The other texts take work in proportion to their number times the family's size.
+comparison within itself. For classes alone, that is every text that reaches this centre through
+links within its own block. To count links it is those within half the allowed distance, which by
+the triangle inequality are all linked. Each other text is compared with its whole family.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
     stay unless a result has their name. No rows give no rows.
     """
     rows = _with_digest(docs)
-    linked = _linked_texts(rows, similarity, core_from=(1 + similarity.threshold) / 2)
+    linked = _linked_texts(rows, similarity, count_links=True)
     joined = join_lookup(rows, linked, ["digest"], "left").withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
     )
@@ -73,7 +74,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """Exactly one row, unchanged, of each class of `jaccard_join`: one with its least `doc_id`."""
     rows = _with_digest(docs)
-    linked = _linked_texts(rows, similarity, core_from=similarity.threshold)
+    linked = _linked_texts(rows, similarity, count_links=False)
     unlinked = join_lookup(rows, linked.select("digest"), ["digest"], "left_anti")
     firsts = (
         join_lookup(rows, linked.where("is_first").select("digest", "class_id"), ["digest"])
@@ -87,10 +88,10 @@ def _with_digest(docs: DataFrame) -> DataFrame:
     return frames.set_aside(docs, "doc_id", "text").withColumn("digest", frames.digest("text"))
 
 
-def _linked_texts(rows: DataFrame, similarity: Similarity, core_from: float) -> DataFrame:
+def _linked_texts(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """By `digest`, each text with a link or a copy: `class_id`, `n_links` and if it `is_first`.
 
-    Texts whose similarity to their family's centre is `core_from` or more count as all linked.
+    Without `count_links`, `n_links` may be too high.
     """
     texts = frames.store(_distinct_texts(rows, similarity))
     facts = texts.drop("samples", "sketch")
@@ -98,7 +99,7 @@ def _linked_texts(rows: DataFrame, similarity: Similarity, core_from: float) ->
     wanted = frames.store(candidates.join(facts, "node"))
     copies = join_lookup(rows.select("digest", "text"), wanted, ["digest"])
     members = frames.store(copies.dropDuplicates(["node"]))
-    cores = frames.store(_cores(members, similarity.shingle_words, core_from))
+    cores = frames.store(_cores(members, similarity, count_links))
     links = frames.store(_exact_links(members, cores, similarity))
 
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -182,13 +183,21 @@ def _blocks_for(chosen: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
 
 
-def _cores(members: DataFrame, shingle_words: int, core_from: float) -> DataFrame:
-    """The nodes of large families that are at least this similar to their centre."""
+def _cores(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The nodes in the cores of large families."""
 
-    def near_centre(texts: list[bytes], centres: pa.Array) -> pa.StructArray:
-        sets = _shingle_sets([*texts, *arrays.as_bytes(centres)], shingle_words)
-        closeness = [_similarities(pair)[0, 1] for pair in zip(sets, sets[len(texts) :])]
-        return arrays.as_structs(in_core=np.array(closeness) >= core_from)
+    def near_centre(texts: list[bytes], family: pa.Array, centre: pa.Array) -> pa.StructArray:
+        starts = np.flatnonzero(arrays.place_in_run(family.to_numpy()) % BLOCK_TEXTS == 0)
+        in_core = []
+        for start, end in pairwise([*starts, len(texts)]):
+            block = arrays.as_bytes(centre[start : start + 1]) + texts[start:end]
+            alike = _similarities(_shingle_sets(block, similarity.shingle_words))
+            if count_links:
+                in_core.append(alike[0, 1:] >= (1 + similarity.threshold) / 2)
+            else:
+                links = np.nonzero(alike >= similarity.threshold)
+                in_core.append(arrays.component_roots(len(block), *links)[1:] == 0)
+        return arrays.as_structs(in_core=np.concatenate(in_core))
 
     centres = (
         members.groupBy("family")
@@ -200,7 +209,9 @@ def _cores(members: DataFrame, shingle_words: int, core_from: float) -> DataFram
         .join(members.select("node", F.col("text").alias("centre")), "node")
     )
     paired = join_lookup(members, frames.store(centres.select("family", "centre")), ["family"])
-    measured = frames.apply_to_texts(paired, near_centre, "in_core: boolean", "centre")
+    measured = frames.apply_to_texts(
+        paired.sortWithinPartitions("family"), near_centre, "in_core: boolean", "family", "centre"
+    )
     return measured.where("in_core").select("node", "in_core")
 
 
