@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 
 import pytest
 from tokenizers import Tokenizer
@@ -43,6 +44,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     assert_round_trip(spark, texts, vocabulary, library)
 
 
+def test_long_words_and_the_runs_within_them_merge_as_in_the_library(spark, vocabulary, library):
+    rng = random.Random(5)
+    alphabets = "aeinst", "=-_.*#", "019", " \n", "ÃÂ", "日本語の", ("ab", "an", "a", "ÃÂ")
+    texts = [
+        "".join(rng.choice(alphabet) * rng.choice([1, 1, 2, 3, 130, 701]) for _ in range(40))
+        for alphabet in 10 * alphabets
+    ]
+    unspaced = "".join(rng.choices(string.ascii_lowercase, k=200_000))
+    assert_round_trip(spark, [*texts, unspaced], vocabulary, library)
+
+
 def test_every_character_splits_words_as_in_the_library(spark, vocabulary, library):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code <= 0xDFFF]
     probes = [f"{character}'s 1{character}\n\n" for character in characters]

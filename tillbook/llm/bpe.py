@@ -2,7 +2,8 @@
 
 A task splits a few megabytes of text into words and lays the symbols of all distinct words into
 one flat array. Each pass over that array finds the ranks of new pairs by binary search over the
-sorted pair keys, and merges the lowest-ranked pair of every word at once. There is no shuffle.
+sorted pair keys, and merges the lowest-ranked pair of every word at once. A very long word merges
+in all its stretches side by side, so its passes do not grow with its length. There is no shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ class Vocabulary:
     """A tokenizer as arrays. It goes to every task, at some 40 bytes per token."""
 
     tokens: pa.BinaryArray
+    longest_token: int
     byte_ids: np.ndarray
     special_ids: dict[str, int]
     pair_keys: np.ndarray
@@ -63,6 +65,7 @@ class Vocabulary:
         ranks = np.argsort(keys)
         return cls(
             tokens=pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)]),
+            longest_token=max(map(len, tokens.values())),
             byte_ids=np.array([ids[character] for character in alphabet], np.int32),
             special_ids=special_ids,
             pair_keys=keys[ranks],
@@ -171,13 +174,12 @@ def _merge(symbols: np.ndarray, owners: np.ndarray, vocabulary: Vocabulary) -> p
         is_first = arrays.is_run_start(owners)
         stale = np.flatnonzero((is_new[:-1] | is_new[1:]) & ~is_first[1:])
         ranks[stale] = vocabulary.ranks(symbols[stale], symbols[stale + 1])
-        lowest = np.minimum.reduceat(ranks, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-        stays = lowest != _NO_MERGE
+        firsts = np.flatnonzero(is_first)
+        lengths = np.diff(firsts, append=len(symbols))
+        stays = np.repeat(np.minimum.reduceat(ranks, firsts) != _NO_MERGE, lengths)
         finished.append((symbols[~stays], owners[~stays]))
 
-        pairs = np.flatnonzero(stays & (ranks == lowest))
-        # Of overlapping pairs, as in "aaaa", every other one merges, starting from the left.
-        pairs = pairs[arrays.place_in_run(pairs - np.arange(len(pairs))) % 2 == 0]
+        pairs = _due_pairs(ranks, firsts, lengths, vocabulary.longest_token)
         symbols[pairs] = vocabulary.merged_ids[ranks[pairs]]
         is_new = np.zeros(len(symbols), bool)
         is_new[pairs], ranks[pairs], stays[pairs + 1] = True, _NO_MERGE, False
@@ -187,6 +189,29 @@ def _merge(symbols: np.ndarray, owners: np.ndarray, vocabulary: Vocabulary) -> p
     return arrays.as_lists(symbols[order], owners[order], n_words)
 
 
+def _due_pairs(
+    ranks: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, reach: int
+) -> np.ndarray:
+    """The pairs with the lowest rank in their stretch of a word and in the two stretches beside it.
+
+    A stretch has `reach` symbols. No token is longer, so no merge that begins further away can
+    take one of the pair's symbols first.
+    """
+    words, stretches = arrays.expand(-(-lengths // reach))
+    starts = firsts[words] + stretches * reach
+    own = np.minimum.reduceat(ranks, starts)
+    lowest, later = own.copy(), np.flatnonzero(stretches)
+    lowest[later] = np.minimum(own[later], own[later - 1])
+    lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+    is_lowest = ranks == np.repeat(lowest, np.diff(starts, append=len(ranks)))
+    pairs = np.flatnonzero(is_lowest & (ranks != _NO_MERGE))
+    # Of overlapping pairs, as in "aaaa", every other one merges, starting from the left. So the
+    # rest of such a run waits for as long as its beginning does.
+    places = arrays.place_in_run(pairs - np.arange(len(pairs)))
+    begins = arrays.is_run_start(ranks)[pairs - places]
+    return pairs[begins & (places % 2 == 0)]
+
+
 def _decode(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))).fill_null(b"")
