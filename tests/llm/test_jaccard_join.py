@@ -72,6 +72,18 @@ def test_large_buckets_and_families_are_split_without_losing_links(spark, monkey
     assert_like_brute_force(spark, [*near_copies(3, 1, 150), *related])
 
 
+def test_copies_that_each_have_edits_of_their_own_are_counted_without_tiles(spark, monkeypatch):
+    def refuse(batches, similarity):
+        assert not sum(map(len, batches))
+        return iter(())
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", refuse)
+    rng = random.Random(6)
+    original = corpus.made_up_words(rng, 250)
+    assert_like_brute_force(spark, [" ".join(edited(rng, original, 2)) for _ in range(120)])
+
+
 def test_dropping_keeps_the_first_of_each_class_in_a_family_of_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
     texts = near_copies(5, 2, 100)

@@ -4,10 +4,10 @@ Equal texts are collapsed first. The chosen-path join then finds families of tex
 similar, and only their texts are shuffled, to be compared exactly. A task takes two blocks of one
 family and reports per text a count of links and one link to the rest, never the pairs.
 
-In a family of many blocks, the texts close to its most copied one form a core that needs no
-comparison within itself. For classes alone, that is every text that reaches this centre through
-links within its own block. To count links it is those within half the allowed distance, which by
-the triangle inequality are all linked. Each other text is compared with its whole family.
+A family of many blocks has a core that needs no comparison within itself. For classes alone, that
+is every text that reaches the most copied one through links within its own block. To count links it
+is those within half the allowed distance of the family's consensus, which by the triangle
+inequality are all linked. Each other text is compared with its whole family.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from tillbook.operators.skew import join_lookup, row_bytes
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 500_000
 
+# This many texts of a family at most vote on its consensus. Which ones never changes a result.
+_VOTERS = 15
+
 # Shared shingles are counted by multiplying 0/1 matrices of this many columns.
 _MATRIX_COLUMNS = 8192
 
@@ -99,7 +102,8 @@ def _linked_texts(rows: DataFrame, similarity: Similarity, count_links: bool) ->
     wanted = frames.store(candidates.join(facts, "node"))
     copies = join_lookup(rows.select("digest", "text"), wanted, ["digest"])
     members = frames.store(copies.dropDuplicates(["node"]))
-    cores = frames.store(_cores(members, similarity, count_links))
+    find_cores = _near_consensus if count_links else _reaching_centre
+    cores = frames.store(find_cores(members, similarity))
     links = frames.store(_exact_links(members, cores, similarity))
 
     classes = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -183,36 +187,72 @@ def _blocks_for(chosen: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
 
 
-def _cores(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """The nodes in the cores of large families."""
+def _near_consensus(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of large families that lie within half the allowed distance of their consensus.
+
+    That is the set of shingles which most voters have. Unlike a text, it has no edits of its own,
+    so near copies lie only half as far from it as from each other.
+    """
+
+    def is_near(texts: list[bytes], consensus: pa.Array) -> pa.StructArray:
+        alike = []
+        for own, agreed in zip(_shingle_sets(texts, similarity.shingle_words), consensus):
+            centre = np.frombuffer(agreed.as_py(), np.uint64)
+            common = len(np.intersect1d(own, centre, assume_unique=True))
+            alike.append(common / (len(own) + len(centre) - common))
+        return arrays.as_structs(in_core=np.array(alike) >= (1 + similarity.threshold) / 2)
+
+    seat = F.pmod(F.xxhash64("digest"), F.lit(_VOTERS))
+    seated = (F.min(F.when(seat == number, F.col("node"))) for number in range(_VOTERS))
+    voters = _chosen_texts(members, *seated).repartition("family").sortWithinPartitions("family")
+    vote = partial(_vote, width=similarity.shingle_words)
+    agreed = frames.store(frames.map_batches(voters, vote, "family bigint, consensus binary"))
+    paired = join_lookup(members, agreed, ["family"])
+    measured = frames.apply_to_texts(paired, is_near, "in_core: boolean", "consensus")
+    return measured.where("in_core").select("node", "in_core")
+
+
+def _vote(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For each `family`, the shingles that more than half of its given texts have."""
+    for batch in arrays.whole_groups(batches, "family"):
+        starts = np.flatnonzero(arrays.is_run_start(batch["family"].to_numpy()))
+        sets, agreed = _sets_in_chunks(batch["text"], width), []
+        for start, end in pairwise([*starts, len(sets)]):
+            shingles, votes = np.unique(np.concatenate(sets[start:end]), return_counts=True)
+            agreed.append(shingles[2 * votes > end - start].tobytes())
+        yield pa.record_batch({"family": batch["family"].take(starts), "consensus": agreed})
+
+
+def _reaching_centre(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of large families that links within their block connect to the most copied text."""
 
-    def near_centre(texts: list[bytes], family: pa.Array, centre: pa.Array) -> pa.StructArray:
+    def reaches(texts: list[bytes], family: pa.Array, centre: pa.Array) -> pa.StructArray:
         starts = np.flatnonzero(arrays.place_in_run(family.to_numpy()) % BLOCK_TEXTS == 0)
         in_core = []
         for start, end in pairwise([*starts, len(texts)]):
             block = arrays.as_bytes(centre[start : start + 1]) + texts[start:end]
             alike = _similarities(_shingle_sets(block, similarity.shingle_words))
-            if count_links:
-                in_core.append(alike[0, 1:] >= (1 + similarity.threshold) / 2)
-            else:
-                links = np.nonzero(alike >= similarity.threshold)
-                in_core.append(arrays.component_roots(len(block), *links)[1:] == 0)
+            links = np.nonzero(alike >= similarity.threshold)
+            in_core.append(arrays.component_roots(len(block), *links)[1:] == 0)
         return arrays.as_structs(in_core=np.concatenate(in_core))
 
-    centres = (
+    most_copied = F.min_by("node", F.struct(-F.col("copies"), "doc_id", "digest"))
+    centres = frames.store(_chosen_texts(members, most_copied).toDF("family", "centre"))
+    paired = join_lookup(members, centres, ["family"]).sortWithinPartitions("family")
+    measured = frames.apply_to_texts(paired, reaches, "in_core: boolean", "family", "centre")
+    return measured.where("in_core").select("node", "in_core")
+
+
+def _chosen_texts(members: DataFrame, *choices: Column) -> DataFrame:
+    """The `family` and `text` of the nodes that these aggregates choose in each large family."""
+    chosen = frames.store(
         members.groupBy("family")
-        .agg(
-            _blocks_for(F.lit(True)).alias("blocks"),
-            F.min_by("node", F.struct(-F.col("copies"), "doc_id", "digest")).alias("node"),
-        )
+        .agg(_blocks_for(F.lit(True)).alias("blocks"), F.array(*choices).alias("nodes"))
         .where("blocks > 1")
-        .join(members.select("node", F.col("text").alias("centre")), "node")
+        .select(F.explode("nodes").alias("node"))
+        .dropna()
     )
-    paired = join_lookup(members, frames.store(centres.select("family", "centre")), ["family"])
-    measured = frames.apply_to_texts(
-        paired.sortWithinPartitions("family"), near_centre, "in_core: boolean", "family", "centre"
-    )
-    return measured.where("in_core").select("node", "in_core")
+    return join_lookup(members, chosen, ["node"]).select("family", "text")
 
 
 def _compare_tiles(
@@ -221,11 +261,7 @@ def _compare_tiles(
     """Compare the two blocks of each tile, or its one block with itself."""
     for batch in arrays.whole_groups(batches, "tile"):
         tiles, blocks, partners, nodes, copies = (part.to_numpy() for part in batch.columns[:5])
-        sets = [
-            shingles
-            for _, texts in arrays.text_chunks(batch["text"])
-            for shingles in _shingle_sets(texts, similarity.shingle_words)
-        ]
+        sets = _sets_in_chunks(batch["text"], similarity.shingle_words)
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
         starts = np.flatnonzero(arrays.is_run_start(tiles))
         for tile in map(slice, starts, np.append(starts[1:], len(tiles))):
@@ -256,6 +292,10 @@ def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
+def _sets_in_chunks(texts: pa.Array, width: int) -> list[np.ndarray]:
+    return [own for _, chunk in arrays.text_chunks(texts) for own in _shingle_sets(chunk, width)]
+
+
 def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     shingles, sizes = _shingles(texts, width)
     ordered = map(np.sort, np.split(shingles, np.cumsum(sizes)[:-1]))
