@@ -28,6 +28,35 @@ def labelled_urls(seed: int, count: int) -> list[tuple[list[str], str, bool]]:
     return rows
 
 
+def spelled(paths: list[tuple[list[str], bool]]) -> list[tuple[str, bool]]:
+    """Labelled words as the paths of different URLs on one host."""
+    return [
+        (f"http://spam.org/{'/'.join(words)}/{number}", unwanted)
+        for number, (words, unwanted) in enumerate(paths)
+    ]
+
+
+def assert_equal_to_brute_force(spark, rows, mining: Mining) -> list[tuple]:
+    """Compare the rules of URLs on that host with a count of all token sets, and return them."""
+    fits, support = Counter(), Counter()
+    for (url, unwanted), copies in Counter(rows).items():
+        words = {f"path:{word}" for word in url.split("/")[3:] if not word.isdigit()}
+        for subset in subsets(sorted({"host:spam", "host:org", *words}), mining.max_length):
+            fits[subset] += copies
+            support[subset] += copies * unwanted
+    enough = max(mining.min_count, mining.min_support * sum(unwanted for _, unwanted in rows))
+    good = {s for s, n in support.items() if n >= enough and n / fits[s] >= mining.min_confidence}
+    least = sorted(s for s in good if good.isdisjoint(subsets(s, len(s) - 1)))
+    rules = mine_rules(table(spark, rows, LABELLED), mining)
+    found = sorted(rows_of(rules, "tokens", "support", "confidence"))
+    assert found == [(list(s), support[s], support[s] / fits[s]) for s in least]
+    return found
+
+
+def subsets(tokens, longest: int):
+    return (s for size in range(1, longest + 1) for s in combinations(tokens, size))
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [row[1:] for row in labelled_urls(1, 1500)] + [(None, True), ("http://a.org", None)]
@@ -74,8 +103,35 @@ def test_the_longest_listed_rule_decides_before_any_mined_one(spark, mined):
 
 def test_a_much_repeated_url_of_many_tokens_does_not_blow_up_the_mining(spark):
     long = "http://spam.org/" + "/".join(f"word{number}" for number in range(200))
-    rules = mine_rules(table(spark, 2500 * [(long, True)], LABELLED), Mining(basket_tokens=8))
-    assert rows_of(rules.selectExpr("size(tokens)", "support")) == 8 * [(1, 2500)]
+    rules = assert_equal_to_brute_force(spark, 2500 * [(long, True)], Mining(basket_tokens=8))
+    assert [(len(tokens), support) for tokens, support, _ in rules] == 202 * [(1, 2500)]
+
+
+@pytest.mark.parametrize("weak", [["free", "pills"], ["buy", "free", "pills"]])
+def test_the_weakest_tokens_of_a_long_url_make_a_rule_together(spark, weak):
+    filler = [f"word{number}" for number in range(20)]
+    paths = 20 * [(filler + weak, True)] + 60 * [(filler, True)]
+    paths += 20 * [([*filler, *some], False) for some in combinations(weak, len(weak) - 1)]
+    rules = assert_equal_to_brute_force(spark, spelled(paths), Mining())
+    assert rules == [([f"path:{word}" for word in weak], 20, 1.0)]
+
+
+def test_short_and_long_urls_add_up_to_the_support_of_a_rule(spark, as_if_huge):
+    filler = [f"word{number}" for number in range(20)]
+    paths = 9 * [(["free", "pills"], True)] + [([*filler, "free", "pills"], True)]
+    paths += 20 * [(filler, True), (filler, False), (["free"], False), (["pills"], False)]
+    rules = assert_equal_to_brute_force(spark, spelled(paths), Mining())
+    assert rules == [(["path:free", "path:pills"], 10, 1.0)]
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 6, 20])
+def test_the_rules_do_not_depend_on_which_baskets_count_as_long(spark, basket_tokens):
+    rng, words = random.Random(3), [f"word{number}" for number in range(16)]
+    drawn = [rng.sample(words, rng.randint(1, 12)) for _ in range(200)]
+    paths = [(some, {"word0", "word1"} <= set(some) or rng.random() < 0.5) for some in drawn]
+    mining = Mining(max_length=4, basket_tokens=basket_tokens)
+    rules = assert_equal_to_brute_force(spark, spelled(paths), mining)
+    assert {len(tokens) for tokens, _, _ in rules} >= {2, 3, 4}
 
 
 def test_no_labels_give_no_rules(spark):

@@ -1,13 +1,15 @@
 """Filtering URLs by listed rules and by association rules that are mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among unwanted URLs. Those with enough
-support and confidence become rules, and a URL meets only the rules that are indexed under one of
-its own tokens. Everything runs as DataFrame operations.
+FP-growth finds the token combinations that are frequent among unwanted URLs; those of long URLs are
+counted one length after another. All with enough support and confidence become rules, and a URL
+meets only the rules that are indexed under one of its own tokens. Everything runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import frames
+from tillbook.operators.frames import stacked
 from tillbook.operators.skew import join_lookup
 from tillbook.session import shuffle_partitions
 
@@ -37,8 +40,8 @@ class Mining:
 
     A rule has at most `max_length` tokens. It fits `min_support` of the unwanted URLs, and
     `min_count` of them at least, and `min_confidence` of the labelled URLs that it fits are
-    unwanted. FP-growth lists every subset of a frequent basket, so a URL's basket holds its
-    `basket_tokens` most telling tokens. Support and confidence are counted on all tokens.
+    unwanted. FP-growth lists every subset of a frequent basket, so baskets of more than
+    `basket_tokens` tokens are counted level by level. That decides the cost, never the rules.
     """
 
     min_support: float = 0.005
@@ -86,21 +89,22 @@ def mine_rules(labelled: DataFrame, mining: Mining = STANDARD_MINING) -> DataFra
         .withColumn("url_tokens", url_tokens("url"))
     )
     n_unwanted = urls.agg(F.sum("n_unwanted")).first()[0] or 0
-    min_count = max(mining.min_count, mining.min_support * n_unwanted, 1)
+    min_count = max(mining.min_count, math.ceil(mining.min_support * n_unwanted - 1e-6), 1)
     tokens = frames.store(
         _tally(urls.withColumn("token", F.explode("url_tokens")), "token").where(
             F.col("support") >= min_count
         )
     )
-    candidates = frames.store(_indexed(_frequent_sets(urls, tokens, min_count, mining), tokens))
-    confident = frames.store(
-        _tally(_fitting(urls, candidates), "tokens", "index_token")
-        .where(F.col("confidence") >= mining.min_confidence)
-        .drop("n_all")
-    )
-    narrower = _fitting(confident.select(F.col("tokens").alias("url_tokens")), confident)
-    redundant = narrower.where("tokens != url_tokens").selectExpr("url_tokens AS tokens")
-    return frames.store(confident.join(redundant, "tokens", "left_anti"))
+    is_confident = F.col("confidence") >= mining.min_confidence
+    # A confident token is a rule by itself, which any larger set with it would merely narrow.
+    baskets = _baskets(urls, tokens.where(~is_confident))
+    rules = stacked(
+        tokens.where(is_confident).withColumn("tokens", F.array("token")),
+        _short_basket_rules(baskets, tokens, min_count, mining),
+        *_long_basket_rules(baskets, tokens, min_count, mining),
+    ).where(F.size("tokens") <= mining.max_length)
+    indexed = _indexed(rules.select("tokens", "support", "confidence"), tokens)
+    return frames.store(indexed.select("tokens", "index_token", "support", "confidence"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -158,23 +162,103 @@ def _tally(urls: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _frequent_sets(
-    urls: DataFrame, tokens: DataFrame, min_count: float, mining: Mining
+def _baskets(urls: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The URLs reduced to these tokens, two at least and sorted, with equal ones added up."""
+    items = urls.select("url", "n_all", "n_unwanted", F.explode("url_tokens").alias("token"))
+    return frames.store(
+        join_lookup(items, tokens.select("token"), ["token"])
+        .groupBy("url", "n_all", "n_unwanted")
+        .agg(F.sort_array(F.collect_list("token")).alias("url_tokens"))
+        .where(F.size("url_tokens") > 1)
+        .groupBy("url_tokens")
+        .agg(F.sum("n_all").alias("n_all"), F.sum("n_unwanted").alias("n_unwanted"))
+    )
+
+
+def _short_basket_rules(
+    baskets: DataFrame, tokens: DataFrame, min_count: int, mining: Mining
 ) -> DataFrame:
-    """The sets of `tokens` that FP-growth finds in the baskets of enough unwanted rows."""
-    items = urls.where("n_unwanted > 0").select(
-        "url", "n_unwanted", F.explode("url_tokens").alias("token")
+    """The rules that are frequent in the short baskets alone, counted on all baskets."""
+    short = baskets.where("n_unwanted > 0").where(F.size("url_tokens") <= mining.basket_tokens)
+    candidates = frames.store(_indexed(_frequent_sets(short, min_count, mining), tokens))
+    confident = frames.store(
+        _tally(_fitting(_spread(baskets), candidates), "tokens", "index_token")
+        .where(F.col("confidence") >= mining.min_confidence)
+        .drop("n_all")
     )
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    baskets = (
-        join_lookup(items, tokens.select("token", "confidence"), ["token"])
-        .groupBy("url", "n_unwanted")
-        .agg(F.slice(most_telling, 1, mining.basket_tokens)["token"].alias("items"))
+    narrower = _fitting(confident.select(F.col("tokens").alias("url_tokens")), confident)
+    redundant = narrower.where("tokens != url_tokens").selectExpr("url_tokens AS tokens")
+    return confident.join(redundant, "tokens", "left_anti")
+
+
+def _long_basket_rules(
+    baskets: DataFrame, tokens: DataFrame, min_count: int, mining: Mining
+) -> Iterator[DataFrame]:
+    """For each length from 2, the rules among the tokens of long baskets, counted on all baskets.
+
+    They grow from stems: sets that are frequent, but not confident yet.
+    """
+    long = baskets.where("n_unwanted > 0").where(F.size("url_tokens") > mining.basket_tokens)
+    if long.isEmpty():
+        return
+    in_long = long.select(F.explode("url_tokens").alias("token")).distinct()
+    stems = frames.store(tokens.join(in_long, "token").withColumn("tokens", F.array("token")))
+    grown = (
+        _spread(baskets)
+        .select("*", F.posexplode("url_tokens").alias("place", "token"))
+        .select(*baskets.columns, "place", F.array("token").alias("tokens"))
+    )
+    for _ in range(1, mining.max_length):
+        grown = _extended(join_lookup(grown, stems.select("tokens"), ["tokens"]))
+        frequent = frames.store(_tally(grown, "tokens").where(F.col("support") >= min_count))
+        sets = frames.store(_narrowing(frequent, stems))
+        yield sets.where(F.col("confidence") >= mining.min_confidence)
+        stems = sets.where(F.col("confidence") < mining.min_confidence)
+        if stems.isEmpty():
+            return
+
+
+def _spread(baskets: DataFrame) -> DataFrame:
+    """The baskets over all tasks, since even a small file of them holds very many sets."""
+    return baskets.repartition(shuffle_partitions(baskets.sparkSession), "url_tokens")
+
+
+def _extended(grown: DataFrame) -> DataFrame:
+    """Each row's `tokens`, which end at `place` in its basket, with each later token added."""
+    later = "posexplode(slice(url_tokens, place + 2, size(url_tokens))) AS (skipped, token)"
+    return (
+        grown.selectExpr("*", later)
+        .withColumn("tokens", F.concat("tokens", F.array("token")))
+        .withColumn("place", F.expr("place + skipped + 1"))
+        .drop("skipped", "token")
+    )
+
+
+def _narrowing(sets: DataFrame, stems: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are a stem that fits more rows.
+
+    No other set is part of a rule: it holds a shorter rule, or a token that makes no difference.
+    """
+    parts = sets.withColumn(
+        "part", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))")
     )
+    return (
+        join_lookup(parts, stems.selectExpr("tokens AS part", "n_all AS n_part"), ["part"])
+        .where("n_all < n_part")
+        .groupBy(*sets.columns)
+        .count()
+        .where("count = size(tokens)")
+        .drop("count")
+    )
+
+
+def _frequent_sets(baskets: DataFrame, min_count: int, mining: Mining) -> DataFrame:
+    """The sets of several `tokens` that FP-growth finds in the baskets of enough unwanted rows."""
     # FP-growth takes no weights, so a basket is repeated, a thousand times per row at most.
     repeated = frames.store(
         baskets.withColumn("done", F.expr("explode(sequence(0, n_unwanted - 1, 1000))"))
-        .repartition("url", "done")
+        .withColumnRenamed("url_tokens", "items")
+        .repartition("items", "done")
         .selectExpr("explode(array_repeat(items, int(least(n_unwanted - done, 1000)))) AS items")
     )
     n_baskets = repeated.count()
@@ -182,17 +266,18 @@ def _frequent_sets(
         return repeated.limit(0).toDF("tokens")
     model = FPGrowth(
         minSupport=(min_count - 1e-6) / n_baskets,
-        numPartitions=shuffle_partitions(urls.sparkSession),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
     ).fit(repeated)
-    short = model.freqItemsets.where(F.size("items") <= mining.max_length)
+    short = model.freqItemsets.where(F.size("items").between(2, mining.max_length))
     return short.select(F.sort_array("items").alias("tokens"))
 
 
 def _indexed(sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each distinct row, with the rarest of its `tokens` as `index_token`."""
     members = frames.store(sets.withColumn("token", F.explode("tokens")))
     return (
         join_lookup(members, tokens.select("token", "n_all"), ["token"])
-        .groupBy("tokens")
+        .groupBy(*sets.columns)
         .agg(F.min_by("token", F.struct("n_all", "token")).alias("index_token"))
     )
 
