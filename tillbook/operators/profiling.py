@@ -12,7 +12,8 @@ from tillbook.functions.parsing import read_date, read_integer, read_number, rea
 from tillbook.functions.text import is_missing, is_present, matches
 from tillbook.operators.cleaning import judge_lines
 from tillbook.operators.frames import cells, count_copies, side_by_side, stacked
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.sieve import distinct_rows
+from tillbook.operators.skew import group_within_keys, join_lookup
 from tillbook.policy import PLACEHOLDER_PRICE, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
 from tillbook.sources.scratch import materialize
@@ -218,15 +219,18 @@ def dependencies(df: DataFrame, determinants: Sequence[str] = IDENTIFIERS) -> Da
     lack either value are left out.
     """
     pairs = [(left, right) for left in determinants for right in df.columns if right != left]
-    present = df.distinct().select(*(F.when(is_present(c), F.col(c)).alias(c) for c in df.columns))
-    values = ", ".join(f"{n}, `{left}`, `{right}`" for n, (left, right) in enumerate(pairs))
-    per_value = (
-        present.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, cause, effect)")
-        .dropna()
-        .groupBy("pair", "cause", "effect")
-        .agg(F.count("*").alias("size"))
-        .groupBy("pair", "cause")
-        .agg(F.sum("size").alias("size"), F.max("size").alias("majority"))
+    distinct = distinct_rows(df)
+
+    def majorities_by(left: str, first_pair: int) -> DataFrame:
+        def causes(rows: DataFrame) -> DataFrame:
+            effects = _joined_texts([right for right in df.columns if right != left])
+            return rows.where(is_present(left)).select(left, effects).toDF("cause", "effects")
+
+        found = group_within_keys(causes(distinct), ["cause"], _majorities, probe=causes(df))
+        return found.selectExpr(f"{first_pair} + place AS pair", "size", "majority")
+
+    per_value = stacked(
+        *(majorities_by(left, n * (len(df.columns) - 1)) for n, left in enumerate(determinants))
     )
     names = ", ".join(f"{n}, '{left}', '{right}'" for n, (left, right) in enumerate(pairs))
     all_pairs = df.sparkSession.range(1).selectExpr(
@@ -279,6 +283,28 @@ def control_figures(table_name: str, df: DataFrame) -> DataFrame:
     return columns.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
+def _joined_texts(names: Sequence[str]) -> Column:
+    """The texts with `;` between them, which shuffle in far fewer bytes than so many columns.
+
+    Missing ones are empty. The others are escaped, so that different texts stay different.
+    """
+    escaped = "replace(replace(`{}`, '%', '%25'), ';', '%3B')"
+    texts = (F.when(is_present(name), F.expr(escaped.format(name))).otherwise("") for name in names)
+    return F.concat_ws(";", *texts)
+
+
+def _majorities(rows: DataFrame) -> DataFrame:
+    """Per `cause` and `place` in the joined `effects`: how many texts, and the most equal ones."""
+    return (
+        rows.selectExpr("cause", "posexplode(split(effects, ';')) AS (place, effect)")
+        .where("effect != ''")
+        .groupBy("cause", "place", "effect")
+        .agg(F.count("*").alias("size"))
+        .groupBy("cause", "place")
+        .agg(F.sum("size").alias("size"), F.max("size").alias("majority"))
+    )
+
+
 def _count_unless(condition: Column) -> Column:
     return F.count("*") - F.count_if(condition)
 

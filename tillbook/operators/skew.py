@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ BROADCAST_BYTES = 64 * 2**20
 # Fewer rows than this are no burden for one task, whatever their share.
 MIN_HOT_ROWS = 10_000
 
+# A task that has to hold its rows in memory is dealt about this many.
+ROWS_PER_TASK = 200_000
+
 # The sketch that finds hot keys reports this many, so it finds all with a thousandth of the rows.
 _HOT_CANDIDATES = 1000
 
@@ -30,13 +34,32 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
 
     The answer only decides how work is spread, never what a result holds.
     """
-    sketch = (
-        df.select(row_hash(keys).alias("key"))
-        .selectExpr("count(*) AS rows", f"approx_top_k(key, {_HOT_CANDIDATES}) AS leaders")
-        .first()
-    )
-    limit = hot_row_count(sketch["rows"], shuffle_partitions(df.sparkSession))
-    return [leader["item"] for leader in sketch["leaders"] if leader["count"] >= limit]
+    rows, leaders = _leading_keys(df, keys)
+    limit = hot_row_count(rows, shuffle_partitions(df.sparkSession))
+    return [key for key, count in leaders.items() if count >= limit]
+
+
+def group_within_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    grouping: Callable[[DataFrame], DataFrame],
+    *,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Apply a `grouping` that has very many groups, none of which spans two keys.
+
+    Rows are dealt by key to as many tasks as their number calls for, and the grouping needs no
+    further shuffle however it multiplies them. The rows of hot keys are grouped where they lie
+    first, so that no task gets them all. See `join_salted` for `probe`.
+    """
+    rows, leaders = _leading_keys(df if probe is None else probe, keys)
+    tasks = max(ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    hot = [key for key, count in leaders.items() if count >= hot_row_count(rows, tasks)]
+    if not hot:
+        return grouping(df.repartition(tasks, *keys))
+    is_hot = row_hash(keys).isin(hot)
+    dealt = df.where(~is_hot).repartition(tasks, *keys)
+    return grouping(dealt).unionByName(grouping(df.where(is_hot)))
 
 
 def size_in_bytes(df: DataFrame) -> int:
@@ -128,3 +151,13 @@ def top_per_group(
     if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         df = leaders(df.withColumn("_task", F.spark_partition_id()), [*groups, "_task"])
     return leaders(df.drop("_task"), groups)
+
+
+def _leading_keys(df: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """The number of rows, and about how many have the `row_hash` of each most frequent key."""
+    sketch = (
+        df.select(row_hash(keys).alias("key"))
+        .selectExpr("count(*) AS rows", f"approx_top_k(key, {_HOT_CANDIDATES}) AS leaders")
+        .first()
+    )
+    return sketch["rows"], {leader["item"]: leader["count"] for leader in sketch["leaders"]}
