@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.costs import LINES, shuffles
+from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
 from tests.rows import frame
-from tillbook.operators import profiling, sieve, skew
+from tillbook.operators import changes, profiling, sieve, skew
+from tillbook.plans import orders
 
 
 def test_dependencies_shuffle_a_line_once_per_determinant(spark):
@@ -32,3 +33,17 @@ def test_copies_are_counted_exactly_however_full_the_sieve_is(spark, monkeypatch
     rows = [(str(n % 150), None) for n in range(200)] + [(None, "1"), (None, None), (None, None)]
     counted = sieve.distinct_rows(frame(spark, rows, "a string, b string"))
     assert_same_rows(rows_of(counted), [(*row, rows.count(row)) for row in set(rows)])
+
+
+def test_control_figures_shuffle_each_value_in_a_narrow_row(spark):
+    figures = profiling.control_figures("lines", frame(spark, LINES, "orders_raw"))
+    assert sum(step.rows * len(step.columns) for step in shuffles(figures)) < 8 * len(LINES)
+
+
+def test_publishing_shuffles_only_lines_that_meet_another(spark, warehouse, as_if_huge):
+    raw, feed = frame(spark, [*LINES, LINES[5]], "orders_raw"), frame(spark, FEED, "order_feed")
+    with whole_lines_shuffled() as sizes:
+        warehouse.raw.replace(changes.current_source(raw, feed))
+        counts = orders.clean_orders(warehouse, warehouse.raw.read())
+    assert (counts.clean_rows, counts.quarantine_rows) == (1500, 1)
+    assert sum(sizes) < 50

@@ -18,7 +18,8 @@ from tillbook.functions.times import instant, start_of_week
 from tillbook.operators import cleaning
 from tillbook.operators.frames import last_per_key, stacked
 from tillbook.operators.ordered import next_value, previous_value, running_sum, scan_in_order
-from tillbook.operators.skew import join_lookup, row_bytes
+from tillbook.operators.sieve import Sieve
+from tillbook.operators.skew import SparseLookup, join_lookup, row_bytes
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, REFUNDED, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
 from tillbook.sources.scratch import materialize
@@ -37,11 +38,11 @@ class LineKeys:
 
     def __init__(self, lines: DataFrame) -> None:
         """The lines are read more than once and should be cheap to read."""
-        self._keys = lines.select(*LINE_KEY).distinct()
         row = f"{row_bytes(2)}L + octet_length(order_id) + octet_length(sku)"
-        count, self._bytes, first, last = lines.selectExpr(
+        count, size, first, last = lines.selectExpr(
             "count(*)", f"coalesce(sum({row}), 0)", "min(order_id)", "max(order_id)"
         ).first()
+        self._keys = SparseLookup(lines.select(*LINE_KEY), LINE_KEY, size)
         self._may_match = F.col("order_id").between(first, last)
         if 0 < count <= _LISTED_ORDERS:
             listed = {row.order_id for row in lines.select("order_id").collect()}
@@ -49,15 +50,11 @@ class LineKeys:
 
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows with these keys. The scan skips row groups without their order ids."""
-        return self._join(stored.where(self._may_match), "left_semi")
+        return self._keys.join(stored.where(self._may_match), "left_semi").select(*stored.columns)
 
     def others(self, stored: DataFrame) -> DataFrame:
         """The stored rows with any other key, or none."""
-        return self._join(stored, "left_anti")
-
-    def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        joined = join_lookup(stored, self._keys, LINE_KEY, how, lookup_bytes=self._bytes)
-        return joined.select(*stored.columns)
+        return self._keys.join(stored, "left_anti").select(*stored.columns)
 
 
 def keyed(feed: DataFrame) -> DataFrame:
@@ -71,8 +68,9 @@ def unkeyed(feed: DataFrame) -> DataFrame:
 
 
 def winners(feed: DataFrame) -> DataFrame:
-    """The current version of each line in the feed."""
-    return last_per_key(keyed(feed), LINE_KEY, VERSION_ORDER)
+    """The current version of each line in the feed, which is read more than once."""
+    single, rivals = _split_by_rivals(keyed(feed))
+    return single.unionByName(last_per_key(rivals, LINE_KEY, VERSION_ORDER))
 
 
 def current_source(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
@@ -289,6 +287,11 @@ def match_refunds(refunds: DataFrame, sold: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_rivals(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages that are surely the only one for their line, and the rest."""
+    return Sieve(messages, LINE_KEY, only_repeated=True).split(messages)
+
+
 def _text() -> Column:
     return fingerprint_struct(ORDER_COLUMNS)
 

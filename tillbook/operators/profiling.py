@@ -257,7 +257,7 @@ def key_conflicts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         if name not in LINE_KEY
     )
     return (
-        judge_lines(join_lookup(raw, repeated, LINE_KEY, "left_semi"), rules)
+        judge_lines(join_lookup(raw, repeated, LINE_KEY, "left_semi"), rules, sift=False)
         .groupBy(*LINE_KEY)
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -272,15 +272,35 @@ def key_conflicts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def control_figures(table_name: str, df: DataFrame) -> DataFrame:
     """Per column: its type, rows and nulls, and its sum if it is double, else distinct values."""
 
-    def figures(name: str, kind: str) -> str:
-        distinct = "NULL" if kind == "double" else f"count(DISTINCT `{name}`)"
+    def figures(place: int, name: str, kind: str) -> str:
         total = f"sum(`{name}`)" if kind == "double" else "NULL"
-        return f"""struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS table_rows,
-            count(*) - count(`{name}`) AS null_rows,
-            bigint({distinct}) AS distinct_values, double({total}) AS value_sum)"""
-
-    columns = df.selectExpr(f"array({', '.join(figures(*c) for c in df.dtypes)}) AS columns")
-    return columns.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+        return f"""struct({place} AS place, '{name}' AS column_name, '{kind}' AS data_type,
+            count(*) AS table_rows, count(*) - count(`{name}`) AS null_rows,
+            double({total}) AS value_sum)"""
+
+    # Several distinct counts in one aggregate would shuffle each value in a row as wide as all.
+    def distinct_cells(kind: str) -> DataFrame:
+        alike = [f"{n}, `{name}`" for n, (name, own) in enumerate(df.dtypes) if own == kind]
+        values = df.selectExpr(f"stack({len(alike)}, {', '.join(alike)}) AS (place, value)")
+        return values.where("value IS NOT NULL").distinct().groupBy("place").count()
+
+    listed = ", ".join(figures(place, *column) for place, column in enumerate(df.dtypes))
+    columns = df.selectExpr(f"array({listed}) AS columns").select(F.inline("columns"))
+    counted = sorted({kind for _, kind in df.dtypes} - {"double"})
+    return (
+        stacked(columns.withColumn("count", F.expr("0L")), *map(distinct_cells, counted))
+        .groupBy("place")
+        .agg(*(F.max(name).alias(name) for name in (*columns.columns[1:], "count")))
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            "data_type",
+            "table_rows",
+            "null_rows",
+            F.expr("if(data_type = 'double', NULL, count) AS distinct_values"),
+            "value_sum",
+        )
+    )
 
 
 def _joined_texts(names: Sequence[str]) -> Column:

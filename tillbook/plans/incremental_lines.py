@@ -65,7 +65,8 @@ def release_quarantine(
     quarantine = warehouse.quarantine.read()
     # Few of the feed's lines are in quarantine, so the others are dropped before any wide shuffle.
     waiting_keys = materialize(quarantine.select(*LINE_KEY).distinct())
-    current = materialize(changes.winners(join_lookup(feed, waiting_keys, LINE_KEY, "left_semi")))
+    mentions = materialize(join_lookup(feed, waiting_keys, LINE_KEY, "left_semi"))
+    current = materialize(changes.winners(mentions))
     judged = orders.with_verdicts(warehouse, current, rules)
     resolved = materialize(changes.resolve_quarantine(quarantine, judged))
     corrections = resolved.where("resolution = 'released'").select("feed_id").distinct()
