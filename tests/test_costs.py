@@ -47,3 +47,11 @@ def test_publishing_shuffles_only_lines_that_meet_another(spark, warehouse, as_i
         counts = orders.clean_orders(warehouse, warehouse.raw.read())
     assert (counts.clean_rows, counts.quarantine_rows) == (1500, 1)
     assert sum(sizes) < 50
+
+
+def test_weekly_moves_shuffle_only_lines_with_several_versions(spark):
+    feed, originals = frame(spark, FEED, "order_feed"), frame(spark, LINES[:2], "orders_raw")
+    with whole_lines_shuffled() as sizes:
+        moves = changes.weekly_moves(feed, originals)
+    assert rows_of(moves.groupBy("sign").count()) == [(-1, 3), (1, len(FEED))]
+    assert sum(sizes) < 50

@@ -84,14 +84,14 @@ def weekly_moves(feed: DataFrame, originals: DataFrame) -> DataFrame:
 
     `originals` are the snapshot's rows for the feed's keys.
     """
-    weekly = keyed(feed).withColumn("week", start_of_week("arrived_at"))
+    single, rivals = _split_by_rivals(keyed(feed).withColumn("week", start_of_week("arrived_at")))
     # The window sees one version per week, however often a line was sent.
     in_order = Window.partitionBy(*LINE_KEY).orderBy("week")
-    versions = materialize(
-        last_per_key(weekly, [*LINE_KEY, "week"], VERSION_ORDER).withColumns(
-            {"next_week": F.lead("week").over(in_order), "place": F.row_number().over(in_order)}
-        )
+    successive = last_per_key(rivals, [*LINE_KEY, "week"], VERSION_ORDER).withColumns(
+        {"next_week": F.lead("week").over(in_order), "place": F.row_number().over(in_order)}
     )
+    versions = stacked(successive, single.withColumn("place", F.lit(1)))
+    versions = materialize(versions.select(*ORDER_COLUMNS, "week", "next_week", "place"))
     first_weeks = versions.where("place = 1").select(*LINE_KEY, "week")
     return stacked(
         versions.selectExpr(*ORDER_COLUMNS, "stack(2, week, 1, next_week, -1) AS (week, sign)"),

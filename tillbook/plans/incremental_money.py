@@ -175,7 +175,7 @@ def store_revenue_by_load(
     messages = warehouse.merged_messages.read()
     arrivals = stacked(messages, warehouse.rejected_messages.read())
     weeks = distinct_values(arrivals.withColumn("week", start_of_week("arrived_at")), "week")
-    originals = cleaning.distinct_lines(changes.LineKeys(messages).among(snapshot))
+    originals = materialize(cleaning.distinct_lines(changes.LineKeys(messages).among(snapshot)))
     moves = revenue.revenue_lines(changes.weekly_moves(messages, originals), policy)
     good = orders.with_verdicts(warehouse, moves, policy.rules).where("reject_reason IS NULL")
     priced = rates.calendar_of(quotes, policy.currencies).with_rate(cleaning.typed(good))
