@@ -55,3 +55,8 @@ def test_weekly_moves_shuffle_only_lines_with_several_versions(spark):
         moves = changes.weekly_moves(feed, originals)
     assert rows_of(moves.groupBy("sign").count()) == [(-1, 3), (1, len(FEED))]
     assert sum(sizes) < 50
+
+
+def test_key_candidates_shuffle_a_line_once_per_column(spark):
+    found = profiling.key_candidates(frame(spark, LINES, "orders_raw"))
+    assert sum(step.rows for step in shuffles(found)) < 5 * len(LINES)

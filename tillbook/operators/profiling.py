@@ -185,19 +185,14 @@ def timestamp_formats(raw: DataFrame) -> DataFrame:
 def key_candidates(df: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """How far each combination of the columns is from identifying the distinct rows."""
     subsets = [s for size in range(len(columns)) for s in combinations(columns, size + 1)]
-    in_key = {name: f"grouping(`{name}`) = 0" for name in columns}
-    label = ", ".join(f"if({test}, '{name}', NULL)" for name, test in in_key.items())
-    has_null = " OR ".join(f"{test} AND `{name}` IS NULL" for name, test in in_key.items())
-    keys = (
-        count_copies(df, *columns)
-        .groupingSets(subsets, *columns)
-        .agg(
-            F.expr(f"concat_ws('+', {label}) AS key_columns"),
-            F.expr(f"{has_null} AS has_null"),
-            F.count("*").alias("size"),
-        )
-        .select("key_columns", "has_null", "size")
-    )
+    rows = materialize(count_copies(df, *columns).select(*columns))
+
+    # Keys that begin with the same column are all counted after one shuffle by that column.
+    def keys_led_by(lead: str) -> DataFrame:
+        led = [subset for subset in subsets if subset[0] == lead]
+        return group_within_keys(rows, [lead], lambda part: _key_sizes(part, led))
+
+    keys = stacked(*map(keys_led_by, columns))
     return (
         stacked(keys, _names(df, "key_columns", ["+".join(subset) for subset in subsets]))
         .groupBy("key_columns")
@@ -303,6 +298,27 @@ def control_figures(table_name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _key_sizes(rows: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """The `size` of each value of each subset of columns. All begin with the same column."""
+    lead, *others = dict.fromkeys(name for subset in subsets for name in subset)
+    values = ", ".join(
+        ", ".join([str(n), *(f"`{name}`" if name in subset else "NULL" for name in others)])
+        for n, subset in enumerate(subsets)
+    )
+    filled = " + ".join(f"int(`{name}` IS NOT NULL)" for name in (lead, *others))
+    return (
+        rows.selectExpr(f"`{lead}`", f"stack({len(subsets)}, {values})")
+        .toDF(lead, "_subset", *others)
+        .groupBy(lead, "_subset", *others)
+        .agg(F.count("*").alias("_size"))
+        .select(
+            F.get(F.lit(["+".join(s) for s in subsets]), "_subset").alias("key_columns"),
+            (F.expr(filled) < F.get(F.lit([len(s) for s in subsets]), "_subset")).alias("has_null"),
+            F.col("_size").alias("size"),
+        )
+    )
+
+
 def _joined_texts(names: Sequence[str]) -> Column:
     """The texts with `;` between them, which shuffle in far fewer bytes than so many columns.
 
