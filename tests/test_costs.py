@@ -9,6 +9,7 @@ from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
 from tests.rows import frame
 from tillbook.operators import changes, profiling, sieve, skew
 from tillbook.plans import orders
+from tillbook.sources.warehouse import Warehouse
 
 
 def test_dependencies_shuffle_a_line_once_per_determinant(spark):
@@ -60,3 +61,21 @@ def test_weekly_moves_shuffle_only_lines_with_several_versions(spark):
 def test_key_candidates_shuffle_a_line_once_per_column(spark):
     found = profiling.key_candidates(frame(spark, LINES, "orders_raw"))
     assert sum(step.rows for step in shuffles(found)) < 5 * len(LINES)
+
+
+def test_only_lines_with_a_held_version_are_shuffled_to_meet_it(spark, as_if_huge):
+    offered = frame(spark, [*FEED[:500], FEED[502]], "order_feed")
+    held = frame(spark, [FEED[0], FEED[500]], "order_feed")
+    newer = changes.newer_than(offered, held, ["order_id", "sku"], ["arrived_at", "feed_id"])
+    assert rows_of(newer, "feed_id") == [(n,) for n in (*range(1, 500), 502)]
+    assert sum(step.rows for step in shuffles(newer)) < 50
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, codec):
+    session = spark.newSession()
+    if codec:
+        session.conf.set("spark.sql.parquet.compression.codec", codec)
+    table = Warehouse(session, str(tmp_path)).table("numbers")
+    table.replace(session.range(3))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {codec or "zstd"}

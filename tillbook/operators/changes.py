@@ -114,9 +114,10 @@ def newer_than(
     offered: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The offered rows that come after the held row of their key. Each has one row per key."""
-    held_position = held.select(*keys, F.struct(*order).alias("_held"))
+    held_position = materialize(held.select(*keys, F.struct(*order).alias("_held")))
     return (
-        offered.join(held_position, list(keys), "left")
+        SparseLookup(held_position, keys)
+        .join(offered, "left")
         .where(F.isnull("_held") | (F.struct(*order) > F.col("_held")))
         .select(*offered.columns)
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import last_per_key, stacked
+from tillbook.operators.sieve import Sieve
 from tillbook.operators.skew import join_lookup
 from tillbook.plans import orders
 from tillbook.policy import RULES, Rule
@@ -137,10 +138,12 @@ def _not_yet_in(table: Table, messages: DataFrame) -> DataFrame:
     """Each message once, without those that a redelivery or a rerun brings again."""
     dated = messages.select(*dict.fromkeys([*VERSION_ORDER, *ORDER_COLUMNS, *messages.columns]))
     dated = dated.withColumn("arrival_date", F.expr("date(arrived_at)"))
+    ids = dated.select("feed_id")
+    known = ids.limit(0)
     if table.exists():
-        known = table.read_stored(distinct_values(dated, "arrival_date"))
-        dated = dated.join(known.select("feed_id"), "feed_id", "left_anti")
-    return materialize(dated.distinct())
+        known = table.read_stored(distinct_values(dated, "arrival_date")).select("feed_id")
+    new, suspects = Sieve(stacked(ids, known), ["feed_id"], only_repeated=True).split(dated)
+    return materialize(stacked(new, suspects.join(known, "feed_id", "left_anti").distinct()))
 
 
 def _add(table: Table, messages: DataFrame) -> None:

@@ -185,7 +185,9 @@ class Table:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        # Replaced rows stay on disk until a retention job runs, so small files pay many times.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        return rows.write.format("parquet").option("compression", codec)
 
     def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema)
