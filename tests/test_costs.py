@@ -79,3 +79,13 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     table = Warehouse(session, str(tmp_path)).table("numbers")
     table.replace(session.range(3))
     assert {name.split(".")[-2] for name in table.read().inputFiles()} == {codec or "zstd"}
+
+
+def test_rows_that_stay_after_a_large_merge_are_not_scattered(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = changes.LineKeys(frame(session, FEED, "order_feed"))
+    staying = keys.others(frame(session, LINES, "orders_raw"), "fx_reference_date")
+    assert [size for size in staying.rdd.glom().map(len).collect() if size] == [len(LINES) - 2]

@@ -52,9 +52,9 @@ class LineKeys:
         """The stored rows with these keys. The scan skips row groups without their order ids."""
         return self._keys.join(stored.where(self._may_match), "left_semi").select(*stored.columns)
 
-    def others(self, stored: DataFrame) -> DataFrame:
-        """The stored rows with any other key, or none."""
-        return self._keys.join(stored, "left_anti").select(*stored.columns)
+    def others(self, stored: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """The stored rows with any other key, or none. Those of a partition stay together."""
+        return self._keys.join(stored, "left_anti", partition_by).select(*stored.columns)
 
 
 def keyed(feed: DataFrame) -> DataFrame:
