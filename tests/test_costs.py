@@ -6,9 +6,10 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
-from tests.rows import frame
+from tests.rows import frame, message, write_inputs
 from tillbook.operators import changes, profiling, sieve, skew
 from tillbook.plans import orders
+from tillbook.queries.catalog import all_queries
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -89,3 +90,12 @@ def test_rows_that_stay_after_a_large_merge_are_not_scattered(spark, as_if_huge,
     keys = changes.LineKeys(frame(session, FEED, "order_feed"))
     staying = keys.others(frame(session, LINES, "orders_raw"), "fx_reference_date")
     assert [size for size in staying.rdd.glom().map(len).collect() if size] == [len(LINES) - 2]
+
+
+@pytest.mark.parametrize("name", ["reprice_running_totals"])
+def test_a_large_merge_shuffles_the_history_only_to_store_it(spark, tmp_path, as_if_huge, name):
+    moved = message(503, "2025-07-09", **LINES[2] | {"order_ts": "1751000000"})
+    data_dir = write_inputs(tmp_path, orders_raw=LINES, order_feed=[*FEED[490:], moved])
+    with whole_lines_shuffled() as sizes:
+        all_queries()[name](spark, data_dir)
+    assert sum(sizes) < len(LINES) + 100
