@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
 from tests.rows import frame, message, write_inputs
+from tillbook.models import rule_suggestions
 from tillbook.operators import changes, profiling, sieve, skew
 from tillbook.plans import orders
 from tillbook.queries.catalog import all_queries
@@ -99,3 +102,14 @@ def test_a_large_merge_shuffles_the_history_only_to_store_it(spark, tmp_path, as
     with whole_lines_shuffled() as sizes:
         all_queries()[name](spark, data_dir)
     assert sum(sizes) < len(LINES) + 100
+
+
+def test_suggestions_do_not_sort_every_cell(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rule_suggestions, "materialize", lambda df: stored.append(df) or df)
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: [])
+    rule_suggestions.suggest_rules(frame(spark, LINES, "orders_raw"))
+    (values,) = (df for df in stored if "column_name" in df.columns)
+    plan = values._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(r"SortAggregate.*partial_count", plan)
+    assert values.groupBy().sum("rows").first()[0] == 14 * len(LINES)

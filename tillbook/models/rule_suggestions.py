@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import ORDER_TIME_FORMATS, read_number
 from tillbook.operators import cleaning
-from tillbook.operators.frames import stacked
+from tillbook.operators.frames import cells, stacked
 from tillbook.operators.skew import join_salted
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import ORDER_COLUMNS
@@ -98,17 +98,21 @@ def _kinds_of_value(lines: DataFrame) -> DataFrame:
         if name in FREE_TEXT_COLUMNS:
             return _WRITING.format(name)
         month = _ORDER_MONTH.format(name) if name == "order_ts" else "NULL"
-        any_digits = f"concat_ws('|', translate({name}, '012345678', '999999999'), {month})"
-        return any_digits if name in CODE_COLUMNS else name
+        return f"concat_ws('|', translate({name}, '012345678', '999999999'), {month})"
+
+    # Spark sorts rows to find their least text, so it gets each value once, column by column.
+    def by_kind(name: str) -> DataFrame:
+        return (
+            _tally(lines, name)
+            .groupBy(F.expr(kind(name)).alias("kind"))
+            .agg(F.min(name).alias("value"), *_sums())
+            .select(F.lit(name).alias("column_name"), "value", "rows", "unflagged")
+        )
 
-    cells = ", ".join(f"'{name}', {name}, {kind(name)}" for name in ORDER_COLUMNS)
-    return (
-        lines.selectExpr("passes", f"stack({len(ORDER_COLUMNS)}, {cells})")
-        .toDF("passes", "column_name", "value", "kind")
-        .groupBy("column_name", "kind")
-        .agg(F.min("value").alias("value"), *_counts())
-        .drop("kind")
-    )
+    varied = (*CODE_COLUMNS, *FREE_TEXT_COLUMNS)
+    plain = [name for name in ORDER_COLUMNS if name not in varied]
+    by_value = _tally(cells(lines, plain, "column_name", ["passes"]), "column_name", "value")
+    return stacked(by_value, *map(by_kind, varied))
 
 
 def _blank_values(values: DataFrame) -> DataFrame:
