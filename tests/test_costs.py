@@ -11,7 +11,7 @@ from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
 from tests.rows import frame, message, write_inputs
 from tillbook.models import rule_suggestions
 from tillbook.operators import changes, profiling, sieve, skew
-from tillbook.plans import orders
+from tillbook.plans import incremental_lines, orders
 from tillbook.queries.catalog import all_queries
 from tillbook.sources.warehouse import Warehouse
 
@@ -113,3 +113,12 @@ def test_suggestions_do_not_sort_every_cell(spark, monkeypatch):
     plan = values._jdf.queryExecution().sparkPlan().toString()
     assert not re.search(r"SortAggregate.*partial_count", plan)
     assert values.groupBy().sum("rows").first()[0] == 14 * len(LINES)
+
+
+def test_a_new_line_is_shuffled_once_for_each_table_that_it_enters(spark, warehouse, as_if_huge):
+    orders.clean_orders(warehouse, frame(spark, LINES, "orders_raw"), by_date=True)
+    with whole_lines_shuffled() as sizes:
+        incremental_lines.merge_feed(warehouse, frame(spark, FEED, "order_feed"))
+    actions = warehouse.clean.read_stored().groupBy("_merge_action").count()
+    assert rows_of(actions) == [("inserted", 500), ("kept", 998), ("updated", 2)]
+    assert sum(sizes) < 2 * len(FEED) + 50

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import last_per_key, stacked
 from tillbook.operators.sieve import Sieve
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import SparseLookup, join_lookup
 from tillbook.plans import orders
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, TOTALLED_COLUMNS, VERSION_ORDER
@@ -106,11 +106,11 @@ def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame)
     clean = warehouse.clean
     bookkeeping = clean.read_stored().select(*LINE_KEY, "order_date", "_feed_id", "_merge_action")
     located = materialize(keys.among(bookkeeping).distinct())
-    earlier = located.drop("order_date").distinct()
+    earlier = SparseLookup(located.drop("order_date"), LINE_KEY)
     action = """CASE WHEN _merge_action IS NULL THEN 'inserted'
                      WHEN _feed_id = feed_id THEN _merge_action
                      ELSE 'updated' END AS _merge_action"""
-    labelled = good.join(earlier, list(LINE_KEY), "left").selectExpr(
+    labelled = earlier.join(good, "left").selectExpr(
         *ORDER_COLUMNS, action, "feed_id AS _feed_id"
     )
     incoming = materialize(orders.with_order_date(cleaning.typed(labelled)))
