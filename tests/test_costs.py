@@ -95,7 +95,7 @@ def test_rows_that_stay_after_a_large_merge_are_not_scattered(spark, as_if_huge,
     assert [size for size in staying.rdd.glom().map(len).collect() if size] == [len(LINES) - 2]
 
 
-@pytest.mark.parametrize("name", ["reprice_running_totals"])
+@pytest.mark.parametrize("name", ["reprice_running_totals", "incremental_load"])
 def test_a_large_merge_shuffles_the_history_only_to_store_it(spark, tmp_path, as_if_huge, name):
     moved = message(503, "2025-07-09", **LINES[2] | {"order_ts": "1751000000"})
     data_dir = write_inputs(tmp_path, orders_raw=LINES, order_feed=[*FEED[490:], moved])
