@@ -122,3 +122,17 @@ def test_a_new_line_is_shuffled_once_for_each_table_that_it_enters(spark, wareho
     actions = warehouse.clean.read_stored().groupBy("_merge_action").count()
     assert rows_of(actions) == [("inserted", 500), ("kept", 998), ("updated", 2)]
     assert sum(sizes) < 2 * len(FEED) + 50
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_orders",
+    ],
+)
+def test_cleaning_holds_only_lines_that_have_a_copy(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("rows are cached"))
+    data_dir = write_inputs(tmp_path, orders_raw=[*LINES, LINES[0]])
+    with whole_lines_shuffled() as sizes:
+        all_queries()[name](spark, data_dir)
+    assert 0 < sum(sizes) < 50

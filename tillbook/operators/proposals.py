@@ -22,7 +22,7 @@ from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators import cleaning, revenue
 from tillbook.operators.balances import FIGURES, balance_cents, entries, net
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import SparseLookup, join_lookup
 from tillbook.policy import STANDARD, Policy
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.sources.scratch import materialize
@@ -75,7 +75,8 @@ def reject_matching(judged: DataFrame, approved: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(rule.approval_no, rule.rule_id)).rule_id AS first_rule"))
     )
     return (
-        join_lookup(lines, firsts, FINGERPRINT, "left")
+        SparseLookup(firsts, FINGERPRINT)
+        .join(lines, "left")
         .withColumn("reject_reason", F.expr("coalesce(reject_reason, 'rule ' || first_rule)"))
         .select(*judged.columns)
     )

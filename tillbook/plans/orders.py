@@ -16,7 +16,6 @@ from tillbook.operators.frames import row_counts, side_by_side
 from tillbook.plans.reporting import announce, log
 from tillbook.policy import RULES, Rule
 from tillbook.session import concurrently
-from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -63,20 +62,18 @@ def clean_orders(
 
     Returns `raw_rows`, `clean_rows` and `quarantine_rows`. See `store_lines` for `by_date`.
     """
-    with cached(cleaning.judge_lines(raw, rules), together=schemas.ORDER_COLUMNS) as judged:
-        judged = _with_approved_rules(warehouse, judged)
-        accepted, rejected = cleaning.accepted(judged), cleaning.quarantined(judged)
-        store_lines(warehouse, accepted, rejected, rules, by_date)
-        clean, quarantine = warehouse.clean.read(), warehouse.quarantine.read()
-        (counts,) = announce(
-            "Cleaning",
-            row_counts(
-                raw_rows=raw,
-                clean_rows=clean,
-                quarantine_rows=quarantine,
-                rows_before_typing=judged.where("reject_reason IS NULL"),
-            ),
-        )
+    judged = _with_approved_rules(warehouse, cleaning.judge_lines(raw, rules))
+    store_lines(warehouse, cleaning.accepted(judged), cleaning.quarantined(judged), rules, by_date)
+    clean, quarantine = warehouse.clean.read(), warehouse.quarantine.read()
+    (counts,) = announce(
+        "Cleaning",
+        row_counts(
+            raw_rows=raw,
+            clean_rows=clean,
+            quarantine_rows=quarantine,
+            rows_before_typing=judged.where("reject_reason IS NULL"),
+        ),
+    )
     if counts.clean_rows + counts.quarantine_rows != counts.raw_rows:
         raise ReconciliationError(f"Clean and quarantined rows don't add up: {counts}")
     if counts.clean_rows != counts.rows_before_typing:
