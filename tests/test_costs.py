@@ -129,6 +129,7 @@ def test_a_new_line_is_shuffled_once_for_each_table_that_it_enters(spark, wareho
     [
         "clean_orders",
         "daily_refresh",
+        "daily_refresh_restart",
     ],
 )
 def test_cleaning_holds_only_lines_that_have_a_copy(spark, tmp_path, monkeypatch, name):
