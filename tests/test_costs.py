@@ -140,3 +140,12 @@ def test_cleaning_holds_only_lines_that_have_a_copy(spark, tmp_path, monkeypatch
     with whole_lines_shuffled() as sizes:
         all_queries()[name](spark, data_dir)
     assert 0 < sum(sizes) < 50
+
+
+def test_the_tasks_that_tag_lines_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50, raising=False)
+    tagged = all_queries()["tag_order_lines"](spark, write_inputs(tmp_path, orders_raw=LINES))
+    sizes = tagged.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest < 100
+    assert total == len(LINES)

@@ -21,8 +21,9 @@ from tillbook.functions.parsing import read_date, read_integer, read_number, rea
 from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators.frames import count_copies
 from tillbook.operators.sieve import distinct_rows
+from tillbook.operators.skew import group_within_keys
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, RULES, Rule
-from tillbook.schemas import ORDER_COLUMNS
+from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
 from tillbook.session import shuffle_partitions
 
 # The raw columns that it takes to tell whether a line counts, and with how many euros.
@@ -118,13 +119,14 @@ def judge_lines(raw: DataFrame, rules: Sequence[Rule] = RULES, sift: bool = True
     """Each distinct raw line with its number of `copies` and its first copy's `reject_reason`.
 
     To `sift` out the lines without a copy spares shuffling them, but takes two more scans.
+    Otherwise whole lines are read once, after a look at their keys to size the tasks.
     """
 
     def count(lines: DataFrame) -> DataFrame:
         return lines.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
 
     lines = raw.select(*ORDER_COLUMNS)
-    counted = distinct_rows(lines) if sift else count(lines)
+    counted = distinct_rows(lines) if sift else group_within_keys(lines, LINE_KEY, count)
     return counted.withColumn("reject_reason", first_broken_rule(rules))
 
 
