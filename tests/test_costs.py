@@ -132,6 +132,7 @@ def test_a_new_line_is_shuffled_once_for_each_table_that_it_enters(spark, wareho
         "daily_refresh_restart",
         "quarantine_orders",
         "quarantine_review_sample",
+        "gated_refresh",
     ],
 )
 def test_cleaning_holds_only_lines_that_have_a_copy(spark, tmp_path, monkeypatch, name):
