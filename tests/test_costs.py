@@ -7,10 +7,10 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.costs import FEED, LINES, shuffles, whole_lines_shuffled
-from tests.rows import frame, message, write_inputs
+from tests.costs import FEED, LINES, shuffles, steps, whole_lines_shuffled
+from tests.rows import frame, message, proposal, write_inputs
 from tillbook.models import rule_suggestions
-from tillbook.operators import changes, profiling, sieve, skew
+from tillbook.operators import changes, profiling, proposals, sieve, skew
 from tillbook.plans import incremental_lines, orders
 from tillbook.queries.catalog import all_queries
 from tillbook.sources.warehouse import Warehouse
@@ -150,3 +150,12 @@ def test_the_tasks_that_tag_lines_do_not_grow_with_the_table(spark, tmp_path, mo
     largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
     assert largest < 100
     assert total == len(LINES)
+
+
+def test_rules_look_only_at_the_columns_that_they_name(spark):
+    rules = [proposal(1, "sku", "equals", "P-7"), proposal(2, "customer_id", "below", "1")]
+    found = proposals.matches(
+        frame(spark, LINES, "orders_raw"), frame(spark, rules, "rule_proposals"), ["order_id"]
+    )
+    assert rows_of(found, "order_id", "rule.rule_id") == [("A0", 2), ("A7", 1)]
+    assert sum(step.rows for step in steps(found, "Generate")) == 2 * len(LINES)

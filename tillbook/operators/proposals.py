@@ -27,13 +27,24 @@ from tillbook.policy import STANDARD, Policy
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.sources.scratch import materialize
 
-_OTHER_TESTS = """filter(other_tests, test -> CASE test.test_kind
-    WHEN 'contains' THEN contains(cell.text, test.operand)
-    WHEN 'missing' THEN cell.text IS NULL OR trim(cell.text) = ''
-    WHEN 'unreadable' THEN cell.is_typed AND cell.text IS NOT NULL AND cell.reading IS NULL
-    WHEN 'below' THEN cell.reading < test.reading
-    WHEN 'above' THEN cell.reading > test.reading
-    END).rule"""
+# A typed value is compared in the one of these types that holds it, and is null in the others.
+_READ_AS = {
+    "customer_id": "bigint",
+    "qty": "bigint",
+    "unit_price": "double",
+    "order_ts": "timestamp_ntz",
+    "fx_reference_date": "timestamp_ntz",
+}
+_READINGS = {f"as_{kind}": kind for kind in _READ_AS.values()}
+
+_OTHER_TESTS = f"""CASE test_kind
+    WHEN 'contains' THEN contains(text, operand)
+    WHEN 'missing' THEN text IS NULL OR trim(text) = ''
+    WHEN 'unreadable' THEN is_typed AND text IS NOT NULL
+        AND {" AND ".join(f"{name} IS NULL" for name in _READINGS)}
+    WHEN 'below' THEN coalesce({", ".join(f"{name} < limit_{name}" for name in _READINGS)})
+    WHEN 'above' THEN coalesce({", ".join(f"{name} > limit_{name}" for name in _READINGS)})
+    END"""
 
 
 def matches(lines: DataFrame, rules: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -41,25 +52,27 @@ def matches(lines: DataFrame, rules: DataFrame, kept: Sequence[str]) -> DataFram
 
     Long lists of accounts or products are looked up by value. Only other tests are tried in turn.
     """
-    as_text = {name: F.col("operand") for name in cleaning.typed_values()}
-    readings = (F.when(F.col("column_name") == name, _reading(name)) for name in as_text)
+    typed = {f"_typed_{name}": value for name, value in cleaning.typed_values().items()}
+    as_text = {name: F.col("operand") for name in _READ_AS}
+    limits = {
+        f"limit_{reading}": F.coalesce(
+            *(F.when(F.col("column_name") == name, _cell(name)[reading]) for name in _READ_AS)
+        )
+        for reading in _READINGS
+    }
     tests = rules.withColumn("rule", F.struct(*rules.columns)).withColumns(as_text)
-    tests = materialize(tests.withColumn("reading", F.coalesce(*readings)))
-    by_value = (
-        tests.where("test_kind = 'equals'")
-        .groupBy("column_name", F.col("operand").alias("text"))
-        .agg(F.collect_list("rule").alias("equal"))
+    tests = materialize(tests.withColumns(typed).withColumns(limits).drop(*typed))
+    by_value = tests.where("test_kind = 'equals'").selectExpr(
+        "column_name", "operand AS text", "rule"
     )
-    by_column = (
-        tests.where("test_kind != 'equals'")
-        .groupBy("column_name")
-        .agg(F.expr("collect_list(struct(test_kind, operand, reading, rule)) AS other_tests"))
+    by_column = tests.where("test_kind != 'equals'").select(
+        "column_name", "test_kind", "operand", *limits, "rule"
     )
-    cells = lines.select(*kept, F.explode(F.array(*map(_cell, ORDER_COLUMNS))).alias("cell"))
-    cells = cells.select("*", "cell.column_name", "cell.text")
-    cells = join_lookup(cells, by_value, ["column_name", "text"], "left")
-    return join_lookup(cells, by_column, ["column_name"], "left").selectExpr(
-        *kept, f"explode(flatten(array_compact(array(equal, {_OTHER_TESTS})))) AS rule"
+    texts = lines.select(*kept, _tested_cells(by_value, _text_cell))
+    cells = lines.withColumns(typed).select(*kept, _tested_cells(by_column, _cell))
+    return stacked(
+        join_lookup(texts, by_value, ["column_name", "text"]).select(*kept, "rule"),
+        join_lookup(cells, by_column, ["column_name"]).where(_OTHER_TESTS).select(*kept, "rule"),
     )
 
 
@@ -123,21 +136,23 @@ def preview(
     )
 
 
-def _cell(column: str) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.col(column).alias("text"),
-        F.lit(column in cleaning.typed_values()).alias("is_typed"),
-        _reading(column).alias("reading"),
-    )
+def _tested_cells(tests: DataFrame, cell: Callable[[str], dict[str, Column]]) -> Column:
+    """A generator of one row, with the fields of its `cell`, for each column that a test names."""
+    known = tests.where(F.col("column_name").isin(*ORDER_COLUMNS)).select("column_name").distinct()
+    cells = [cell(name) for name in [name for (name,) in known.collect()] or ORDER_COLUMNS[:1]]
+    values = (value for fields in cells for value in fields.values())
+    return F.stack(F.lit(len(cells)), *values).alias(*cells[0])
 
 
-def _reading(column: str) -> Column:
-    """A column's typed value, in a form that all columns share and that compares as the value."""
-    value = cleaning.typed_values().get(column, F.lit(None))
-    slot = {"unit_price": 1, "order_ts": 2, "fx_reference_date": 2}.get(column, 0)
-    fields = (
-        (value if place == slot else F.lit(None)).cast(kind).alias(f"as_{kind}")
-        for place, kind in enumerate(("bigint", "double", "timestamp_ntz"))
-    )
-    return F.when(value.isNotNull(), F.struct(*fields))
+def _text_cell(column: str) -> dict[str, Column]:
+    return {"column_name": F.lit(column), "text": F.col(column)}
+
+
+def _cell(column: str) -> dict[str, Column]:
+    """A column's text, and its typed value in a form that all columns share."""
+    own = _READ_AS.get(column)
+    readings = {
+        name: (F.col(f"_typed_{column}") if kind == own else F.lit(None)).cast(kind)
+        for name, kind in _READINGS.items()
+    }
+    return _text_cell(column) | {"is_typed": F.lit(own is not None)} | readings
