@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tests.rows import line, message
 
@@ -57,6 +59,37 @@ def whole_lines_shuffled() -> Iterator[list[int]]:
         yield sizes
 
 
+@contextmanager
+def scans_of(table: str) -> Iterator[list[Step]]:
+    """The scans of a table or input behind all that a block writes, collects or counts."""
+    found, start_writing = [], DataFrameWriter.__init__
+    collect, count = ClassicFrame.collect, ClassicFrame.count
+    own_file = re.compile(rf"/{table}(\.parquet|/)")
+
+    def measure(df: DataFrame) -> list[Row]:
+        rows = collect(df)
+        for node in _nodes(df._jdf.queryExecution().executedPlan()):
+            is_scan = node.nodeName().startswith("Scan parquet")
+            if is_scan and any(map(own_file.search, node.relation().inputFiles())):
+                read = node.metrics().apply("numOutputRows").value()
+                found.append(Step(list(node.schema().fieldNames()), read))
+        return rows
+
+    def measure_count(df: DataFrame) -> int:
+        measure(df.groupBy().count())
+        return count(df)
+
+    def measure_write(writer: DataFrameWriter, df: DataFrame) -> None:
+        measure(df.select("*"))
+        start_writing(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "collect", measure)
+        patch.setattr(ClassicFrame, "count", measure_count)
+        patch.setattr(DataFrameWriter, "__init__", measure_write)
+        yield found
+
+
 def _holds_whole_lines(step: Step) -> bool:
     """As columns, or as the row that `max_by` carries along."""
     return bool({"product_name", "valueWithExtremumOrdering"} & {*step.columns})

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.compare import assert_same_rows, rows_of
-from tests.costs import FEED, LINES, shuffles, steps, whole_lines_shuffled
+from tests.costs import FEED, LINES, scans_of, shuffles, steps, whole_lines_shuffled
 from tests.rows import frame, message, proposal, write_inputs
 from tillbook.models import rule_suggestions
 from tillbook.operators import changes, profiling, proposals, sieve, skew
@@ -159,3 +160,32 @@ def test_rules_look_only_at_the_columns_that_they_name(spark):
     )
     assert rows_of(found, "order_id", "rule.rule_id") == [("A0", 2), ("A7", 1)]
     assert sum(step.rows for step in steps(found, "Generate")) == 2 * len(LINES)
+
+
+def test_cleaning_reads_whole_raw_lines_three_times(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, orders_raw=[*LINES, LINES[0], LINES[1] | {"qty": "0"}])
+    with scans_of("orders_raw") as scans:
+        clean = all_queries()["clean_orders"](spark, data_dir)
+    assert clean.count() == len(LINES)
+    assert sum("product_name" in scan.columns for scan in scans) == 3
+
+
+def test_rows_that_a_retried_stage_counted_twice_are_recounted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"rows": 4})
+    counts = orders.clean_orders(warehouse, frame(spark, LINES[:2], "orders_raw"))
+    assert (counts.clean_rows, counts.rows_before_typing) == (2, 2)
+
+
+def test_a_merge_reads_the_history_once_to_search_and_once_to_rewrite(spark, warehouse):
+    orders.clean_orders(warehouse, frame(spark, LINES, "orders_raw"), by_date=True)
+    with scans_of("orders_clean") as scans:
+        incremental_lines.merge_feed(warehouse, frame(spark, FEED, "order_feed"))
+    assert rows_of(warehouse.line_changes.read().groupBy("sign").count()) == [(-1, 2), (1, 502)]
+    assert len(scans) == 2
+
+
+def test_a_sieve_with_25_keys_a_word_still_keeps_most_other_rows_out(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 64)
+    _, suspects = sieve.Sieve(spark.range(1600), ["id"]).split(spark.range(11_600))
+    assert suspects.where("id < 1600").count() == 1600
+    assert suspects.count() < 1600 + 600

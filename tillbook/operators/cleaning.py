@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import to_money
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time
 from tillbook.functions.text import FINGERPRINT, fingerprint
-from tillbook.operators.frames import count_copies
-from tillbook.operators.sieve import distinct_rows
+from tillbook.operators.frames import count_copies, stacked
+from tillbook.operators.sieve import Sieve
 from tillbook.operators.skew import group_within_keys
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
 from tillbook.session import shuffle_partitions
+from tillbook.sources.scratch import materialize
 
 # The raw columns that it takes to tell whether a line counts, and with how many euros.
 PRICING_COLUMNS = ("status", "qty", "unit_price", "currency", "fx_reference_date")
@@ -118,16 +119,26 @@ def lines_rejected_for(raw: DataFrame, reason: str, rules: Sequence[Rule] = RULE
 def judge_lines(raw: DataFrame, rules: Sequence[Rule] = RULES, sift: bool = True) -> DataFrame:
     """Each distinct raw line with its number of `copies` and its first copy's `reject_reason`.
 
-    To `sift` out the lines without a copy spares shuffling them, but takes two more scans.
+    To `sift` out the lines without a copy spares shuffling them, but takes two scans at once. The
+    second sets all rejected rows aside, so only reading the accepted ones takes another.
     Otherwise whole lines are read once, after a look at their keys to size the tasks.
     """
 
     def count(lines: DataFrame) -> DataFrame:
         return lines.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
 
+    def judge(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("reject_reason", first_broken_rule(rules))
+
     lines = raw.select(*ORDER_COLUMNS)
-    counted = distinct_rows(lines) if sift else group_within_keys(lines, LINE_KEY, count)
-    return counted.withColumn("reject_reason", first_broken_rule(rules))
+    if not sift:
+        return judge(group_within_keys(lines, LINE_KEY, count))
+    marked = Sieve(lines, ORDER_COLUMNS, only_repeated=True).mark(lines, "may_repeat")
+    is_plain = ~F.col("may_repeat") & passes(rules)
+    doubtful = materialize(judge(marked.where(~is_plain)))
+    counted = materialize(judge(count(doubtful.where("may_repeat"))))
+    single = stacked(marked.where(is_plain), doubtful.where("NOT may_repeat"))
+    return single.selectExpr(*ORDER_COLUMNS, "1L AS copies", "reject_reason").unionByName(counted)
 
 
 def judge_columns(

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import row_hash
 from tillbook.sources.scratch import materialize
 
-# A sieve has at most this many words of 64 bits, which take 48 MiB in a join's hash table.
+# A sieve has at most this many words of 192 bits, which take 64 MiB in a join's hash table.
 WORDS = 2**20
 
-# A key sets three bits of one word. A shift takes its distance modulo 64.
-_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start})))" for start in (40, 48, 56))
+# A key sets one bit in each third of one word. A shift takes its distance modulo 64.
+_BITS = {f"_bits_{at}": f"shiftleft(1L, int(shiftright(_hash, {at})))" for at in (40, 48, 56)}
 
 
 class Sieve:
     """A Bloom filter of keys, small enough to broadcast however many they are.
 
     It only decides which rows are compared, never what a result holds. The more keys it has, the
-    more rows are compared in vain: about one in a hundred at five million keys.
+    more rows are compared in vain: about one in a hundred at fifteen million keys.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], only_repeated: bool = False) -> None:
@@ -31,20 +31,25 @@ class Sieve:
         if only_repeated:
             hashes = hashes.groupBy("_hash").count().where("count > 1")
         words = hashes.groupBy(F.pmod("_hash", WORDS).alias("_word"))
-        self._words = materialize(words.agg(F.expr(f"bit_or({_BITS}) AS _bits")))
+        thirds = (F.expr(f"bit_or({bit}) AS {third}") for third, bit in _BITS.items())
+        self._words = materialize(words.agg(*thirds))
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that surely have none of the keys, and the rest. Neither side is shuffled.
 
         Null is equal to null. The key columns must have the types that the sieve was made from.
         """
+        return self._join(df, "left_anti"), self._join(df, "left_semi")
+
+    def mark(self, df: DataFrame, flag: str) -> DataFrame:
+        """Both sides of `split` in one scan: the column `flag` is true for the rest."""
+        return self._join(df, "left").withColumn(flag, F.isnotnull("_word")).drop("_word", *_BITS)
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
         hashed = df.withColumn("_hash", row_hash(self._keys))
-        is_set = F.expr(f"pmod(_hash, {WORDS}) = _word AND (({_BITS}) & ~_bits) = 0")
-        words = F.broadcast(self._words)
-        return (
-            hashed.join(words, is_set, "left_anti").drop("_hash"),
-            hashed.join(words, is_set, "left_semi").drop("_hash"),
-        )
+        unset = " | ".join(f"({bit} & ~{third})" for third, bit in _BITS.items())
+        is_set = F.expr(f"pmod(_hash, {WORDS}) = _word AND ({unset}) = 0")
+        return hashed.join(F.broadcast(self._words), is_set, how).drop("_hash")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

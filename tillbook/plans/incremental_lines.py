@@ -95,7 +95,7 @@ def _merge(
         warehouse.spark,
         lambda: _update_clean(warehouse, keys, news.where("reject_reason IS NULL")),
         lambda: _update_quarantine(warehouse.quarantine, keys, rejected),
-        lambda: _add(feed_quarantine, _not_yet_in(feed_quarantine, unusable)),
+        lambda: _add(feed_quarantine, materialize(_not_yet_in(feed_quarantine, unusable))),
     )
     # This comes last: until it is stored, running the load again simply redoes the merge.
     _add(merged, fresh)
@@ -104,9 +104,10 @@ def _merge(
 def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame) -> None:
     """Replace the keys' lines, after recording for the running totals which leave and enter."""
     clean = warehouse.clean
-    bookkeeping = clean.read_stored().select(*LINE_KEY, "order_date", "_feed_id", "_merge_action")
-    located = materialize(keys.among(bookkeeping).distinct())
-    earlier = SparseLookup(located.drop("order_date"), LINE_KEY)
+    bookkeeping = (*LINE_KEY, "_feed_id", "_merge_action")
+    history = clean.read_stored().select(*bookkeeping, "order_date", *TOTALLED_COLUMNS)
+    located = materialize(keys.among(history))
+    earlier = SparseLookup(located.select(*bookkeeping), LINE_KEY)
     action = """CASE WHEN _merge_action IS NULL THEN 'inserted'
                      WHEN _feed_id = feed_id THEN _merge_action
                      ELSE 'updated' END AS _merge_action"""
@@ -115,14 +116,13 @@ def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame)
     )
     incoming = materialize(orders.with_order_date(cleaning.typed(labelled)))
     if dates := distinct_values(stacked(located, incoming), "order_date"):
-        stored, displaced = clean.read_stored(dates), changes.LineKeys(located)
         moved = stacked(
-            displaced.among(stored).selectExpr(*TOTALLED_COLUMNS, "-1 AS sign"),
+            located.selectExpr(*TOTALLED_COLUMNS, "-1 AS sign"),
             incoming.selectExpr(*TOTALLED_COLUMNS, "1 AS sign"),
         )
         edition = orders.next_edition(warehouse)
         warehouse.line_changes.put_partition(moved, "edition", edition)
-        staying = displaced.others(stored, "order_date")
+        staying = changes.LineKeys(located).others(clean.read_stored(dates), "order_date")
         clean.replace_partitions(incoming, "order_date", dates, staying, edition=edition)
 
 
@@ -135,7 +135,10 @@ def _update_quarantine(quarantine: Table, keys: changes.LineKeys, rejected: Data
 
 
 def _not_yet_in(table: Table, messages: DataFrame) -> DataFrame:
-    """Each message once, without those that a redelivery or a rerun brings again."""
+    """Each message once, without those that a redelivery or a rerun brings again.
+
+    The result reads the messages again but not the table, so it can be added to the table.
+    """
     dated = messages.select(*dict.fromkeys([*VERSION_ORDER, *ORDER_COLUMNS, *messages.columns]))
     dated = dated.withColumn("arrival_date", F.expr("date(arrived_at)"))
     ids = dated.select("feed_id")
@@ -143,7 +146,7 @@ def _not_yet_in(table: Table, messages: DataFrame) -> DataFrame:
     if table.exists():
         known = table.read_stored(distinct_values(dated, "arrival_date")).select("feed_id")
     new, suspects = Sieve(stacked(ids, known), ["feed_id"], only_repeated=True).split(dated)
-    return materialize(stacked(new, suspects.join(known, "feed_id", "left_anti").distinct()))
+    return stacked(new, materialize(suspects.join(known, "feed_id", "left_anti").distinct()))
 
 
 def _add(table: Table, messages: DataFrame) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,19 +63,19 @@ def clean_orders(
     Returns `raw_rows`, `clean_rows` and `quarantine_rows`. See `store_lines` for `by_date`.
     """
     judged = _with_approved_rules(warehouse, cleaning.judge_lines(raw, rules))
-    store_lines(warehouse, cleaning.accepted(judged), cleaning.quarantined(judged), rules, by_date)
+    passing, before_typing = judged.where("reject_reason IS NULL"), Observation()
+    accepted = cleaning.accepted(passing.observe(before_typing, F.count("*").alias("rows")))
+    store_lines(warehouse, accepted, cleaning.quarantined(judged), rules, by_date)
     clean, quarantine = warehouse.clean.read(), warehouse.quarantine.read()
     (counts,) = announce(
-        "Cleaning",
-        row_counts(
-            raw_rows=raw,
-            clean_rows=clean,
-            quarantine_rows=quarantine,
-            rows_before_typing=judged.where("reject_reason IS NULL"),
-        ),
+        "Cleaning", row_counts(raw_rows=raw, clean_rows=clean, quarantine_rows=quarantine)
     )
     if counts.clean_rows + counts.quarantine_rows != counts.raw_rows:
         raise ReconciliationError(f"Clean and quarantined rows don't add up: {counts}")
+    # An empty write observes nothing and a retried stage too much, so then the rows are recounted.
+    is_confirmed = counts.clean_rows > 0 and before_typing.get["rows"] == counts.clean_rows
+    untyped_rows = counts.clean_rows if is_confirmed else passing.count()
+    counts = Row(**counts.asDict(), rows_before_typing=untyped_rows)
     if counts.clean_rows != counts.rows_before_typing:
         raise ReconciliationError(f"Typing changed the number of rows: {counts}")
     require_schema(clean, schemas.ORDERS_CLEAN)
