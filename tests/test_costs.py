@@ -189,3 +189,12 @@ def test_a_sieve_with_25_keys_a_word_still_keeps_most_other_rows_out(spark, monk
     _, suspects = sieve.Sieve(spark.range(1600), ["id"]).split(spark.range(11_600))
     assert suspects.where("id < 1600").count() == 1600
     assert suspects.count() < 1600 + 600
+
+
+def test_a_load_after_the_mark_reads_and_judges_the_feed_once(spark, tmp_path):
+    rejected = message(503, "2025-07-09", order_id="C", order_ts="1751000000", qty="0")
+    data_dir = write_inputs(tmp_path, orders_raw=LINES, order_feed=[*FEED, FEED[0], rejected])
+    with scans_of("order_feed") as scans:
+        loaded = all_queries()["incremental_load"](spark, data_dir)
+    assert rows_of(loaded.groupBy("merge_action").count()) == [("inserted", 500), ("kept", 1000)]
+    assert len(scans) == 1

@@ -48,7 +48,7 @@ def load_after_mark(warehouse: Warehouse, feed: DataFrame, rules: Sequence[Rule]
     earlier = mark(warehouse) or datetime.min
     warehouse.clean.note(mark=earlier.isoformat())
     taken = changes.keyed(feed).where(changes.is_after_mark(earlier))
-    judged = orders.with_verdicts(warehouse, taken, rules)
+    judged = materialize(orders.with_verdicts(warehouse, taken, rules))
     good = judged.where("reject_reason IS NULL").drop("reject_reason")
     _merge(warehouse, good, rules, set_aside=judged.where("reject_reason IS NOT NULL"))
     # Beaten versions move the mark too, or a rerun would take them for new lines.
