@@ -90,6 +90,22 @@ def scans_of(table: str) -> Iterator[list[Step]]:
         yield found
 
 
+@contextmanager
+def lines_counted_by_task() -> Iterator[list[list[int]]]:
+    """For each of a block's writes that counts copies, the distinct lines that its tasks hold."""
+    sizes, start_writing = [], DataFrameWriter.__init__
+
+    def measure(writer: DataFrameWriter, df: DataFrame) -> None:
+        if "copies" in df.columns and steps(df.select("*"), "HashAggregate"):
+            tasks = df.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            sizes.append([size for _, size in tasks.collect()])
+        start_writing(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", measure)
+        yield sizes
+
+
 def _holds_whole_lines(step: Step) -> bool:
     """As columns, or as the row that `max_by` carries along."""
     return bool({"product_name", "valueWithExtremumOrdering"} & {*step.columns})

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import Observation
 
 from tests.compare import assert_same_rows, rows_of
-from tests.costs import FEED, LINES, scans_of, shuffles, steps, whole_lines_shuffled
+from tests.costs import (
+    FEED,
+    LINES,
+    lines_counted_by_task,
+    scans_of,
+    shuffles,
+    steps,
+    whole_lines_shuffled,
+)
 from tests.rows import frame, message, proposal, write_inputs
 from tillbook.models import rule_suggestions
 from tillbook.operators import changes, profiling, proposals, sieve, skew
@@ -198,3 +206,18 @@ def test_a_load_after_the_mark_reads_and_judges_the_feed_once(spark, tmp_path):
         loaded = all_queries()["incremental_load"](spark, data_dir)
     assert rows_of(loaded.groupBy("merge_action").count()) == [("inserted", 500), ("kept", 1000)]
     assert len(scans) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_refresh",
+    ],
+)
+def test_a_table_that_came_twice_is_cleaned_in_small_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    data_dir = write_inputs(tmp_path, orders_raw=2 * LINES)
+    with lines_counted_by_task() as sizes:
+        all_queries()[name](spark, data_dir)
+    assert sum(sizes[0]) == len(LINES)
+    assert max(size for write in sizes for size in write) < 200

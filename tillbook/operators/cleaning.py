@@ -1,8 +1,8 @@
 """Splitting raw lines into clean and quarantined ones. Every raw row ends up in exactly one.
 
 A row gets the first reason that applies: being a further copy of an identical row, then the rules
-in their order. Copies are found by counting, which every task does before the shuffle, so a row
-that is repeated a billion times costs one shuffled row per task.
+in their order. Copies are found by counting, in tasks of bounded size. A very frequent row is
+counted before the shuffle, so one that is repeated a billion times costs one shuffled row per task.
 
 Whole lines are compared text by text, and to be judged are shuffled only if their hash repeats.
 Reports that need only a few columns take `clean_columns` or `judge_columns`, which shuffle a
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import to_money
 from tillbook.functions.parsing import read_date, read_integer, read_number, read_time
 from tillbook.functions.text import FINGERPRINT, fingerprint
+from tillbook.operators import skew
 from tillbook.operators.frames import count_copies, stacked
 from tillbook.operators.sieve import Sieve
-from tillbook.operators.skew import group_within_keys
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
 from tillbook.session import shuffle_partitions
@@ -132,11 +132,15 @@ def judge_lines(raw: DataFrame, rules: Sequence[Rule] = RULES, sift: bool = True
 
     lines = raw.select(*ORDER_COLUMNS)
     if not sift:
-        return judge(group_within_keys(lines, LINE_KEY, count))
+        return judge(skew.group_within_keys(lines, LINE_KEY, count))
     marked = Sieve(lines, ORDER_COLUMNS, only_repeated=True).mark(lines, "may_repeat")
     is_plain = ~F.col("may_repeat") & passes(rules)
     doubtful = materialize(judge(marked.where(~is_plain)))
-    counted = materialize(judge(count(doubtful.where("may_repeat"))))
+    # After a delivery that came twice, every line repeats, and no task could hold its split.
+    repeated = doubtful.where("may_repeat")
+    are_few = repeated.count() <= skew.ROWS_PER_TASK
+    counted = count(repeated) if are_few else skew.group_within_keys(repeated, ORDER_COLUMNS, count)
+    counted = materialize(judge(counted))
     single = stacked(marked.where(is_plain), doubtful.where("NOT may_repeat"))
     return single.selectExpr(*ORDER_COLUMNS, "1L AS copies", "reject_reason").unionByName(counted)
 
