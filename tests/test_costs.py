@@ -215,6 +215,7 @@ def test_a_load_after_the_mark_reads_and_judges_the_feed_once(spark, tmp_path):
         "daily_refresh_restart",
         "quarantine_orders",
         "quarantine_review_sample",
+        "gated_refresh",
     ],
 )
 def test_a_table_that_came_twice_is_cleaned_in_small_tasks(spark, tmp_path, monkeypatch, name):
