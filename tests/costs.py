@@ -106,6 +106,26 @@ def lines_counted_by_task() -> Iterator[list[list[int]]]:
         yield sizes
 
 
+@contextmanager
+def hashes_counted_per_task() -> Iterator[list[float]]:
+    """For each shuffle of hashes behind a block's writes, the rows that it deals to a task."""
+    sizes, start_writing = [], DataFrameWriter.__init__
+
+    def measure(writer: DataFrameWriter, df: DataFrame) -> None:
+        if "_word" in df.columns:
+            words = df.select("*")
+            words.collect()
+            for node in _nodes(words._jdf.queryExecution().executedPlan()):
+                if node.nodeName() == "Exchange" and "_hash" in node.schema().fieldNames():
+                    rows = node.metrics().apply("shuffleRecordsWritten").value()
+                    sizes.append(rows / node.numPartitions())
+        start_writing(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", measure)
+        yield sizes
+
+
 def _holds_whole_lines(step: Step) -> bool:
     """As columns, or as the row that `max_by` carries along."""
     return bool({"product_name", "valueWithExtremumOrdering"} & {*step.columns})

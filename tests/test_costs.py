@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.costs import (
     FEED,
     LINES,
+    hashes_counted_per_task,
     lines_counted_by_task,
     scans_of,
     shuffles,
@@ -225,3 +226,27 @@ def test_a_table_that_came_twice_is_cleaned_in_small_tasks(spark, tmp_path, monk
         all_queries()[name](spark, data_dir)
     assert sum(sizes[0]) == len(LINES)
     assert max(size for write in sizes for size in write) < 200
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quarantine_orders",
+    ],
+)
+def test_copies_are_sought_in_small_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    data_dir = write_inputs(tmp_path, orders_raw=[*LINES, LINES[0]])
+    with hashes_counted_per_task() as sizes:
+        all_queries()[name](spark, data_dir)
+    assert 0 < max(sizes) <= 100
+
+
+def test_a_very_frequent_row_is_counted_before_its_hashes_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
+    rows = spark.range(30_000).selectExpr("if(id < 30, id % 20, NULL) AS value")
+    with hashes_counted_per_task() as sizes:
+        counted = sieve.distinct_rows(rows)
+    expected = [(None, 29_970), *((n, 2 if n < 10 else 1) for n in range(20))]
+    assert_same_rows(rows_of(counted), expected)
+    assert max(sizes) < 30

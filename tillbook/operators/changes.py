@@ -18,8 +18,8 @@ from tillbook.functions.times import instant, start_of_week
 from tillbook.operators import cleaning
 from tillbook.operators.frames import last_per_key, stacked
 from tillbook.operators.ordered import next_value, previous_value, running_sum, scan_in_order
-from tillbook.operators.sieve import Sieve
-from tillbook.operators.skew import SparseLookup, join_lookup, row_bytes
+from tillbook.operators.sieve import Sieve, SparseLookup
+from tillbook.operators.skew import join_lookup, row_bytes
 from tillbook.policy import COMPLETED, DUPLICATE_ROW, REFUNDED, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, VERSION_ORDER
 from tillbook.sources.scratch import materialize

@@ -22,7 +22,8 @@ from tillbook.functions.text import FINGERPRINT, fingerprint
 from tillbook.operators import cleaning, revenue
 from tillbook.operators.balances import FIGURES, balance_cents, entries, net
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import SparseLookup, join_lookup
+from tillbook.operators.sieve import SparseLookup
+from tillbook.operators.skew import join_lookup
 from tillbook.policy import STANDARD, Policy
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.sources.scratch import materialize

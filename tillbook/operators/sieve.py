@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import row_hash
+from tillbook.operators import skew
 from tillbook.sources.scratch import materialize
 
 # A sieve has at most this many words of 192 bits, which take 64 MiB in a join's hash table.
@@ -29,7 +30,7 @@ class Sieve:
         self._keys = keys
         hashes = rows.select(row_hash(keys).alias("_hash"))
         if only_repeated:
-            hashes = hashes.groupBy("_hash").count().where("count > 1")
+            hashes = _repeated(hashes)
         words = hashes.groupBy(F.pmod("_hash", WORDS).alias("_word"))
         thirds = (F.expr(f"bit_or({bit}) AS {third}") for third, bit in _BITS.items())
         self._words = materialize(words.agg(*thirds))
@@ -52,6 +53,29 @@ class Sieve:
         return hashed.join(F.broadcast(self._words), is_set, how).drop("_hash")
 
 
+class SparseLookup:
+    """A `join_lookup` that most facts don't match. Whatever its size, those are hardly shuffled."""
+
+    def __init__(
+        self, lookup: DataFrame, on: Sequence[str], lookup_bytes: int | None = None
+    ) -> None:
+        """Equal rows of the lookup count once. It is read more than once, as are the facts."""
+        self._lookup, self._on = lookup.distinct(), on
+        self._bytes = skew.size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
+        self._sieve = Sieve(lookup, on) if self._bytes > skew.BROADCAST_BYTES else None
+
+    def join(self, facts: DataFrame, how: str = "inner", together: str | None = None) -> DataFrame:
+        """An inner, left, semi or anti join. Facts that lie `together` by a column still do."""
+        if self._sieve is None:
+            return skew.join_lookup(facts, self._lookup, self._on, how, lookup_bytes=self._bytes)
+        unmatched, suspects = self._sieve.split(facts)
+        joined = skew.join_lookup(suspects, self._lookup, self._on, how, lookup_bytes=self._bytes)
+        joined = joined.hint("rebalance", together) if together else joined
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row with its `copies`, compared value by value and null being equal to null.
 
@@ -61,3 +85,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     names = [f"`{name}`" for name in df.columns]
     counted = materialize(suspects.groupBy(*names).agg(F.count("*").alias("copies")))
     return single.withColumn("copies", F.expr("1L")).unionByName(counted)
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """The hashes that occur more than once, counted in tasks of bounded size."""
+
+    def repeated(some: DataFrame) -> DataFrame:
+        return some.groupBy("_hash").count().where("count > 1")
+
+    if hashes.count() <= skew.ROWS_PER_TASK:
+        return repeated(hashes)
+    # Most hashes are unique, so a task that counted them where they lie would hold its whole split.
+    return skew.group_within_keys(materialize(hashes), ["_hash"], repeated)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import row_hash
-from tillbook.operators.sieve import Sieve
 from tillbook.session import shuffle_partitions
 
 # A lookup is broadcast only if it is known to take no more than this in memory.
@@ -136,29 +135,6 @@ def join_salted(
     return spread.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
-class SparseLookup:
-    """A `join_lookup` that most facts don't match. Whatever its size, those are hardly shuffled."""
-
-    def __init__(
-        self, lookup: DataFrame, on: Sequence[str], lookup_bytes: int | None = None
-    ) -> None:
-        """Equal rows of the lookup count once. It is read more than once, as are the facts."""
-        self._lookup, self._on = lookup.distinct(), on
-        self._bytes = size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
-        self._sieve = Sieve(lookup, on) if self._bytes > BROADCAST_BYTES else None
-
-    def join(self, facts: DataFrame, how: str = "inner", together: str | None = None) -> DataFrame:
-        """An inner, left, semi or anti join. Facts that lie `together` by a column still do."""
-        if self._sieve is None:
-            return join_lookup(facts, self._lookup, self._on, how, lookup_bytes=self._bytes)
-        unmatched, suspects = self._sieve.split(facts)
-        joined = join_lookup(suspects, self._lookup, self._on, how, lookup_bytes=self._bytes)
-        joined = joined.hint("rebalance", together) if together else joined
-        if how in ("inner", "left_semi"):
-            return joined
-        return joined.unionByName(unmatched, allowMissingColumns=True)
-
-
 def top_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import changes, cleaning
 from tillbook.operators.frames import last_per_key, stacked
-from tillbook.operators.sieve import Sieve
-from tillbook.operators.skew import SparseLookup, join_lookup
+from tillbook.operators.sieve import Sieve, SparseLookup
+from tillbook.operators.skew import join_lookup
 from tillbook.plans import orders
 from tillbook.policy import RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS, TOTALLED_COLUMNS, VERSION_ORDER
