@@ -20,7 +20,7 @@ from tests.costs import (
 )
 from tests.rows import frame, message, proposal, write_inputs
 from tillbook.models import rule_suggestions
-from tillbook.operators import changes, profiling, proposals, sieve, skew
+from tillbook.operators import audit, changes, profiling, proposals, sieve, skew
 from tillbook.plans import incremental_lines, orders
 from tillbook.queries.catalog import all_queries
 from tillbook.sources.warehouse import Warehouse
@@ -232,6 +232,7 @@ def test_a_table_that_came_twice_is_cleaned_in_small_tasks(spark, tmp_path, monk
     "name",
     [
         "quarantine_orders",
+        "quarantine_review_sample",
     ],
 )
 def test_copies_are_sought_in_small_tasks(spark, tmp_path, monkeypatch, name):
@@ -250,3 +251,24 @@ def test_a_very_frequent_row_is_counted_before_its_hashes_are_dealt(spark, monke
     expected = [(None, 29_970), *((n, 2 if n < 10 else 1) for n in range(20))]
     assert_same_rows(rows_of(counted), expected)
     assert max(sizes) < 30
+
+
+def test_a_review_sample_does_not_sort_the_whole_quarantine(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(
+        audit, "top_per_group", lambda df, *by: ranked.append(df) or skew.top_per_group(df, *by)
+    )
+    raw = frame(spark, [line | {"status": "test"} for line in LINES], "orders_raw")
+    sample = audit.review_sample(raw, per_reason=10)
+    assert rows_of(sample, "reject_reason", "reason_rows") == 10 * [("test order", len(LINES))]
+    assert 10 <= sum(df.count() for df in ranked) < 100
+
+
+def test_a_review_sample_is_the_same_however_few_lots_are_admitted_first(spark, monkeypatch):
+    rejected = [*(line | {"status": "test"} for line in LINES[:200]), LINES[0] | {"qty": "0"}]
+    raw = frame(spark, [*rejected, *50 * [LINES[1]]], "orders_raw")
+    monkeypatch.setattr(audit, "PLACES_PER_DRAW", len(LINES))
+    from_all_lots = rows_of(audit.review_sample(raw, per_reason=10))
+    monkeypatch.setattr(audit, "PLACES_PER_DRAW", 0.1)
+    assert rows_of(audit.review_sample(raw, per_reason=10)) == from_all_lots
+    assert len(from_all_lots) == 21

@@ -27,6 +27,9 @@ from tillbook.policy import COMPLETED, REFUNDED, RULES, STANDARD, Policy, Rule
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.sources.scratch import materialize
 
+# A sample sorts about this many rows for each one that it draws. It affects only the cost.
+PLACES_PER_DRAW = 4
+
 
 def step_counts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The cleaning rule by rule: the rows that each step quarantines and that remain after it."""
@@ -183,11 +186,28 @@ def review_sample(
     sizes = cleaning.judged_breakdown(rejected).withColumnRenamed("how_many", "reason_rows")
     identity = [*ORDER_COLUMNS, "copy_number"]
     lots = cleaning.rejected_copies(rejected).withColumn("lot", row_hash(identity, seed))
-    drawn = top_per_group(lots, ["reject_reason"], ["lot", *identity], per_reason, "draw")
+    lowest = _lowest_lots(lots, materialize(sizes), per_reason)
+    drawn = top_per_group(lowest, ["reject_reason"], ["lot", *identity], per_reason, "draw")
+    return drawn.select(*ORDER_COLUMNS, "reject_reason", "reason_rows")
+
+
+def _lowest_lots(lots: DataFrame, sizes: DataFrame, wanted: int) -> DataFrame:
+    """At least the `wanted` rows with the lowest lots of each reason, with its `reason_rows`.
+
+    Lots are uniform, so a lot tells roughly which place its row has without any sorting. If that
+    leaves a reason short, more places are admitted until none is.
+    """
     # `sizes` has one row per rule.
-    return drawn.join(F.broadcast(sizes), "reject_reason").select(
-        *ORDER_COLUMNS, "reject_reason", "reason_rows"
-    )
+    needed = {reason: min(rows, wanted) for reason, rows in sizes.collect()}
+    sized = lots.join(F.broadcast(sizes), "reject_reason")
+    likely_place = F.expr("(lot / pow(2, 64) + 0.5) * reason_rows")
+    places = PLACES_PER_DRAW * wanted
+    while True:
+        lowest = materialize(sized.where(likely_place <= places))
+        found = dict(lowest.groupBy("reject_reason").count().collect())
+        if all(found.get(reason, 0) >= rows for reason, rows in needed.items()):
+            return lowest
+        places *= 4
 
 
 def _rows_per_reason(rules: Sequence[Rule]) -> Column:
