@@ -234,6 +234,7 @@ def test_a_table_that_came_twice_is_cleaned_in_small_tasks(spark, tmp_path, monk
         "quarantine_orders",
         "quarantine_review_sample",
         "daily_refresh_restart",
+        "gated_refresh",
     ],
 )
 def test_copies_are_sought_in_small_tasks(spark, tmp_path, monkeypatch, name):
