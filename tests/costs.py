@@ -106,6 +106,23 @@ def lines_counted_by_task() -> Iterator[list[list[int]]]:
         yield sizes
 
 
+@contextmanager
+def rows_sorted_by_task(partition_by: str) -> Iterator[list[int]]:
+    """The rows that each task sorts, over a block's writes of whole lines partitioned so."""
+    sizes, start_writing = [], DataFrameWriter.__init__
+
+    def measure(writer: DataFrameWriter, df: DataFrame) -> None:
+        are_lines = {partition_by, "product_name"} <= {*df.columns}
+        if are_lines and steps(df.select("*"), "Sort", "peakMemory"):
+            tasks = df.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            sizes.extend(size for _, size in tasks.collect())
+        start_writing(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", measure)
+        yield sizes
+
+
 @contextmanager
 def hashes_counted_per_task() -> Iterator[list[float]]:
     """For each shuffle of hashes behind a block's writes, the rows that it deals to a task."""

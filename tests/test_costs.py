@@ -13,6 +13,7 @@ from tests.costs import (
     LINES,
     hashes_counted_per_task,
     lines_counted_by_task,
+    rows_sorted_by_task,
     scans_of,
     shuffles,
     steps,
@@ -20,9 +21,10 @@ from tests.costs import (
 )
 from tests.rows import frame, message, proposal, write_inputs
 from tillbook.models import rule_suggestions
-from tillbook.operators import audit, changes, profiling, proposals, sieve, skew
+from tillbook.operators import audit, changes, cleaning, profiling, proposals, sieve, skew
 from tillbook.plans import incremental_lines, orders
 from tillbook.queries.catalog import all_queries
+from tillbook.sources import tables
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -193,6 +195,45 @@ def test_a_merge_reads_the_history_once_to_search_and_once_to_rewrite(spark, war
     assert len(scans) == 2
 
 
+@pytest.mark.parametrize(
+    ("status", "partition_by"), [("completed", "order_date"), ("test", "order_month")]
+)
+def test_a_merge_sorts_the_rows_that_stay_in_small_tasks(
+    spark, tmp_path, monkeypatch, status, partition_by
+):
+    monkeypatch.setattr(tables, "REWRITE_SPLIT_BYTES", 16_000, raising=False)
+    session = spark.newSession()
+    # As in a table too large for its splits to be cut down to one for each core.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    warehouse, settings = Warehouse(session, str(tmp_path)), session.conf.getAll
+    lines = [
+        line | {"status": status, "order_ts": f"2025-{n % 10 + 1:02d}-04T10:11:12"}
+        for n, line in enumerate(LINES)
+    ]
+    feed = [message(n, "2025-11-01", **lines[n] | {"qty": "2"}) for n in range(10)]
+    orders.clean_orders(warehouse, frame(session, lines, "orders_raw"), by_date=True)
+    with rows_sorted_by_task(partition_by) as sizes:
+        incremental_lines.merge_feed(warehouse, frame(session, feed, "order_feed"))
+    assert sum(sizes) == len(lines)
+    assert max(sizes) <= 300
+    assert session.conf.getAll == settings
+
+
+def test_a_merge_in_small_tasks_keeps_odd_rows(spark, warehouse, monkeypatch, as_if_huge):
+    monkeypatch.setattr(tables, "REWRITE_SPLIT_BYTES", 2000, raising=False)
+    # Deliberately corrupted values, made up for the test.
+    odd = [{"order_id": None}, {"sku": ""}, {"order_ts": "never"}, {"qty": "0"}, {}, {}]
+    lines = [LINES[0], dict.fromkeys(LINES[0]), *(LINES[1] | change for change in odd)]
+    undated = message(1, "2025-07-01", order_id="B", order_ts=None)
+    feed = [FEED[500], FEED[500], undated, message(2, "2025-07-01", order_id="C", qty="0")]
+    raw, feed = frame(spark, lines, "orders_raw"), frame(spark, feed, "order_feed")
+    orders.clean_orders(warehouse, raw, by_date=True)
+    incremental_lines.merge_feed(warehouse, feed)
+    judged = cleaning.judge_lines(changes.current_source(raw, feed))
+    assert_same_rows(rows_of(warehouse.clean.read()), rows_of(cleaning.accepted(judged)))
+    assert_same_rows(rows_of(warehouse.quarantine.read()), rows_of(cleaning.quarantined(judged)))
+
+
 def test_a_sieve_with_25_keys_a_word_still_keeps_most_other_rows_out(spark, monkeypatch):
     monkeypatch.setattr(sieve, "WORDS", 64)
     _, suspects = sieve.Sieve(spark.range(1600), ["id"]).split(spark.range(11_600))

incremental_daily_refresh: rewrite stored lines in small splits

Symptom: Merging the feed into a large clean table spilled to disk, 1,072 MB in one daily run over 17.6 million lines.
Evidence: Spark's event log puts all of the spill in the stage that rewrites the touched dates, where a task sorted a whole split of up to 128 MB of zstd files, as many as 2,585,461 rows.
Fix: The rows that stay in the clean table and the quarantine are read in splits of at most 8 MiB. They are still not shuffled, and all other scans keep the session's splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3765 -> 3621 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 17.71 -> 17.71 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 889 -> 403 MB; at 6 GB of input CPU 13685 -> 13097 s, shuffle 33.39 -> 33.40 GB, spill 36.31 -> 0.09 GB, read 107.28 -> 107.46 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 925 -> 841 MB; with hot keys, at 1 GB of input CPU 3617 -> 3521 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 17.32 -> 17.32 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 889 -> 403 MB.

@@ -122,7 +122,7 @@ def _update_clean(warehouse: Warehouse, keys: changes.LineKeys, good: DataFrame)
         )
         edition = orders.next_edition(warehouse)
         warehouse.line_changes.put_partition(moved, "edition", edition)
-        staying = changes.LineKeys(located).others(clean.read_stored(dates), "order_date")
+        staying = changes.LineKeys(located).others(clean.read_to_rewrite(dates), "order_date")
         clean.replace_partitions(incoming, "order_date", dates, staying, edition=edition)
 
 
@@ -130,7 +130,7 @@ def _update_quarantine(quarantine: Table, keys: changes.LineKeys, rejected: Data
     incoming = orders.with_order_month(rejected.select(*ORDER_COLUMNS, "reject_reason"))
     located = keys.among(quarantine.read_stored())
     if months := distinct_values(stacked(located, incoming), "order_month"):
-        staying = keys.others(quarantine.read_stored(months), "order_month")
+        staying = keys.others(quarantine.read_to_rewrite(months), "order_month")
         quarantine.replace_partitions(incoming, "order_month", months, staying)
 
 

@@ -65,6 +65,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_small_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session like this one, whose scans give a task at most `split_bytes` of files.
+
+    A scan keeps the splits of the session that opened it, so no other scan or thread is affected.
+    """
+    conf = spark._jsparkSession.sessionState().conf()
+    share = split_bytes / conf.filesMaxPartitionBytes()
+    if share >= 1:
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    # This shrinks alike, so that as many tiny files as before share a task.
+    session.conf.set("spark.sql.files.openCostInBytes", int(share * conf.filesOpenCostInBytes()))
+    return session
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by a unique key if it has too few splits to keep half of the cores busy.
 

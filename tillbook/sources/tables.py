@@ -24,8 +24,12 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import with_small_splits
 from tillbook.sources.files import Folder
 
+# A task sorts the rows that it rewrites, which then take ten to twenty times their stored bytes.
+REWRITE_SPLIT_BYTES = 8 * 2**20
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -103,6 +107,11 @@ class Table:
             self._listed = {head.version: self._scan(head, [_WHOLE_TABLE])}
         return self._listed[head.version]
 
+    def read_to_rewrite(self, partitions: Collection[Any]) -> DataFrame:
+        """`read_stored` for rows that are `staying`, in splits that a task can sort in memory."""
+        reader = with_small_splits(self.spark, REWRITE_SPLIT_BYTES)
+        return type(self)(reader, self.path).read_stored(partitions)
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
         head = self.head()
