@@ -24,7 +24,8 @@ from tillbook.models import rule_suggestions
 from tillbook.operators import audit, changes, cleaning, profiling, proposals, sieve, skew
 from tillbook.plans import incremental_lines, orders
 from tillbook.queries.catalog import all_queries
-from tillbook.sources import tables
+from tillbook.sources import scratch, tables
+from tillbook.sources.inputs import read_input
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,41 @@ def test_dependencies_tell_texts_with_separators_apart(spark, monkeypatch, hot_f
     ]
 
 
+@pytest.mark.parametrize("hot_from", [100, 10_000])
+def test_dependencies_read_no_more_for_more_determinants(spark, tmp_path, monkeypatch, hot_from):
+    monkeypatch.setattr(skew, "hot_row_count", lambda *_: hot_from)
+    raw = read_input(spark, write_inputs(tmp_path, orders_raw=[*LINES, LINES[0]]), "orders_raw")
+    for determinants in (["sku"], profiling.IDENTIFIERS):
+        with scans_of("orders_raw") as scans:
+            profiling.dependencies(raw, determinants).collect()
+        assert len(scans) == 4
+
+
+@pytest.mark.parametrize("hot_from", [3, 100])
+def test_dependencies_keep_equal_values_of_two_determinants_apart(spark, monkeypatch, hot_from):
+    monkeypatch.setattr(skew, "hot_row_count", lambda *_: hot_from)
+    rows = [("1", "1"), ("1", "1"), ("1", "2"), ("2", "2"), (None, "2"), ("3", " "), (None, None)]
+    texts = frame(spark, rows, "a string, b string").selectExpr("*", "'' AS c")
+    assert rows_of(profiling.dependencies(texts, ["a", "b"])) == [
+        ("a", "b", 3, 2, 1, 1),
+        ("a", "c", 0, 0, 0, 0),
+        ("b", "a", 3, 2, 1, 1),
+        ("b", "c", 0, 0, 0, 0),
+    ]
+    nothing = profiling.dependencies(texts.limit(0), ["a"])
+    assert rows_of(nothing) == [("a", "b", 0, 0, 0, 0), ("a", "c", 0, 0, 0, 0)]
+
+
+def test_rows_that_are_to_be_multiplied_are_read_in_small_splits(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MULTIPLIED_BYTES", 2**18)
+    rows = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS text")
+    stored = scratch.materialize_to_multiply(rows, 4)
+    sizes = stored.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest < 5000
+    assert total == 20_000
+
+
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_copies_are_counted_exactly_however_full_the_sieve_is(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "WORDS", words)

profile_dependencies: count all determinants in one pass

Symptom: The profile scanned orders_raw 13 times and read 33.3 million rows for a table of 2.2 million lines.
Evidence: Every determinant had its own hot-key scan and its own shuffle, and each shuffle or hot-key branch hashed, sifted and escaped the whole table again, six times in all.
Fix: The distinct lines are escaped once into a scratch table and dealt out for all determinants in one shuffle. That table is read in smaller splits, since each line now leaves a task four times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2364 -> 2415 s, shuffle 6.19 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.66 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 873 -> 705 MB; at 6 GB of input CPU 12566 -> 11855 s, shuffle 37.81 -> 42.01 GB, spill 0.00 -> 0.00 GB, read 36.75 -> 22.02 GB, longest task 21 -> 40 s, peak JVM execution memory of a task 873 -> 604 MB; with hot keys, at 1 GB of input CPU 2496 -> 2251 s, shuffle 6.26 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.58 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 873 -> 705 MB.

@@ -16,7 +16,7 @@ from tillbook.operators.sieve import distinct_rows
 from tillbook.operators.skew import group_within_keys, join_lookup
 from tillbook.policy import PLACEHOLDER_PRICE, RULES, Rule
 from tillbook.schemas import LINE_KEY, ORDER_COLUMNS
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_to_multiply
 
 IDENTIFIERS = ("order_id", "sku", "customer_id", "customer_email")
 LABELS = ("status", "category", "currency", "country")
@@ -214,30 +214,35 @@ def dependencies(df: DataFrame, determinants: Sequence[str] = IDENTIFIERS) -> Da
     lack either value are left out.
     """
     pairs = [(left, right) for left in determinants for right in df.columns if right != left]
-    distinct = distinct_rows(df)
-
-    def majorities_by(left: str, first_pair: int) -> DataFrame:
-        def causes(rows: DataFrame) -> DataFrame:
-            effects = _joined_texts([right for right in df.columns if right != left])
-            return rows.where(is_present(left)).select(left, effects).toDF("cause", "effects")
-
-        found = group_within_keys(causes(distinct), ["cause"], _majorities, probe=causes(df))
-        return found.selectExpr(f"{first_pair} + place AS pair", "size", "majority")
-
-    per_value = stacked(
-        *(majorities_by(left, n * (len(df.columns) - 1)) for n, left in enumerate(determinants))
+    escaped = distinct_rows(df).select(*map(_escaped, df.columns))
+    texts = materialize_to_multiply(escaped, len(determinants))
+    effects = (
+        F.when(F.col("_left") == n, _joined_texts([name for name in df.columns if name != left]))
+        for n, left in enumerate(determinants)
     )
-    names = ", ".join(f"{n}, '{left}', '{right}'" for n, (left, right) in enumerate(pairs))
-    all_pairs = df.sparkSession.range(1).selectExpr(
-        f"stack({len(pairs)}, {names}) AS (pair, determinant, dependent)"
+    causes = (
+        texts.select("*", F.posexplode(F.array(*determinants)).alias("_left", "_cause"))
+        .where(is_present("_cause"))
+        .select(F.col("_left") * (len(df.columns) - 1), "_cause", F.coalesce(*effects))
+        .toDF("first_pair", "cause", "effects")
     )
-    per_pair = per_value.groupBy("pair").agg(
-        F.sum("size").alias("checked_rows"),
-        F.count("*").alias("determinant_values"),
-        F.expr("count_if(majority < size) AS conflicting_values"),
-        F.expr("sum(size - majority) AS minority_rows"),
+    per_value = group_within_keys(causes, ["cause"], _majorities, tasks_per_core=len(determinants))
+    all_pairs = df.sparkSession.range(0, len(pairs), 1, 1).selectExpr("int(id) AS pair")
+    per_pair = (
+        stacked(all_pairs, per_value)
+        .groupBy("pair")
+        .agg(
+            F.sum("size").alias("checked_rows"),
+            F.count("size").alias("determinant_values"),
+            F.expr("count_if(majority < size) AS conflicting_values"),
+            F.expr("sum(size - majority) AS minority_rows"),
+        )
     )
-    return all_pairs.join(per_pair, "pair", "left").drop("pair").fillna(0)
+    return per_pair.select(
+        F.get(F.lit([left for left, _ in pairs]), "pair").alias("determinant"),
+        F.get(F.lit([right for _, right in pairs]), "pair").alias("dependent"),
+        *per_pair.columns[1:],
+    ).fillna(0)
 
 
 def key_conflicts(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -319,24 +324,29 @@ def _key_sizes(rows: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
     )
 
 
-def _joined_texts(names: Sequence[str]) -> Column:
-    """The texts with `;` between them, which shuffle in far fewer bytes than so many columns.
+def _escaped(name: str) -> Column:
+    """The text without any `;`, such that different texts stay different; empty if missing."""
+    escaped = F.expr(f"replace(replace(`{name}`, '%', '%25'), ';', '%3B')")
+    return F.when(is_present(name), escaped).otherwise("").alias(name)
 
-    Missing ones are empty. The others are escaped, so that different texts stay different.
-    """
-    escaped = "replace(replace(`{}`, '%', '%25'), ';', '%3B')"
-    texts = (F.when(is_present(name), F.expr(escaped.format(name))).otherwise("") for name in names)
-    return F.concat_ws(";", *texts)
+
+def _joined_texts(names: Sequence[str]) -> Column:
+    """`_escaped` texts with `;` between them, which shuffle in far fewer bytes than columns."""
+    return F.concat_ws(";", *(f"`{name}`" for name in names))
 
 
 def _majorities(rows: DataFrame) -> DataFrame:
-    """Per `cause` and `place` in the joined `effects`: how many texts, and the most equal ones."""
+    """Per `cause` and `pair`: how many texts, and the most equal ones.
+
+    The joined `effects` have one text per pair, numbered from `first_pair` on.
+    """
     return (
-        rows.selectExpr("cause", "posexplode(split(effects, ';')) AS (place, effect)")
+        rows.selectExpr("*", "posexplode(split(effects, ';')) AS (place, effect)")
         .where("effect != ''")
-        .groupBy("cause", "place", "effect")
+        .selectExpr("cause", "first_pair + place AS pair", "effect")
+        .groupBy("cause", "pair", "effect")
         .agg(F.count("*").alias("size"))
-        .groupBy("cause", "place")
+        .groupBy("cause", "pair")
         .agg(F.sum("size").alias("size"), F.max("size").alias("majority"))
     )
 

@@ -45,15 +45,18 @@ def group_within_keys(
     grouping: Callable[[DataFrame], DataFrame],
     *,
     probe: DataFrame | None = None,
+    tasks_per_core: int = 1,
 ) -> DataFrame:
     """Apply a `grouping` that has very many groups, none of which spans two keys.
 
     Rows are dealt by key to as many tasks as their number calls for, and the grouping needs no
     further shuffle however it multiplies them. The rows of hot keys are grouped where they lie
-    first, so that no task gets them all. See `join_salted` for `probe`.
+    first, so that no task gets them all. However few the rows, each core gets `tasks_per_core`.
+    See `join_salted` for `probe`.
     """
     rows, leaders = _leading_keys(df if probe is None else probe, keys)
-    tasks = max(ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(rows / ROWS_PER_TASK), tasks_per_core * cores)
     hot = [key for key, count in leaders.items() if count >= hot_row_count(rows, tasks)]
     if not hot:
         return grouping(df.repartition(tasks, *keys))

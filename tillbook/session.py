@@ -65,6 +65,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that this session's scans give a task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def with_small_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A session like this one, whose scans give a task at most `split_bytes` of files.
 

@@ -10,9 +10,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import defaulting_to, is_single_machine
+from tillbook.session import defaulting_to, is_single_machine, max_split_bytes, with_small_splits
 from tillbook.sources.files import Folder
 
+# What a task may make of its split by multiplying the rows, in stored bytes.
+MULTIPLIED_BYTES = 16 * 2**20
+
 # Otherwise a small cached result keeps every shuffle partition, and is written as that many files.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -44,6 +47,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def materialize_to_multiply(df: DataFrame, times: int) -> DataFrame:
+    """A scratch table for a step that shuffles each row so many `times`; never short-lived.
+
+    A task may hold all that it shuffles, so the table's splits are at least as many times smaller.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    split_bytes = min(max_split_bytes(spark), MULTIPLIED_BYTES) // times
+    # A split cannot cut a row group.
+    df.write.option("parquet.block.size", split_bytes).parquet(path, compression="zstd")
+    return with_small_splits(spark, split_bytes).read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Remove the tables that a block `materialize`s when it ends, and not with the application."""
