@@ -93,6 +93,30 @@ def test_control_figures_shuffle_each_value_in_a_narrow_row(spark):
     assert sum(step.rows * len(step.columns) for step in shuffles(figures)) < 8 * len(LINES)
 
 
+def test_control_figures_count_numbers_dates_and_times_in_one_scan(spark, warehouse):
+    warehouse.clean.replace(cleaning.clean_lines(frame(spark, LINES, "orders_raw")))
+    with scans_of("orders_clean") as scans:
+        profiling.control_figures("lines", warehouse.clean.read()).collect()
+    assert [scan.rows for scan in scans] == 3 * [len(LINES)]
+
+
+def test_control_figures_tell_close_values_apart_and_skip_nulls(spark):
+    rows = frame(spark, [(0,), (1,), (1,), (None,)], "n int").selectExpr(
+        "n",
+        "9223372036854775806 + n AS id",
+        "repeat(' ', n) AS text",
+        "date '1582-10-04' + n AS day",
+        # The session's zone skips the first of these hours, and has the second twice.
+        "timestamp_ntz '2025-03-30 03:30:00' + make_dt_interval(0, n) AS skipped",
+        "timestamp_seconds(1761438600 + 3600 * n) AS repeated",
+        "timestamp_ntz '2025-01-01 00:00:00' + n * interval '0.000001' second AS close",
+    )
+    shown = ("column_name", "data_type", "table_rows", "null_rows", "distinct_values")
+    for table, figures in [(rows, (4, 1, 2)), (rows.limit(0), (0, 0, 0))]:
+        found = rows_of(profiling.control_figures("odd", table), *shown)
+        assert_same_rows(found, [(*column, *figures) for column in rows.dtypes])
+
+
 def test_publishing_shuffles_only_lines_that_meet_another(spark, warehouse, as_if_huge):
     raw, feed = frame(spark, [*LINES, LINES[5]], "orders_raw"), frame(spark, FEED, "order_feed")
     with whole_lines_shuffled() as sizes:

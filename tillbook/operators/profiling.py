@@ -36,6 +36,13 @@ REQUIRED = {
     "fx_reference_date": "null_fx_date",
 }
 
+# SQL that gives each value of a type a bigint of its own, whatever the session's time zone.
+_AS_BIGINT = {
+    "int": "bigint(`{}`)",
+    "date": "bigint(unix_date(`{}`))",
+    "timestamp_ntz": "(`{}` - timestamp_ntz '1970-01-01') div interval '0.000001' second",
+}
+
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """One row: all rows, distinct rows and surplus copies. Null is equal to null."""
@@ -278,15 +285,20 @@ def control_figures(table_name: str, df: DataFrame) -> DataFrame:
             count(*) AS table_rows, count(*) - count(`{name}`) AS null_rows,
             double({total}) AS value_sum)"""
 
+    # Each type takes a scan, so whole numbers, dates and times become one. Texts stay apart, since
+    # a task holds the distinct values of its split.
+    as_bigint = {name: _AS_BIGINT[kind] for name, kind in df.dtypes if kind in _AS_BIGINT}
+    compared = df.withColumns({name: F.expr(sql.format(name)) for name, sql in as_bigint.items()})
+
     # Several distinct counts in one aggregate would shuffle each value in a row as wide as all.
     def distinct_cells(kind: str) -> DataFrame:
-        alike = [f"{n}, `{name}`" for n, (name, own) in enumerate(df.dtypes) if own == kind]
-        values = df.selectExpr(f"stack({len(alike)}, {', '.join(alike)}) AS (place, value)")
+        alike = [f"{n}, `{name}`" for n, (name, own) in enumerate(compared.dtypes) if own == kind]
+        values = compared.selectExpr(f"stack({len(alike)}, {', '.join(alike)}) AS (place, value)")
         return values.where("value IS NOT NULL").distinct().groupBy("place").count()
 
     listed = ", ".join(figures(place, *column) for place, column in enumerate(df.dtypes))
     columns = df.selectExpr(f"array({listed}) AS columns").select(F.inline("columns"))
-    counted = sorted({kind for _, kind in df.dtypes} - {"double"})
+    counted = sorted({kind for _, kind in compared.dtypes} - {"double"})
     return (
         stacked(columns.withColumn("count", F.expr("0L")), *map(distinct_cells, counted))
         .groupBy("place")
